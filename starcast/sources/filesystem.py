@@ -1,0 +1,43 @@
+"""The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Path:
+    """A file or folder that the session can reach: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The names inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def touch(self) -> None:
+        """Create an empty file here; fails if there is one."""
+        self._system.create(self._path, False).close()
+
+
+class ScratchFolder(Path):
+    """A new folder, made here and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if self.exists():
+            raise FileExistsError(location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

@@ -1,0 +1,54 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is used twice is written as Parquet and read back. Unlike a cache this survives
+the loss of executors, cuts the lineage, and gives the planner true sizes and column pruning.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.sources.filesystem import ScratchFolder
+
+_scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("folders", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+    return context.getCheckpointDir()
+
+
+def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` now and return it as a table read by ``spark`` (default: its session)."""
+    spark = spark or frame.sparkSession
+    location = f"{shared_folder(spark)}/starcast-staging/{uuid4().hex}"
+    folder = ScratchFolder(spark, location)
+    scope = _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    frame.write.parquet(f"{location}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{location}/rows")
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Discard the tables staged inside the block at its end, so that a stream leaves none."""
+    folders: list[ScratchFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
