@@ -1 +1 @@
-"""Column expressions. They run inside the JVM, row by row, and never shuffle."""
+"""Column expressions. They work row by row and never shuffle."""

@@ -15,9 +15,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def doubles(values: Iterable[Column]) -> Column:
-    """An ``array<double>`` of the values; it keeps that type when there are none."""
-    return F.array(*values).cast("array<double>")
+def array_of(element_type: str, expressions: Iterable[str | float]) -> Column:
+    """An array of SQL expressions or numbers that has its type even when there are none."""
+    return F.expr(f"CAST(array({', '.join(map(str, expressions))}) AS array<{element_type}>)")
+
+
+def doubles(expressions: Iterable[str | float]) -> Column:
+    return array_of("double", expressions)
 
 
 def array_sum(values: Column) -> Column:

@@ -82,7 +82,6 @@ def parse_vector_line(line: Column) -> Column:
 
 def format_vector_line(label: Column, features: Column) -> Column:
     """A LIBSVM line whose numbers read back exactly; without entries it is the bare label."""
-    pairs = F.transform(
-        features, lambda entry: F.concat_ws(":", entry["feature"], entry["weight"])
-    )
+    indexes, values = (features[name].cast("array<string>") for name in ("feature", "weight"))
+    pairs = F.zip_with(indexes, values, lambda index, value: F.concat(index, F.lit(":"), value))
     return F.concat_ws(" ", label.cast("string"), pairs)

@@ -1,22 +1,31 @@
 """A prefix-stripping variant of Porter's stemmer (1980), as a chain of regex replacements.
 
-The words of a document are joined and the string is reversed. Every suffix then sits right
-behind a separator and its condition on the stem is a look-ahead, so one ``regexp_replace``
-applies a step to all words at once, in generated JVM code and without a shuffle.
+The word is reversed. Every suffix then sits at the start and its condition on the stem is a
+look-ahead, so each step of the algorithm is one anchored replacement.
 
 Departures from the published algorithm: one leading unit prefix is removed, ``-ise`` spellings
 are treated like ``-ize``, ``sion`` and ``tion`` go whole, and a suffix whose condition fails
 gives way to a shorter one.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.functions.text import lower_case
 
+# Shorter words stay as they are.
+MIN_LENGTH = 3
+
+# A task remembers the stems of this many words.
+REMEMBERED_WORDS = 250_000
+
 # Prefixes of which a word loses at most one.
 PREFIXES = "kilo micro milli intra ultra mega nano pico pseudo".split()
 
@@ -63,19 +72,14 @@ RESIDUAL_SUFFIXES = """
     al ance ence er ic able ible ant ement ment ent sion tion ou ism ate iti ous ive ize ise
 """.split()
 
-# Upper-case letters cannot occur in lower-cased input, so they are free to serve as marks.
-_EDGE = "E"
-_KEEP = "K"
-
 # Conditions on a reversed stem. A "y" is a vowel unless it starts the word or follows a, e, i,
 # o or u. The measure of a stem is the number of its vowel-consonant pairs.
-_ANY = f"[^{_EDGE}]"
-_VOWEL_Y = f"y(?=[^aeiou{_EDGE}])"
+_VOWEL_Y = "y(?=[^aeiou])"
 _VOWEL = f"(?:[aeiou]|{_VOWEL_Y})"
-_HAS_VOWEL = f"{_ANY}*?{_VOWEL}"
-_MEASURE_1 = f"(?>{_ANY}*?(?:[^aeiou{_EDGE}][aeiou]|[^aeiouy{_EDGE}]{_VOWEL_Y}))"
+_HAS_VOWEL = f".*?{_VOWEL}"
+_MEASURE_1 = f"(?>.*?(?:[^aeiou][aeiou]|[^aeiouy]{_VOWEL_Y}))"
 _MEASURE_2 = _MEASURE_1 * 2
-_SHORT_SYLLABLE = f"[^aeiouwxy{_EDGE}]{_VOWEL}(?:[^aeiouy{_EDGE}]|y[aeiou])"
+_SHORT_SYLLABLE = f"[^aeiouwxy]{_VOWEL}(?:[^aeiouy]|y[aeiou])"
 
 
 def _ends(*suffixes: str) -> str:
@@ -100,10 +104,10 @@ def _table_rules(table: dict[str, str], condition: str) -> list[tuple[str, str]]
     ]
 
 
-_PLURAL = f"{_ends('es')}(?={_ends('ss', 'i')}{_ANY})|s(?!s)"
-_PARTICIPLE = f"(?!{_ends('eed')}{_ANY}){_ends('ed', 'ing')}(?={_HAS_VOWEL})"
-_NEEDS_E = f"(?={_ends('at', 'bl', 'iz')}{_ANY}|(?!{_MEASURE_2}){_SHORT_SYLLABLE})"
-_DOUBLED = rf"([^lsz{_EDGE}])(?=\1)"
+_PLURAL = f"{_ends('es')}(?={_ends('ss', 'i')}.)|s(?!s)"
+_PARTICIPLE = f"(?!{_ends('eed')}.){_ends('ed', 'ing')}(?={_HAS_VOWEL})"
+_NEEDS_E = f"(?={_ends('at', 'bl', 'iz')}.|(?!{_MEASURE_2}){_SHORT_SYLLABLE})"
+_DOUBLED = r"([^lsz])(?=\1)"
 
 # What to cut from the end of a word and what to append instead, in order of application.
 _SUFFIX_RULES = [
@@ -118,25 +122,42 @@ _SUFFIX_RULES = [
     (f"l(?=l)(?={_MEASURE_2})", ""),
 ]
 
-
-def _stem_joined(joined: Column) -> Column:
-    """Stem lower-case words separated by edge marks; the result starts and ends with a mark."""
-    text = F.concat(F.lit(_EDGE), joined, F.lit(_EDGE))
-    text = F.regexp_replace(text, f"{_EDGE}{_ANY}{{1,2}}+(?={_EDGE})", f"$0{_KEEP}")
-    text = F.reverse(F.regexp_replace(text, f"{_EDGE}(?:{'|'.join(PREFIXES)})", _EDGE))
-    for cut, appended in _SUFFIX_RULES:
-        text = F.regexp_replace(text, f"{_EDGE}(?:{cut})", _EDGE + appended[::-1])
-    return F.replace(F.reverse(text), F.lit(_KEEP), F.lit(""))
+# These patterns mean the same to Java and to Python.
+_PREFIX = f"^(?:{'|'.join(PREFIXES)})"
+_REPLACEMENTS = [(f"(?s)^(?:{cut})", appended[::-1]) for cut, appended in _SUFFIX_RULES]
 
 
 def stem(text: Column) -> Column:
-    """Lower-case a string and stem it as one word, whatever characters it holds.
+    """Lower-case a string and stem it as one word, whatever it holds. The stem may be empty."""
+    word = lower_case(text)
+    backwards = F.reverse(F.regexp_replace(word, _PREFIX, ""))
+    for pattern, replacement in _REPLACEMENTS:
+        backwards = F.regexp_replace(backwards, pattern, replacement)
+    return F.when(F.length(word) < MIN_LENGTH, word).otherwise(F.reverse(backwards))
+
 
-    Strings under three characters stay as they are. The stem may be empty.
+def stem_words(words: Column) -> Column:
+    """The non-empty stems of an array of lower-case words, in order.
+
+    A corpus repeats the same words over and over, and an expression cannot remember them from
+    row to row. This takes Arrow batches instead and applies the rules to new words only, which
+    is several times faster than running ``stem`` on every occurrence.
     """
-    return F.btrim(_stem_joined(lower_case(text)), F.lit(_EDGE))
 
+    @F.arrow_udf("array<string>")
+    def stem_distinct(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rules = [(re.compile(pattern), replacement) for pattern, replacement in _REPLACEMENTS]
 
-def stem_words(words: Column) -> Column:
-    """The non-empty stems of an array of lower-case words, in order."""
-    return F.array_remove(F.split(_stem_joined(F.array_join(words, _EDGE)), _EDGE), "")
+        @lru_cache(REMEMBERED_WORDS)
+        def stem_word(word: str) -> str:
+            backwards = re.sub(_PREFIX, "", word)[::-1]
+            for pattern, replacement in rules:
+                backwards = pattern.sub(replacement, backwards, 1)
+            return word if len(word) < MIN_LENGTH else backwards[::-1]
+
+        for lists in batches:
+            coded = lists.values.dictionary_encode()
+            stems = pa.array(map(stem_word, coded.dictionary.to_pylist()), lists.type.value_type)
+            yield pa.ListArray.from_arrays(lists.offsets, stems.take(coded.indices))
+
+    return F.array_remove(stem_distinct(words), "")

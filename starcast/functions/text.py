@@ -1,13 +1,13 @@
-"""From a text to its tokens, n-grams and term counts."""
+"""From a text to its tokens, and the parts of a term."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import bind
-
-# Letters, digits and underscores, joined by inner apostrophes and full stops. Possessive
-# quantifiers keep the regex engine from recursing on very long tokens.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['’.][\p{L}\p{N}_]++)*+"
+# Letters, digits and underscores, joined by inner apostrophes and full stops. The possessive
+# quantifier keeps the regex engine from recursing on very long tokens.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:['’.][\p{L}\p{N}_]+)*+"
 MAX_TOKEN_LENGTH = 255
 
 # The classic English stop list of search engines; used where a source brings none of its own.
@@ -22,79 +22,20 @@ def lower_case(text: Column) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
-def tokenize(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
-    """The lower-case tokens of a text in order, except overlong ones. A null text has none."""
-    matches = F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
-    return F.filter(matches, lambda token: F.length(token) <= MAX_TOKEN_LENGTH)
-
-
-def _ngrams(words: Column, size: int) -> Column:
-    if size == 1:
-        return words
-
-    def ending_in(last: Column, start: Column) -> Column:
-        head = (part for step in range(size - 1) for part in (words[start + step], F.lit(" ")))
-        return F.concat(*head, last)
-
-    return F.transform(F.slice(words, size, F.size(words)), ending_in)
-
-
-def ngrams_by_size(words: Column, max_size: int) -> Column:
-    """``array<struct<gram_size, ngrams>>``: the space-joined runs of 1 to ``max_size`` words."""
-    return bind(
-        words,
-        lambda bound: F.array(
-            *(
-                F.struct(F.lit(size).alias("gram_size"), _ngrams(bound, size).alias("ngrams"))
-                for size in range(1, max_size + 1)
-            )
-        ),
-    )
+def matches(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
+    """All matches of a token pattern in the lower-cased text. A null text has none."""
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
-def terms(words: Column, max_size: int) -> Column:
-    """All runs of 1 to ``max_size`` consecutive words in one array, repeats included."""
-    if max_size == 1:
-        return words
-    return bind(
-        words, lambda bound: F.concat(*(_ngrams(bound, size) for size in range(1, max_size + 1)))
-    )
+def tokenize(text: Column, stop_words: Sequence[str] = (), pattern: str = TOKEN_PATTERN) -> Column:
+    """The lower-case tokens of a text in order, except stop words and overlong ones."""
 
+    def is_kept(token: Column) -> Column:
+        return (F.length(token) <= MAX_TOKEN_LENGTH) & ~token.isin(list(stop_words))
 
-def count_repeats(values: Column) -> Column:
-    """``array<struct<term, tf>>``: each distinct string of an array and how often it occurs.
-
-    Sorting and measuring the runs inside the row saves a shuffle of every token of the corpus.
-    """
-
-    def runs(ordered: Column) -> Column:
-        edges = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda at: ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at)),
-        )
-        return bind(
-            edges,
-            lambda edge: F.transform(
-                F.slice(edge, 2, F.size(edge)),
-                lambda end, run: F.struct(
-                    ordered[end - 1].alias("term"), (end - edge[run]).alias("tf")
-                ),
-            ),
-        )
-
-    return bind(F.sort_array(values), runs)
+    return F.filter(matches(text, pattern), is_kept)
 
 
 def gram_size(term: Column) -> Column:
     """The number of words in a term."""
-    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "), F.lit(""))) + 1
-
-
-def last_word(term: Column) -> Column:
-    """The tail of an n-gram."""
-    return F.substring_index(term, " ", -1)
-
-
-def leading_words(term: Column) -> Column:
-    """The head of an n-gram: all but its last word."""
-    return F.left(term, F.length(term) - F.length(last_word(term)) - 1)
+    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1

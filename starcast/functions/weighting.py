@@ -5,6 +5,7 @@ order of the feature.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,26 +23,25 @@ def tfidf(tf: Column, idf: Column) -> Column:
     return F.sqrt(tf) * idf
 
 
-def log_likelihood_ratio(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
-    """Dunning's G² of a two-by-two table of counts.
+def log_likelihood_ratio(k11: str, k12: str, k21: str, k22: str) -> Column:
+    """Dunning's G² of the two-by-two table of counts in the named columns.
 
     Each cell adds ``k * ln(k / expected)``. The logarithm is taken of the cell's relative
     excess, which stays accurate when one cell holds trillions and the others a handful.
     """
-    k11, k12, k21, k22 = (cell.cast("double") for cell in (k11, k12, k21, k22))
-    excess = k11 * k22 - k12 * k21
-
-    def share(cell: Column, in_row: Column, in_column: Column, sign: int) -> Column:
-        margins = (cell + in_row) * (cell + in_column)
-        return F.when(cell > 0, cell * F.log1p(sign * excess / margins)).otherwise(0.0)
-
-    total = (
-        share(k11, k12, k21, 1)
-        + share(k12, k11, k22, -1)
-        + share(k21, k22, k11, -1)
-        + share(k22, k21, k12, 1)
+
+    def share(cell: str, in_row: str, in_column: str, opposite: str) -> str:
+        excess = f"double({cell}) * {opposite} - double({in_row}) * {in_column}"
+        margins = f"double({cell} + {in_row}) * ({cell} + {in_column})"
+        return f"if({cell} > 0, {cell} * log1p(({excess}) / ({margins})), 0)"
+
+    shares = (
+        share(k11, k12, k21, k22),
+        share(k12, k11, k22, k21),
+        share(k21, k22, k11, k12),
+        share(k22, k21, k12, k11),
     )
-    return F.greatest(2 * total, F.lit(0.0))
+    return F.expr(f"greatest(2 * ({' + '.join(shares)}), 0)")
 
 
 def nonzero(vector: Column) -> Column:
@@ -68,17 +68,18 @@ def scaled(weight: Column, length: Column, log_base: float | None = None) -> Col
     return F.try_divide(F.log1p(weight) / math.log(log_base), length)
 
 
-def normalize(vector: Column, power: float = 2, logarithmic: bool = False) -> Column:
-    """Scale a vector by its Lp norm.
+def normalize(
+    vector: Column, power: float = 2, logarithmic: bool = False, others: Sequence[str] = ()
+) -> Column:
+    """Scale a vector by its Lp norm; ``others`` names further fields that its entries keep.
 
     The logarithmic form dampens each weight to ``log_p(1 + weight)`` but still divides by the
     norm of the raw weights, so its result is no unit vector.
     """
     log_base = power if logarithmic else None
-    return bind(
+    weights = bind(
         norm(vector, power),
-        lambda length: F.transform(
-            vector,
-            lambda entry: entry.withField("weight", scaled(entry["weight"], length, log_base)),
-        ),
+        lambda length: F.transform(vector["weight"], lambda raw: scaled(raw, length, log_base)),
     )
+    fields = (vector[name].alias(name) for name in others)
+    return F.arrays_zip(vector["feature"].alias("feature"), weights.alias("weight"), *fields)

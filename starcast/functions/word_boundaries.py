@@ -12,17 +12,17 @@ from starcast.functions.text import tokenize
 # The annex's word-break classes, as Java character classes.
 _SINGLES = r"\p{IsIdeographic}\p{IsHiragana}"
 _UNSPACED = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_KATAKANA = r"\p{IsKatakana}〱-〵゛゜゠ーｰ"
+_KATAKANA = r"\p{IsKatakana}\u3031-\u3035\u309b\u309c\u30a0\u30fc\uff70"
 _LETTER = rf"[a-z[[\p{{L}}\p{{Nl}}]&&[^{_SINGLES}{_UNSPACED}{_KATAKANA}]]]"
 _HEBREW_LETTER = r"[\p{IsHebrew}&&\p{L}]"
-_DIGIT = r"[\p{Nd}٫]"
-_BETWEEN_EITHER = r".'‘’․﹒＇．"
-_BETWEEN_LETTERS = rf"[{_BETWEEN_EITHER}:··՟״‧︓﹕：]"
+_DIGIT = r"[\p{Nd}\u066b]"
+_BETWEEN_EITHER = r".'\u2018\u2019\u2024\ufe52\uff07\uff0e"
+_BETWEEN_LETTERS = rf"[{_BETWEEN_EITHER}:\u00b7\u0387\u055f\u05f4\u2027\ufe13\ufe55\uff1a]"
 _BETWEEN_DIGITS = (
-    rf"[{_BETWEEN_EITHER},;;։،؍٬߸⁄﹐﹔，；]"
+    rf"[{_BETWEEN_EITHER},;\u037e\u0589\u060c\u060d\u066c\u07f8\u2044\ufe50\ufe54\uff0c\uff1b]"
 )
-_CONNECTOR = r"[\p{Pc} ]"
-_MARKS = r"[[\p{M}\p{Cf}ﾞﾟ]&&[^​]]*+"
+_CONNECTOR = r"[\p{Pc}\u202f]"
+_MARKS = r"[[\p{M}\p{Cf}\uff9e\uff9f]&&[^\u200b]]*+"
 
 _LETTERS = (
     rf"{_LETTER}++{_MARKS}"
@@ -41,4 +41,4 @@ WORD_BOUNDARY_PATTERN = (
 
 def boundary_tokens(text: Column) -> Column:
     """The lower-case segments of a text that hold a letter or a digit, in order."""
-    return tokenize(text, WORD_BOUNDARY_PATTERN)
+    return tokenize(text, pattern=WORD_BOUNDARY_PATTERN)

@@ -24,27 +24,18 @@ class Analyzer:
             limit = INLINE_ROWS.of(stop_words.sparkSession)
             self._inlined = [row.word for row in stop_words.limit(limit + 1).collect()]
             if len(self._inlined) > limit:
-                flagged = stop_words.select("word", F.lit(True).alias("is_stop_word"))
-                self._lookup = Lookup(flagged, ["word"])
+                self._lookup = Lookup(stop_words, ["word"])
 
     def words(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the array ``words``."""
-        return self.analyze(documents).drop("n_tokens")
-
-    def analyze(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``words`` and ``n_tokens``, which counts the stop words too."""
         others = documents.drop("text").columns
-        tokenized = documents.select(*others, tokenize(F.col("text")).alias("tokens"))
         if self._lookup is None:
-            words = F.filter("tokens", lambda token: ~token.isin(self._inlined))
-            return tokenized.select(
-                *others, words.alias("words"), F.size("tokens").alias("n_tokens")
-            )
-        tokens = tokenized.select(*others, F.posexplode_outer("tokens").alias("position", "word"))
-        is_word = F.col("word").isNotNull() & F.col("is_stop_word").isNull()
-        in_order = F.sort_array(F.collect_list(F.when(is_word, F.struct("position", "word"))))
+            return documents.select(*others, tokenize(F.col("text"), self._inlined).alias("words"))
+        tokens = documents.select(*others, F.posexplode(tokenize(F.col("text"))).alias("at", "word"))
+        in_order = F.sort_array(F.collect_list(F.when(F.col("at") >= 0, F.struct("at", "word"))))
         return (
-            self._lookup.join(tokens, "left")
+            self._lookup.join(tokens, "left_anti")
+            .unionByName(documents.select(others), allowMissingColumns=True)
             .groupBy(others)
-            .agg(in_order["word"].alias("words"), F.count("word").cast("int").alias("n_tokens"))
+            .agg(in_order["word"].alias("words"))
         )

@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import array_sum, doubles
+from starcast.functions.arrays import array_of, doubles
 from starcast.functions.weighting import tfidf
-from starcast.operators.joins import Lookup, attach, distinct_values, fan_out
-from starcast.operators.vocabulary import EVERY_DOCUMENT, TermCounts, TermSettings, postings
+from starcast.operators.joins import Lookup, Summary, distinct_values, fan_out
+from starcast.operators.ngrams import EVERY_DOCUMENT, postings
+from starcast.operators.vocabulary import IS_TERM, TermCounts, TermSettings
 from starcast.sources.staging import stage
 
 SCORINGS = ("standard", "complement")
@@ -29,6 +30,11 @@ def classes_of(rows: DataFrame) -> tuple:
     return distinct_values(rows, "stars", MAX_CLASSES)
 
 
+def sum_by_class(column: str, classes: tuple) -> Column:
+    """An aggregate with one slot per class: the column's sum over the rows with those ``stars``."""
+    return doubles(f"sum(if(stars = {stars}, {column}, 0))" for stars in classes)
+
+
 @dataclass(frozen=True)
 class BayesModel:
     """The sums from which Naive Bayes weights follow.
@@ -48,8 +54,8 @@ class BayesModel:
         cls, documents: DataFrame, settings: TermSettings, by: Sequence[str] = ()
     ) -> "BayesModel":
         """Choose a vocabulary and sum TF-IDF weights by class, in one pass over the texts."""
-        counts = TermCounts.of(documents, settings.max_ngram, by, classes_of(documents))
-        return cls.from_counts(counts, counts.vocabulary(settings))
+        counts = TermCounts.of(documents, settings, by, classes_of(documents))
+        return cls.from_counts(counts, stage(counts.vocabulary()))
 
     @classmethod
     def from_counts(
@@ -57,12 +63,12 @@ class BayesModel:
     ) -> "BayesModel":
         """A term's ``idf`` is the same in every document, so it can scale the sums afterwards.
 
-        ``variants`` names further keys of ``vocabulary`` and their values.
+        ``vocabulary`` must be cheap to scan. ``variants`` names its further keys and their values.
         """
-        totals = F.transform("root_tf", lambda root_tf: root_tf * F.col("idf"))
+        totals = doubles(f"root_tf[{slot}] * idf" for slot in range(len(counts.classes)))
         terms = vocabulary.where("kept").withColumn("totals", totals).drop("root_tf", "kept")
         labels = fan_out(counts.class_sizes(), **variants)
-        return cls(stage(terms), labels, counts.classes, (*counts.by, *variants))
+        return cls(terms, labels, counts.classes, (*counts.by, *variants))
 
     @classmethod
     def fit_weights(cls, entries: DataFrame, classes: tuple, by: Sequence[str]) -> "BayesModel":
@@ -70,18 +76,13 @@ class BayesModel:
 
         Each document must have a row of weight 1 for ``EVERY_DOCUMENT``.
         """
-        totals = doubles(
-            F.sum(F.when(F.col("stars") == stars, F.col("weight")).otherwise(0.0))
-            for stars in classes
-        )
-        sums = stage(
-            entries.groupBy(*by, "term").agg(F.count("*").alias("df"), totals.alias("totals"))
-        )
+        totals = sum_by_class("weight", classes).alias("totals")
+        sums = stage(entries.groupBy(*by, "term").agg(F.count("*").alias("df"), totals))
         sizes = F.arrays_zip(
-            doubles(map(F.lit, classes)).alias("stars"),
+            doubles(classes).alias("stars"),
             F.col("totals").cast("array<bigint>").alias("n_train"),
         )
-        is_term = F.col("term") != EVERY_DOCUMENT
+        is_term = F.expr(IS_TERM)
         labels = sums.where(~is_term).select(*by, F.inline(sizes)).where(F.col("n_train") > 0)
         return cls(sums.where(is_term).withColumn("idf", F.lit(1.0)), labels, classes, tuple(by))
 
@@ -95,87 +96,74 @@ class BayesModel:
             by=(*self.by, *settings),
         )
 
-    def log_weights(self, alpha: Column | float = 1.0) -> DataFrame:
+    def log_weights(self, alpha: float | str = 1.0) -> DataFrame:
         """``terms`` with the arrays ``standard`` and ``complement``, smoothed by ``alpha``.
 
-        Slots of classes that a model does not know are null. Every row also has its model's
-        ``vocabulary_size`` and ``n_train``, and each model has a row for ``EVERY_DOCUMENT``
-        whose weights are 0 and whose ``df`` marks it as the hottest key.
+        ``alpha`` is a number or the name of a key. Slots of classes that a model does not know
+        are null. Every row also has its model's ``vocabulary_size`` and ``n_train``, and each
+        model has a row for ``EVERY_DOCUMENT`` whose weights are 0 and whose ``df`` marks it as
+        the hottest key.
         """
         slots = range(len(self.classes))
-        summary = (
+        class_totals = doubles(
+            f"if(bool_or(stars = {stars}), coalesce(sum(totals[{slot}]), 0), NULL)"
+            for slot, stars in enumerate(self.classes)
+        )
+        summary = Summary(
             self.terms.select(*self.by, "df", "totals")
             .unionByName(self.labels, allowMissingColumns=True)
             .groupBy(*self.by)
             .agg(
                 F.count("totals").alias("vocabulary_size"),
                 F.sum("n_train").alias("n_train"),
-                F.coalesce(F.sum("df"), F.lit(1)).alias("n_postings"),
-                doubles(
-                    F.when(
-                        F.bool_or(F.col("stars") == self.classes[slot]),
-                        F.coalesce(F.sum(F.col("totals")[slot]), F.lit(0.0)),
-                    )
-                    for slot in slots
-                ).alias("class_totals"),
-            )
-        )
-        zeros = doubles(F.lit(0.0) for _ in slots)
-        rows = (
-            attach(self._with_document_rows(), summary, self.by)
-            .withColumns({"totals": F.coalesce("totals", zeros), "df": F.coalesce("df", "n_postings")})
-            .withColumns(
-                {
-                    "term_total": array_sum(F.col("totals")),
-                    "grand_total": array_sum(F.array_compact("class_totals")),
-                }
-            )
+                F.sum("df").alias("n_postings"),
+                class_totals.alias("class_totals"),
+            ),
+            self.by,
         )
 
-        def log_share(part: Column, whole: Column) -> Column:
-            share = F.log(part + alpha) - F.log(whole + F.col("vocabulary_size") * alpha)
-            return F.when(F.col("term") == EVERY_DOCUMENT, whole * 0).otherwise(share)
-
-        def log_share_elsewhere(part: Column, whole: Column) -> Column:
-            return -log_share(F.col("term_total") - part, F.col("grand_total") - whole)
+        def log_share(slot: int, of_slots: Sequence[int]) -> str:
+            part = "".join(f" + coalesce(totals[{other}], 0)" for other in of_slots)
+            whole = "".join(f" + coalesce(class_totals[{other}], 0)" for other in of_slots)
+            share = f"try_divide(double({alpha}){part}, double({alpha}) * vocabulary_size{whole})"
+            return f"if(class_totals[{slot}] IS NULL, NULL, ln({share}))"
 
-        return rows.withColumns(
-            {
-                "standard": F.zip_with("totals", "class_totals", log_share),
-                "complement": F.zip_with("totals", "class_totals", log_share_elsewhere),
-            }
-        ).drop("class_totals", "term_total", "grand_total", "n_postings")
+        standard = doubles(log_share(slot, [slot]) for slot in slots)
+        complement = doubles(f"-{log_share(slot, sorted({*slots} - {slot}))}" for slot in slots)
+        terms = summary.attach_to(self.terms.where("term IS NOT NULL")).withColumns(
+            {"standard": standard, "complement": complement}
+        )
+        zeros = doubles(f"0 * class_totals[{slot}]" for slot in slots)
+        documents = summary.table.where("array_max(class_totals) IS NOT NULL").withColumns(
+            {"term": F.lit(EVERY_DOCUMENT), "df": F.col("n_postings"), "idf": F.lit(1.0)}
+            | dict.fromkeys(SCORINGS, zeros)
+        )
+        return terms.unionByName(documents, allowMissingColumns=True)
 
     def class_weights(self) -> DataFrame:
         """The log weights in long form: one row per model, known class and term."""
-        slots = F.arrays_zip(
-            F.lit(list(self.classes)).cast(f"array<{self.class_type}>").alias("stars"),
-            F.col("totals").alias("total"),
-            F.col("standard").alias("standard_weight"),
-            F.col("complement").alias("complement_weight"),
-        )
-        known = F.filter(slots, lambda slot: slot["standard_weight"].isNotNull())
-        figures = ("slot.total", "slot.standard_weight", "slot.complement_weight")
         return (
             self.log_weights()
-            .where(F.col("term") != EVERY_DOCUMENT)
-            .select(*self.by, "term", F.posexplode(known).alias("label_id", "slot"))
-            .select(*self.by, "slot.stars", "term", "label_id", *figures)
+            .where(IS_TERM)
+            .select("*", F.posexplode(array_of(self.class_type, self.classes)).alias("slot", "stars"))
+            .where("class_totals[slot] IS NOT NULL")
+            .selectExpr(
+                *self.by,
+                "stars",
+                "term",
+                "size(array_compact(slice(class_totals, 1, slot))) AS label_id",
+                "coalesce(totals[slot], 0) AS total",
+                "standard[slot] AS standard_weight",
+                "complement[slot] AS complement_weight",
+            )
         )
 
     @property
     def class_type(self) -> str:
         return self.labels.schema["stars"].dataType.simpleString()
 
-    def _with_document_rows(self) -> DataFrame:
-        documents = self.labels.select(
-            *self.by, F.lit(EVERY_DOCUMENT).alias("term"), F.lit(1.0).alias("idf")
-        )
-        known = self.terms.where(F.col("term").isNotNull())
-        return known.unionByName(documents.distinct(), allowMissingColumns=True)
-
     def classifier(
-        self, alpha: Column | float = 1.0, match_on: Sequence[str] | None = None
+        self, alpha: float | str = 1.0, match_on: Sequence[str] | None = None
     ) -> "BayesClassifier":
         """Prepare the model for scoring.
 
@@ -187,7 +175,7 @@ class BayesModel:
             *self.by, "term", "df", "idf", "vocabulary_size", "n_train", *SCORINGS
         )
         return BayesClassifier(
-            Lookup(stage(weights), [*keys, "term"], F.col("df")),
+            Lookup(weights, [*keys, "term"], F.col("df")),
             self.classes,
             self.class_type,
             tuple(key for key in self.by if key not in keys),
@@ -219,14 +207,14 @@ class BayesClassifier:
         document = entries.drop("term", "weight").columns
         return self._sum_scores(self.weights.join(entries), document, ())
 
-    def best_slot(self, scores: Column) -> Column:
-        """The position of the highest score, the first one among scores that tie."""
-        bar = F.array_max(scores) - TIE_TOLERANCE
-        passing = (F.when(scores[slot] >= bar, slot) for slot in range(len(self.classes)))
-        return F.coalesce(*passing, F.lit(None).cast("int"))
+    def best_slot(self, scores: str) -> Column:
+        """The position of the highest score in an array column, the first among those that tie."""
+        bar = f"array_max({scores}) - {TIE_TOLERANCE}"
+        passing = array_of("boolean", (f"{scores}[{at}] >= {bar}" for at in range(len(self.classes))))
+        return F.nullif(F.array_position(passing, True), F.lit(0)).cast("int") - 1
 
     def class_at(self, slot: Column) -> Column:
-        return F.get(F.lit(list(self.classes)).cast(f"array<{self.class_type}>"), slot)
+        return F.get(array_of(self.class_type, self.classes), slot)
 
     def _sum_scores(
         self, weighted: DataFrame, document: Sequence[str], extra: Sequence[Column]
@@ -234,7 +222,7 @@ class BayesClassifier:
         slots = range(len(self.classes))
         scores = weighted.groupBy(*document, *self.model_keys).agg(
             *(
-                doubles(F.sum(F.col("weight") * F.col(name)[slot]) for slot in slots).alias(name)
+                doubles(f"sum(weight * {name}[{slot}])" for slot in slots).alias(name)
                 for name in SCORINGS
             ),
             (F.count("*") - 1).cast("int").alias("n_terms"),
@@ -242,4 +230,4 @@ class BayesClassifier:
             F.max("n_train").alias("n_train"),
             *extra,
         )
-        return scores.withColumn("predicted", self.class_at(self.best_slot(F.col("standard"))))
+        return scores.withColumn("predicted", self.class_at(self.best_slot("standard")))

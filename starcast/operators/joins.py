@@ -14,8 +14,9 @@ def join_on(
 ) -> DataFrame:
     """An equi-join in which null is a key like any other; the keys appear once."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), matches, how)
+    nullable = {key for key in keys if left.schema[key].nullable and right.schema[key].nullable}
+    equal = " AND ".join(f"`{key}` {'<=>' if key in nullable else '='} `{twins[key]}`" for key in keys)
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
@@ -26,15 +27,22 @@ class Lookup:
 
     A table within the broadcast limit is broadcast. Of a larger one only the hot keys are: those
     whose ``popularity`` (such as a document frequency) exceeds ``1 / limit`` of the total, which
-    no more than ``limit`` rows can do. The other keys meet in a shuffle where none is hot.
-    Without a ``popularity`` the joined rows are counted to find the hot keys.
+    no more than ``limit`` rows can do. The other keys meet in a shuffle. Without a
+    ``popularity`` the joined rows are counted to find the hot keys. A caller that knows the
+    table's size, or a bound on it, saves a count by passing it as ``n_rows``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], popularity: Column | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        popularity: Column | None = None,
+        n_rows: int | None = None,
+    ):
         self.table = table
         self.keys = list(keys)
         self._limit = BROADCAST_ROWS.of(table.sparkSession)
-        self._fits = table.count() <= self._limit
+        self._fits = (table.count() if n_rows is None else n_rows) <= self._limit
         self._parts = None
         if not self._fits and popularity is not None:
             self._parts = self._split(table.withColumn("_popularity", popularity))
@@ -43,45 +51,58 @@ class Lookup:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._fits:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        head, tail = self._parts or self._split(self._counted_in(rows))
-        hot_keys = F.broadcast(head.select(self.keys))
+        hot_keys, head, tail = self._parts or self._split(self._demand(rows))
         hot = join_on(rows, hot_keys, self.keys, "left_semi")
         cold = join_on(rows, hot_keys, self.keys, "left_anti")
-        return join_on(hot, F.broadcast(head), self.keys, how).unionByName(
-            join_on(cold, tail.hint("merge"), self.keys, how)
-        )
+        return join_on(hot, head, self.keys, how).unionByName(join_on(cold, tail, self.keys, how))
 
-    def _counted_in(self, rows: DataFrame) -> DataFrame:
-        demand = rows.groupBy(self.keys).agg(F.count("*").alias("_popularity"))
-        return stage(join_on(self.table, demand, self.keys))
+    def _demand(self, rows: DataFrame) -> DataFrame:
+        """How often each key is asked for, once per table row that has it and at least once."""
+        asked = rows.groupBy(self.keys).agg(F.count("*").alias("_popularity"))
+        return stage(join_on(asked, self.table.select(self.keys), self.keys, "left"))
 
-    def _split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        total = table.agg(F.sum("_popularity")).first()[0] or 0
-        per_key = table.groupBy(self.keys).agg(F.avg("_popularity").alias("_popularity"))
+    def _split(self, ranked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The hot keys and their rows, both for broadcast, and the other rows."""
+        total = ranked.agg(F.sum("_popularity")).first()[0] or 0
+        per_key = ranked.groupBy(self.keys).agg(F.avg("_popularity").alias("_popularity"))
         hot = per_key.where(F.col("_popularity") > total / self._limit)
         hot_keys = F.broadcast(stage(hot.select(self.keys)))
-        table = table.drop("_popularity")
-        head = stage(join_on(table, hot_keys, self.keys, "left_semi"))
-        return head, join_on(table, hot_keys, self.keys, "left_anti")
+        head = stage(join_on(self.table, hot_keys, self.keys, "left_semi"))
+        tail = join_on(self.table, hot_keys, self.keys, "left_anti")
+        return hot_keys, F.broadcast(head), tail.hint("merge")
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to every row its group's figures from ``summary``, which has one row per group.
+class Summary:
+    """Figures with one row per group, computed once and then added to the groups' rows.
 
     The rows are never shuffled by their group, which may hold most of them. Without ``by`` the
-    summary is a single row, and its figures become literals.
+    figures are a single row, and they become literals.
     """
-    spark = rows.sparkSession
-    if not by:
-        (figures,) = summary.collect()
+
+    def __init__(self, figures: DataFrame, by: Sequence[str]):
+        spark = figures.sparkSession
+        limit = INLINE_ROWS.of(spark)
+        self._by = list(by)
+        self._first_rows = figures.limit(limit + 1).toArrow()
+        self._n_rows = self._first_rows.num_rows
+        if self._n_rows <= limit:
+            self.table = spark.createDataFrame(self._first_rows, figures.schema)
+        else:
+            self.table, self._n_rows = stage(figures), None
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that have figures, with those figures."""
+        if self._by:
+            return Lookup(self.table, self._by, n_rows=self._n_rows).join(rows)
+        (figures,) = self._first_rows.to_pylist()
         return rows.withColumns(
-            {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema}
+            {name: F.lit(figures[name]).cast(data_type) for name, data_type in self.table.dtypes}
         )
-    limit = INLINE_ROWS.of(spark)
-    first_rows = summary.limit(limit + 1).toArrow()
-    if first_rows.num_rows > limit:
-        return Lookup(stage(summary), by).join(rows)
-    return join_on(rows, F.broadcast(spark.createDataFrame(first_rows, summary.schema)), by)
+
+
+def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to every row the figures of its group; see ``Summary``."""
+    return Summary(figures, by).attach_to(rows)
 
 
 def fan_out(rows: DataFrame, **variants: Sequence) -> DataFrame:

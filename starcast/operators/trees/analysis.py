@@ -8,7 +8,7 @@ from starcast.functions.weighting import nonzero
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import sums_before
 from starcast.operators.trees.lineage import SPLIT_COLUMNS, is_inner, with_paths
-from starcast.operators.trees.routing import route
+from starcast.operators.trees.routing import Router
 from starcast.operators.trees.rules import split_gain
 from starcast.sources.staging import stage
 
@@ -60,7 +60,8 @@ def best_single_splits(points: DataFrame) -> DataFrame:
 def _labels_by_node(points: DataFrame, nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """``n`` points per ``node_id`` and ``label``: counted at the leaves, then added up the paths."""
     at_leaves = (
-        route(points, nodes)
+        Router(nodes)
+        .route(points)
         .select("label", F.explode("leaves.node_id").alias("node_id"))
         .groupBy("node_id", "label")
         .count()

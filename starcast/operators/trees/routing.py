@@ -1,12 +1,12 @@
 """Sending points down trees."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import array_sum, majority
@@ -19,40 +19,60 @@ _LEAF_FIELDS = ("tree_no", "node_id", "n_splits", "prediction")
 _LEAF_SCHEMA = "tree_no int, node_id bigint, n_splits int, prediction double"
 
 
-def route(points: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``leaves``: per tree, in order, ``struct<tree_no, node_id, n_splits, prediction>``.
+class Router:
+    """Trees, prepared once for any number of batches of points.
 
     The levels that fit the broadcast limit, normally all, are walked where the points are read.
-    Points that need deeper levels are then shuffled to the subtrees that they enter. A point
-    whose ``by`` keys have no model gets no leaves.
+    Points that need deeper levels are then shuffled to the subtrees that they enter.
     """
+
+    def __init__(self, nodes: DataFrame, by: Sequence[str] = ()):
+        spark = nodes.sparkSession
+        limit = BROADCAST_NODES.of(spark)
+        walkable = _walkable(nodes, _model_key(by).alias("model"))
+        top = walkable.limit(limit + 1).toArrow()
+        self._by = list(by)
+        self._cut = None
+        if len(top) > limit:
+            self._cut = _last_fitting_level(nodes, limit)
+            self._nodes = with_paths(nodes, by)
+            top = walkable.where(F.col("tree_level") <= self._cut).toArrow()
+        self._find_leaves = _leaf_finder(spark, top)
+
+    def route(self, points: DataFrame) -> DataFrame:
+        """Add ``leaves``: per tree, in order, ``struct<tree_no, node_id, n_splits, prediction>``.
+
+        A point whose ``by`` keys have no model gets no leaves.
+        """
+        vector = F.coalesce("features", F.array())
+        walked = points.withColumn("leaves", self._find_leaves(_model_key(self._by), vector))
+        if self._cut is None:
+            return walked
+        halfway = stage(walked)
+        leaves = _walk_subtrees(halfway, self._nodes, self._cut, self._by)
+        routed = join_on(halfway.drop("leaves"), leaves, [*self._by, "point_id"], "left")
+        return routed.withColumn("leaves", F.coalesce("leaves", F.array()))
+
+    def predict_mean(self, points: DataFrame) -> DataFrame:
+        """The points that have a model, with ``predicted``: the mean of their leaves' values."""
+        values = F.col("leaves.prediction")
+        return self._reached(points).withColumn("predicted", array_sum(values) / F.size(values))
+
+    def predict_vote(self, points: DataFrame) -> DataFrame:
+        """The points that have a model, with the class ``predicted`` most and its ``n_votes``."""
+        vote = F.inline(F.array(majority(F.col("leaves.prediction"))))
+        return self._reached(points).select("*", vote.alias("predicted", "n_votes"))
+
+    def _reached(self, points: DataFrame) -> DataFrame:
+        return self.route(points).where("size(leaves) > 0")
+
+
+def _last_fitting_level(nodes: DataFrame, limit: int) -> int:
     sizes = sorted(nodes.groupBy("tree_level").count().collect())
-    fitting = np.cumsum([size for _, size in sizes]) <= BROADCAST_NODES.of(points.sparkSession)
-    if fitting.all():
-        return _walk_broadcast(points, nodes, by)
-    if not fitting.any():
+    n_fitting = np.sum(np.cumsum([size for _, size in sizes]) <= limit)
+    if not n_fitting:
         raise ValueError(f"there are more trees than {BROADCAST_NODES.setting} allows nodes")
-    cut = sizes[fitting.sum() - 1].tree_level
-    halfway = stage(_walk_broadcast(points, nodes.where(F.col("tree_level") <= cut), by))
-    leaves = _walk_subtrees(halfway, with_paths(nodes, by), cut, by)
-    routed = join_on(halfway.drop("leaves"), leaves, [*by, "point_id"], "left")
-    return routed.withColumn("leaves", F.coalesce("leaves", F.array()))
-
-
-def predict_mean(points: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The points that have a model, with ``predicted``: the mean of their leaves' values."""
-    values = F.col("leaves.prediction")
-    return _reached(points, nodes, by).withColumn("predicted", array_sum(values) / F.size(values))
-
-
-def predict_vote(points: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The points that have a model, with the class ``predicted`` by most trees and ``n_votes``."""
-    vote = F.inline(F.array(majority(F.col("leaves.prediction")))).alias("predicted", "n_votes")
-    return _reached(points, nodes, by).select("*", vote)
-
-
-def _reached(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    return route(points, nodes, by).where(F.size("leaves") > 0)
+    return sizes[n_fitting - 1].tree_level
 
 
 def _model_key(by: Sequence[str]) -> Column:
@@ -109,10 +129,10 @@ def _descend(trees: dict[str, np.ndarray], vectors: pa.ListArray) -> pa.StructAr
     return pa.StructArray.from_arrays(columns, _LEAF_FIELDS)
 
 
-def _walk_broadcast(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    table = _walkable(nodes, _model_key(by).alias("model")).toArrow()
+def _leaf_finder(spark: SparkSession, table: pa.Table) -> Callable[[Column, Column], Column]:
+    """Broadcast walkable nodes; the result maps a model key and a vector to its leaves."""
     rows_of = table["model"].to_pandas().groupby(table["model"].to_numpy()).indices
-    models = points.sparkSession.sparkContext.broadcast(
+    models = spark.sparkContext.broadcast(
         {key: _link(table.take(rows)) for key, rows in rows_of.items()}
     )
     leaf_type = pa.struct(zip(_LEAF_FIELDS, (pa.int32(), pa.int64(), pa.int32(), pa.float64())))
@@ -131,8 +151,7 @@ def _walk_broadcast(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> D
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
 
     # The mark keeps the optimizer from evaluating the function again for each filter on it.
-    once = find_leaves.asNondeterministic()
-    return points.withColumn("leaves", once(_model_key(by), F.coalesce("features", F.array())))
+    return find_leaves.asNondeterministic()
 
 
 def _walk_subtrees(halfway: DataFrame, nodes: DataFrame, cut: int, by: Sequence[str]) -> DataFrame:

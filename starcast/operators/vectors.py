@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weighting import inverse_document_frequency, normalize, tfidf
 from starcast.operators.joins import Lookup, join_on
-from starcast.operators.vocabulary import postings
+from starcast.operators.ngrams import EVERY_DOCUMENT, postings
+from starcast.operators.vocabulary import IS_TERM
 
 
 def known_terms(dictionary: DataFrame, frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The vocabulary of stored tables: dictionary terms that have a frequency, with ``idf``."""
-    known = join_on(dictionary, frequencies, [*by, "term_id"]).where(F.col("term") != "")
+    known = join_on(dictionary, frequencies, [*by, "term_id"]).where(IS_TERM)
     return known.withColumn("idf", inverse_document_frequency(F.col("df"), F.col("n_docs")))
 
 
@@ -20,13 +21,20 @@ class Vectorizer:
     """Weights the terms of documents; terms outside the vocabulary are skipped."""
 
     def __init__(self, vocabulary: DataFrame, max_ngram: int, by: Sequence[str] = ()):
-        """``vocabulary`` has ``term``, ``df`` and ``idf`` for each corpus named by ``by``."""
+        """``vocabulary`` has ``term``, ``df`` and ``idf`` for each corpus named by ``by``.
+
+        Terms that it marks as not ``kept`` are the hottest of all. They stay in the lookup,
+        without an ``idf``, so that their rows are matched by broadcast and never shuffled.
+        """
+        if "kept" in vocabulary.columns:
+            vocabulary = vocabulary.withColumn("idf", F.expr("if(kept, idf, NULL)"))
         self._lookup = Lookup(vocabulary, [*by, "term"], F.col("df"))
         self._max_ngram = max_ngram
 
     def weights(self, documents: DataFrame) -> DataFrame:
         """One row per document and known term: ``tf``, ``weight`` and the vocabulary's columns."""
-        return _weighted(self._lookup.join(postings(documents, self._max_ngram)))
+        matches = self._lookup.join(postings(documents, self._max_ngram))
+        return _weighted(matches.where("idf IS NOT NULL"))
 
     def vectors(self, documents: DataFrame, *fields: Column | str) -> DataFrame:
         """One row per document, with ``words`` replaced by ``features``.
@@ -35,18 +43,20 @@ class Vectorizer:
         sorted by the first. It is empty for a document without known terms.
         """
         terms = postings(documents, self._max_ngram, keep_documents=True)
+        # The row that keeps a document gets a key that no term and no other document has.
+        own_key = F.expr(f"if(term = '{EVERY_DOCUMENT}', concat_ws(' ', '', doc_id), term)")
         entry = F.when(F.col("idf").isNotNull(), F.struct(*fields))
         return (
-            _weighted(self._lookup.join(terms, "left"))
+            _weighted(self._lookup.join(terms.withColumn("term", own_key), "left"))
             .groupBy(documents.drop("words").columns)
             .agg(F.sort_array(F.collect_list(entry)).alias("features"))
         )
 
     def log_normalized(self, documents: DataFrame, *fields: str) -> DataFrame:
         """Vectors as trees and LIBSVM take them: features from 1, weights scaled by log-L2."""
-        feature = (F.col("term_id") + 1).cast("int").alias("feature")
-        vectors = self.vectors(documents, feature, "weight", *fields)
-        return vectors.withColumn("features", normalize(F.col("features"), logarithmic=True))
+        feature = (F.col("term_id") + 1).alias("feature")
+        scaled = normalize(F.col("features"), logarithmic=True, others=fields)
+        return self.vectors(documents, feature, "weight", *fields).withColumn("features", scaled)
 
 
 def _weighted(matches: DataFrame) -> DataFrame:

@@ -5,21 +5,20 @@ named by ``by`` split them into independent corpora, all of which are counted in
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions import text
-from starcast.functions.arrays import doubles
+from starcast.functions.arrays import array_of, doubles
+from starcast.functions.text import gram_size
 from starcast.functions.weighting import inverse_document_frequency, log_likelihood_ratio
-from starcast.operators.joins import Lookup, attach, fan_out
+from starcast.operators.joins import Lookup, attach
+from starcast.operators.ngrams import EVERY_DOCUMENT, postings
 from starcast.operators.ordering import dense_ids
 from starcast.sources.staging import stage
 
-# No real term is empty. Adding this one to each document carries per-document figures through
-# the same aggregations and joins as the terms, and keeps documents that have no terms.
-EVERY_DOCUMENT = ""
+IS_TERM = f"term != '{EVERY_DOCUMENT}'"
 
 
 @dataclass(frozen=True)
@@ -41,21 +40,25 @@ class TermSettings:
         if self.max_ngram < 1 or self.min_support < 1:
             raise ValueError("max_ngram and min_support must be at least 1")
 
+    @property
+    def tested_sizes(self) -> range:
+        """The sizes of the phrases whose log-likelihood ratio is needed."""
+        return range(2, self.max_ngram + 1 if self.min_llr > 0 else 0)
+
 
 EXPORT_TERMS = TermSettings()
 BAYES_TERMS = TermSettings(min_llr=1.0)
 SINGLE_WORDS = TermSettings(max_ngram=1)
 
 
-def postings(documents: DataFrame, max_ngram: int, keep_documents: bool = False) -> DataFrame:
-    """One row per document and distinct term: ``words`` is replaced by ``term`` and ``tf``.
-
-    With ``keep_documents`` each document also gets a row for ``EVERY_DOCUMENT``.
-    """
-    terms = text.terms(F.col("words"), max_ngram)
-    if keep_documents:
-        terms = F.concat(F.array(F.lit(EVERY_DOCUMENT)), terms)
-    return documents.select("*", F.inline(text.count_repeats(terms))).drop("words")
+def supported_terms(documents: DataFrame, settings: TermSettings) -> DataFrame:
+    """The terms that reach ``min_support``, with their ``occurrences`` and ``df``."""
+    return (
+        postings(documents, settings.max_ngram)
+        .groupBy("term")
+        .agg(F.sum("tf").alias("occurrences"), F.count("*").alias("df"))
+        .where(F.col("occurrences") >= settings.min_support)
+    )
 
 
 def with_idf(terms: DataFrame, settings: TermSettings) -> DataFrame:
@@ -78,7 +81,7 @@ def fit_vocabulary(
     documents: DataFrame, settings: TermSettings, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each corpus's dictionary: ``term``, ``term_id``, ``df``, ``n_docs``, ``kept`` and ``idf``."""
-    vocabulary = TermCounts.of(documents, settings.max_ngram, by).vocabulary(settings)
+    vocabulary = TermCounts.of(documents, settings, by).vocabulary()
     return with_term_ids(vocabulary.select(*by, "term", "df", "n_docs", "kept", "idf"), by)
 
 
@@ -86,166 +89,181 @@ def fit_vocabulary(
 class TermCounts:
     """Everything that training needs from the texts, gathered in one pass and one shuffle.
 
-    ``table`` has one row per corpus and term, with ``gram_size``, ``occurrences``, ``df`` and
-    ``root_tf``, the sum of ``sqrt(tf)`` for each of ``classes``. On the row of
-    ``EVERY_DOCUMENT``, ``occurrences`` counts the documents with words and ``root_tf`` all
-    documents of each class.
+    ``table`` has a row for every word and every supported phrase of each corpus, with
+    ``gram_size``, ``occurrences``, ``df`` and, for each of ``classes``, the sum of ``sqrt(tf)``.
+    If phrases are to be tested it also has ``as_head``, how often a word follows the term, and
+    ``as_tail_<size>``, how often it ends a phrase of that size. On the row of ``EVERY_DOCUMENT``,
+    ``occurrences`` counts the documents with words and the class sums count all documents.
     """
 
     table: DataFrame
     documents: DataFrame
+    settings: TermSettings
     by: tuple[str, ...]
-    max_ngram: int
     classes: tuple
 
     @classmethod
     def of(
-        cls, documents: DataFrame, max_ngram: int, by: Sequence[str] = (), classes: Sequence = ()
+        cls,
+        documents: DataFrame,
+        settings: TermSettings,
+        by: Sequence[str] = (),
+        classes: Sequence[int] = (),
+        pools: Column | None = None,
     ) -> "TermCounts":
-        sized = documents.withColumn("n_words", F.size("words"))
-        shares = postings(sized, max_ngram, keep_documents=True).select(
-            *by,
-            "term",
-            F.least("tf", "n_words").alias("occurrences"),
-            F.lit(1).alias("df"),
-            "doc_id",
-            "n_words",
-            doubles(
-                F.when(F.col("stars") == stars, F.sqrt("tf")).otherwise(0.0) for stars in classes
-            ).alias("root_tf"),
-        )
-        table = _add_up(shares, by, len(classes))
-        return cls(table, documents, tuple(by), max_ngram, tuple(classes))
-
-    def pooled(self, name: str, pools: Column) -> "TermCounts":
-        """Counts of overlapping corpora, without reading the texts again.
+        """Count the corpora, or with ``pools`` overlapping unions of them.
 
-        Each present corpus joins the new corpora, keyed by ``name``, that the array ``pools``
-        lists for it. This is how folds become training sets.
+        ``pools`` lists for each corpus the keys of the unions that it is part of. This is how
+        folds become training sets without a text being read twice.
         """
-        table = _add_up(self.table.withColumn(name, F.explode(pools)), [name], len(self.classes))
-        documents = self.documents.withColumn(name, F.explode(pools))
-        return replace(self, table=table, documents=documents, by=(name,))
+        shares = _shares(settings, classes)
+        edges = range(1, max(settings.tested_sizes, default=0))
+        described = documents.selectExpr(
+            "*",
+            "size(words) AS n_words",
+            *(f"get(words, {place - 1}) AS word_{place}" for place in edges),
+            *(f"array_join(slice(words, -{size}, {size}), ' ') AS last_{size}" for size in edges),
+        )
+        table = _add_up(postings(described, settings.max_ngram, keep_documents=True), by, shares)
+        is_word = F.col("gram_size") == 1
+        if pools is not None:
+            (key,) = by
+            overall = F.sum("occurrences").over(Window.partitionBy("term"))
+            hopeful = table.withColumn("hopeful", is_word | (overall >= settings.min_support))
+            pooled = hopeful.where("hopeful").withColumn(key, F.explode(pools))
+            table = _add_up(pooled, by, {name: name for name in shares})
+            documents = documents.withColumn(key, F.explode(pools))
+        table = stage(table.where(is_word | (F.col("occurrences") >= settings.min_support)))
+        return cls(table, documents, settings, tuple(by), tuple(classes))
 
     def by_class(self, column: str) -> Column:
         """An array with one slot per class as structs of ``stars`` and the slot's value."""
-        return F.arrays_zip(F.lit(list(self.classes)).cast("array<int>").alias("stars"), column)
+        return F.arrays_zip(array_of("int", self.classes).alias("stars"), column)
 
     def class_sizes(self) -> DataFrame:
         """Per corpus and class that occurs in it: ``stars`` and ``n_train``, its documents."""
         return (
-            self.table.where(F.col("term") == EVERY_DOCUMENT)
+            self._rows(f"NOT {IS_TERM}")
             .select(*self.by, F.inline(self.by_class("root_tf")))
-            .where(F.col("root_tf") > 0)
+            .where("root_tf > 0")
             .select(*self.by, "stars", F.col("root_tf").cast("bigint").alias("n_train"))
         )
 
-    def supported(self, min_support: int) -> DataFrame:
-        """The terms that occur at least ``min_support`` times in their corpus."""
-        is_supported = (F.col("term") != EVERY_DOCUMENT) & (F.col("occurrences") >= min_support)
-        return self.table.where(is_supported).drop("doc_id", "n_words")
-
-    def associated(self, min_support: int) -> DataFrame:
-        """The supported terms with ``k11`` to ``k22`` and ``llr``, all null for single words.
+    def vocabulary(self) -> DataFrame:
+        """Each corpus's dictionary terms with their counts, ``n_docs``, ``kept`` and ``idf``.
 
-        The table sets a term's last word against its leading words, among all occurrences of
-        terms of its size.
+        ``n_docs`` counts the documents that hold any dictionary term, and the array ``root_tf``
+        holds the class sums.
+        """
+        terms = self.candidates([self.settings.min_support])
+        if self.settings.tested_sizes:
+            terms = terms.where(f"gram_size = 1 OR llr >= {self.settings.min_llr}")
+        n_docs = F.col("n_covered")[0].alias("n_docs")
+        columns = ("term", "gram_size", "occurrences", "df", "root_tf", n_docs)
+        return with_idf(terms.select(*self.by, *columns), self.settings)
+
+    def candidates(self, supports: Sequence[int] = ()) -> DataFrame:
+        """The supported terms with all that decides whether they are kept.
+
+        ``n_covered`` counts, for each of ``supports``, the documents holding a term that reaches
+        it. If phrases are tested, ``k11`` to ``k22`` set a phrase's last word against its leading
+        words among all phrases of its size, and ``llr`` scores that table.
         """
-        phrases = self.table.where(F.col("gram_size") > 1)
-        occurrences, nothing = F.col("occurrences"), F.lit(0).cast("bigint")
-        head, tail = text.leading_words(F.col("term")), text.last_word(F.col("term"))
-        keys = [*self.by, "gram_size"]
-
-        def side(part: Column, as_head: Column, as_tail: Column) -> Column:
-            return F.struct(part.alias("part"), as_head.alias("as_head"), as_tail.alias("as_tail"))
-
-        sides = F.array(side(head, occurrences, nothing), side(tail, nothing, occurrences))
-        margins = stage(
-            phrases.select(*keys, F.inline(sides))
-            .groupBy(*keys, "part")
-            .agg(F.sum("as_head").alias("as_head"), F.sum("as_tail").alias("as_tail"))
+        supported = self._rows(f"{IS_TERM} AND occurrences >= {self.settings.min_support}")
+        terms = attach(supported, self._corpus_figures(supports), self.by)
+        return self._with_associations(terms) if self.settings.tested_sizes else terms
+
+    def _rows(self, condition: str) -> DataFrame:
+        root_tf = doubles(f"root_tf_{slot}" for slot in range(len(self.classes))).alias("root_tf")
+        columns = ("term", "gram_size", "occurrences", "df", root_tf)
+        return self.table.where(condition).select(*self.by, *columns)
+
+    def _with_associations(self, terms: DataFrame) -> DataFrame:
+        """A single word is its own head and tail here, and its ``llr`` is null."""
+        settings = self.settings
+        as_tail = array_of("bigint", (f"as_tail_{size}" for size in settings.tested_sizes))
+        margins = self.table.where(
+            f"gram_size < {settings.max_ngram} AND occurrences >= {settings.min_support}"
+        ).select(*self.by, F.col("term").alias("part"), "as_head", as_tail.alias("as_tail"))
+        lookup = Lookup(margins, [*self.by, "part"], F.expr("as_head + as_tail[0]"))
+        sides = (
+            ("k12", "substring_index(term, ' ', greatest(gram_size - 1, 1))", "as_head"),
+            ("k21", "substring_index(term, ' ', -1)", "get(as_tail, gram_size - 2)"),
         )
-        totals = margins.groupBy(keys).agg(F.sum("as_head").alias("size_total"))
-        usage = F.greatest("as_head", "as_tail")
-        lookup = Lookup(margins.where(usage >= min_support), [*keys, "part"], usage)
-
-        supported = self.supported(min_support)
-        cells = attach(supported.where(F.col("gram_size") > 1), totals, keys)
-        for cell, part, margin in (("k12", head, "as_head"), ("k21", tail, "as_tail")):
-            cells = (
-                lookup.join(cells.withColumn("part", part))
-                .withColumn(cell, F.col(margin) - occurrences)
+        for cell, part, margin in sides:
+            terms = (
+                lookup.join(terms.withColumn("part", F.expr(part)))
+                .withColumn(cell, F.expr(f"{margin} - occurrences"))
                 .drop("part", "as_head", "as_tail")
             )
-        rest = F.col("size_total") - occurrences - F.col("k12") - F.col("k21")
-        scored = cells.withColumns({"k11": occurrences, "k22": rest}).withColumn(
-            "llr", log_likelihood_ratio(*map(F.col, ("k11", "k12", "k21", "k22")))
-        )
-        words = supported.where(F.col("gram_size") == 1)
-        return words.unionByName(scored.drop("size_total"), allowMissingColumns=True)
-
-    def vocabulary(self, settings: TermSettings) -> DataFrame:
-        """The dictionary terms of each corpus with their counts, ``n_docs``, ``kept`` and ``idf``.
+        rest = "get(size_totals, gram_size - 2) - occurrences - k12 - k21"
+        llr = F.when(F.col("gram_size") > 1, log_likelihood_ratio("k11", "k12", "k21", "k22"))
+        return terms.selectExpr("*", "occurrences AS k11", f"{rest} AS k22").withColumn("llr", llr)
 
-        ``n_docs`` counts the documents that hold any dictionary term.
-        """
-        terms = self.supported(settings.min_support)
-        if settings.min_llr > 0 and self.max_ngram > 1:
-            passes = (F.col("gram_size") == 1) | (F.col("llr") >= settings.min_llr)
-            terms = self.associated(settings.min_support).where(passes).select(terms.columns)
-        covered = self.covered_documents([settings.min_support])
-        n_docs = covered.groupBy(*self.by).agg(F.sum("n_docs").alias("n_docs"))
-        return with_idf(attach(terms, n_docs, self.by), settings)
-
-    def covered_documents(self, supports: Sequence[int]) -> DataFrame:
-        """Per corpus and ``min_support``, ``n_docs``: the documents holding a supported term.
-
-        A phrase is never more frequent than its words, so only single words matter here.
-        """
-        words = self.table.where((F.col("gram_size") == 1) & (F.col("term") != EVERY_DOCUMENT))
-        if max(supports) <= 2:
-            coverage = self._coverage_from_counts(words, supports)
-        else:
-            coverage = self._coverage_from_texts(words, supports)
-        return coverage.groupBy(*self.by, "min_support").agg(F.sum("n_docs").alias("n_docs"))
-
-    def _coverage_from_counts(self, words: DataFrame, supports: Sequence[int]) -> DataFrame:
-        """Documents with words, less those in which every word is unique to the corpus.
+    def _corpus_figures(self, supports: Sequence[int]) -> DataFrame:
+        """``n_covered`` and ``size_totals``, the occurrences of all phrases of each tested size.
 
-        The row of a word that occurs once names its document and that document's length.
+        A phrase is never more frequent than its words, so only single words matter for either.
         """
-        with_words = self.table.where(F.col("term") == EVERY_DOCUMENT).select(
-            *self.by, F.col("occurrences").alias("n_docs")
+        words = self.table.where("gram_size = 1")
+        rare = self._rare_documents(words.where(IS_TERM), max(supports, default=0))
+        with_words = f"sum(occurrences) FILTER (WHERE NOT {IS_TERM})"
+        n_covered = (f"{with_words} - count_if(commonest < {support})" for support in supports)
+        size_totals = (
+            f"sum(as_tail_{size}) FILTER (WHERE {IS_TERM})" for size in self.settings.tested_sizes
         )
-        all_unique = (
-            words.where(F.col("occurrences") == 1)
-            .groupBy(*self.by, "doc_id", "n_words")
-            .count()
-            .where(F.col("count") == F.col("n_words"))
-            .select(*self.by, F.lit(-1).alias("n_docs"))
+        return (
+            words.unionByName(rare, allowMissingColumns=True)
+            .groupBy(*self.by)
+            .agg(
+                array_of("bigint", n_covered).alias("n_covered"),
+                array_of("bigint", size_totals).alias("size_totals"),
+            )
         )
-        both = fan_out(with_words.unionByName(all_unique), min_support=supports)
-        return both.where((F.col("n_docs") >= 0) | (F.col("min_support") == 2))
 
-    def _coverage_from_texts(self, words: DataFrame, supports: Sequence[int]) -> DataFrame:
-        """Read the texts again for the count of each document's commonest word."""
+    def _rare_documents(self, words: DataFrame, support: int) -> DataFrame:
+        """The documents whose ``commonest`` word occurs less than ``support`` times.
+
+        Up to a support of 2 the counts tell: the row of a word that occurs once names its
+        document and that document's length. Beyond that the texts are read again.
+        """
+        if support <= 2:
+            return (
+                words.where(f"occurrences < {support}")
+                .groupBy(*self.by, "doc_id", "n_words")
+                .count()
+                .where("count = n_words")
+                .select(*self.by, F.lit(1).alias("commonest"))
+            )
         keys = [*self.by, "term"]
-        frequent = words.where(F.col("occurrences") >= min(supports))
-        lookup = Lookup(frequent.select(*keys, "occurrences", "df"), keys, F.col("df"))
-        held = self.documents.select(
-            *self.by, "doc_id", F.explode(F.array_distinct("words")).alias("term")
+        lookup = Lookup(words.select(*keys, "occurrences", "df"), keys, F.col("df"))
+        held = self.documents.withColumn("term", F.explode(F.array_distinct("words")))
+        return (
+            lookup.join(held.select(*keys, "doc_id"))
+            .groupBy(*self.by, "doc_id")
+            .agg(F.max("occurrences").alias("commonest"))
+            .where(f"commonest < {support}")
         )
-        best = lookup.join(held).groupBy(*self.by, "doc_id").agg(F.max("occurrences").alias("most"))
-        is_covered = F.col("most") >= F.col("min_support")
-        return fan_out(best, min_support=supports).withColumn("n_docs", is_covered.cast("int"))
-
-
-def _add_up(shares: DataFrame, by: Sequence[str], n_classes: int) -> DataFrame:
-    sums = shares.groupBy(*by, "term").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("df").alias("df"),
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_words").alias("n_words"),
-        doubles(F.sum(F.col("root_tf")[index]) for index in range(n_classes)).alias("root_tf"),
+
+
+def _shares(settings: TermSettings, classes: Sequence[int]) -> dict[str, str]:
+    """What one document's term adds to each sum of ``TermCounts.table``."""
+    shares = {"occurrences": "least(tf, n_words)", "df": "1"}
+    for slot, stars in enumerate(classes):
+        shares[f"root_tf_{slot}"] = f"if(stars = {stars}, sqrt(tf), 0)"
+    closing, opening = [], []
+    for size in settings.tested_sizes:
+        closing.append(f"int(term <=> last_{size - 1})")
+        opening.append(f"int(term <=> word_{size - 1})")
+        shares["as_head"] = " - ".join(["tf", *closing])
+        shares[f"as_tail_{size}"] = " - ".join(["tf", *opening])
+    return shares
+
+
+def _add_up(rows: DataFrame, by: Sequence[str], shares: dict[str, str]) -> DataFrame:
+    sums = (F.expr(f"sum({share}) AS {name}") for name, share in shares.items())
+    return (
+        rows.groupBy(*by, "term")
+        .agg(*sums, F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
+        .withColumn("gram_size", gram_size(F.col("term")))
     )
-    return stage(sums.withColumn("gram_size", text.gram_size(F.col("term"))))

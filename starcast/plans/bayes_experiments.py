@@ -10,16 +10,17 @@ from starcast.functions.errors import rmse
 from starcast.functions.stemming import stem_words
 from starcast.functions.weighting import nonzero, norm, scaled
 from starcast.operators.bayes import SCORINGS, BayesModel, classes_of
-from starcast.operators.joins import attach, distinct_values, fan_out
+from starcast.operators.joins import distinct_values, fan_out
+from starcast.operators.ngrams import EVERY_DOCUMENT
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
-    EVERY_DOCUMENT,
     SINGLE_WORDS,
     TermCounts,
     TermSettings,
     with_idf,
 )
 from starcast.plans import inputs
+from starcast.sources.staging import stage
 from starcast.sources.tables import ENTRY_TYPE
 
 ALPHAS = (0.25, 1.0, 4.0, 16.0)
@@ -48,8 +49,9 @@ def _report(predictions: DataFrame, *by: str) -> DataFrame:
 def stemming_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Measure what stemming does to vocabulary size and RMSE."""
     words = F.col("words")
-    documents = fan_out(_rated(spark, source), stemmed=[False, True]).withColumn(
-        "words", F.when(F.col("stemmed"), stem_words(words)).otherwise(words)
+    both = F.create_map(F.lit(False), words, F.lit(True), stem_words(words))
+    documents = _rated(spark, source).select(
+        "doc_id", "split", "stars", F.explode(both).alias("stemmed", "words")
     )
     model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["stemmed"])
     predictions = model.classifier().predict(documents.where(inputs.TEST), BAYES_TERMS.max_ngram)
@@ -76,7 +78,7 @@ def bayes_smoothing_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Report the RMSE for several smoothing strengths."""
     documents = _rated(spark, source)
     models = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS).variants(alpha=ALPHAS)
-    classifier = models.classifier(alpha=F.col("alpha"), match_on=[])
+    classifier = models.classifier(alpha="alpha", match_on=[])
     predictions = classifier.predict(documents.where(inputs.TEST), BAYES_TERMS.max_ngram)
     return _report(predictions, "alpha").drop("n_terms", "n_train")
 
@@ -85,16 +87,16 @@ def term_pruning_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Trade dictionary size against RMSE over minimum support and minimum log-likelihood ratio."""
     documents = _rated(spark, source)
     training = documents.where(inputs.TRAIN)
-    counts = TermCounts.of(training, BAYES_TERMS.max_ngram, classes=classes_of(training))
+    counts = TermCounts.of(training, BAYES_TERMS, classes=classes_of(training))
     grid = {"min_support": MIN_SUPPORTS, "min_llr": MIN_LLRS}
+    candidates = counts.candidates(MIN_SUPPORTS).drop("k11", "k12", "k21", "k22", "size_totals")
+    n_docs = F.map_from_arrays(F.lit(list(MIN_SUPPORTS)), "n_covered")[F.col("min_support")]
     terms = (
-        fan_out(counts.associated(min(MIN_SUPPORTS)), **grid)
-        .where(F.col("occurrences") >= F.col("min_support"))
-        .where((F.col("gram_size") == 1) | (F.col("llr") >= F.col("min_llr")))
-        .select(*grid, "term", "df", "root_tf")
+        fan_out(stage(candidates), **grid)
+        .where("occurrences >= min_support AND (gram_size = 1 OR llr >= min_llr)")
+        .select(*grid, "term", "df", "root_tf", n_docs.alias("n_docs"))
     )
-    counted = attach(terms, counts.covered_documents(MIN_SUPPORTS), ["min_support"])
-    models = BayesModel.from_counts(counts, with_idf(counted, BAYES_TERMS), **grid)
+    models = BayesModel.from_counts(counts, with_idf(terms, BAYES_TERMS), **grid)
     classifier = models.classifier(match_on=[])
     predictions = classifier.predict(documents.where(inputs.TEST), BAYES_TERMS.max_ngram)
     return _report(predictions, *grid).drop("n_train")
@@ -135,9 +137,8 @@ def _test_each_part(documents: DataFrame, part: str, trains: Column) -> DataFram
 
     Each part is counted once, and the training sets are sums of those counts.
     """
-    counts = TermCounts.of(documents, BAYES_TERMS.max_ngram, [part], classes_of(documents))
-    pooled = counts.pooled(part, trains)
-    models = BayesModel.from_counts(pooled, pooled.vocabulary(BAYES_TERMS))
+    counts = TermCounts.of(documents, BAYES_TERMS, [part], classes_of(documents), pools=trains)
+    models = BayesModel.from_counts(counts, stage(counts.vocabulary()))
     return _report(models.classifier().predict(documents, BAYES_TERMS.max_ngram), part)
 
 
@@ -148,10 +149,10 @@ def bayes_scoring_comparison(spark: SparkSession, source: str) -> DataFrame:
     entries = _entries_by_norm(points)
     classes = classes_of(points.where(inputs.TRAIN))
     classifier = BayesModel.fit_weights(entries.where(inputs.TRAIN), classes, ["norm"]).classifier()
-    scores = F.when(F.col("scoring") == "standard", F.col("standard")).otherwise(F.col("complement"))
     return (
         fan_out(classifier.predict_weights(entries.where(inputs.TEST)), scoring=SCORINGS)
-        .withColumn("predicted", classifier.class_at(classifier.best_slot(scores)))
+        .withColumn("scores", F.expr("if(scoring = 'standard', standard, complement)"))
+        .withColumn("predicted", classifier.class_at(classifier.best_slot("scores")))
         .groupBy("norm", "scoring")
         .agg(
             F.count("*").alias("n"),

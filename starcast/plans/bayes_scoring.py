@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import doubles
 from starcast.functions.errors import error, rmse
 from starcast.operators.ordering import top_k
-from starcast.operators.vocabulary import EVERY_DOCUMENT
+from starcast.operators.vocabulary import IS_TERM
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
 
@@ -40,7 +40,7 @@ def bayes_predict(spark: SparkSession, source: str, output: str | None = None) -
 def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
     """Show the terms of each review that most favour its predicted rating over the runner-up."""
     classifier = inputs.stored_classifier(spark, source)
-    evidence = F.when(F.col("term") != EVERY_DOCUMENT, F.struct("term", "weight", "standard"))
+    evidence = F.when(F.expr(IS_TERM), F.struct("term", "weight", "standard"))
     scored = classifier.predict(
         inputs.review_documents(spark, source),
         inputs.STORED_MAX_NGRAM,
@@ -48,7 +48,7 @@ def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) ->
     )
     first, second = F.col("first"), F.col("second")
     others = doubles(
-        F.when(first != slot, F.col("standard")[slot]) for slot in range(len(classifier.classes))
+        f"if(first = {slot}, NULL, standard[{slot}])" for slot in range(len(classifier.classes))
     )
 
     def ranked(term: Column) -> Column:
@@ -57,9 +57,9 @@ def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) ->
 
     strongest = F.slice(F.sort_array(F.transform("evidence", ranked)), 1, top)
     return (
-        scored.withColumn("first", classifier.best_slot(F.col("standard")))
+        scored.withColumn("first", classifier.best_slot("standard"))
         .withColumn("others", others)
-        .withColumn("second", classifier.best_slot(F.col("others")))
+        .withColumn("second", classifier.best_slot("others"))
         .select("*", F.posexplode(F.when(second.isNotNull(), strongest)).alias("at", "reason"))
         .select(
             F.col("doc_id").alias("review_id"),

@@ -50,7 +50,7 @@ def bayes_rating_rmse_legacy(spark: SparkSession, source: LineSource) -> DataFra
     documents = analyzer.words(texts.withColumnRenamed("line_id", "doc_id"))
     model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["category"])
     classifier = model.classifier()
-    lower_classes = F.slice("standard", 1, classifier.best_slot(F.col("standard")))
+    lower_classes = F.slice("standard", 1, classifier.best_slot("standard"))
     return (
         classifier.predict(documents.where(inputs.TEST), max_ngram=1)
         .groupBy("category")

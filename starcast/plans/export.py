@@ -55,11 +55,11 @@ def _export(
     write_vocabulary(version, vocabulary, terms, by)
     version.write("width", vocabulary.groupBy(*by).agg(F.count("*").alias("width")))
 
-    vectorizer = Vectorizer(vocabulary.where("kept"), terms.max_ngram, by)
+    vectorizer = Vectorizer(vocabulary, terms.max_ngram, by)
     vectors = version.write("vectors", vectorizer.log_normalized(documents, "term"))
     lines = vectors.withColumn("line", format_vector_line(F.col("stars"), F.col("features")))
     write_vector_lines(lines, version.path(FILES), ["split", "category"])
 
     line = [F.col("doc_id").alias("line_id"), "category", "split", "stars"]
     entries = vectors.select("*", F.inline("features"))
-    return entries.select(*line, "term", F.col("feature").cast("bigint"), "weight")
+    return entries.select(*line, "term", "feature", "weight")

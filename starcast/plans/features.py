@@ -1,18 +1,21 @@
 """Jobs that build dictionaries, frequencies and weighted vectors from stored reviews."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions import text
 from starcast.functions.weighting import nonzero, norm, scaled
 from starcast.operators.joins import Lookup
+from starcast.operators.ngrams import ngrams
 from starcast.operators.ordering import top_k
 from starcast.operators.vectors import Vectorizer, known_terms
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
-    EVERY_DOCUMENT,
     EXPORT_TERMS,
     TermCounts,
+    fit_vocabulary,
+    supported_terms,
     with_term_ids,
 )
 from starcast.plans import inputs
@@ -22,59 +25,61 @@ from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
 
 
-def _training_counts(spark: SparkSession, source: str, *by: str) -> TermCounts:
-    """Counts of the words and word pairs in the training reviews, rated or not."""
-    documents = inputs.review_documents(spark, source, "split", *by)
-    return TermCounts.of(documents.where(inputs.TRAIN).drop("split"), max_ngram=2, by=by)
+def _training_documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """The training reviews, rated or not."""
+    documents = inputs.review_documents(spark, source, "split", *columns)
+    return documents.where(inputs.TRAIN).drop("split")
 
 
 def collocations(spark: SparkSession, source: str) -> DataFrame:
     """Find the repeated bigrams and trigrams whose words go together, by log-likelihood ratio."""
-    counts = TermCounts.of(inputs.review_documents(spark, source), max_ngram=3)
+    settings = replace(BAYES_TERMS, max_ngram=3)
     return (
-        counts.associated(BAYES_TERMS.min_support)
-        .where(F.col("llr") >= BAYES_TERMS.min_llr)
+        TermCounts.of(inputs.review_documents(spark, source), settings)
+        .candidates()
+        .where(F.col("llr") >= settings.min_llr)
         .select(F.col("term").alias("ngram"), "gram_size", "k11", "k12", "k21", "k22", "llr")
     )
 
 
 def build_dictionary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Number the words and word pairs that occur at least twice in the training reviews."""
-    supported = _training_counts(spark, source).supported(EXPORT_TERMS.min_support)
+    supported = supported_terms(_training_documents(spark, source), EXPORT_TERMS)
     dictionary = with_term_ids(supported.select("term", "occurrences"))
     return publish_table(dictionary.select("term", "term_id", "occurrences"), output, "dictionary")
 
 
 def term_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count each dictionary term in each training review and write the count vectors."""
-    counts = _training_counts(spark, source)
-    supported = counts.supported(EXPORT_TERMS.min_support).select("term", "df")
+    documents = _training_documents(spark, source)
     with Store(spark, output).publish() as version:
-        dictionary = version.write("dictionary", with_term_ids(supported))
-        vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), counts.max_ngram)
-        vectors = vectorizer.vectors(counts.documents, "term_id", "term", "tf")
+        numbered = with_term_ids(supported_terms(documents, EXPORT_TERMS))
+        dictionary = version.write("dictionary", numbered)
+        vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), EXPORT_TERMS.max_ngram)
+        vectors = vectorizer.vectors(documents, "term_id", "term", "tf")
         vectors = version.write("vectors", vectors.withColumnRenamed("doc_id", "review_id"))
     return vectors.select("review_id", F.inline("features")).drop("term_id")
 
 
 def document_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the training reviews that hold each dictionary term, and those that hold any."""
-    vocabulary = _training_counts(spark, source).vocabulary(EXPORT_TERMS)
+    vocabulary = TermCounts.of(_training_documents(spark, source), EXPORT_TERMS).vocabulary()
     return publish_table(vocabulary.select("term", "df", "n_docs"), output, "frequencies")
 
 
 def prune_by_df(spark: SparkSession, source: str) -> DataFrame:
     """Mark, per category, the terms that are in too many reviews to tell them apart."""
-    vocabulary = _training_counts(spark, source, "category").vocabulary(EXPORT_TERMS)
+    documents = _training_documents(spark, source, "category")
+    vocabulary = TermCounts.of(documents, EXPORT_TERMS, ["category"]).vocabulary()
     return vocabulary.select("category", "term", "df", "n_docs", "kept")
 
 
 def tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the unnormalized TF-IDF vectors of the training reviews, as Naive Bayes takes them."""
-    counts = _training_counts(spark, source)
-    vocabulary = with_term_ids(counts.vocabulary(BAYES_TERMS))
-    vectorizer = Vectorizer(vocabulary.where("kept"), counts.max_ngram)
-    vectors = vectorizer.vectors(counts.documents, "term_id", "term", "tf", "df", "weight")
+    documents = _training_documents(spark, source)
+    vocabulary = fit_vocabulary(documents, BAYES_TERMS)
+    vectorizer = Vectorizer(vocabulary, BAYES_TERMS.max_ngram)
+    vectors = vectorizer.vectors(documents, "term_id", "term", "tf", "df", "weight")
     with Store(spark, output).publish() as version:
         write_vocabulary(version, vocabulary, BAYES_TERMS)
         vectors = version.write("vectors", vectors.withColumnRenamed("doc_id", "review_id"))
@@ -116,31 +121,26 @@ def vectorize_unseen(
 def dictionary_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Measure per category how much text the stored dictionary misses, to time a retraining."""
     dictionary = Lookup(read_table(spark, source, "saved_dictionary"), ["term"])
-    terms = F.array_prepend(text.terms(F.col("words"), inputs.STORED_MAX_NGRAM), EVERY_DOCUMENT)
-    occurrences = inputs.review_documents(spark, source, "category").select(
-        "doc_id", "category", F.explode(terms).alias("term")
-    )
-    is_pair = F.col("term").contains(" ")
-    is_word = ~is_pair & (F.col("term") != EVERY_DOCUMENT)
-    is_unknown = F.col("term_id").isNull()
+    documents = inputs.review_documents(spark, source, "category")
+    terms = ngrams(documents, inputs.STORED_MAX_NGRAM, keep_documents=True)
     tallies = {
-        "n_words": is_word,
-        "n_unknown_words": is_word & is_unknown,
-        "n_pairs": is_pair,
-        "n_unknown_pairs": is_pair & is_unknown,
+        "n_words": "gram_size = 1",
+        "n_unknown_words": "gram_size = 1 AND term_id IS NULL",
+        "n_pairs": "gram_size = 2",
+        "n_unknown_pairs": "gram_size = 2 AND term_id IS NULL",
     }
     return (
-        dictionary.join(occurrences, "left")
+        dictionary.join(terms, "left")
         .groupBy("doc_id", "category")
         .agg(
-            *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
-            F.bool_or((is_word | is_pair) & ~is_unknown).alias("knows_any"),
+            *(F.count_if(F.expr(condition)).alias(name) for name, condition in tallies.items()),
+            F.count("term_id").alias("n_known"),
         )
         .groupBy("category")
         .agg(
             F.count("*").alias("n_reviews"),
             *(F.sum(name).alias(name) for name in tallies),
-            F.count_if(~F.col("knows_any")).alias("n_blind"),
+            F.count_if(F.col("n_known") == 0).alias("n_blind"),
         )
     )
 
@@ -148,10 +148,9 @@ def dictionary_coverage(spark: SparkSession, source: str) -> DataFrame:
 def business_top_terms(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
     """Summarize each business by the terms with the highest summed TF-IDF weight in its reviews."""
     documents = inputs.review_documents(spark, source, "business_id")
-    vocabulary = TermCounts.of(documents, EXPORT_TERMS.max_ngram).vocabulary(EXPORT_TERMS)
-    kept = stage(vocabulary.where("kept").select("term", "df", "idf"))
+    vocabulary = TermCounts.of(documents, EXPORT_TERMS).vocabulary()
     totals = (
-        Vectorizer(kept, EXPORT_TERMS.max_ngram)
+        Vectorizer(vocabulary, EXPORT_TERMS.max_ngram)
         .weights(documents.where("business_id IS NOT NULL"))
         .groupBy("business_id", "term")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("n_reviews"))

@@ -4,23 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stemming import stem, stem_words
-from starcast.functions.text import TOKEN_PATTERN, lower_case, ngrams_by_size, tokenize
+from starcast.functions.text import matches, tokenize
 from starcast.functions.word_boundaries import boundary_tokens
+from starcast.operators.ngrams import ngrams
 from starcast.operators.sketches import estimate_distinct, frequent_items
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
 
+MAX_NGRAM = 3
+
 
 def _joined(name: str) -> list[Column]:
     """The length of a string array and its items separated by spaces."""
     return [F.size(name).alias(f"n_{name}"), F.array_join(name, " ").alias(name)]
 
 
-def _ngram_arrays(documents: DataFrame) -> DataFrame:
-    """Three rows per document: its unigrams, its bigrams and its trigrams."""
-    return documents.select("*", F.inline(ngrams_by_size(F.col("words"), 3))).drop("words")
-
-
 def tokenize_corpus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split every review into lower-case tokens and write the tokenized documents."""
     tokens = inputs.reviews(spark, source).select(
@@ -37,31 +35,25 @@ def tokenize_word_boundaries(spark: SparkSession, source: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, source: str) -> DataFrame:
     """Drop the stop words from every review and count how many went."""
-    texts = inputs.reviews(spark, source).select("review_id", "text")
+    n_tokens = F.size(tokenize(F.col("text"))).alias("n_tokens")
+    texts = inputs.reviews(spark, source).select("review_id", n_tokens, "text")
     n_words, words = _joined("words")
     n_removed = (F.col("n_tokens") - F.size("words")).alias("n_removed")
-    analyzed = inputs.analyzer_for(spark, source).analyze(texts)
+    analyzed = inputs.analyzer_for(spark, source).words(texts)
     return analyzed.select("review_id", n_words, n_removed, words)
 
 
 def word_ngrams(spark: SparkSession, source: str) -> DataFrame:
     """List every unigram, bigram and trigram of every review with the word it starts at."""
-    return (
-        _ngram_arrays(inputs.review_documents(spark, source))
-        .select("doc_id", "gram_size", F.posexplode("ngrams").alias("start", "ngram"))
-        .select(
-            F.col("doc_id").alias("review_id"),
-            "gram_size",
-            (F.col("start") + 1).alias("start_word"),
-            "ngram",
-        )
+    return ngrams(inputs.review_documents(spark, source), MAX_NGRAM).selectExpr(
+        "doc_id AS review_id", "gram_size", "start_word", "term AS ngram"
     )
 
 
 def stem_vocabulary(spark: SparkSession, source: str) -> DataFrame:
     """Map every distinct word of the reviews, of whatever length, to its stem."""
-    words = F.regexp_extract_all(lower_case(F.col("text")), F.lit(TOKEN_PATTERN), 0)
-    vocabulary = inputs.reviews(spark, source).select(F.explode(words).alias("word")).distinct()
+    words = F.explode(matches(F.col("text"))).alias("word")
+    vocabulary = inputs.reviews(spark, source).select(words).distinct()
     return vocabulary.withColumn("stem", stem(F.col("word")))
 
 
@@ -77,15 +69,13 @@ def stem_corpus(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each category's distinct unigrams, bigrams and trigrams, to size dictionaries."""
-    arrays = _ngram_arrays(inputs.review_documents(spark, source, "category"))
-    ngrams = arrays.select("category", "gram_size", F.explode("ngrams").alias("ngram"))
-    return estimate_distinct(ngrams, ["category", "gram_size"], "ngram")
+    terms = ngrams(inputs.review_documents(spark, source, "category"), MAX_NGRAM)
+    return estimate_distinct(terms, ["category", "gram_size"], "term")
 
 
 def approx_frequent_ngrams(spark: SparkSession, source: str) -> DataFrame:
     """Find the n-grams that make up a thousandth of their size, as candidates for pruning."""
-    arrays = _ngram_arrays(inputs.review_documents(spark, source))
-    ngrams = arrays.select("gram_size", F.explode("ngrams").alias("ngram"))
-    return frequent_items(ngrams, ["gram_size"], "ngram", min_share=0.001).select(
-        "ngram", "gram_size", F.col("total").alias("size_total"), "count_estimate"
+    terms = ngrams(inputs.review_documents(spark, source), MAX_NGRAM)
+    return frequent_items(terms, ["gram_size"], "term", min_share=0.001).selectExpr(
+        "term AS ngram", "gram_size", "total AS size_total", "count_estimate"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import array_sum, majority
 from starcast.functions.errors import rmse
 from starcast.operators.trees.analysis import gini_importance, prune
-from starcast.operators.trees.routing import predict_vote, route
+from starcast.operators.trees.routing import Router
 from starcast.plans import inputs
 from starcast.sources.staging import stage
 from starcast.sources.versions import publish_table
@@ -18,7 +18,8 @@ def _labelled(spark: SparkSession, source: str, split: str) -> DataFrame:
 
 def saved_tree_predict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Predict and store a real-valued rating for every vector with the stored regression tree."""
-    routed = route(inputs.labelled_points(spark, source), inputs.stored_trees(spark, source, "tree"))
+    tree = Router(inputs.stored_trees(spark, source, "tree"))
+    routed = tree.route(inputs.labelled_points(spark, source))
     predictions = routed.select("point_id", F.inline("leaves")).select(
         "point_id",
         F.col("node_id").alias("leaf_id"),
@@ -32,7 +33,7 @@ def saved_forest_predict(spark: SparkSession, source: str, output: str | None =
     """Predict and store a rating class for every vector by majority vote of the stored forest."""
     forest = inputs.stored_trees(spark, source, "forest")
     votes = F.col("leaves.prediction")
-    predictions = predict_vote(inputs.labelled_points(spark, source), forest).select(
+    predictions = Router(forest).predict_vote(inputs.labelled_points(spark, source)).select(
         "point_id", "predicted", "n_votes", (array_sum(votes) / F.size(votes)).alias("mean_vote")
     )
     return publish_table(predictions, output, "predictions")
@@ -49,7 +50,8 @@ def forest_size_curve(spark: SparkSession, source: str) -> DataFrame:
         ),
     )
     return (
-        route(_labelled(spark, source, inputs.TEST), forest)
+        Router(forest)
+        .route(_labelled(spark, source, inputs.TEST))
         .withColumn("votes", F.col("leaves.prediction"))
         .select("label", F.inline(verdicts))
         .groupBy("tree_no")

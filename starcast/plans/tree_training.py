@@ -11,7 +11,7 @@ from starcast.functions.errors import accuracy, mse, rmse, squared_error
 from starcast.operators.joins import Lookup, attach, fan_out
 from starcast.operators.trees.analysis import best_single_splits
 from starcast.operators.trees.growth import bootstrap_copies, fit_trees, is_trainable
-from starcast.operators.trees.routing import predict_mean, predict_vote, route
+from starcast.operators.trees.routing import Router
 from starcast.operators.trees.rules import RATING_FOREST, REGRESSION_TREE, TreeSettings
 from starcast.plans import inputs
 from starcast.sources.line_files import LineSource
@@ -58,7 +58,7 @@ def tree_rating_rmse(
         points = inputs.accept_vector_lines(spark, source, version)
         training = points.where(inputs.TRAIN)
         nodes = version.write("nodes", fit_trees(training, trees, ["category"]))
-    return _errors_by_category(predict_mean(points, nodes, ["category"]), training)
+    return _errors_by_category(Router(nodes, ["category"]).predict_mean(points), training)
 
 
 def forest_rating_rmse(
@@ -74,7 +74,7 @@ def forest_rating_rmse(
         points = points.where(is_trainable(trees))
         training = points.where(inputs.TRAIN)
         nodes = version.write("nodes", fit_trees(training, trees, ["category"]))
-    predictions = predict_vote(points.where(inputs.TEST), nodes, ["category"])
+    predictions = Router(nodes, ["category"]).predict_vote(points.where(inputs.TEST))
     return _errors_by_category(predictions, training).drop("train_rmse")
 
 
@@ -87,7 +87,8 @@ def decision_tree_regressor(
     """Fit and store a regression tree, and predict a real-valued rating for every test vector."""
     points = inputs.labelled_points(spark, source)
     nodes = publish_table(fit_trees(points.where(inputs.TRAIN), trees), output, "nodes")
-    return predict_mean(points.where(inputs.TEST), nodes).select("point_id", "label", "predicted")
+    predictions = Router(nodes).predict_mean(points.where(inputs.TEST))
+    return predictions.select("point_id", "label", "predicted")
 
 
 def decision_tree_nodes(
@@ -119,7 +120,7 @@ def random_forest_classifier(
     with Store(spark, output).publish() as version:
         version.write("outside_classes", training.where(~is_trainable(trees)))
         nodes = version.write("nodes", fit_trees(training, trees))
-    predictions = predict_vote(points.where(inputs.TEST), nodes)
+    predictions = Router(nodes).predict_vote(points.where(inputs.TEST))
     return predictions.select("point_id", "label", F.col("predicted").cast("int"))
 
 
@@ -132,9 +133,10 @@ def forest_out_of_bag_error(
     voted on them. ``baseline_rmse`` is the error of always predicting the mean label.
     """
     training = inputs.labelled_points(spark, source).where(inputs.TRAIN).where(is_trainable(trees))
-    unseen = F.filter("leaves", lambda leaf: bootstrap_copies(trees, leaf["tree_no"]) == 0)
+    unseen = F.expr(f"filter(leaves, leaf -> {bootstrap_copies(trees, 'leaf.tree_no')} = 0)")
     return (
-        route(training, fit_trees(training, trees))
+        Router(stage(fit_trees(training, trees)))
+        .route(training)
         .withColumn("votes", unseen["prediction"])
         .withColumn("predicted", majority(F.col("votes"))["value"])
         .agg(
@@ -162,10 +164,10 @@ def tree_depth_tuning(
     is_held_out = F.pmod("point_id", F.lit(folds)) == F.col("fold")
     copies = fan_out(points, fold=range(folds + 1))
     settings = replace(REGRESSION_TREE, max_depth=max(depths))
-    nodes = fit_trees(copies.where(is_train & ~is_held_out), settings, ["fold"])
+    nodes = stage(fit_trees(copies.where(is_train & ~is_held_out), settings, ["fold"]))
 
     role = F.when(is_full, F.col("split")).when(is_train & is_held_out, "cv")
-    scored = route(copies.withColumn("role", role).where(role.isNotNull()), nodes, ["fold"])
+    scored = Router(nodes, ["fold"]).route(copies.withColumn("role", role).where(role.isNotNull()))
     cut_back = F.expr("shiftright(node_id, greatest(n_splits - max_depth, 0))")
     stops = (
         fan_out(scored.select("fold", "role", "label", F.inline("leaves")), max_depth=depths)

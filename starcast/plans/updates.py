@@ -3,14 +3,16 @@
 The inputs are never changed. Each run publishes a new version of its copy at ``output``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions import text
 from starcast.operators.analyzer import Analyzer
 from starcast.operators.feed import apply_events, deciding_events, is_live
 from starcast.operators.joins import Lookup
-from starcast.operators.vocabulary import EXPORT_TERMS, TermCounts, with_term_ids
+from starcast.operators.ngrams import postings
+from starcast.operators.vocabulary import EXPORT_TERMS, supported_terms, with_term_ids
 from starcast.plans import inputs
 from starcast.sources.staging import stage
 from starcast.sources.tables import read_table, spread
@@ -22,11 +24,6 @@ def _applied_events(feed: DataFrame, earlier: Version | None) -> DataFrame:
     return earlier.read("applied_events") if earlier else feed.limit(0)
 
 
-def _distinct_terms(documents: DataFrame) -> DataFrame:
-    terms = F.array_distinct(text.terms(F.col("words"), inputs.STORED_MAX_NGRAM))
-    return documents.withColumn("term", F.explode(terms)).drop("words")
-
-
 def merge_review_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed's posts, edits and removals into a copy of the stored reviews.
 
@@ -51,7 +48,7 @@ def merge_dictionary_update(
     posts = spread(read_table(spark, source, "review_feed")).where("kind = 'post'")
     texts = posts.select(F.col("event_id").alias("doc_id"), "text").distinct()
     documents = stage(inputs.analyzer_for(spark, source).words(texts))
-    added = TermCounts.of(documents, inputs.STORED_MAX_NGRAM)
+    added = stage(supported_terms(documents, replace(EXPORT_TERMS, min_support=1)))
 
     dictionary = read_table(spark, source, "saved_dictionary")
     frequencies = read_table(spark, source, "saved_frequencies")
@@ -59,21 +56,25 @@ def merge_dictionary_update(
     saved_docs = frequencies.agg(F.coalesce(F.max("n_docs"), F.lit(0))).first()[0]
     old_terms = (
         dictionary.join(frequencies.select("term_id", F.col("df").alias("saved")), "term_id", "left")
-        .join(added.supported(1), "term", "left")
+        .join(added, "term", "left")
         .fillna(0, ["saved", "df"])
         .withColumn("df", F.col("saved") + F.col("df"))
         .select("term", "term_id", F.lit(False).alias("is_new"), "df")
     )
-    unknown = added.supported(EXPORT_TERMS.min_support).join(dictionary, "term", "left_anti")
+    supported = added.where(F.col("occurrences") >= EXPORT_TERMS.min_support)
+    unknown = supported.join(dictionary, "term", "left_anti")
     new_terms = with_term_ids(unknown.select("term", "df"), first=next_id)
     terms = stage(old_terms.unionByName(new_terms.withColumn("is_new", F.lit(True))))
 
-    holders = Lookup(terms, ["term"], F.col("df")).join(_distinct_terms(documents), "left_semi")
+    held = postings(documents, inputs.STORED_MAX_NGRAM)
+    holders = Lookup(terms, ["term"], F.col("df")).join(held, "left_semi")
     n_docs = saved_docs + holders.select("doc_id").distinct().count()
     updated = terms.withColumn("n_docs", F.lit(n_docs).cast("bigint"))
     with Store(spark, output).publish() as version:
-        version.write("dictionary", updated.select("term", "term_id"))
-        version.write("frequencies", updated.where("df > 0").select("term_id", "df", "n_docs"))
+        version.write_all(
+            dictionary=updated.select("term", "term_id"),
+            frequencies=updated.where("df > 0").select("term_id", "df", "n_docs"),
+        )
     return updated
 
 
@@ -121,5 +122,5 @@ def _net_holders(analyzer: Analyzer, coming: DataFrame, going: DataFrame) -> Dat
     texts = coming.select("review_id", F.lit(1).alias("sign"), "text").union(
         going.select("review_id", F.lit(-1), "text")
     )
-    held = _distinct_terms(analyzer.words(texts))
+    held = postings(analyzer.words(texts), inputs.STORED_MAX_NGRAM)
     return held.groupBy("term").agg(F.sum("sign").alias("net")).where("net != 0")

@@ -6,11 +6,11 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import doubles
-from starcast.operators.bayes import BayesModel, classes_of
+from starcast.operators.bayes import BayesModel, classes_of, sum_by_class
 from starcast.operators.joins import join_on
 from starcast.operators.vectors import known_terms
 from starcast.operators.vocabulary import TermCounts, TermSettings, with_term_ids
+from starcast.sources.staging import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Version
 
@@ -34,8 +34,7 @@ def write_vocabulary(
 ) -> None:
     """Write the ``dictionary`` and ``frequencies`` that it takes to vectorize new texts."""
     dictionary, frequencies = vocabulary_tables(numbered, settings, by)
-    version.write("dictionary", dictionary)
-    version.write("frequencies", frequencies)
+    version.write_all(dictionary=dictionary, frequencies=frequencies)
 
 
 def label_index(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +59,8 @@ class BayesTables:
         cls, documents: DataFrame, settings: TermSettings, by: Sequence[str] = ()
     ) -> "BayesTables":
         """Train like ``BayesModel.fit`` and number the terms."""
-        counts = TermCounts.of(documents, settings.max_ngram, by, classes_of(documents))
-        numbered = with_term_ids(counts.vocabulary(settings), by)
+        counts = TermCounts.of(documents, settings, by, classes_of(documents))
+        numbered = with_term_ids(counts.vocabulary(), by)
         class_weights = (
             numbered.where("kept")
             .select(*by, "term_id", "idf", F.inline(counts.by_class("root_tf")))
@@ -91,7 +90,7 @@ class BayesTables:
 
     def save(self, version: Version) -> "BayesTables":
         """Write the four tables and return them as read back."""
-        return BayesTables(**{name: version.write(name, table) for name, table in vars(self).items()})
+        return BayesTables(**version.write_all(**vars(self)))
 
     def model(self) -> BayesModel:
         """Arrange the tables for scoring.
@@ -101,11 +100,9 @@ class BayesTables:
         """
         by = tuple(self.label_index.drop("stars", "label_id").columns)
         classes = classes_of(self.label_index)
-        totals = doubles(
-            F.sum(F.when(F.col("stars") == stars, F.col("total")).otherwise(0.0))
-            for stars in classes
-        )
-        weights = self.class_weights.groupBy(*by, "term_id").agg(totals.alias("totals"))
+        totals = sum_by_class("total", classes).alias("totals")
+        weights = self.class_weights.groupBy(*by, "term_id").agg(totals)
         known = known_terms(self.dictionary, self.frequencies, by)
+        terms = join_on(known, weights, [*by, "term_id"], "full").drop("term_id", "n_docs")
         labels = self.label_index.select(*by, "stars", F.lit(None).cast("bigint").alias("n_train"))
-        return BayesModel(join_on(known, weights, [*by, "term_id"], "full"), labels, classes, by)
+        return BayesModel(stage(terms), labels, classes, by)

@@ -9,10 +9,12 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.concurrency import side_by_side
 from starcast.sources.filesystem import Path
 from starcast.sources.staging import shared_folder
 
@@ -42,6 +44,11 @@ class Version:
         frame.write.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(frame.columns)
 
+    def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables side by side and return them as read back."""
+        writes = (partial(self.write, name, frame) for name, frame in frames.items())
+        return dict(zip(frames, side_by_side(*writes)))
+
 
 class Store:
     """The versions at one location; without a location, at a new one in the shared folder."""

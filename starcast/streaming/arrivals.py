@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.trees.routing import predict_vote
+from starcast.operators.trees.routing import Router
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import read_appended
 from starcast.sources.libsvm import sort_out_vector_lines
@@ -35,15 +35,14 @@ def stream_forest_predict(
 ) -> DataFrame:
     """Classify arriving LIBSVM lines with the stored forest and quarantine the invalid ones."""
     store = Store(spark, output)
-    forest = inputs.stored_trees(spark, source, "forest")
+    forest = Router(inputs.stored_trees(spark, source, "forest"))
 
     def classify(lines: DataFrame, version: Version) -> None:
         points, rejected = sort_out_vector_lines(lines)
-        votes = predict_vote(points, forest).select(
+        votes = forest.predict_vote(points).select(
             F.col("point_id").alias("line_id"), "label", "predicted", "n_votes"
         )
-        version.write("predictions", votes)
-        version.write("quarantine", rejected)
+        version.write_all(predictions=votes, quarantine=rejected)
 
     run_line_stream(spark, source, "vector_lines", store, classify, pace)
     return read_appended(store, "predictions", VOTES_SCHEMA)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.ngrams import postings
 from starcast.operators.vectors import Vectorizer, known_terms
-from starcast.operators.vocabulary import EXPORT_TERMS, postings
+from starcast.operators.vocabulary import EXPORT_TERMS
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import KeyedTable
 from starcast.sources.models import BayesTables
