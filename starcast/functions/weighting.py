@@ -6,11 +6,12 @@ order of the feature.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import array_sum, bind
+from starcast.functions.arrays import bind
 
 
 def inverse_document_frequency(df: Column, n_docs: Column) -> Column:
@@ -51,35 +52,43 @@ def nonzero(vector: Column) -> Column:
 
 def norm(vector: Column, power: float) -> Column:
     """The Lp norm of a vector; ``math.inf`` gives the largest magnitude."""
-    if power <= 0:
-        raise ValueError(f"a norm needs a positive power, got {power}")
+    weights = vector["weight"]
     if math.isinf(power):
-        return F.array_max(F.transform(vector["weight"], lambda weight: F.abs(weight)))
-    powers = F.transform(vector["weight"], lambda weight: F.pow(F.abs(weight), float(power)))
-    return F.pow(array_sum(powers), 1 / power)
+        return F.greatest(F.array_max(weights), -F.array_min(weights))
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, raw: so_far + F.abs(raw) ** power)
+    return total ** (1 / power)
 
 
-def scaled(weight: Column, length: Column, log_base: float | None = None) -> Column:
-    """A weight divided by its vector's norm, after ``log(1 + weight)`` if a base is given."""
-    if log_base is None:
-        return F.try_divide(weight, length)
-    if not 1 < log_base < math.inf:
-        raise ValueError(f"log normalization needs a finite power above 1, got {log_base}")
-    return F.try_divide(F.log1p(weight) / math.log(log_base), length)
+@dataclass(frozen=True)
+class Scaling:
+    """How vectors are normalized: by their Lp ``norm``, or with 0 not at all.
 
+    ``log_normalize`` dampens each weight to ``log_p(1 + weight)`` but still divides by the norm
+    of the raw weights, so its result is no unit vector.
+    """
 
-def normalize(
-    vector: Column, power: float = 2, logarithmic: bool = False, others: Sequence[str] = ()
-) -> Column:
-    """Scale a vector by its Lp norm; ``others`` names further fields that its entries keep.
+    norm: float = 2.0
+    log_normalize: bool = False
 
-    The logarithmic form dampens each weight to ``log_p(1 + weight)`` but still divides by the
-    norm of the raw weights, so its result is no unit vector.
-    """
-    log_base = power if logarithmic else None
-    weights = bind(
-        norm(vector, power),
-        lambda length: F.transform(vector["weight"], lambda raw: scaled(raw, length, log_base)),
-    )
-    fields = (vector[name].alias(name) for name in others)
-    return F.arrays_zip(vector["feature"].alias("feature"), weights.alias("weight"), *fields)
+    def __post_init__(self):
+        if self.norm < 0 or self.log_normalize and not 1 < self.norm < math.inf:
+            raise ValueError("norm must not be negative; log_normalize needs a finite one above 1")
+
+    def weight(self, raw: Column, length: Column) -> Column:
+        """One weight of a vector whose norm is ``length``."""
+        dampened = F.log1p(raw) / math.log(self.norm) if self.log_normalize else raw
+        return F.try_divide(dampened, length)
+
+    def vector(self, raw: Column, others: Sequence[str] = ()) -> Column:
+        """A whole vector; ``others`` names further fields that its entries keep."""
+        if not self.norm:
+            return raw
+        weights = bind(
+            norm(raw, self.norm),
+            lambda length: F.transform(raw["weight"], lambda weight: self.weight(weight, length)),
+        )
+        kept = (raw[name].alias(name) for name in others)
+        return F.arrays_zip(raw["feature"].alias("feature"), weights.alias("weight"), *kept)
+
+
+L1, L2, LOG_L2 = Scaling(1.0), Scaling(2.0), Scaling(2.0, log_normalize=True)

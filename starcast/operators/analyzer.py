@@ -3,35 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.text import ENGLISH_STOP_WORDS, tokenize
+from starcast.functions.stemming import stem_words
+from starcast.functions.text import tokenize
 from starcast.limits import INLINE_ROWS
 from starcast.operators.joins import Lookup
 
 
 class Analyzer:
-    """Tokenizes documents and drops stop words.
+    """Tokenizes documents, drops stop words and, if ``stemmed``, stems what remains.
 
     A stop list of the usual size is inlined, and documents are then analyzed where they are
     read. A longer one is joined to the tokens. The columns beside ``text`` must identify a
     document.
     """
 
-    def __init__(self, stop_words: DataFrame | None = None):
-        """``stop_words`` has a unique column ``word``; the default is the English list."""
-        self._inlined = ENGLISH_STOP_WORDS
-        self._lookup = None
-        if stop_words is not None:
-            limit = INLINE_ROWS.of(stop_words.sparkSession)
-            self._inlined = [row.word for row in stop_words.limit(limit + 1).collect()]
-            if len(self._inlined) > limit:
-                self._lookup = Lookup(stop_words, ["word"])
+    def __init__(self, stop_words: DataFrame, stemmed: bool = False):
+        """``stop_words`` has the unique column ``word``."""
+        self.stop_words = stop_words
+        self.stemmed = stemmed
+        limit = INLINE_ROWS.of(stop_words.sparkSession)
+        self._inlined = [row.word for row in stop_words.limit(limit + 1).collect()]
+        self._lookup = Lookup(stop_words, ["word"]) if len(self._inlined) > limit else None
 
     def words(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the array ``words``."""
-        others = documents.drop("text").columns
+        analyzed = self._without_stop_words(documents)
+        if self.stemmed:
+            return analyzed.withColumn("words", stem_words(F.col("words")))
+        return analyzed
+
+    def _without_stop_words(self, documents: DataFrame) -> DataFrame:
+        others, text = documents.drop("text").columns, F.col("text")
         if self._lookup is None:
-            return documents.select(*others, tokenize(F.col("text"), self._inlined).alias("words"))
-        tokens = documents.select(*others, F.posexplode(tokenize(F.col("text"))).alias("at", "word"))
+            return documents.select(*others, tokenize(text, self._inlined).alias("words"))
+        tokens = documents.select(*others, F.posexplode(tokenize(text)).alias("at", "word"))
         in_order = F.sort_array(F.collect_list(F.when(F.col("at") >= 0, F.struct("at", "word"))))
         return (
             self._lookup.join(tokens, "left_anti")

@@ -142,10 +142,11 @@ class BayesModel:
 
     def class_weights(self) -> DataFrame:
         """The log weights in long form: one row per model, known class and term."""
+        classes = array_of(self.class_type, self.classes)
         return (
             self.log_weights()
             .where(IS_TERM)
-            .select("*", F.posexplode(array_of(self.class_type, self.classes)).alias("slot", "stars"))
+            .select("*", F.posexplode(classes).alias("slot", "stars"))
             .where("class_totals[slot] IS NOT NULL")
             .selectExpr(
                 *self.by,
@@ -163,13 +164,18 @@ class BayesModel:
         return self.labels.schema["stars"].dataType.simpleString()
 
     def classifier(
-        self, alpha: float | str = 1.0, match_on: Sequence[str] | None = None
+        self,
+        alpha: float | str = 1.0,
+        match_on: Sequence[str] | None = None,
+        scoring: str = "standard",
     ) -> "BayesClassifier":
-        """Prepare the model for scoring.
+        """Prepare the model to predict by one of ``SCORINGS``.
 
         A document is scored by every model that agrees with it on the keys ``match_on``; by
         default these are all keys, which picks one model per document.
         """
+        if scoring not in SCORINGS:
+            raise ValueError(f"scoring must be one of {SCORINGS}")
         keys = self.by if match_on is None else tuple(match_on)
         weights = self.log_weights(alpha).select(
             *self.by, "term", "df", "idf", "vocabulary_size", "n_train", *SCORINGS
@@ -179,6 +185,7 @@ class BayesModel:
             self.classes,
             self.class_type,
             tuple(key for key in self.by if key not in keys),
+            scoring,
         )
 
 
@@ -190,13 +197,14 @@ class BayesClassifier:
     classes: tuple
     class_type: str
     model_keys: tuple[str, ...]
+    scoring: str
 
     def predict(self, documents: DataFrame, max_ngram: int, *extra: Column) -> DataFrame:
         """One row per document and model, with ``words`` replaced by the model's verdict.
 
-        That is the score arrays ``standard`` and ``complement``, the class ``predicted`` by the
-        former, ``n_terms`` (distinct known terms), the model's ``vocabulary_size`` and
-        ``n_train``, and any ``extra`` aggregates over the document's weighted terms.
+        That is the score arrays ``standard`` and ``complement``, the ``predicted`` class,
+        ``n_terms`` (distinct known terms), the model's ``vocabulary_size`` and ``n_train``, and
+        any ``extra`` aggregates over the document's weighted terms.
         """
         matches = self.weights.join(postings(documents, max_ngram, keep_documents=True))
         weighted = matches.withColumn("weight", tfidf(F.col("tf"), F.col("idf")))
@@ -209,8 +217,8 @@ class BayesClassifier:
 
     def best_slot(self, scores: str) -> Column:
         """The position of the highest score in an array column, the first among those that tie."""
-        bar = f"array_max({scores}) - {TIE_TOLERANCE}"
-        passing = array_of("boolean", (f"{scores}[{at}] >= {bar}" for at in range(len(self.classes))))
+        bar, slots = f"array_max({scores}) - {TIE_TOLERANCE}", range(len(self.classes))
+        passing = array_of("boolean", (f"{scores}[{slot}] >= {bar}" for slot in slots))
         return F.nullif(F.array_position(passing, True), F.lit(0)).cast("int") - 1
 
     def class_at(self, slot: Column) -> Column:
@@ -230,4 +238,4 @@ class BayesClassifier:
             F.max("n_train").alias("n_train"),
             *extra,
         )
-        return scores.withColumn("predicted", self.class_at(self.best_slot("standard")))
+        return scores.withColumn("predicted", self.class_at(self.best_slot(self.scoring)))

@@ -15,8 +15,8 @@ def join_on(
     """An equi-join in which null is a key like any other; the keys appear once."""
     twins = {key: f"_right_{key}" for key in keys}
     nullable = {key for key in keys if left.schema[key].nullable and right.schema[key].nullable}
-    equal = " AND ".join(f"`{key}` {'<=>' if key in nullable else '='} `{twins[key]}`" for key in keys)
-    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
+    equal = (f"{key} {'<=>' if key in nullable else '='} {twins[key]}" for key in keys)
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())

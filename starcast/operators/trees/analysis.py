@@ -1,7 +1,7 @@
 """What trees make of data: split gains, feature importance and reduced-error pruning."""
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weighting import nonzero
@@ -58,7 +58,7 @@ def best_single_splits(points: DataFrame) -> DataFrame:
 
 
 def _labels_by_node(points: DataFrame, nodes: DataFrame, paths: DataFrame) -> DataFrame:
-    """``n`` points per ``node_id`` and ``label``: counted at the leaves, then added up the paths."""
+    """``n`` points per ``node_id`` and ``label``: counted at leaves, added up their paths."""
     at_leaves = (
         Router(nodes)
         .route(points)
@@ -123,7 +123,7 @@ def prune(points: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     verdicts = _settle_bands(scored)
     collapsed = verdicts.where("is_leaf").select(F.col("node_id").alias("above"))
-    ancestors = scored.select("node_id", F.explode(F.slice("path", 1, F.col("depth"))).alias("above"))
+    ancestors = scored.selectExpr("node_id", "explode(slice(path, 1, depth)) AS above")
     cut_off = Lookup(collapsed, ["above"]).join(ancestors, "left_semi")
     return (
         scored.join(verdicts, "node_id")

@@ -121,7 +121,8 @@ def _descend(trees: dict[str, np.ndarray], vectors: pa.ListArray) -> pa.StructAr
         asked = ((walks // len(trees["tops"])) << 32) + trees["feature"][node]
         found = np.searchsorted(cells, asked)
         weight = np.where(cells[found] == asked, weights[found], 0.0)
-        child = np.where(weight <= trees["threshold"][node], trees["left"][node], trees["right"][node])
+        goes_left = weight <= trees["threshold"][node]
+        child = np.where(goes_left, trees["left"][node], trees["right"][node])
         at[walks] = child
         n_splits[walks] += 1
         walks = walks[trees["goes_on"][child]]

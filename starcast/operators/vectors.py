@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.weighting import inverse_document_frequency, normalize, tfidf
+from starcast.functions.weighting import Scaling, inverse_document_frequency, tfidf
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.ngrams import EVERY_DOCUMENT, postings
 from starcast.operators.vocabulary import IS_TERM
@@ -52,11 +52,10 @@ class Vectorizer:
             .agg(F.sort_array(F.collect_list(entry)).alias("features"))
         )
 
-    def log_normalized(self, documents: DataFrame, *fields: str) -> DataFrame:
-        """Vectors as trees and LIBSVM take them: features from 1, weights scaled by log-L2."""
-        feature = (F.col("term_id") + 1).alias("feature")
-        scaled = normalize(F.col("features"), logarithmic=True, others=fields)
-        return self.vectors(documents, feature, "weight", *fields).withColumn("features", scaled)
+    def scaled(self, documents: DataFrame, scaling: Scaling, *fields: str) -> DataFrame:
+        """Vectors as trees and LIBSVM take them: a ``feature`` from 1 and a scaled ``weight``."""
+        vectors = self.vectors(documents, F.expr("term_id + 1 AS feature"), "weight", *fields)
+        return vectors.withColumn("features", scaling.vector(F.col("features"), fields))
 
 
 def _weighted(matches: DataFrame) -> DataFrame:

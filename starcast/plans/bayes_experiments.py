@@ -3,12 +3,14 @@
 The variants of an experiment share one count of the training texts and one scoring pass.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.errors import rmse
 from starcast.functions.stemming import stem_words
-from starcast.functions.weighting import nonzero, norm, scaled
+from starcast.functions.weighting import L2, LOG_L2, nonzero, norm
 from starcast.operators.bayes import SCORINGS, BayesModel, classes_of
 from starcast.operators.joins import distinct_values, fan_out
 from starcast.operators.ngrams import EVERY_DOCUMENT
@@ -74,10 +76,12 @@ def ngram_order_comparison(spark: SparkSession, source: str) -> DataFrame:
     return _report(predictions, "max_size").drop("n_train")
 
 
-def bayes_smoothing_sweep(spark: SparkSession, source: str) -> DataFrame:
+def bayes_smoothing_sweep(
+    spark: SparkSession, source: str, alphas: Sequence[float] = ALPHAS
+) -> DataFrame:
     """Report the RMSE for several smoothing strengths."""
     documents = _rated(spark, source)
-    models = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS).variants(alpha=ALPHAS)
+    models = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS).variants(alpha=alphas)
     classifier = models.classifier(alpha="alpha", match_on=[])
     predictions = classifier.predict(documents.where(inputs.TEST), BAYES_TERMS.max_ngram)
     return _report(predictions, "alpha").drop("n_terms", "n_train")
@@ -164,8 +168,8 @@ def bayes_scoring_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def _entries_by_norm(points: DataFrame) -> DataFrame:
     """The points as ``term`` and ``weight`` rows under each ``norm``; features act as terms."""
-    weight, length = F.col("entry.weight"), F.col("length")
-    weights = {"none": weight, "l2": scaled(weight, length), "log_l2": scaled(weight, length, 2)}
+    raw, length = F.col("entry.weight"), F.col("length")
+    weights = {"none": raw, "l2": L2.weight(raw, length), "log_l2": LOG_L2.weight(raw, length)}
     chosen = (F.when(F.col("norm") == name, value) for name, value in weights.items())
     entries = points.withColumn("length", norm(F.col("features"), 2)).withColumn(
         "entry", F.explode(F.array_append(nonzero(F.col("features")), F.lit(None).cast(ENTRY_TYPE)))

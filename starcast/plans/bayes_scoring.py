@@ -11,40 +11,43 @@ from starcast.plans import inputs
 from starcast.sources.versions import publish_table
 
 
-def _predictions(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    documents = inputs.review_documents(spark, source, *columns)
-    scored = inputs.stored_classifier(spark, source).predict(documents, inputs.STORED_MAX_NGRAM)
-    return scored.withColumnRenamed("doc_id", "review_id")
+def _predictions(spark: SparkSession, source: str, model: str | None, *columns: str) -> DataFrame:
+    stored = inputs.StoredBayes.load(spark, source, model)
+    return stored.score(inputs.reviews(spark, source), ["review_id", *columns])
 
 
-def bayes_class_scores(spark: SparkSession, source: str) -> DataFrame:
+def bayes_class_scores(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Score every review against every rating, by standard and by complement Naive Bayes."""
-    classifier = inputs.stored_classifier(spark, source)
-    scored = classifier.predict(inputs.review_documents(spark, source), inputs.STORED_MAX_NGRAM)
-    return scored.select("*", F.posexplode("standard").alias("slot", "standard_score")).select(
-        F.col("doc_id").alias("review_id"),
-        classifier.class_at(F.col("slot")).alias("class_stars"),
+    stored = inputs.StoredBayes.load(spark, source, model)
+    scored = stored.score(inputs.reviews(spark, source), ["review_id"])
+    by_class = scored.select("*", F.posexplode("standard").alias("slot", "standard_score"))
+    return by_class.where("standard_score IS NOT NULL").select(
+        "review_id",
+        stored.classifier.class_at(F.col("slot")).alias("class_stars"),
         "standard_score",
         F.col("complement")[F.col("slot")].alias("complement_score"),
     )
 
 
-def bayes_predict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def bayes_predict(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Predict and store a rating for every review; one without known terms gets the lowest."""
-    predictions = _predictions(spark, source).select(
+    predictions = _predictions(spark, source, model).select(
         "review_id", "predicted", F.array_max("standard").alias("score"), "n_terms"
     )
     return publish_table(predictions, output, "predictions")
 
 
-def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
+def bayes_explain_predictions(
+    spark: SparkSession, source: str, model: str | None = None, top: int = 3
+) -> DataFrame:
     """Show the terms of each review that most favour its predicted rating over the runner-up."""
-    classifier = inputs.stored_classifier(spark, source)
+    stored = inputs.StoredBayes.load(spark, source, model)
+    classifier = stored.classifier
     evidence = F.when(F.expr(IS_TERM), F.struct("term", "weight", "standard"))
-    scored = classifier.predict(
-        inputs.review_documents(spark, source),
-        inputs.STORED_MAX_NGRAM,
-        F.collect_list(evidence).alias("evidence"),
+    scored = stored.score(
+        inputs.reviews(spark, source), ["review_id"], F.collect_list(evidence).alias("evidence")
     )
     first, second = F.col("first"), F.col("second")
     others = doubles(
@@ -62,7 +65,7 @@ def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) ->
         .withColumn("second", classifier.best_slot("others"))
         .select("*", F.posexplode(F.when(second.isNotNull(), strongest)).alias("at", "reason"))
         .select(
-            F.col("doc_id").alias("review_id"),
+            "review_id",
             (F.col("at") + 1).alias("place"),
             "predicted",
             classifier.class_at(second).alias("runner_up"),
@@ -72,10 +75,12 @@ def bayes_explain_predictions(spark: SparkSession, source: str, top: int = 3) ->
     )
 
 
-def business_predicted_ratings(spark: SparkSession, source: str) -> DataFrame:
+def business_predicted_ratings(
+    spark: SparkSession, source: str, model: str | None = None
+) -> DataFrame:
     """Set each business's given ratings against those its texts suggest, and fill the gaps."""
     return (
-        _predictions(spark, source, "business_id", "stars")
+        _predictions(spark, source, model, "business_id", "stars")
         .where("business_id IS NOT NULL")
         .groupBy("business_id")
         .agg(
@@ -89,12 +94,15 @@ def business_predicted_ratings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def bayes_worst_errors(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
+def bayes_worst_errors(
+    spark: SparkSession, source: str, model: str | None = None, top: int = 20
+) -> DataFrame:
     """List each category's reviews that the stored model misses most despite knowing terms."""
     judged = (
-        _predictions(spark, source, "category", "stars")
+        _predictions(spark, source, model, "category", "stars")
         .where(inputs.RATED)
         .where("category IS NOT NULL AND n_terms > 0")
     )
-    worst = top_k(judged, ["category"], [F.abs(error()).desc(), F.desc("n_terms"), "review_id"], top)
+    worst_first = [F.abs(error()).desc(), F.desc("n_terms"), "review_id"]
+    worst = top_k(judged, ["category"], worst_first, top)
     return worst.select("category", "place", "review_id", "stars", "predicted", "n_terms")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import array_of
 from starcast.functions.errors import mse, rmse
 from starcast.functions.lines import first_field
 from starcast.functions.stemming import stem
@@ -10,9 +11,8 @@ from starcast.operators.bayes import BayesModel, classes_of
 from starcast.operators.ordering import top_k
 from starcast.operators.vocabulary import BAYES_TERMS, SINGLE_WORDS, TermSettings
 from starcast.plans import inputs
-from starcast.sources.line_files import LineSource, read_lines
-from starcast.sources.models import BayesTables
-from starcast.sources.review_files import accepted_reviews
+from starcast.sources.line_files import LineSource
+from starcast.sources.models import BayesTables, analysis_tables
 from starcast.sources.versions import Store
 
 
@@ -21,16 +21,21 @@ def bayes_rating_rmse(
     source: LineSource,
     output: str | None = None,
     terms: TermSettings = BAYES_TERMS,
+    scoring: str = "standard",
+    alpha: float = 1.0,
 ) -> DataFrame:
     """Train Naive Bayes on each category's training files and report its RMSE on the test files.
 
     The test lines are scored with the model as read back from ``output``, so the figure holds
-    for what was stored.
+    for what was stored. ``scoring`` is ``standard`` or ``complement``; ``alpha`` smooths both.
     """
+    texts, rejected = inputs.review_lines(spark, source)
+    analyzer = inputs.analyzer_for(spark, source, stemmed=True)
+    fitted = BayesTables.fit(analyzer.words(texts.where(inputs.TRAIN)), terms, ["category"])
     with Store(spark, output).publish() as version:
-        documents = inputs.stemmed_line_documents(spark, source, version)
-        stored = BayesTables.fit(documents.where(inputs.TRAIN), terms, ["category"]).save(version)
-    predictions = stored.model().classifier().predict(documents.where(inputs.TEST), terms.max_ngram)
+        stored = fitted.save(version, rejected=rejected, **analysis_tables(analyzer, terms))
+    classifier = stored.model().classifier(alpha, scoring=scoring)
+    predictions = classifier.predict(analyzer.words(texts.where(inputs.TEST)), terms.max_ngram)
     return predictions.groupBy("category").agg(
         F.count("*").alias("n"), mse().alias("mse"), rmse().alias("rmse")
     )
@@ -43,11 +48,9 @@ def bayes_rating_rmse_legacy(spark: SparkSession, source: LineSource) -> DataFra
     single words although the model knows pairs. ``index_rmse`` is the error that results if the
     position of the predicted class, counted from 0, is mistaken for a rating.
     """
-    texts = accepted_reviews(read_lines(spark, source, "review_lines")).withColumn(
-        "text", stem(first_field(F.col("text")))
-    )
-    analyzer = inputs.analyzer_for(spark, source)
-    documents = analyzer.words(texts.withColumnRenamed("line_id", "doc_id"))
+    texts, _ = inputs.review_lines(spark, source)
+    shortened = texts.withColumn("text", stem(first_field(F.col("text"))))
+    documents = inputs.analyzer_for(spark, source).words(shortened)
     model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["category"])
     classifier = model.classifier()
     lower_classes = F.slice("standard", 1, classifier.best_slot("standard"))
@@ -66,10 +69,11 @@ def bayes_train(
     spark: SparkSession, source: str, output: str | None = None, terms: TermSettings = BAYES_TERMS
 ) -> DataFrame:
     """Fit and store Naive Bayes on the rated training reviews, and list its log weights."""
-    documents = inputs.review_documents(spark, source, "split", "stars")
+    analyzer = inputs.analyzer_for(spark, source)
+    texts = inputs.review_texts(spark, source, "split", "stars")
+    fitted = BayesTables.fit(analyzer.words(texts.where(inputs.TRAIN).where(inputs.RATED)), terms)
     with Store(spark, output).publish() as version:
-        training = documents.where(inputs.TRAIN).where(inputs.RATED)
-        stored = BayesTables.fit(training, terms).save(version)
+        stored = fitted.save(version, **analysis_tables(analyzer, terms))
     return stored.model().class_weights()
 
 
@@ -79,11 +83,10 @@ def bayes_model_roundtrip(spark: SparkSession, source: str, output: str | None =
     with store.publish() as version:
         BayesTables.read(spark, source).save(version)
     loaded = BayesTables.load(store.current())
-    classes = F.lit(list(classes_of(loaded.label_index))).cast("array<int>")
+    classes = F.posexplode(array_of("int", classes_of(loaded.label_index)))
     return (
         loaded.dictionary.join(loaded.frequencies, "term_id")
-        .withColumn("stars", F.explode(classes))
-        .join(F.broadcast(loaded.label_index), "stars")
+        .select("*", classes.alias("label_id", "stars"))
         .join(loaded.class_weights, ["term_id", "stars"], "left")
         .fillna(0.0, ["total"])
         .select("term_id", "stars", "label_id", "term", "df", "n_docs", "total")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.lines import format_vector_line
+from starcast.functions.weighting import LOG_L2, Scaling
 from starcast.operators.vectors import Vectorizer
 from starcast.operators.vocabulary import EXPORT_TERMS, TermSettings, fit_vocabulary
 from starcast.plans import inputs
 from starcast.sources.libsvm import write_vector_lines
 from starcast.sources.line_files import FILES, LineSource
-from starcast.sources.models import write_vocabulary
+from starcast.sources.models import analysis_tables, vocabulary_tables
 from starcast.sources.staging import stage
-from starcast.sources.versions import Store, Version
+from starcast.sources.versions import Store
 
 
 def tfidf_export(
@@ -21,11 +22,10 @@ def tfidf_export(
     source: LineSource,
     output: str | None = None,
     terms: TermSettings = EXPORT_TERMS,
+    scaling: Scaling = LOG_L2,
 ) -> DataFrame:
-    """Export review files as log-normalized TF-IDF vectors, each category and split on its own."""
-    with Store(spark, output).publish() as version:
-        documents = stage(inputs.stemmed_line_documents(spark, source, version))
-        return _export(version, documents, documents, ["category", "split"], terms)
+    """Export review files as normalized TF-IDF vectors, each category and split on its own."""
+    return _export(Store(spark, output), source, "true", ["category", "split"], terms, scaling)
 
 
 def tfidf_export_shared_dictionary(
@@ -33,33 +33,38 @@ def tfidf_export_shared_dictionary(
     source: LineSource,
     output: str | None = None,
     terms: TermSettings = EXPORT_TERMS,
+    scaling: Scaling = LOG_L2,
 ) -> DataFrame:
     """Export each category's training and test files in the feature space of the former.
 
     This is the export to train on: a feature number means the same term in both splits.
     """
-    with Store(spark, output).publish() as version:
-        documents = stage(inputs.stemmed_line_documents(spark, source, version))
-        return _export(version, documents.where(inputs.TRAIN), documents, ["category"], terms)
+    return _export(Store(spark, output), source, inputs.TRAIN, ["category"], terms, scaling)
 
 
 def _export(
-    version: Version,
-    corpus: DataFrame,
-    documents: DataFrame,
+    store: Store,
+    source: LineSource,
+    fitted_on: str,
     by: Sequence[str],
     terms: TermSettings,
+    scaling: Scaling,
 ) -> DataFrame:
-    """Fit vocabularies on ``corpus``, write the documents' vectors and return their entries."""
-    vocabulary = fit_vocabulary(corpus, terms, by)
-    write_vocabulary(version, vocabulary, terms, by)
-    version.write("width", vocabulary.groupBy(*by).agg(F.count("*").alias("width")))
-
-    vectorizer = Vectorizer(vocabulary, terms.max_ngram, by)
-    vectors = version.write("vectors", vectorizer.log_normalized(documents, "term"))
-    lines = vectors.withColumn("line", format_vector_line(F.col("stars"), F.col("features")))
-    write_vector_lines(lines, version.path(FILES), ["split", "category"])
-
-    line = [F.col("doc_id").alias("line_id"), "category", "split", "stars"]
-    entries = vectors.select("*", F.inline("features"))
-    return entries.select(*line, "term", "feature", "weight")
+    """Fit vocabularies on the lines that meet ``fitted_on``, write all vectors, list entries."""
+    texts, rejected = inputs.review_lines(store.spark, source)
+    analyzer = inputs.analyzer_for(store.spark, source, stemmed=True)
+    documents = stage(analyzer.words(texts))
+    vocabulary = fit_vocabulary(documents.where(fitted_on), terms, by)
+    with store.publish() as version:
+        vectors = version.write_all(
+            vectors=Vectorizer(vocabulary, terms.max_ngram, by).scaled(documents, scaling, "term"),
+            width=vocabulary.groupBy(*by).agg(F.count("*").alias("width")),
+            rejected=rejected,
+            **vocabulary_tables(vocabulary, terms, by),
+            **analysis_tables(analyzer, terms),
+        )["vectors"]
+        lines = vectors.withColumn("line", format_vector_line(F.col("stars"), F.col("features")))
+        write_vector_lines(lines, version.path(FILES), ["split", "category"])
+    return vectors.select("*", F.inline("features")).selectExpr(
+        "doc_id AS line_id", "category", "split", "stars", "term", "feature", "weight"
+    )

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.weighting import nonzero, norm, scaled
+from starcast.functions.weighting import L1, L2, LOG_L2, nonzero, norm
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import ngrams
 from starcast.operators.ordering import top_k
@@ -19,7 +19,7 @@ from starcast.operators.vocabulary import (
     with_term_ids,
 )
 from starcast.plans import inputs
-from starcast.sources.models import write_vocabulary
+from starcast.sources.models import vocabulary_tables
 from starcast.sources.staging import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
@@ -81,8 +81,10 @@ def tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -
     vectorizer = Vectorizer(vocabulary, BAYES_TERMS.max_ngram)
     vectors = vectorizer.vectors(documents, "term_id", "term", "tf", "df", "weight")
     with Store(spark, output).publish() as version:
-        write_vocabulary(version, vocabulary, BAYES_TERMS)
-        vectors = version.write("vectors", vectors.withColumnRenamed("doc_id", "review_id"))
+        vectors = version.write_all(
+            vectors=vectors.withColumnRenamed("doc_id", "review_id"),
+            **vocabulary_tables(vocabulary, BAYES_TERMS),
+        )["vectors"]
     return vectors.select("review_id", F.inline("features")).drop("term_id")
 
 
@@ -95,9 +97,9 @@ def normalize_vectors(spark: SparkSession, source: str) -> DataFrame:
     return measured.select("point_id", "l1", "l2", F.inline(nonzero(vector))).select(
         "point_id",
         "feature",
-        scaled(weight, F.col("l1")).alias("l1"),
-        scaled(weight, F.col("l2")).alias("l2"),
-        scaled(weight, F.col("l2"), log_base=2).alias("log_l2"),
+        L1.weight(weight, F.col("l1")).alias("l1"),
+        L2.weight(weight, F.col("l2")).alias("l2"),
+        LOG_L2.weight(weight, F.col("l2")).alias("log_l2"),
     )
 
 

@@ -66,9 +66,9 @@ LEFT JOIN saved_dictionary USING (term) GROUP BY category"""
 
 BUSINESS_TOP_TERMS = f"""
 WITH {_ALL_REVIEWS}, {vocabulary()}, {weights("weighted", "training")}
-SELECT business_id,
-       row_number() OVER (PARTITION BY business_id ORDER BY round(total, 6) DESC, term)::INT AS place,
-       term, total, n_reviews
+SELECT business_id, row_number() OVER (
+           PARTITION BY business_id ORDER BY round(total, 6) DESC, term
+       )::INT AS place, term, total, n_reviews
 FROM (
     SELECT business_id, term, sum(weight) AS total, count(*) AS n_reviews
     FROM texts JOIN weighted USING (doc_id) WHERE business_id IS NOT NULL GROUP BY ALL)

@@ -21,8 +21,9 @@ def read_review_lines(
     """Parse ``stars,text`` lines into typed reviews and say why each other line is rejected."""
     lines = read_lines(spark, source, "review_lines")
     with Store(spark, output).publish() as version:
-        accepted = version.write("reviews", accepted_reviews(lines))
-        rejected = version.write("rejected", rejected_lines(parse_review_lines(lines)))
+        accepted, rejected = version.write_all(
+            reviews=accepted_reviews(lines), rejected=rejected_lines(parse_review_lines(lines))
+        ).values()
     return accepted.select(
         "line_id",
         F.lit("ok").alias("status"),
@@ -66,9 +67,10 @@ def write_review_files(spark: SparkSession, source: str, output: str | None = No
 
 def read_libsvm(spark: SparkSession, source: LineSource, output: str | None = None) -> DataFrame:
     """Validate LIBSVM lines and list their entries; a line without any keeps one row."""
+    points, rejected = inputs.vector_lines(spark, source)
     with Store(spark, output).publish() as version:
-        vectors = version.write("vectors", inputs.accept_vector_lines(spark, source, version))
-    entries = vectors.select("point_id", "label", F.posexplode_outer("features").alias("at", "entry"))
+        vectors, rejected = version.write_all(vectors=points, rejected=rejected).values()
+    entries = vectors.select("*", F.posexplode_outer("features").alias("at", "entry"))
     return (
         entries.select(
             F.col("point_id").alias("line_id"),
@@ -77,7 +79,7 @@ def read_libsvm(spark: SparkSession, source: LineSource, output: str | None = No
             "label",
             "entry.*",
         )
-        .unionByName(version.read("rejected").select("line_id", "status"), allowMissingColumns=True)
+        .unionByName(rejected.select("line_id", "status"), allowMissingColumns=True)
         .fillna(0, ["entry_no"])
     )
 
@@ -110,7 +112,8 @@ def vector_width_check(spark: SparkSession, source: LineSource) -> DataFrame:
         attach(usage, widths, ["category"])
         .groupBy("category")
         .agg(
-            *(F.max(name).alias(name) for name in ("n_invalid", "n_train", "n_test", "train_width")),
+            *(F.max(name).alias(name) for name in ("n_invalid", "n_train", "n_test")),
+            F.max("train_width").alias("train_width"),
             F.max(F.when(in_test, index).otherwise(0)).alias("test_width"),
             F.sum(wider).alias("n_test_wider"),
             F.count_if((index > 0) & in_test & ~in_train).alias("n_unseen_features"),

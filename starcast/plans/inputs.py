@@ -1,31 +1,38 @@
-"""The inputs that several jobs share, in the shape that the operators take."""
+"""The inputs that several jobs share, in the shape that the operators take.
 
-from pyspark.sql import DataFrame, SparkSession
+A ``model`` is the output location of a training job. Without one, the ``saved_*`` tables of the
+source are the stored model.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.stemming import stem_words
+from starcast.functions.text import ENGLISH_STOP_WORDS
 from starcast.operators.analyzer import Analyzer
 from starcast.operators.bayes import BayesClassifier
 from starcast.sources.libsvm import sort_out_vector_lines
 from starcast.sources.line_files import LineSource, read_lines, rejected_lines
-from starcast.sources.models import BayesTables
+from starcast.sources.models import BayesTables, read_analysis
 from starcast.sources.review_files import accepted_reviews, parse_review_lines
-from starcast.sources.tables import has_table, read_table, spread
-from starcast.sources.versions import Version
+from starcast.sources.tables import conform, has_table, read_table, spread
+from starcast.sources.versions import Store
 
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
 RATED = "stars IS NOT NULL"
 
-# The stored dictionary holds words and pairs of words.
+# The table saved_dictionary holds unstemmed words and pairs of words.
 STORED_MAX_NGRAM = 2
 
 
-def analyzer_for(spark: SparkSession, source: LineSource) -> Analyzer:
+def analyzer_for(spark: SparkSession, source: LineSource, stemmed: bool = False) -> Analyzer:
     """An analyzer with the source's ``stop_words`` table, or the English list if it has none."""
     if isinstance(source, str) and has_table(spark, source, "stop_words"):
-        return Analyzer(read_table(spark, source, "stop_words"))
-    return Analyzer()
+        return Analyzer(read_table(spark, source, "stop_words"), stemmed)
+    english = spark.tvf.explode(F.lit(ENGLISH_STOP_WORDS)).toDF("word")
+    return Analyzer(english, stemmed)
 
 
 def reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -33,40 +40,64 @@ def reviews(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_table(spark, source, "reviews"))
 
 
-def review_documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """Stored reviews as ``doc_id``, ``words`` and the named columns."""
-    texts = reviews(spark, source).select(F.col("review_id").alias("doc_id"), *columns, "text")
-    return analyzer_for(spark, source).words(texts)
+def review_texts(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """Stored reviews as ``doc_id``, ``text`` and the named columns."""
+    return reviews(spark, source).selectExpr("review_id AS doc_id", *columns, "text")
 
 
-def accept_review_lines(spark: SparkSession, source: LineSource, version: Version) -> DataFrame:
-    """The valid review lines, keyed by ``doc_id``; the others are written to ``rejected``."""
-    lines = read_lines(spark, source, "review_lines")
-    version.write("rejected", rejected_lines(parse_review_lines(lines)))
-    return accepted_reviews(lines).withColumnRenamed("line_id", "doc_id")
+def review_documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """Stored reviews as ``doc_id``, unstemmed ``words`` and the named columns."""
+    return analyzer_for(spark, source).words(review_texts(spark, source, *columns))
 
 
-def stemmed_line_documents(spark: SparkSession, source: LineSource, version: Version) -> DataFrame:
-    """As ``accept_review_lines``, with each text replaced by the stems of its ``words``."""
-    documents = analyzer_for(spark, source).words(accept_review_lines(spark, source, version))
-    return documents.withColumn("words", stem_words(F.col("words")))
+def review_lines(spark: SparkSession, source: LineSource) -> tuple[DataFrame, DataFrame]:
+    """The valid review lines as texts keyed by ``doc_id``, and the rejected lines."""
+    lines = read_lines(spark, source, "review_lines")
+    texts = accepted_reviews(lines).withColumnRenamed("line_id", "doc_id")
+    return texts, rejected_lines(parse_review_lines(lines))
 
 
-def accept_vector_lines(spark: SparkSession, source: LineSource, version: Version) -> DataFrame:
-    """The valid LIBSVM lines as points; the others are written to ``rejected``."""
-    points, rejected = sort_out_vector_lines(read_lines(spark, source, "vector_lines"))
-    version.write("rejected", rejected)
-    return points
+def vector_lines(spark: SparkSession, source: LineSource) -> tuple[DataFrame, DataFrame]:
+    """The valid LIBSVM lines as points, and the rejected lines."""
+    return sort_out_vector_lines(read_lines(spark, source, "vector_lines"))
 
 
 def labelled_points(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_table(spark, source, "labelled_points"))
 
 
-def stored_classifier(spark: SparkSession, source: str) -> BayesClassifier:
-    return BayesTables.read(spark, source).model().classifier()
-
-
-def stored_trees(spark: SparkSession, source: str, model: str) -> DataFrame:
-    """The nodes of the stored ``tree`` or ``forest``."""
-    return read_table(spark, source, "saved_tree_nodes").where(F.col("model") == model)
+def stored_trees(spark: SparkSession, source: str, kind: str, model: str | None) -> DataFrame:
+    """The nodes of the stored ``tree`` or ``forest``, in the layout of ``saved_tree_nodes``."""
+    if model is None:
+        return read_table(spark, source, "saved_tree_nodes").where(F.col("model") == kind)
+    nodes = Store(spark, model).current().read("nodes").withColumn("model", F.lit(kind))
+    return conform(nodes, "saved_tree_nodes")
+
+
+@dataclass(frozen=True)
+class StoredBayes:
+    """A stored Naive Bayes model, prepared once to score any number of texts.
+
+    ``keys`` are the columns that pick a text's model, if there is one per group.
+    """
+
+    analyzer: Analyzer
+    max_ngram: int
+    classifier: BayesClassifier
+    keys: tuple[str, ...]
+
+    @classmethod
+    def load(cls, spark: SparkSession, source: LineSource, model: str | None) -> "StoredBayes":
+        if model is None:
+            tables = BayesTables.read(spark, source)
+            analysis = analyzer_for(spark, source), STORED_MAX_NGRAM
+        else:
+            version = Store(spark, model).current()
+            tables, analysis = BayesTables.load(version), read_analysis(version)
+        arranged = tables.model()
+        return cls(*analysis, arranged.classifier(), arranged.by)
+
+    def score(self, texts: DataFrame, columns: list[str], *extra: Column) -> DataFrame:
+        """The ``columns``, which must identify a text, with the classifier's verdict."""
+        needed = texts.select(*dict.fromkeys([*columns, *self.keys]), "text")
+        return self.classifier.predict(self.analyzer.words(needed), self.max_ngram, *extra)

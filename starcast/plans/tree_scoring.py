@@ -16,9 +16,11 @@ def _labelled(spark: SparkSession, source: str, split: str) -> DataFrame:
     return inputs.labelled_points(spark, source).where(split).where("label IS NOT NULL")
 
 
-def saved_tree_predict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def saved_tree_predict(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Predict and store a real-valued rating for every vector with the stored regression tree."""
-    tree = Router(inputs.stored_trees(spark, source, "tree"))
+    tree = Router(inputs.stored_trees(spark, source, "tree", model))
     routed = tree.route(inputs.labelled_points(spark, source))
     predictions = routed.select("point_id", F.inline("leaves")).select(
         "point_id",
@@ -29,9 +31,11 @@ def saved_tree_predict(spark: SparkSession, source: str, output: str | None = No
     return publish_table(predictions, output, "predictions")
 
 
-def saved_forest_predict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def saved_forest_predict(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Predict and store a rating class for every vector by majority vote of the stored forest."""
-    forest = inputs.stored_trees(spark, source, "forest")
+    forest = inputs.stored_trees(spark, source, "forest", model)
     votes = F.col("leaves.prediction")
     predictions = Router(forest).predict_vote(inputs.labelled_points(spark, source)).select(
         "point_id", "predicted", "n_votes", (array_sum(votes) / F.size(votes)).alias("mean_vote")
@@ -39,9 +43,9 @@ def saved_forest_predict(spark: SparkSession, source: str, output: str | None =
     return publish_table(predictions, output, "predictions")
 
 
-def forest_size_curve(spark: SparkSession, source: str) -> DataFrame:
+def forest_size_curve(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Show how the test error changes as trees are added, to decide how many are needed."""
-    forest = inputs.stored_trees(spark, source, "forest")
+    forest = inputs.stored_trees(spark, source, "forest", model)
     verdicts = F.transform(
         "leaves.tree_no",
         lambda tree_no, at: F.struct(
@@ -63,15 +67,19 @@ def forest_size_curve(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, source: str, model: str | None = None
+) -> DataFrame:
     """Find the features that the stored forest relies on most for today's training points."""
-    forest = inputs.stored_trees(spark, source, "forest")
+    forest = inputs.stored_trees(spark, source, "forest", model)
     return gini_importance(_labelled(spark, source, inputs.TRAIN), forest)
 
 
-def prune_saved_tree(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def prune_saved_tree(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Cut the stored tree back wherever its splits do not lower the error on fresh points."""
-    tree = inputs.stored_trees(spark, source, "tree")
+    tree = inputs.stored_trees(spark, source, "tree", model)
     survivors = stage(prune(_labelled(spark, source, inputs.TRAIN), tree))
     publish_table(survivors.select(tree.columns), output, "nodes")
     return survivors.select("node_id", "is_leaf", "n", "own_error", "kept_error")

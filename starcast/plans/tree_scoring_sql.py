@@ -19,8 +19,8 @@ FOREST_SIZE_CURVE = f"""
 WITH {_walked("forest", "split = 'test' AND label IS NOT NULL")},
 tallies AS (
     SELECT sizes.tree_no, point_id, label, prediction, count(*) AS n
-    FROM leaves JOIN (SELECT DISTINCT tree_no FROM nodes) AS sizes ON leaves.tree_no <= sizes.tree_no
-    GROUP BY ALL),
+    FROM leaves JOIN (SELECT DISTINCT tree_no FROM nodes) AS sizes
+    ON leaves.tree_no <= sizes.tree_no GROUP BY ALL),
 verdicts AS (
     SELECT tree_no, label, first(prediction ORDER BY n DESC, prediction) AS predicted
     FROM tallies GROUP BY tree_no, point_id, label)
@@ -35,8 +35,8 @@ impurities AS (
     FROM (SELECT node_id, label, count(*) AS n FROM visits GROUP BY ALL) GROUP BY node_id),
 features AS (
     SELECT feature, count(*) AS n_nodes, sum(
-        coalesce(own.impurity, 0) - coalesce(low.impurity, 0) - coalesce(high.impurity, 0)) AS total,
-        if(total < 1e-6, 0, total) AS decrease
+        coalesce(own.impurity, 0) - coalesce(low.impurity, 0) - coalesce(high.impurity, 0)
+    ) AS total, if(total < 1e-6, 0, total) AS decrease
     FROM nodes LEFT JOIN impurities AS own USING (node_id)
     LEFT JOIN impurities AS low ON low.node_id = left_id
     LEFT JOIN impurities AS high ON high.node_id = right_id

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import majority
 from starcast.functions.errors import accuracy, mse, rmse, squared_error
+from starcast.operators.evaluation import with_training_mean
 from starcast.operators.joins import Lookup, attach, fan_out
 from starcast.operators.trees.analysis import best_single_splits
 from starcast.operators.trees.growth import bootstrap_copies, fit_trees, is_trainable
@@ -22,19 +23,11 @@ from starcast.sources.versions import Store, publish_table
 TUNED_DEPTHS = (2, 5, 10, 20, 30)
 
 
-def with_training_mean(rows: DataFrame, training: DataFrame, label: str) -> DataFrame:
-    """Add the ``n_train`` and ``train_mean`` of each row's category; other categories drop out."""
-    means = training.groupBy("category").agg(
-        F.count("*").alias("n_train"), F.avg(label).alias("train_mean")
-    )
-    return attach(rows, means, ["category"])
-
-
 def _errors_by_category(predictions: DataFrame, training: DataFrame) -> DataFrame:
     is_test, label = F.expr(inputs.TEST), F.col("label")
     test_label, train_label = F.when(is_test, label), F.when(~is_test, label)
     return (
-        with_training_mean(predictions, training, "label")
+        with_training_mean(predictions, training, "label", ["category"])
         .groupBy("category", "n_train")
         .agg(
             F.count(test_label).alias("n_test"),
@@ -54,10 +47,11 @@ def tree_rating_rmse(
     trees: TreeSettings = REGRESSION_TREE,
 ) -> DataFrame:
     """Fit a regression tree on each category's training LIBSVM files and report its errors."""
+    points, rejected = inputs.vector_lines(spark, source)
+    training = points.where(inputs.TRAIN)
     with Store(spark, output).publish() as version:
-        points = inputs.accept_vector_lines(spark, source, version)
-        training = points.where(inputs.TRAIN)
-        nodes = version.write("nodes", fit_trees(training, trees, ["category"]))
+        fitted = fit_trees(training, trees, ["category"])
+        nodes = version.write_all(nodes=fitted, rejected=rejected)["nodes"]
     return _errors_by_category(Router(nodes, ["category"]).predict_mean(points), training)
 
 
@@ -68,12 +62,15 @@ def forest_rating_rmse(
     trees: TreeSettings = RATING_FOREST,
 ) -> DataFrame:
     """Fit a random forest on each category's training LIBSVM files and report its test errors."""
+    parsed, rejected = inputs.vector_lines(spark, source)
+    points = parsed.where(is_trainable(trees))
+    training = points.where(inputs.TRAIN)
     with Store(spark, output).publish() as version:
-        points = inputs.accept_vector_lines(spark, source, version)
-        version.write("outside_classes", points.where(~is_trainable(trees)))
-        points = points.where(is_trainable(trees))
-        training = points.where(inputs.TRAIN)
-        nodes = version.write("nodes", fit_trees(training, trees, ["category"]))
+        nodes = version.write_all(
+            nodes=fit_trees(training, trees, ["category"]),
+            rejected=rejected,
+            outside_classes=parsed.where(~is_trainable(trees)),
+        )["nodes"]
     predictions = Router(nodes, ["category"]).predict_vote(points.where(inputs.TEST))
     return _errors_by_category(predictions, training).drop("train_rmse")
 
@@ -118,8 +115,9 @@ def random_forest_classifier(
     points = inputs.labelled_points(spark, source)
     training = points.where(inputs.TRAIN)
     with Store(spark, output).publish() as version:
-        version.write("outside_classes", training.where(~is_trainable(trees)))
-        nodes = version.write("nodes", fit_trees(training, trees))
+        nodes = version.write_all(
+            nodes=fit_trees(training, trees), outside_classes=training.where(~is_trainable(trees))
+        )["nodes"]
     predictions = Router(nodes).predict_vote(points.where(inputs.TEST))
     return predictions.select("point_id", "label", F.col("predicted").cast("int"))
 

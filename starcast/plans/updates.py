@@ -35,7 +35,8 @@ def merge_review_feed(spark: SparkSession, source: str, output: str | None = Non
     events = feed.unionByName(_applied_events(feed, store.latest()))
     with store.publish() as version:
         deciding = version.write("applied_events", deciding_events(events))
-        return version.write("reviews", apply_events(read_table(spark, source, "reviews"), deciding))
+        merged = apply_events(read_table(spark, source, "reviews"), deciding)
+        return version.write("reviews", merged)
 
 
 def merge_dictionary_update(
@@ -55,7 +56,7 @@ def merge_dictionary_update(
     next_id = dictionary.agg(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
     saved_docs = frequencies.agg(F.coalesce(F.max("n_docs"), F.lit(0))).first()[0]
     old_terms = (
-        dictionary.join(frequencies.select("term_id", F.col("df").alias("saved")), "term_id", "left")
+        dictionary.join(frequencies.selectExpr("term_id", "df AS saved"), "term_id", "left")
         .join(added, "term", "left")
         .fillna(0, ["saved", "df"])
         .withColumn("df", F.col("saved") + F.col("df"))

@@ -15,7 +15,8 @@ MERGE_REVIEW_FEED = f"WITH {_MERGED} SELECT * FROM merged"
 MERGE_DICTIONARY_UPDATE = f"""
 WITH {EVENT_TEXTS}, {GRAMS},
 posted AS (SELECT * FROM texts JOIN grams USING (doc_id) WHERE kind = 'post' AND gram_size <= 2),
-added AS (SELECT term, count(*) AS occurrences, count(DISTINCT doc_id) AS df FROM posted GROUP BY 1),
+added AS (
+    SELECT term, count(*) AS occurrences, count(DISTINCT doc_id) AS df FROM posted GROUP BY 1),
 terms AS (
     SELECT term, term_id, false AS is_new, coalesce(saved.df, 0) + coalesce(added.df, 0) AS df
     FROM saved_dictionary LEFT JOIN saved_frequencies AS saved USING (term_id)

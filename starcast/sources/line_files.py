@@ -25,6 +25,9 @@ DEFAULT_SPLIT = "train"
 
 _LAYOUT = r"/(?:split=)?(train|test)/(?:([^/]+)/)?[^/]+$"
 
+# What Spark calls the partition of an empty string.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class SplitFiles:
@@ -63,10 +66,11 @@ def _unescape(name: Column) -> Column:
 def locate_lines(text: DataFrame, split: str | None = None) -> DataFrame:
     """Name the file, block, category and split of each line of a batch or streaming text scan."""
     file_name = _unescape(F.col("_metadata.file_path"))
-    named_split, folder = (F.nullif(F.regexp_extract(file_name, _LAYOUT, n), F.lit("")) for n in (1, 2))
-    partition = F.when(
-        folder.startswith("category="), _unescape(F.substring_index(folder, "=", -1))
+    named_split, folder = (
+        F.nullif(F.regexp_extract(file_name, _LAYOUT, group), F.lit("")) for group in (1, 2)
     )
+    value = F.replace(F.substring_index(folder, "=", -1), F.lit(_EMPTY_PARTITION))
+    partition = F.when(folder.startswith("category="), _unescape(value))
     return text.select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

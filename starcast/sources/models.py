@@ -6,35 +6,44 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.analyzer import Analyzer
 from starcast.operators.bayes import BayesModel, classes_of, sum_by_class
 from starcast.operators.joins import join_on
 from starcast.operators.vectors import known_terms
 from starcast.operators.vocabulary import TermCounts, TermSettings, with_term_ids
 from starcast.sources.staging import stage
-from starcast.sources.tables import read_table
+from starcast.sources.tables import one_row, read_table
 from starcast.sources.versions import Version
 
 
 def vocabulary_tables(
     numbered: DataFrame, settings: TermSettings, by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The dictionary and the frequency table of a vocabulary that has term ids.
+) -> dict[str, DataFrame]:
+    """The ``dictionary`` and the ``frequencies`` of a vocabulary that has term ids.
 
     Terms that are too common stay in the dictionary but have no frequency, and so no weight.
     """
     df = F.greatest("df", F.lit(settings.min_df)).alias("df")
-    return (
-        numbered.select(*by, "term", "term_id"),
-        numbered.where("kept").select(*by, "term_id", df, "n_docs"),
-    )
+    return {
+        "dictionary": numbered.select(*by, "term", "term_id"),
+        "frequencies": numbered.where("kept").select(*by, "term_id", df, "n_docs"),
+    }
+
 
+def analysis_tables(analyzer: Analyzer, settings: TermSettings) -> dict[str, DataFrame]:
+    """How texts became terms, stored with a model so that new texts can go the same way."""
+    spark = analyzer.stop_words.sparkSession
+    choices = analyzer.stemmed, settings.max_ngram
+    return {
+        "stop_words": analyzer.stop_words,
+        "analysis": one_row(spark, choices, "stemmed boolean, max_ngram int"),
+    }
 
-def write_vocabulary(
-    version: Version, numbered: DataFrame, settings: TermSettings, by: Sequence[str] = ()
-) -> None:
-    """Write the ``dictionary`` and ``frequencies`` that it takes to vectorize new texts."""
-    dictionary, frequencies = vocabulary_tables(numbered, settings, by)
-    version.write_all(dictionary=dictionary, frequencies=frequencies)
+
+def read_analysis(version: Version) -> tuple[Analyzer, int]:
+    """The analyzer and the ``max_ngram`` with which a stored model was trained."""
+    stemmed, max_ngram = version.read("analysis").first()
+    return Analyzer(version.read("stop_words"), stemmed), max_ngram
 
 
 def label_index(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,9 +77,9 @@ class BayesTables:
             .select(*by, "term_id", "stars", (F.col("root_tf") * F.col("idf")).alias("total"))
         )
         return cls(
-            *vocabulary_tables(numbered, settings, by),
-            label_index(counts.class_sizes(), by),
-            class_weights,
+            **vocabulary_tables(numbered, settings, by),
+            label_index=label_index(counts.class_sizes(), by),
+            class_weights=class_weights,
         )
 
     @classmethod
@@ -88,9 +97,10 @@ class BayesTables:
     def load(cls, version: Version) -> "BayesTables":
         return cls(*(version.read(field.name) for field in fields(cls)))
 
-    def save(self, version: Version) -> "BayesTables":
-        """Write the four tables and return them as read back."""
-        return BayesTables(**version.write_all(**vars(self)))
+    def save(self, version: Version, **others: DataFrame) -> "BayesTables":
+        """Write the four tables, along with any others, and return the model as read back."""
+        written = version.write_all(**vars(self), **others)
+        return BayesTables(*(written[field.name] for field in fields(self)))
 
     def model(self) -> BayesModel:
         """Arrange the tables for scoring.

@@ -51,6 +51,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with just the columns of an input table, in its order and types."""
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def one_row(spark: SparkSession, values: Iterable, schema: str) -> DataFrame:
     """A table of one row of literals."""
     fields = zip(values, StructType.fromDDL(schema))

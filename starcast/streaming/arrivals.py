@@ -31,11 +31,15 @@ def stream_ingest_review_lines(
 
 
 def stream_forest_predict(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Classify arriving LIBSVM lines with the stored forest and quarantine the invalid ones."""
     store = Store(spark, output)
-    forest = Router(inputs.stored_trees(spark, source, "forest"))
+    forest = Router(inputs.stored_trees(spark, source, "forest", model))
 
     def classify(lines: DataFrame, version: Version) -> None:
         points, rejected = sort_out_vector_lines(lines)

@@ -5,13 +5,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.concurrency import side_by_side
 from starcast.functions.errors import rmse
 from starcast.operators.bayes import BayesClassifier
 from starcast.operators.feed import apply_events, deciding_events, is_live
 from starcast.operators.vocabulary import BAYES_TERMS
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import KeyedTable, read_appended
-from starcast.sources.models import BayesTables
+from starcast.sources.models import BayesTables, analysis_tables
 from starcast.sources.staging import stage
 from starcast.sources.tables import SCHEMAS, empty_table, one_row, spread
 from starcast.sources.versions import Store, Version
@@ -21,9 +22,6 @@ TRIALS_SCHEMA = (
     "model_version int, n_train bigint, n_terms bigint, n_holdout bigint, holdout_rmse double,"
     " live_rmse double, promoted boolean"
 )
-LIVE_PREDICTIONS_SCHEMA = (
-    "event_id bigint, review_id bigint, stars int, predicted int, model_version int"
-)
 _PROGRESS_SCHEMA = "live_version int, rated_since_refit bigint"
 
 # One in this many of the reviews that are new in the feed is held out of training for good.
@@ -126,12 +124,17 @@ class _Retraining:
         def error_of(classifier: BayesClassifier) -> float | None:
             return classifier.predict(holdout, BAYES_TERMS.max_ngram).agg(rmse()).first()[0]
 
+        def fit(version: Version) -> tuple[int, float | None]:
+            analysis = analysis_tables(self.analyzer, BAYES_TERMS)
+            tables = BayesTables.fit(training, BAYES_TERMS).save(version, **analysis)
+            return tables.frequencies.count(), error_of(tables.model().classifier())
+
         with self.models.publish() as version:
-            tables = BayesTables.fit(training, BAYES_TERMS).save(version)
-            error = error_of(tables.model().classifier())
-            to_beat = error_of(live) if live else None
+            (n_terms, error), to_beat, n_train, n_holdout = side_by_side(
+                lambda: fit(version), lambda: live and error_of(live), training.count, holdout.count
+            )
             is_better = error is not None and (to_beat is None or error < to_beat)
-            sizes = (training.count(), tables.frequencies.count(), holdout.count())
-            trial = Trial(version.number, *sizes, error, to_beat, live is None or is_better)
+            promoted = live is None or is_better
+            trial = Trial(version.number, n_train, n_terms, n_holdout, error, to_beat, promoted)
             version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
         return trial

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.line_files import locate_lines, number_lines
@@ -39,9 +41,16 @@ def feed_events(spark: SparkSession, source: str, pace: Pace, condition: str) ->
     """The feed's events that meet ``condition``, each once.
 
     A redelivery may come arbitrarily late, so no watermark expires the ids that were seen.
+    Streaming deduplication has no map-side step, so copies are first thinned out where they are
+    read; otherwise a storm of redeliveries of one event would all go to one task.
     """
-    feed = stream_table(spark, source, "review_feed", pace.files_per_batch)
-    return feed.where(condition).dropDuplicates(["event_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    feed = stream_table(spark, source, "review_feed", pace.files_per_batch).where(condition)
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
 def run_stream(

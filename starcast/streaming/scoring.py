@@ -1,7 +1,5 @@
 """Streams that score the review feed with the stored Naive Bayes model."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,40 +24,40 @@ BUSINESSES_SCHEMA = (
 )
 
 
-def _stored_scorer(spark: SparkSession, source: str) -> Callable[[DataFrame], DataFrame]:
-    """A function from texts to predictions, with the model prepared once for all batches."""
-    analyzer = inputs.analyzer_for(spark, source)
-    classifier = inputs.stored_classifier(spark, source)
-    return lambda texts: classifier.predict(analyzer.words(texts), inputs.STORED_MAX_NGRAM)
-
-
 def stream_predict_ratings(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Predict a rating for each posted or edited review as it arrives."""
     store = Store(spark, output)
-    score = _stored_scorer(spark, source)
+    stored = inputs.StoredBayes.load(spark, source, model)
     event = ["event_id", "review_id", "stars"]
 
     def predict(events: DataFrame, version: Version) -> None:
-        version.write("predictions", score(events).select(*event, "predicted"))
+        version.write("predictions", stored.score(events, event).select(*event, "predicted"))
 
-    stream = feed_events(spark, source, pace, "kind != 'remove'").select(*event, "text")
-    run_stream(stream, store, predict, pace)
+    run_stream(feed_events(spark, source, pace, "kind != 'remove'"), store, predict, pace)
     return read_appended(store, "predictions", PREDICTIONS_SCHEMA)
 
 
 def stream_daily_rmse(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch the stored model's RMSE on new reviews per day; late events correct their day."""
     store = Store(spark, output)
-    score = _stored_scorer(spark, source)
+    stored = inputs.StoredBayes.load(spark, source, model)
     days = KeyedTable(store, "days", ["event_day"], empty_table(spark, DAYS_SCHEMA))
 
     def add_to_days(events: DataFrame, version: Version) -> None:
         figures = (
-            score(events)
+            stored.score(events, ["event_id", "event_at", "stars"])
             .groupBy(F.to_date("event_at").alias("event_day"))
             .agg(
                 F.count("*").alias("n"),
@@ -71,13 +69,16 @@ def stream_daily_rmse(
         days.upsert(version, days.combined(figures).withColumn("rmse", rmse))
 
     rated_posts = "kind = 'post' AND stars IS NOT NULL AND event_at IS NOT NULL"
-    stream = feed_events(spark, source, pace, rated_posts)
-    run_stream(stream.select("event_id", "event_at", "stars", "text"), store, add_to_days, pace)
+    run_stream(feed_events(spark, source, pace, rated_posts), store, add_to_days, pace)
     return days.read().drop("squared_errors")
 
 
 def stream_business_ratings(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each business's text-predicted rating current as its reviews come, change and go.
 
@@ -86,14 +87,15 @@ def stream_business_ratings(
     redelivered events lose against the remembered one, so the stream itself needs no state.
     """
     store = Store(spark, output)
-    score = _stored_scorer(spark, source)
+    stored = inputs.StoredBayes.load(spark, source, model)
     reviews = KeyedTable(store, "reviews", ["review_id"], empty_table(spark, LAST_EVENTS_SCHEMA))
     businesses = KeyedTable(
         store, "businesses", ["business_id"], empty_table(spark, BUSINESSES_SCHEMA)
     )
 
     def revise(events: DataFrame, version: Version) -> None:
-        arrived = stage(score(deciding_events(events)).select(reviews.initial.columns))
+        scored = stored.score(deciding_events(events), reviews.initial.drop("predicted").columns)
+        arrived = stage(scored.select(reviews.initial.columns))
         before = reviews.read(matching=arrived)
         after = stage(deciding_events(arrived.union(before)))
         reviews.upsert(version, after)
@@ -107,7 +109,7 @@ def stream_business_ratings(
         businesses.upsert(version, totals, delete=F.col("n_reviews") == 0)
 
     feed = stream_table(spark, source, "review_feed", pace.files_per_batch)
-    run_stream(feed.drop("category", "received_at"), store, revise, pace)
+    run_stream(feed, store, revise, pace)
     return businesses.read().select("business_id", "n_reviews", "mean_predicted", "mean_stars")
 
 
