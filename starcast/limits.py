@@ -17,7 +17,7 @@ class Limit:
 
 
 # Rows of a lookup table that are broadcast; of a larger table only its hottest keys are.
-BROADCAST_ROWS = Limit("spark.starcast.broadcastRows", 1_000_000)
+BROADCAST_ROWS = Limit("spark.starcast.broadcastRows", 2_000_000)
 
 # Rows of a stop list or per-group summary that are inlined in a plan; more are joined as a table.
 INLINE_ROWS = Limit("spark.starcast.inlineRows", 10_000)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import array_of, doubles
 from starcast.functions.weighting import tfidf
-from starcast.operators.joins import Lookup, Summary, distinct_values, fan_out
+from starcast.operators.joins import Lookup, Summary
 from starcast.operators.ngrams import EVERY_DOCUMENT, postings
+from starcast.operators.rows import distinct_values, fan_out, with_fields
 from starcast.operators.vocabulary import IS_TERM, TermCounts, TermSettings
 from starcast.sources.staging import stage
 
@@ -105,11 +106,36 @@ class BayesModel:
         the hottest key.
         """
         slots = range(len(self.classes))
+        summary = Summary(self._figures(), self.by)
+        totals = [f"coalesce(totals[{slot}], 0)" for slot in slots]
+        term_total = F.expr(" + ".join(["0", *totals])).alias("term_total")
+        filled = F.struct(doubles(totals).alias("filled"), term_total)
+        terms = with_fields(summary.attach_to(self.terms.where("term IS NOT NULL")), filled)
+
+        def log_share(part: str, whole: str) -> str:
+            return f"ln(({part} + double({alpha})) / ({whole} + double({alpha}) * vocabulary_size))"
+
+        standard = doubles(log_share(f"filled[{slot}]", f"class_totals[{slot}]") for slot in slots)
+        complement = doubles(
+            "-" + log_share(f"term_total - filled[{slot}]", f"grand_total - class_totals[{slot}]")
+            for slot in slots
+        )
+        terms = terms.withColumns({"standard": standard, "complement": complement})
+        zeros = doubles(f"0 * class_totals[{slot}]" for slot in slots)
+        documents = summary.table.where("array_max(class_totals) IS NOT NULL").withColumns(
+            {"term": F.lit(EVERY_DOCUMENT), "df": F.col("n_postings"), "idf": F.lit(1.0)}
+            | dict.fromkeys(SCORINGS, zeros)
+        )
+        return terms.unionByName(documents, allowMissingColumns=True)
+
+    def _figures(self) -> DataFrame:
+        """Per model, its sizes and its summed weights, in each known class and in all."""
+        sums = [f"coalesce(sum(totals[{slot}]), 0)" for slot in range(len(self.classes))]
         class_totals = doubles(
-            f"if(bool_or(stars = {stars}), coalesce(sum(totals[{slot}]), 0), NULL)"
-            for slot, stars in enumerate(self.classes)
+            f"if(bool_or(stars = {stars}), {total}, NULL)"
+            for stars, total in zip(self.classes, sums)
         )
-        summary = Summary(
+        return (
             self.terms.select(*self.by, "df", "totals")
             .unionByName(self.labels, allowMissingColumns=True)
             .groupBy(*self.by)
@@ -118,27 +144,9 @@ class BayesModel:
                 F.sum("n_train").alias("n_train"),
                 F.sum("df").alias("n_postings"),
                 class_totals.alias("class_totals"),
-            ),
-            self.by,
-        )
-
-        def log_share(slot: int, of_slots: Sequence[int]) -> str:
-            part = "".join(f" + coalesce(totals[{other}], 0)" for other in of_slots)
-            whole = "".join(f" + coalesce(class_totals[{other}], 0)" for other in of_slots)
-            share = f"try_divide(double({alpha}){part}, double({alpha}) * vocabulary_size{whole})"
-            return f"if(class_totals[{slot}] IS NULL, NULL, ln({share}))"
-
-        standard = doubles(log_share(slot, [slot]) for slot in slots)
-        complement = doubles(f"-{log_share(slot, sorted({*slots} - {slot}))}" for slot in slots)
-        terms = summary.attach_to(self.terms.where("term IS NOT NULL")).withColumns(
-            {"standard": standard, "complement": complement}
-        )
-        zeros = doubles(f"0 * class_totals[{slot}]" for slot in slots)
-        documents = summary.table.where("array_max(class_totals) IS NOT NULL").withColumns(
-            {"term": F.lit(EVERY_DOCUMENT), "df": F.col("n_postings"), "idf": F.lit(1.0)}
-            | dict.fromkeys(SCORINGS, zeros)
+                F.expr(" + ".join(["0", *sums])).alias("grand_total"),
+            )
         )
-        return terms.unionByName(documents, allowMissingColumns=True)
 
     def class_weights(self) -> DataFrame:
         """The log weights in long form: one row per model, known class and term."""
@@ -153,7 +161,7 @@ class BayesModel:
                 "stars",
                 "term",
                 "size(array_compact(slice(class_totals, 1, slot))) AS label_id",
-                "coalesce(totals[slot], 0) AS total",
+                "filled[slot] AS total",
                 "standard[slot] AS standard_weight",
                 "complement[slot] AS complement_weight",
             )
@@ -176,6 +184,8 @@ class BayesModel:
         """
         if scoring not in SCORINGS:
             raise ValueError(f"scoring must be one of {SCORINGS}")
+        if not isinstance(alpha, str) and alpha <= 0:
+            raise ValueError("alpha must be positive")
         keys = self.by if match_on is None else tuple(match_on)
         weights = self.log_weights(alpha).select(
             *self.by, "term", "df", "idf", "vocabulary_size", "n_train", *SCORINGS

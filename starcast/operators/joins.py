@@ -52,7 +52,8 @@ class Lookup:
         if self._fits:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         hot_keys, head, tail = self._parts or self._split(self._demand(rows))
-        hot = join_on(rows, hot_keys, self.keys, "left_semi")
+        keeps_unmatched = how in ("left", "left_anti")
+        hot = join_on(rows, hot_keys, self.keys, "left_semi") if keeps_unmatched else rows
         cold = join_on(rows, hot_keys, self.keys, "left_anti")
         return join_on(hot, head, self.keys, how).unionByName(join_on(cold, tail, self.keys, how))
 
@@ -103,18 +104,3 @@ class Summary:
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to every row the figures of its group; see ``Summary``."""
     return Summary(figures, by).attach_to(rows)
-
-
-def fan_out(rows: DataFrame, **variants: Sequence) -> DataFrame:
-    """Repeat each row for every setting of an experiment, named in one new column each."""
-    for name, values in variants.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
-    return rows
-
-
-def distinct_values(rows: DataFrame, column: str, at_most: int) -> tuple:
-    """The sorted non-null values of a column that is meant to hold few, such as classes."""
-    found = rows.select(column).dropna().distinct().limit(at_most + 1).collect()
-    if len(found) > at_most:
-        raise ValueError(f"column {column} has more than {at_most} distinct values")
-    return tuple(sorted(row[0] for row in found))

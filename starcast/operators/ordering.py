@@ -9,6 +9,11 @@ from starcast.operators.joins import attach
 from starcast.sources.staging import stage
 
 
+def at_decimals(value: Column, decimals: int) -> Column:
+    """A sort key under which values tie if they agree to so many decimals; cheaper than round."""
+    return F.rint(value * 10.0**decimals) + 0.0
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import array_sum, majority
 from starcast.limits import BROADCAST_NODES, TASK_ENTRIES
 from starcast.operators.joins import Lookup, join_on
+from starcast.operators.rows import with_fields
 from starcast.operators.trees.lineage import SPLIT_COLUMNS, is_inner, with_paths
 from starcast.sources.staging import stage
 
@@ -44,13 +45,13 @@ class Router:
 
         A point whose ``by`` keys have no model gets no leaves.
         """
-        vector = F.coalesce("features", F.array())
-        walked = points.withColumn("leaves", self._find_leaves(_model_key(self._by), vector))
+        leaves = self._find_leaves(_model_key(self._by), F.coalesce("features", F.array()))
+        walked = with_fields(points, F.struct(leaves.alias("leaves")))
         if self._cut is None:
             return walked
         halfway = stage(walked)
-        leaves = _walk_subtrees(halfway, self._nodes, self._cut, self._by)
-        routed = join_on(halfway.drop("leaves"), leaves, [*self._by, "point_id"], "left")
+        finished = _walk_subtrees(halfway, self._nodes, self._cut, self._by)
+        routed = join_on(halfway.drop("leaves"), finished, [*self._by, "point_id"], "left")
         return routed.withColumn("leaves", F.coalesce("leaves", F.array()))
 
     def predict_mean(self, points: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ class Router:
 
     def predict_vote(self, points: DataFrame) -> DataFrame:
         """The points that have a model, with the class ``predicted`` most and its ``n_votes``."""
-        vote = F.inline(F.array(majority(F.col("leaves.prediction"))))
-        return self._reached(points).select("*", vote.alias("predicted", "n_votes"))
+        voted = with_fields(self._reached(points), majority(F.col("leaves.prediction")))
+        return voted.withColumnRenamed("value", "predicted")
 
     def _reached(self, points: DataFrame) -> DataFrame:
         return self.route(points).where("size(leaves) > 0")
@@ -151,8 +152,7 @@ def _leaf_finder(spark: SparkSession, table: pa.Table) -> Callable[[Column, Colu
             parts.append(pa.ListArray.from_arrays(offsets, leaves))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
 
-    # The mark keeps the optimizer from evaluating the function again for each filter on it.
-    return find_leaves.asNondeterministic()
+    return find_leaves
 
 
 def _walk_subtrees(halfway: DataFrame, nodes: DataFrame, cut: int, by: Sequence[str]) -> DataFrame:
@@ -177,9 +177,8 @@ def _walk_subtrees(halfway: DataFrame, nodes: DataFrame, cut: int, by: Sequence[
     lookup = Lookup(shares, subtree, F.col("load"))
     visitors = lookup.join(visits).withColumn("share", F.pmod(F.xxhash64("point_id"), "shares"))
     top_id = F.coalesce(F.get("path", cut), "node_id").alias("top_id")
-    copies = lookup.join(_walkable(nodes, *by, top_id)).withColumn(
-        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    )
+    every_share = F.expr("explode(sequence(0L, shares - 1))")
+    copies = stage(lookup.join(_walkable(nodes, *by, top_id))).withColumn("share", every_share)
 
     def finish(walkers: pa.Table, subtree_nodes: pa.Table) -> pa.Table:
         leaves = _descend(_link(subtree_nodes), walkers["features"].combine_chunks())

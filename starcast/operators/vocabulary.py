@@ -16,6 +16,7 @@ from starcast.functions.weighting import inverse_document_frequency, log_likelih
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ngrams import EVERY_DOCUMENT, postings
 from starcast.operators.ordering import dense_ids
+from starcast.operators.rows import with_fields
 from starcast.sources.staging import stage
 
 IS_TERM = f"term != '{EVERY_DOCUMENT}'"
@@ -187,18 +188,20 @@ class TermCounts:
         ).select(*self.by, F.col("term").alias("part"), "as_head", as_tail.alias("as_tail"))
         lookup = Lookup(margins, [*self.by, "part"], F.expr("as_head + as_tail[0]"))
         sides = (
-            ("k12", "substring_index(term, ' ', greatest(gram_size - 1, 1))", "as_head"),
-            ("k21", "substring_index(term, ' ', -1)", "get(as_tail, gram_size - 2)"),
+            ("n_head", "substring_index(term, ' ', greatest(gram_size - 1, 1))", "as_head"),
+            ("n_tail", "substring_index(term, ' ', -1)", "get(as_tail, gram_size - 2)"),
         )
-        for cell, part, margin in sides:
+        for name, part, margin in sides:
             terms = (
                 lookup.join(terms.withColumn("part", F.expr(part)))
-                .withColumn(cell, F.expr(f"{margin} - occurrences"))
+                .withColumn(name, F.expr(margin))
                 .drop("part", "as_head", "as_tail")
             )
-        rest = "get(size_totals, gram_size - 2) - occurrences - k12 - k21"
+        cells = """struct(
+            occurrences AS k11, n_head - occurrences AS k12, n_tail - occurrences AS k21,
+            get(size_totals, gram_size - 2) - n_head - n_tail + occurrences AS k22)"""
         llr = F.when(F.col("gram_size") > 1, log_likelihood_ratio("k11", "k12", "k21", "k22"))
-        return terms.selectExpr("*", "occurrences AS k11", f"{rest} AS k22").withColumn("llr", llr)
+        return with_fields(terms, F.expr(cells)).withColumn("llr", llr)
 
     def _corpus_figures(self, supports: Sequence[int]) -> DataFrame:
         """``n_covered`` and ``size_totals``, the occurrences of all phrases of each tested size.

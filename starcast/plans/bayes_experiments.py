@@ -12,8 +12,8 @@ from starcast.functions.errors import rmse
 from starcast.functions.stemming import stem_words
 from starcast.functions.weighting import L2, LOG_L2, nonzero, norm
 from starcast.operators.bayes import SCORINGS, BayesModel, classes_of
-from starcast.operators.joins import distinct_values, fan_out
 from starcast.operators.ngrams import EVERY_DOCUMENT
+from starcast.operators.rows import distinct_values, fan_out
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
     SINGLE_WORDS,
@@ -50,11 +50,9 @@ def _report(predictions: DataFrame, *by: str) -> DataFrame:
 
 def stemming_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Measure what stemming does to vocabulary size and RMSE."""
-    words = F.col("words")
-    both = F.create_map(F.lit(False), words, F.lit(True), stem_words(words))
-    documents = _rated(spark, source).select(
-        "doc_id", "split", "stars", F.explode(both).alias("stemmed", "words")
-    )
+    plain = _rated(spark, source).withColumn("stemmed", F.lit(False))
+    stemmed = plain.withColumns({"words": stem_words(F.col("words")), "stemmed": F.lit(True)})
+    documents = plain.union(stemmed)
     model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["stemmed"])
     predictions = model.classifier().predict(documents.where(inputs.TEST), BAYES_TERMS.max_ngram)
     return _report(predictions, "stemmed").drop("n_train")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import doubles
 from starcast.functions.errors import error, rmse
-from starcast.operators.ordering import top_k
+from starcast.operators.ordering import at_decimals, top_k
 from starcast.operators.vocabulary import IS_TERM
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
@@ -56,7 +56,7 @@ def bayes_explain_predictions(
 
     def ranked(term: Column) -> Column:
         pull = term["weight"] * (term["standard"][first] - term["standard"][second])
-        return F.struct(-F.round(pull, 9), term["term"].alias("term"), pull.alias("pull"))
+        return F.struct(-at_decimals(pull, 9), term["term"].alias("term"), pull.alias("pull"))
 
     strongest = F.slice(F.sort_array(F.transform("evidence", ranked)), 1, top)
     return (

@@ -8,7 +8,7 @@ from starcast.functions.errors import mse, rmse
 from starcast.functions.lines import first_field
 from starcast.functions.stemming import stem
 from starcast.operators.bayes import BayesModel, classes_of
-from starcast.operators.ordering import top_k
+from starcast.operators.ordering import at_decimals, top_k
 from starcast.operators.vocabulary import BAYES_TERMS, SINGLE_WORDS, TermSettings
 from starcast.plans import inputs
 from starcast.sources.line_files import LineSource
@@ -106,5 +106,6 @@ def bayes_top_terms(spark: SparkSession, source: str, top: int = 20) -> DataFram
         .where(F.col("total") > 0)
         .withColumn("lift", F.col("standard_weight") + F.col("complement_weight"))
     )
-    leaders = top_k(lifts, ["category", "stars"], [F.round("lift", 9).desc(), "term"], top)
+    highest_first = [at_decimals(F.col("lift"), 9).desc(), "term"]
+    leaders = top_k(lifts, ["category", "stars"], highest_first, top)
     return leaders.select("category", "stars", "place", "term", "lift")

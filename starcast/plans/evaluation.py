@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.errors import error, mse, nearest_class, rmse, squared_error
 from starcast.operators.evaluation import bootstrap_rmse, compare_pairwise, fit_blend
-from starcast.operators.joins import attach, fan_out
+from starcast.operators.joins import attach
+from starcast.operators.rows import fan_out
 from starcast.plans import inputs
 from starcast.sources.tables import read_table
 

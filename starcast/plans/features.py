@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.weighting import L1, L2, LOG_L2, nonzero, norm
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import ngrams
-from starcast.operators.ordering import top_k
+from starcast.operators.ordering import at_decimals, top_k
 from starcast.operators.vectors import Vectorizer, known_terms
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
@@ -157,5 +157,5 @@ def business_top_terms(spark: SparkSession, source: str, top: int = 5) -> DataFr
         .groupBy("business_id", "term")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("n_reviews"))
     )
-    leaders = top_k(totals, ["business_id"], [F.round("total", 6).desc(), "term"], top)
+    leaders = top_k(totals, ["business_id"], [at_decimals(F.col("total"), 6).desc(), "term"], top)
     return leaders.select("business_id", "place", "term", "total", "n_reviews")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import majority
 from starcast.functions.errors import accuracy, mse, rmse, squared_error
 from starcast.operators.evaluation import with_training_mean
-from starcast.operators.joins import Lookup, attach, fan_out
+from starcast.operators.joins import Lookup, attach
+from starcast.operators.rows import fan_out
 from starcast.operators.trees.analysis import best_single_splits
 from starcast.operators.trees.growth import bootstrap_copies, fit_trees, is_trainable
 from starcast.operators.trees.routing import Router

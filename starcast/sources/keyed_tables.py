@@ -22,8 +22,8 @@ def read_appended(store: Store, name: str, schema: str) -> DataFrame:
     empty = empty_table(store.spark, schema)
     if not parts:
         return empty
-    reader = store.spark.read.schema(schema).option("basePath", store.location)
-    return reader.parquet(*parts).select(empty.columns)
+    reader = store.spark.read.schema(f"{schema}, version string")
+    return reader.option("basePath", store.location).parquet(*parts).select(empty.columns)
 
 
 @dataclass(frozen=True)

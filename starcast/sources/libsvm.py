@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.lines import parse_vector_line
+from starcast.operators.rows import with_fields
 from starcast.sources.line_files import rejected_lines
 from starcast.sources.staging import stage
 
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``label`` and ``features`` to raw lines.
-
-    Unpacking with a generator parses each line once, whatever filters follow.
-    """
-    return lines.select("*", F.inline(F.array(parse_vector_line(F.col("line")))))
+    """Add ``status``, ``label`` and ``features`` to raw lines."""
+    return with_fields(lines, parse_vector_line(F.col("line")))
 
 
 def sort_out_vector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

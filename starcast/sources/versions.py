@@ -1,8 +1,9 @@
 """Job output as numbered versions that appear whole or not at all.
 
-A run writes its tables into a folder of its own, ``<location>/version=<number>-<attempt>``, and
-marks it complete as its last step. Readers take the newest complete version. So a rerun
-replaces earlier output without touching it, and a run that stops midway is never read.
+A run writes its tables to ``<location>/version=<number>-<attempt>/table=<name>`` and marks its
+version complete as its last step. Readers take the newest complete version. So a rerun replaces
+earlier output without touching it, and a run that stops midway is never read. The folders are
+named like partitions so that one scan can span the versions of a stream.
 """
 
 import re
@@ -18,7 +19,6 @@ from starcast.concurrency import side_by_side
 from starcast.sources.filesystem import Path
 from starcast.sources.staging import shared_folder
 
-COMPLETE_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"version=(\d+)-[0-9a-f]+")
 
 
@@ -31,7 +31,12 @@ class Version:
     number: int
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return f"{self.folder}/table={name}"
+
+    @property
+    def marker(self) -> Path:
+        """The file whose presence says that the version is complete."""
+        return Path(self.spark, f"{self.folder}/_COMPLETE")
 
     def has(self, name: str) -> bool:
         return Path(self.spark, self.path(name)).exists()
@@ -64,7 +69,7 @@ class Store:
         previous = None
         for number, name in sorted(((int(m[1]), m[0]) for m in matches if m), reverse=True):
             version = Version(self.spark, f"{self.location}/{name}", number)
-            if number != previous and version.has(COMPLETE_MARKER):
+            if number != previous and version.marker.exists():
                 previous = number
                 yield version
 
@@ -87,7 +92,7 @@ class Store:
         folder = f"{self.location}/version={number:08d}-{uuid4().hex[:12]}"
         version = Version(self.spark, folder, number)
         yield version
-        Path(self.spark, version.path(COMPLETE_MARKER)).touch()
+        version.marker.touch()
 
 
 def publish_table(frame: DataFrame, location: str | None, name: str) -> DataFrame:
