@@ -12,9 +12,6 @@ from starcast.sources.staging import stage
 from starcast.sources.tables import empty_table
 from starcast.sources.versions import Store, Version
 
-# A keyed table is rewritten in full once in this many versions; the others hold only changes.
-SNAPSHOT_EVERY = 32
-
 
 def read_appended(store: Store, name: str, schema: str) -> DataFrame:
     """The rows that all complete versions wrote under ``name``."""
@@ -30,14 +27,15 @@ def read_appended(store: Store, name: str, schema: str) -> DataFrame:
 class KeyedTable:
     """A table with upserts and deletes, read as its last snapshot overlaid by later changes.
 
-    A micro-batch thus writes in proportion to its own size, not to the table's. Until the first
-    version is published the table holds the rows of ``initial``.
+    A micro-batch thus writes in proportion to its own size, not to the table's, except for one
+    in ``snapshot_every``. Until the first version is published the table holds ``initial``.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
     initial: DataFrame
+    snapshot_every: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The present rows; with ``matching``, only those whose keys occur in it."""
@@ -65,7 +63,7 @@ class KeyedTable:
             (F.lit(False) if delete is None else delete).alias("_deleted"),
             F.lit(version.number).alias("_version"),
         )
-        if version.number % SNAPSHOT_EVERY == 0:
+        if version.number % self.snapshot_every == 0:
             version.write(self.name, self._overlay(self.read(), changes))
         else:
             version.write(self._changes, changes)

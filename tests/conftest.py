@@ -1,10 +1,49 @@
+"""Fixtures, and a pool that runs independent tests side by side.
+
+On small tables a job mostly waits for Spark's planner and leaves the cores idle. So tests that
+take nothing but parameters, ``SHARED`` fixtures and scratch folders are started ahead in threads;
+when pytest reaches one, it collects the outcome. Such tests must not change the shared session.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from starcast import limits
 from starcast.session import build_session
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import write_awkward_tables, write_signed_points
+
+SHARED = ("spark", "tables", "sample", "awkward", "signed")
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_addoption(parser):
+    parser.addoption("--serial", action="store_true", help="run one test at a time")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_ahead(request, tmp_path_factory):
+    pool = ThreadPoolExecutor(6)
+    for item in [] if request.config.getoption("serial", False) else request.session.items:
+        given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+        wanted = inspect.signature(item.function).parameters
+        if set(wanted) <= {*given, *SHARED, "tmp_path", "output"}:
+            scratch = tmp_path_factory.mktemp("ahead")
+            given |= {"tmp_path": scratch, "output": str(scratch / "output")}
+            given |= {name: request.getfixturevalue(name) for name in SHARED if name in wanted}
+            arguments = {name: given[name] for name in wanted}
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +53,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -31,40 +69,19 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def output(tmp_path) -> str:
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def configure(spark):
-    """Changes session settings until the test ends."""
-    before = {}
+@pytest.fixture(scope="session")
+def signed(spark, tmp_path_factory) -> str:
+    return write_signed_points(tmp_path_factory.mktemp("signed"))
 
-    def change(setting: str, value) -> None:
-        before.setdefault(setting, spark.conf.get(setting, None))
-        spark.conf.set(setting, str(value))
 
-    yield change
-    for setting, value in before.items():
-        if value is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, value)
+@pytest.fixture(scope="session")
+def tables(sample, awkward) -> dict[str, str]:
+    return {"sample": sample, "awkward": awkward}
 
 
 @pytest.fixture
-def tight_limits(configure):
-    """Makes small tables count as large, so that operators take their large-scale routes."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", 3)
-    configure(limits.BROADCAST_ROWS.setting, 25)
-    configure(limits.INLINE_ROWS.setting, 1)
-    configure(limits.BROADCAST_NODES.setting, 20)
-    configure(limits.TASK_ENTRIES.setting, 150)
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -46,7 +46,7 @@ ODD_VECTOR_LINES = [
 ]
 
 
-def write_awkward_tables(folder: Path) -> None:
+def write_awkward_tables(folder: Path) -> str:
     random = Random(7)
     tables = {
         "stop_words": [{"word": word} for word in STOP_WORDS],
@@ -61,6 +61,20 @@ def write_awkward_tables(folder: Path) -> None:
     }
     for name, rows in tables.items():
         write_rows(folder, name, rows)
+    return str(folder)
+
+
+def write_signed_points(folder: Path) -> str:
+    """150 training points with many different weights of both signs."""
+    random, points = Random(3), []
+    for point_id in range(150):
+        features = [*random.sample(range(1, 4), 2), *random.sample(range(4, 40), 3)]
+        weights = {feature: round(random.uniform(-2, 2), 2) for feature in features}
+        label = round(3 + weights.get(1, 0) * 0.7 - weights.get(2, 0) * 0.5)
+        point = {"point_id": point_id, "split": "train", "label": float(label)}
+        points.append(point | {"features": entries(weights)})
+    write_rows(folder, "labelled_points", points)
+    return str(folder)
 
 
 def _sometimes(random: Random, value):

@@ -72,9 +72,9 @@ def test_bootstrap_interval_of_equal_errors_is_a_point(spark, awkward):
     assert_rows(once, [("once", 1, 0.5, 0.5, 0.5)])
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_error_quantiles_have_the_right_rank(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("source", ["awkward", "sample"])
+def test_error_quantiles_have_the_right_rank(spark, tables, source):
+    folder = tables[source]
     errors = errors_by(folder, "model", "category")
     quantiles = evaluation.approx_error_quantiles(spark, folder).collect()
     assert len(quantiles) == 3 * len(errors)

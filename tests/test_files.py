@@ -11,6 +11,7 @@ from starcast.sources.libsvm import confirm_written
 from starcast.sources.line_files import FILES, read_lines
 from starcast.sources.versions import Store
 from tests.support.compare import assert_rows, tuples
+from tests.support.sessions import session_with
 from tests.support.tables import read_rows, text_files, write_text
 
 
@@ -23,13 +24,13 @@ def test_review_files_read_back_exactly(spark, awkward, output):
     assert_rows(lines.where(f"NOT ({is_header})").select(written.columns), tuples(written))
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     lines = [f"{number % 5 + 1},line {number}" for number in range(1, 2001)]
     write_text(tmp_path / "train" / "bars & cafés" / "a.csv", lines)
     (tmp_path / "test").mkdir()
     (tmp_path / "test" / "b.csv.gz").write_bytes(gzip.compress(b"stars,text\r\n4,packed"))
-    configure("spark.sql.files.maxPartitionBytes", 3000)
-    found = read_lines(spark, str(tmp_path), "review_lines")
+    small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": 3000})
+    found = read_lines(small_blocks, str(tmp_path), "review_lines")
     assert_rows(
         found.select("line_id", "category", "split", "line_no", "line"),
         [(0, "all", "test", 1, "stars,text"), (1, "all", "test", 2, "4,packed")]
@@ -50,9 +51,9 @@ def test_rejected_lines_can_be_found_again(spark, tmp_path, output):
     )
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_libsvm_files_read_back_exactly(spark, request, tables, output):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("source", ["awkward", "sample"])
+def test_libsvm_files_read_back_exactly(spark, tables, source, output):
+    folder = tables[source]
     points = {
         point["point_id"]: (
             point["label"],

@@ -4,14 +4,15 @@ import pytest
 
 from starcast.sources.tables import SCHEMAS
 from tests.support.compare import assert_matches_sql
+from tests.support.sessions import tight
 from tests.support.statements import JOBS, STATEMENTS
 from tests.support.tables import copy_tables, read_rows
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("source", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def test_job_matches_sql(spark, tables, name, source):
+    folder = tables[source]
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
 
 
@@ -27,8 +28,8 @@ def test_job_matches_sql(spark, request, name, tables):
         "saved_forest_predict",
     ],
 )
-def test_large_scale_routes_give_the_same_result(spark, awkward, tight_limits, name):
-    assert_matches_sql(JOBS[name](spark, awkward), STATEMENTS[name], awkward)
+def test_large_scale_routes_give_the_same_result(spark, awkward, name):
+    assert_matches_sql(JOBS[name](tight(spark), awkward), STATEMENTS[name], awkward)
 
 
 @pytest.mark.parametrize(

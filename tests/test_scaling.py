@@ -11,6 +11,7 @@ from starcast.operators.ordering import dense_ids, sums_before
 from starcast.plans import bayes_scoring, features, text
 from starcast.sources.staging import stage
 from tests.support.compare import assert_rows, tuples
+from tests.support.sessions import tight
 
 
 def plan_of(frame, capsys) -> str:
@@ -18,24 +19,25 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.fixture
-def skewed(spark):
+def skewed_rows(spark):
     """3,000 rows, a third of them with key 7 and a third with a null key."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 500 END AS key"
     return spark.range(3000, numPartitions=12).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_large_lookup_equals_a_join_and_leaves_hot_keys_spread(spark, skewed, tight_limits, how):
-    table = stage(spark.range(400).selectExpr("id AS key", "id * 2 AS value"))
+def test_large_lookup_equals_a_join_and_leaves_hot_keys_spread(spark, how):
+    session = tight(spark)
+    skewed = skewed_rows(session)
+    table = stage(session.range(400).selectExpr("id AS key", "id * 2 AS value"))
     joined = Lookup(table, ["key"]).join(skewed, how)
     assert_rows(joined, tuples(join_on(skewed, table, ["key"], how)))
     loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(loads.values()) < 500
 
 
-def test_ids_and_running_sums_span_partitions(skewed, tight_limits):
-    groups = {}
+def test_ids_and_running_sums_span_partitions(spark):
+    skewed, groups = skewed_rows(tight(spark)), {}
     for row in skewed.collect():
         groups.setdefault(row.key, []).append(row.id)
     members = [(key, ids, at) for key, ids in groups.items() for at in range(len(ids))]

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.plans import bayes_training, bayes_training_sql
-from starcast.sources import keyed_tables
 from starcast.sources.keyed_tables import KeyedTable
 from starcast.sources.staging import shared_folder, stage, staging_scope
 from starcast.sources.versions import Store, publish_table
@@ -53,10 +52,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
-def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "SNAPSHOT_EVERY", 3)
+def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output):
     store, schema, expected = Store(spark, output), "key string, n bigint", {"a": 1, None: 1}
-    table = KeyedTable(store, "counts", ["key"], spark.createDataFrame(expected.items(), schema))
+    initial = spark.createDataFrame(expected.items(), schema)
+    table = KeyedTable(store, "counts", ["key"], initial, snapshot_every=3)
     for changes in ({"b": 2}, {"a": -1, None: 4}, {"a": 7, "b": 1}, {"b": -3}, {"c": 1, "a": -7}):
         with store.publish() as version:
             totals = table.combined(spark.createDataFrame(changes.items(), schema))

@@ -1,9 +1,9 @@
 """Streams must end with the same table however they are batched, stopped and resumed."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from starcast.sources import filesystem
 from starcast.sources.keyed_tables import read_appended
 from starcast.sources.tables import SCHEMAS
 from starcast.sources.versions import Store
@@ -17,35 +17,31 @@ ONE_BY_ONE = Pace(files_per_batch=1)
 ARRIVING = ("review_feed", "review_lines", "vector_lines")
 
 
-def stop_while_publishing(job, *arguments, after_completion: bool) -> None:
-    """Run a stream until its next version is about to be marked complete, or just has been."""
-    mark_complete = filesystem.Path.touch
-
-    def crash(marker: filesystem.Path) -> None:
-        if after_completion:
-            mark_complete(marker)
-        raise OSError("power cut")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem.Path, "touch", crash)
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            job(*arguments, pace=ONE_BY_ONE)
+def undo_commit(output: str, batch: int) -> None:
+    """Leave the checkpoint as it is when a stream dies just before Spark commits the batch."""
+    for record in Path(output, "_checkpoint", "commits").glob(f"*{batch}*"):
+        record.unlink()
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
 def test_stops_and_late_files_change_nothing(spark, awkward, tmp_path, output, name):
     job, source = JOBS[name], tmp_path / "source"
-    for table in SCHEMAS:
-        rows = read_rows(awkward, table)
-        for part in (rows[0::3], rows[1::3]) if table in ARRIVING else [rows]:
-            write_rows(source, table, part)
-
-    stop_while_publishing(job, spark, str(source), output, after_completion=True)
-    stop_while_publishing(job, spark, str(source), output, after_completion=False)
-    for table in ARRIVING:
-        write_rows(source, table, read_rows(awkward, table)[2::3])
-
-    assert_matches_sql(job(spark, str(source), output, pace=ONE_BY_ONE), STATEMENTS[name], awkward)
+    for table in SCHEMAS.keys() - ARRIVING:
+        write_rows(source, table, read_rows(awkward, table))
+
+    def deliver(third: int):
+        for table in ARRIVING:
+            write_rows(source, table, read_rows(awkward, table)[third::3])
+        return job(spark, str(source), output, pace=ONE_BY_ONE)
+
+    # The first stop comes after the batch's version is complete, the second one before.
+    deliver(0)
+    undo_commit(output, batch=0)
+    deliver(1)
+    undo_commit(output, batch=1)
+    Path(Store(spark, output).current().folder, "_COMPLETE").unlink()
+
+    assert_matches_sql(deliver(2), STATEMENTS[name], awkward)
     assert [version.number for version in Store(spark, output).versions()] == [2, 1, 0]
 
 

@@ -118,9 +118,9 @@ def test_vocabulary_size_estimates(spark, sample):
     assert estimated == pytest.approx(exact, rel=0.03, abs=2)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_frequent_ngram_estimates(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("source", ["awkward", "sample"])
+def test_frequent_ngram_estimates(spark, tables, source):
+    folder = tables[source]
     sql = f"""
         SELECT ngram, count(*), sum(count(*)) OVER (PARTITION BY gram_size)::BIGINT
         FROM ({text_sql.WORD_NGRAMS}) GROUP BY ngram, gram_size"""
