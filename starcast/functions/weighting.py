@@ -5,7 +5,6 @@ order of the feature.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -79,16 +78,14 @@ class Scaling:
         dampened = F.log1p(raw) / math.log(self.norm) if self.log_normalize else raw
         return F.try_divide(dampened, length)
 
-    def vector(self, raw: Column, others: Sequence[str] = ()) -> Column:
-        """A whole vector; ``others`` names further fields that its entries keep."""
+    def vector(self, raw: Column) -> Column:
         if not self.norm:
             return raw
         weights = bind(
             norm(raw, self.norm),
             lambda length: F.transform(raw["weight"], lambda weight: self.weight(weight, length)),
         )
-        kept = (raw[name].alias(name) for name in others)
-        return F.arrays_zip(raw["feature"].alias("feature"), weights.alias("weight"), *kept)
+        return F.arrays_zip(raw["feature"].alias("feature"), weights.alias("weight"))
 
 
 L1, L2, LOG_L2 = Scaling(1.0), Scaling(2.0), Scaling(2.0, log_normalize=True)

@@ -1,4 +1,4 @@
-"""Size bounds at which an operator changes strategy. None of them changes a result."""
+"""Size bounds at which an operator changes strategy."""
 
 from dataclasses import dataclass
 
@@ -25,5 +25,5 @@ INLINE_ROWS = Limit("spark.starcast.inlineRows", 10_000)
 # Tree nodes that are broadcast; deeper levels meet their points in a shuffle.
 BROADCAST_NODES = Limit("spark.starcast.broadcastNodes", 2_000_000)
 
-# Vector entries that one task may hold in memory while it grows or walks a subtree.
-TASK_ENTRIES = Limit("spark.starcast.taskEntries", 2_000_000)
+# Vector entries that one task may hold while it grows or walks a subtree, at about 100 bytes each.
+TASK_ENTRIES = Limit("spark.starcast.taskEntries", 4_000_000)

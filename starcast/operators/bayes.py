@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import array_of, doubles
 from starcast.functions.weighting import tfidf
 from starcast.operators.joins import Lookup, Summary
-from starcast.operators.ngrams import EVERY_DOCUMENT, postings
+from starcast.operators.ngrams import EVERY_DOCUMENT, IS_TERM, postings
 from starcast.operators.rows import distinct_values, fan_out, with_fields
-from starcast.operators.vocabulary import IS_TERM, TermCounts, TermSettings
+from starcast.operators.vocabulary import TermCounts, TermSettings
 from starcast.sources.staging import stage
 
 SCORINGS = ("standard", "complement")

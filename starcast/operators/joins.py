@@ -41,8 +41,9 @@ class Lookup:
     ):
         self.table = table
         self.keys = list(keys)
+        self.n_rows = table.count() if n_rows is None else n_rows
         self._limit = BROADCAST_ROWS.of(table.sparkSession)
-        self._fits = (table.count() if n_rows is None else n_rows) <= self._limit
+        self._fits = self.n_rows <= self._limit
         self._parts = None
         if not self._fits and popularity is not None:
             self._parts = self._split(table.withColumn("_popularity", popularity))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weighting import Scaling, inverse_document_frequency, tfidf
 from starcast.operators.joins import Lookup, join_on
-from starcast.operators.ngrams import EVERY_DOCUMENT, postings
-from starcast.operators.vocabulary import IS_TERM
+from starcast.operators.ngrams import IS_TERM, postings
 
 
 def known_terms(dictionary: DataFrame, frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,32 +29,41 @@ class Vectorizer:
             vocabulary = vocabulary.withColumn("idf", F.expr("if(kept, idf, NULL)"))
         self._lookup = Lookup(vocabulary, [*by, "term"], F.col("df"))
         self._max_ngram = max_ngram
+        self._by = by
 
     def weights(self, documents: DataFrame) -> DataFrame:
         """One row per document and known term: ``tf``, ``weight`` and the vocabulary's columns."""
         matches = self._lookup.join(postings(documents, self._max_ngram))
         return _weighted(matches.where("idf IS NOT NULL"))
 
-    def vectors(self, documents: DataFrame, *fields: Column | str) -> DataFrame:
-        """One row per document, with ``words`` replaced by ``features``.
+    def vectors(self, documents: DataFrame, *fields: str) -> DataFrame:
+        """One row per ``doc_id``, with ``words`` replaced by ``features``.
 
-        That is an array of structs of ``fields``, picked from the columns of ``weights`` and
-        sorted by the first. It is empty for a document without known terms.
+        That is an array of structs, sorted and empty for a document without known terms. Their
+        ``fields`` are columns of ``weights`` or ``feature``, the term's id counted from 1.
         """
         terms = postings(documents, self._max_ngram, keep_documents=True)
         # The row that keeps a document gets a key that no term and no other document has.
-        own_key = F.expr(f"if(term = '{EVERY_DOCUMENT}', concat_ws(' ', '', doc_id), term)")
-        entry = F.when(F.col("idf").isNotNull(), F.struct(*fields))
+        own_key = F.expr(f"if({IS_TERM}, term, concat(' ', doc_id))")
+        matches = _weighted(self._lookup.join(terms.withColumn("term", own_key), "left"))
+        # One numeric key and lists of plain numbers aggregate much faster than structs do.
+        others = (F.first(name).alias(name) for name in documents.drop("doc_id", "words").columns)
+        lists = (F.expr(f"collect_list(if(idf IS NULL, NULL, {name})) {name}") for name in fields)
         return (
-            _weighted(self._lookup.join(terms.withColumn("term", own_key), "left"))
-            .groupBy(documents.drop("words").columns)
-            .agg(F.sort_array(F.collect_list(entry)).alias("features"))
+            matches.withColumn("feature", F.col("term_id") + 1)
+            .groupBy("doc_id")
+            .agg(*others, F.sort_array(F.arrays_zip(*lists)).alias("features"))
         )
 
-    def scaled(self, documents: DataFrame, scaling: Scaling, *fields: str) -> DataFrame:
-        """Vectors as trees and LIBSVM take them: a ``feature`` from 1 and a scaled ``weight``."""
-        vectors = self.vectors(documents, F.expr("term_id + 1 AS feature"), "weight", *fields)
-        return vectors.withColumn("features", scaling.vector(F.col("features"), fields))
+    def scaled(self, documents: DataFrame, scaling: Scaling) -> DataFrame:
+        """Vectors as trees and LIBSVM take them: a ``feature`` and a scaled ``weight``."""
+        vectors = self.vectors(documents, "feature", "weight")
+        return vectors.withColumn("features", scaling.vector(F.col("features")))
+
+    def with_terms(self, entries: DataFrame) -> DataFrame:
+        """Add ``term`` and the vocabulary's other columns to rows that have a ``term_id``."""
+        keys = [*self._by, "term_id"]
+        return Lookup(self._lookup.table, keys, F.col("df"), self._lookup.n_rows).join(entries)
 
 
 def _weighted(matches: DataFrame) -> DataFrame:

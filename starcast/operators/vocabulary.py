@@ -14,13 +14,11 @@ from starcast.functions.arrays import array_of, doubles
 from starcast.functions.text import gram_size
 from starcast.functions.weighting import inverse_document_frequency, log_likelihood_ratio
 from starcast.operators.joins import Lookup, attach
-from starcast.operators.ngrams import EVERY_DOCUMENT, postings
+from starcast.operators.ngrams import IS_TERM, postings
 from starcast.operators.ordering import dense_ids
 from starcast.operators.rows import with_fields
 from starcast.sources.staging import stage
 
-IS_TERM = f"term != '{EVERY_DOCUMENT}'"
-
 
 @dataclass(frozen=True)
 class TermSettings:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import doubles
 from starcast.functions.errors import error, rmse
+from starcast.operators.ngrams import IS_TERM
 from starcast.operators.ordering import at_decimals, top_k
-from starcast.operators.vocabulary import IS_TERM
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
 

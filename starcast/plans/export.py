@@ -1,18 +1,17 @@
 """Jobs that turn review files into normalized TF-IDF vectors in LIBSVM files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.lines import format_vector_line
+from starcast.functions.lines import first_field, format_vector_line
+from starcast.functions.stemming import stem
 from starcast.functions.weighting import LOG_L2, Scaling
 from starcast.operators.vectors import Vectorizer
 from starcast.operators.vocabulary import EXPORT_TERMS, TermSettings, fit_vocabulary
 from starcast.plans import inputs
 from starcast.sources.libsvm import write_vector_lines
 from starcast.sources.line_files import FILES, LineSource
-from starcast.sources.models import analysis_tables, vocabulary_tables
+from starcast.sources.models import vocabulary_tables
 from starcast.sources.staging import stage
 from starcast.sources.versions import Store
 
@@ -25,7 +24,9 @@ def tfidf_export(
     scaling: Scaling = LOG_L2,
 ) -> DataFrame:
     """Export review files as normalized TF-IDF vectors, each category and split on its own."""
-    return _export(Store(spark, output), source, "true", ["category", "split"], terms, scaling)
+    texts, rejected = inputs.review_lines(spark, source)
+    documents = inputs.analyzer_for(spark, source, stemmed=True).words(texts)
+    return _export(documents, rejected, Store(spark, output), terms, scaling)
 
 
 def tfidf_export_shared_dictionary(
@@ -39,32 +40,49 @@ def tfidf_export_shared_dictionary(
 
     This is the export to train on: a feature number means the same term in both splits.
     """
-    return _export(Store(spark, output), source, inputs.TRAIN, ["category"], terms, scaling)
+    texts, rejected = inputs.review_lines(spark, source)
+    documents = inputs.analyzer_for(spark, source, stemmed=True).words(texts)
+    return _export(documents, rejected, Store(spark, output), terms, scaling, shared=True)
+
+
+def tfidf_export_legacy(
+    spark: SparkSession, source: LineSource, output: str | None = None
+) -> DataFrame:
+    """Export review files with the shortcuts of legacy exports, to match vectors made that way.
+
+    A whole line is stemmed as one string, so only its end can change, and its text then stops at
+    the first comma. Otherwise this is ``tfidf_export``.
+    """
+    texts, rejected = inputs.review_lines(spark, source)
+    line = stem(F.concat_ws(",", "stars", "text"))
+    shortened = texts.withColumn("text", first_field(F.substr(line, F.lit(3))))
+    documents = inputs.analyzer_for(spark, source).words(shortened)
+    return _export(documents, rejected, Store(spark, output), EXPORT_TERMS, LOG_L2)
 
 
 def _export(
+    documents: DataFrame,
+    rejected: DataFrame,
     store: Store,
-    source: LineSource,
-    fitted_on: str,
-    by: Sequence[str],
     terms: TermSettings,
     scaling: Scaling,
+    shared: bool = False,
 ) -> DataFrame:
-    """Fit vocabularies on the lines that meet ``fitted_on``, write all vectors, list entries."""
-    texts, rejected = inputs.review_lines(store.spark, source)
-    analyzer = inputs.analyzer_for(store.spark, source, stemmed=True)
-    documents = stage(analyzer.words(texts))
-    vocabulary = fit_vocabulary(documents.where(fitted_on), terms, by)
+    """Publish vocabularies, vectors and their LIBSVM files, and list the vectors' entries."""
+    documents = stage(documents)
+    by = ["category"] if shared else ["category", "split"]
+    vocabulary = fit_vocabulary(documents.where(inputs.TRAIN) if shared else documents, terms, by)
+    vectorizer = Vectorizer(vocabulary, terms.max_ngram, by)
     with store.publish() as version:
         vectors = version.write_all(
-            vectors=Vectorizer(vocabulary, terms.max_ngram, by).scaled(documents, scaling, "term"),
-            width=vocabulary.groupBy(*by).agg(F.count("*").alias("width")),
+            vectors=vectorizer.scaled(documents, scaling).withColumnRenamed("doc_id", "line_id"),
+            width=vocabulary.groupBy(by).agg(F.count("*").alias("width")),
             rejected=rejected,
             **vocabulary_tables(vocabulary, terms, by),
-            **analysis_tables(analyzer, terms),
         )["vectors"]
         lines = vectors.withColumn("line", format_vector_line(F.col("stars"), F.col("features")))
         write_vector_lines(lines, version.path(FILES), ["split", "category"])
-    return vectors.select("*", F.inline("features")).selectExpr(
-        "doc_id AS line_id", "category", "split", "stars", "term", "feature", "weight"
+    entries = vectors.select("*", F.inline("features")).withColumn("term_id", F.col("feature") - 1)
+    return vectorizer.with_terms(entries).select(
+        "line_id", "category", "split", "stars", "term", "feature", "weight"
     )

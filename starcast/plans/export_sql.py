@@ -1,16 +1,35 @@
 """The results of the TF-IDF exports, stated in DuckDB SQL."""
 
-from starcast.plans.shared_sql import LINE_TEXTS, STEMMED_GRAMS, members, vocabulary, weights
+from starcast.plans.shared_sql import (
+    GRAMS,
+    LINE_TEXTS,
+    STEMMED_GRAMS,
+    VALID_LINES,
+    members,
+    stems_of,
+    vocabulary,
+    weights,
+)
 
 
-def _export(corpus: str, fitted_on: str) -> str:
+def _export(grams: str, corpus: str = "split || '/' || category", fitted_on: str = "true") -> str:
     return f"""
-WITH {LINE_TEXTS}, {STEMMED_GRAMS}, {members("training", fitted_on, corpus)},
-{members("exported", "true", corpus)}, {vocabulary()}, {weights("weighted", "exported")}
+WITH {grams}, {members("training", fitted_on, corpus)}, {members("exported", "true", corpus)},
+{vocabulary()}, {weights("weighted", "exported")}
 SELECT doc_id AS line_id, category, split, stars, term, term_id + 1 AS feature,
        log2(1 + weight) / sqrt(sum(weight ^ 2) OVER (PARTITION BY doc_id)) AS weight
 FROM texts JOIN weighted USING (doc_id)"""
 
 
-TFIDF_EXPORT = _export(corpus="split || '/' || category", fitted_on="true")
-TFIDF_EXPORT_SHARED_DICTIONARY = _export(corpus="category", fitted_on="split = 'train'")
+TFIDF_EXPORT = _export(f"{LINE_TEXTS}, {STEMMED_GRAMS}")
+
+TFIDF_EXPORT_SHARED_DICTIONARY = _export(
+    f"{LINE_TEXTS}, {STEMMED_GRAMS}", corpus="category", fitted_on="split = 'train'"
+)
+
+TFIDF_EXPORT_LEGACY = _export(f"""
+whole AS (SELECT *, lower(stars || ',' || text) AS word FROM ({VALID_LINES})), {stems_of("whole")},
+texts AS (
+    SELECT doc_id, category, split, stars, string_split(stem, ',')[2] AS text
+    FROM whole JOIN stems USING (word)),
+{GRAMS}""")

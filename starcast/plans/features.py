@@ -56,9 +56,10 @@ def term_frequencies(spark: SparkSession, source: str, output: str | None = None
         numbered = with_term_ids(supported_terms(documents, EXPORT_TERMS))
         dictionary = version.write("dictionary", numbered)
         vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), EXPORT_TERMS.max_ngram)
-        vectors = vectorizer.vectors(documents, "term_id", "term", "tf")
+        vectors = vectorizer.vectors(documents, "term_id", "tf")
         vectors = version.write("vectors", vectors.withColumnRenamed("doc_id", "review_id"))
-    return vectors.select("review_id", F.inline("features")).drop("term_id")
+    entries = vectorizer.with_terms(vectors.select("review_id", F.inline("features")))
+    return entries.select("review_id", "term", "tf")
 
 
 def document_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -79,13 +80,14 @@ def tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -
     documents = _training_documents(spark, source)
     vocabulary = fit_vocabulary(documents, BAYES_TERMS)
     vectorizer = Vectorizer(vocabulary, BAYES_TERMS.max_ngram)
-    vectors = vectorizer.vectors(documents, "term_id", "term", "tf", "df", "weight")
+    vectors = vectorizer.vectors(documents, "term_id", "tf", "weight")
     with Store(spark, output).publish() as version:
         vectors = version.write_all(
             vectors=vectors.withColumnRenamed("doc_id", "review_id"),
             **vocabulary_tables(vocabulary, BAYES_TERMS),
         )["vectors"]
-    return vectors.select("review_id", F.inline("features")).drop("term_id")
+    entries = vectorizer.with_terms(vectors.select("review_id", F.inline("features")))
+    return entries.select("review_id", "term", "tf", "df", "weight")
 
 
 def normalize_vectors(spark: SparkSession, source: str) -> DataFrame:

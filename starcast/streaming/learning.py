@@ -42,8 +42,8 @@ def stream_new_terms(
         )
         terms.upsert(version, terms.combined(unknown, first_day=F.min))
 
-    posts = feed_events(spark, source, pace, "kind = 'post'")
-    run_stream(posts.select("event_id", "event_at", "text"), store, count, pace)
+    posts = feed_events(spark, source, pace, "kind = 'post'", ["event_at", "text"])
+    run_stream(posts, store, count, pace)
     return terms.read().where(F.col("occurrences") >= EXPORT_TERMS.min_support)
 
 
@@ -67,6 +67,6 @@ def stream_bayes_update(
         )
         weights.upsert(version, weights.combined(added))
 
-    posts = feed_events(spark, source, pace, "kind = 'post' AND stars IS NOT NULL")
-    run_stream(posts.select("event_id", "stars", "text"), store, learn, pace)
+    rated_posts = "kind = 'post' AND stars IS NOT NULL"
+    run_stream(feed_events(spark, source, pace, rated_posts, ["stars", "text"]), store, learn, pace)
     return weights.read()

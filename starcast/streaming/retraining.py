@@ -56,7 +56,8 @@ def stream_retrain_and_swap(
     hold-out reviews. The result lists every model with its trial and marks the live one.
     """
     service = _Retraining(spark, source, Store(spark, output), refit_share)
-    run_stream(feed_events(spark, source, pace, "true"), service.store, service.take_batch, pace)
+    feed = feed_events(spark, source, pace, "true", service.events.initial.drop("event_id").columns)
+    run_stream(feed, service.store, service.take_batch, pace)
     is_current = F.col("model_version") == service.progress().live_version
     return service.trials().withColumn("is_live", is_current)
 

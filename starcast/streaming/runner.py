@@ -1,6 +1,6 @@
 """Running a stream so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -37,8 +37,10 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def feed_events(spark: SparkSession, source: str, pace: Pace, condition: str) -> DataFrame:
-    """The feed's events that meet ``condition``, each once.
+def feed_events(
+    spark: SparkSession, source: str, pace: Pace, condition: str, columns: Sequence[str]
+) -> DataFrame:
+    """The feed's events that meet ``condition``, each once, with ``event_id`` and ``columns``.
 
     A redelivery may come arbitrarily late, so no watermark expires the ids that were seen.
     Streaming deduplication has no map-side step, so copies are first thinned out where they are
@@ -49,8 +51,9 @@ def feed_events(spark: SparkSession, source: str, pace: Pace, condition: str) ->
         for batch in batches:
             yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
-    feed = stream_table(spark, source, "review_feed", pace.files_per_batch).where(condition)
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+    feed = stream_table(spark, source, "review_feed", pace.files_per_batch)
+    events = feed.where(condition).select("event_id", *columns)
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
 
 
 def run_stream(

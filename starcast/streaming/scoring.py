@@ -39,7 +39,8 @@ def stream_predict_ratings(
     def predict(events: DataFrame, version: Version) -> None:
         version.write("predictions", stored.score(events, event).select(*event, "predicted"))
 
-    run_stream(feed_events(spark, source, pace, "kind != 'remove'"), store, predict, pace)
+    columns = ["review_id", "stars", "text", *stored.keys]
+    run_stream(feed_events(spark, source, pace, "kind != 'remove'", columns), store, predict, pace)
     return read_appended(store, "predictions", PREDICTIONS_SCHEMA)
 
 
@@ -69,7 +70,8 @@ def stream_daily_rmse(
         days.upsert(version, days.combined(figures).withColumn("rmse", rmse))
 
     rated_posts = "kind = 'post' AND stars IS NOT NULL AND event_at IS NOT NULL"
-    run_stream(feed_events(spark, source, pace, rated_posts), store, add_to_days, pace)
+    columns = ["event_at", "stars", "text", *stored.keys]
+    run_stream(feed_events(spark, source, pace, rated_posts, columns), store, add_to_days, pace)
     return days.read().drop("squared_errors")
 
 

@@ -78,8 +78,8 @@ def signed(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def tables(sample, awkward) -> dict[str, str]:
-    return {"sample": sample, "awkward": awkward}
+def tables(sample, awkward, signed) -> dict[str, str]:
+    return {"sample": sample, "awkward": awkward, "signed": signed}
 
 
 @pytest.fixture
