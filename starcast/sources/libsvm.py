@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.lines import parse_vector_line
 from starcast.operators.rows import with_fields
-from starcast.sources.line_files import rejected_lines
+from starcast.sources.line_files import locate_lines, rejected_lines, scan_files
 from starcast.sources.staging import stage
 
 
@@ -37,7 +37,7 @@ def write_vector_lines(lines: DataFrame, folder: str, partition_by: Sequence[str
 
 def confirm_written(expected: DataFrame, folder: str) -> None:
     """Read a folder back and fail unless each ``split`` has the expected lines and ``n_pairs``."""
-    files = expected.sparkSession.read.schema("line string, split string").text(folder)
+    files = locate_lines(scan_files(expected.sparkSession, folder))
     found = parse_vector_lines(files).where(F.col("status") == "ok")
     surplus = found.select("split", F.lit(1).alias("lines"), F.size("features").alias("pairs"))
     differences = (

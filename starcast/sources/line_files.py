@@ -47,15 +47,16 @@ def read_lines(spark: SparkSession, source: LineSource, table: str) -> DataFrame
     it is the output of a job, and else as a tree of text files.
     """
     if isinstance(source, SplitFiles):
-        train = locate_lines(_scan(spark, source.train), "train")
-        return number_lines(train.union(locate_lines(_scan(spark, source.test), "test")))
+        train = locate_lines(scan_files(spark, source.train), "train")
+        return number_lines(train.union(locate_lines(scan_files(spark, source.test), "test")))
     if has_table(spark, source, table):
         return spread(read_table(spark, source, table))
     published = Store(spark, source).latest()
-    return number_lines(locate_lines(_scan(spark, published.path(FILES) if published else source)))
+    location = published.path(FILES) if published else source
+    return number_lines(locate_lines(scan_files(spark, location)))
 
 
-def _scan(spark: SparkSession, location: str) -> DataFrame:
+def scan_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location, recursiveFileLookup=True)
 
 

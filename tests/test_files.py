@@ -12,7 +12,7 @@ from starcast.sources.line_files import FILES, read_lines
 from starcast.sources.versions import Store
 from tests.support.compare import assert_rows, tuples
 from tests.support.sessions import session_with
-from tests.support.tables import read_rows, text_files, write_text
+from tests.support.tables import read_rows, text_files, write_rows, write_text
 
 
 def test_review_files_read_back_exactly(spark, awkward, output):
@@ -78,6 +78,11 @@ def test_libsvm_files_read_back_exactly(spark, tables, source, output):
     assert width == max(feature for _, feature, _ in expected)
 
 
+def test_an_empty_table_exports_as_empty_files(spark, tmp_path):
+    write_rows(tmp_path, "labelled_points", [])
+    assert files.write_libsvm(spark, str(tmp_path)).count() == 0
+
+
 def test_files_that_lost_a_pair_are_noticed(spark, tmp_path):
     write_text(tmp_path / "split=train" / "part-0.txt", ["1 1:0.5"])
     expected = spark.range(1).selectExpr("'train' AS split", "2 AS n_pairs")
