@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import bind
 
 REVIEW_HEADER = "stars,text"
+RATINGS = (1, 2, 3, 4, 5)
 
 # A label and any number of index:value pairs. Possessive quantifiers keep long lines linear.
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -14,7 +15,8 @@ _VECTOR_LINE = rf"\A *+{_DECIMAL}(?: ++[0-9]++:{_DECIMAL})*+ *+\z"
 
 def is_review_line(line: Column) -> Column:
     """Whether a line is one digit from 1 to 5, a comma and any text."""
-    return F.coalesce(F.left(line, F.lit(2)).isin("1,", "2,", "3,", "4,", "5,"), F.lit(False))
+    starts = [f"{stars}," for stars in RATINGS]
+    return F.coalesce(F.left(line, F.lit(2)).isin(starts), F.lit(False))
 
 
 def review_line_status(line: Column, line_no: Column) -> Column:

@@ -7,6 +7,7 @@ these tables and are fitted and applied together. There is no class prior.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,17 @@ class BayesModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, settings: TermSettings, by: Sequence[str] = ()
+        cls,
+        documents: DataFrame,
+        settings: TermSettings,
+        by: Sequence[str] = (),
+        classes: Sequence[int] = (),
     ) -> "BayesModel":
-        """Choose a vocabulary and sum TF-IDF weights by class, in one pass over the texts."""
-        counts = TermCounts.of(documents, settings, by, classes_of(documents))
+        """Choose a vocabulary and sum TF-IDF weights by class, in one pass over the texts.
+
+        A caller that knows which ``stars`` can occur saves a scan by naming them as ``classes``.
+        """
+        counts = TermCounts.of(documents, settings, by, sorted(classes) or classes_of(documents))
         return cls.from_counts(counts, stage(counts.vocabulary()))
 
     @classmethod
@@ -106,11 +114,10 @@ class BayesModel:
         the hottest key.
         """
         slots = range(len(self.classes))
-        summary = Summary(self._figures(), self.by)
         totals = [f"coalesce(totals[{slot}], 0)" for slot in slots]
         term_total = F.expr(" + ".join(["0", *totals])).alias("term_total")
         filled = F.struct(doubles(totals).alias("filled"), term_total)
-        terms = with_fields(summary.attach_to(self.terms.where("term IS NOT NULL")), filled)
+        terms = with_fields(self._summary.attach_to(self.terms.where("term IS NOT NULL")), filled)
 
         def log_share(part: str, whole: str) -> str:
             return f"ln(({part} + double({alpha})) / ({whole} + double({alpha}) * vocabulary_size))"
@@ -122,24 +129,26 @@ class BayesModel:
         )
         terms = terms.withColumns({"standard": standard, "complement": complement})
         zeros = doubles(f"0 * class_totals[{slot}]" for slot in slots)
-        documents = summary.table.where("array_max(class_totals) IS NOT NULL").withColumns(
+        documents = self._summary.table.where("array_max(class_totals) IS NOT NULL").withColumns(
             {"term": F.lit(EVERY_DOCUMENT), "df": F.col("n_postings"), "idf": F.lit(1.0)}
             | dict.fromkeys(SCORINGS, zeros)
         )
         return terms.unionByName(documents, allowMissingColumns=True)
 
-    def _figures(self) -> DataFrame:
+    @cached_property
+    def _summary(self) -> Summary:
         """Per model, its sizes and its summed weights, in each known class and in all."""
         sums = [f"coalesce(sum(totals[{slot}]), 0)" for slot in range(len(self.classes))]
         class_totals = doubles(
             f"if(bool_or(stars = {stars}), {total}, NULL)"
             for stars, total in zip(self.classes, sums)
         )
-        return (
+        figures = (
             self.terms.select(*self.by, "df", "totals")
             .unionByName(self.labels, allowMissingColumns=True)
             .groupBy(*self.by)
             .agg(
+                F.count("*").alias("n_rows"),
                 F.count("totals").alias("vocabulary_size"),
                 F.sum("n_train").alias("n_train"),
                 F.sum("df").alias("n_postings"),
@@ -147,6 +156,7 @@ class BayesModel:
                 F.expr(" + ".join(["0", *sums])).alias("grand_total"),
             )
         )
+        return Summary(figures, self.by)
 
     def class_weights(self) -> DataFrame:
         """The log weights in long form: one row per model, known class and term."""
@@ -191,7 +201,7 @@ class BayesModel:
             *self.by, "term", "df", "idf", "vocabulary_size", "n_train", *SCORINGS
         )
         return BayesClassifier(
-            Lookup(weights, [*keys, "term"], F.col("df")),
+            Lookup(weights, [*keys, "term"], F.col("df"), self._summary.total("n_rows")),
             self.classes,
             self.class_type,
             tuple(key for key in self.by if key not in keys),

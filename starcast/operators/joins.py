@@ -1,9 +1,13 @@
 """Joins of a large, skewed table to a smaller one, with every broadcast behind a size check."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast.limits import BROADCAST_ROWS, INLINE_ROWS
 from starcast.sources.staging import stage
@@ -25,11 +29,10 @@ def join_on(
 class Lookup:
     """A table, cheap to scan, prepared for joining onto rows whose keys are heavily skewed.
 
-    A table within the broadcast limit is broadcast. Of a larger one only the hot keys are: those
-    whose ``popularity`` (such as a document frequency) exceeds ``1 / limit`` of the total, which
-    no more than ``limit`` rows can do. The other keys meet in a shuffle. Without a
-    ``popularity`` the joined rows are counted to find the hot keys. A caller that knows the
-    table's size, or a bound on it, saves a count by passing it as ``n_rows``.
+    A table within the broadcast limit is broadcast. Of a larger one only the hot keys are: as
+    many as fit the limit, in order of ``popularity`` (such as a document frequency). The other
+    keys meet in a shuffle. Without a ``popularity`` the joined rows are counted to find the hot
+    keys. A caller that knows the table's size, or a bound on it, may pass it as ``n_rows``.
     """
 
     def __init__(
@@ -65,10 +68,13 @@ class Lookup:
 
     def _split(self, ranked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The hot keys and their rows, both for broadcast, and the other rows."""
-        total = ranked.agg(F.sum("_popularity")).first()[0] or 0
-        per_key = ranked.groupBy(self.keys).agg(F.avg("_popularity").alias("_popularity"))
-        hot = per_key.where(F.col("_popularity") > total / self._limit)
-        hot_keys = F.broadcast(stage(hot.select(self.keys)))
+        tiered = ranked.groupBy(self.keys).agg(
+            F.floor(F.log1p(F.avg("_popularity"))).alias("_tier"), F.count("*").alias("_size")
+        )
+        tiers = sorted(tiered.dropna(subset="_tier").groupBy("_tier").sum("_size").collect())[::-1]
+        sizes = accumulate(size for _, size in tiers)
+        fitting = [tier for (tier, _), size in zip(tiers, sizes) if size <= self._limit]
+        hot_keys = F.broadcast(stage(tiered.where(F.col("_tier").isin(fitting)).select(self.keys)))
         head = stage(join_on(self.table, hot_keys, self.keys, "left_semi"))
         tail = join_on(self.table, hot_keys, self.keys, "left_anti")
         return hot_keys, F.broadcast(head), tail.hint("merge")
@@ -82,23 +88,35 @@ class Summary:
     """
 
     def __init__(self, figures: DataFrame, by: Sequence[str]):
-        spark = figures.sparkSession
-        limit = INLINE_ROWS.of(spark)
+        limit = INLINE_ROWS.of(figures.sparkSession)
+        self._figures = figures
         self._by = list(by)
-        self._first_rows = figures.limit(limit + 1).toArrow()
-        self._n_rows = self._first_rows.num_rows
-        if self._n_rows <= limit:
-            self.table = spark.createDataFrame(self._first_rows, figures.schema)
-        else:
-            self.table, self._n_rows = stage(figures), None
+        self._first_rows = [row.asDict() for row in figures.take(limit + 1)]
+        self._is_inlined = len(self._first_rows) <= limit
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """The figures as a table that is cheap to scan."""
+        if not self._is_inlined:
+            return stage(self._figures)
+        schema = self._figures.schema
+        rows = pa.Table.from_pylist(self._first_rows, to_arrow_schema(schema))
+        return self._figures.sparkSession.createDataFrame(rows, schema)
+
+    def total(self, name: str) -> int:
+        """The sum of a figure over all groups."""
+        if self._is_inlined:
+            return sum(row[name] for row in self._first_rows)
+        return self.table.agg(F.sum(name)).first()[0]
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that have figures, with those figures."""
         if self._by:
-            return Lookup(self.table, self._by, n_rows=self._n_rows).join(rows)
-        (figures,) = self._first_rows.to_pylist()
+            n_rows = len(self._first_rows) if self._is_inlined else None
+            return Lookup(self.table, self._by, n_rows=n_rows).join(rows)
+        (figures,) = self._first_rows
         return rows.withColumns(
-            {name: F.lit(figures[name]).cast(data_type) for name, data_type in self.table.dtypes}
+            {name: F.lit(figures[name]).cast(data_type) for name, data_type in self._figures.dtypes}
         )
 
 

@@ -21,7 +21,7 @@ _LEAF_SCHEMA = "tree_no int, node_id bigint, n_splits int, prediction double"
 
 
 class Router:
-    """Trees, prepared once for any number of batches of points.
+    """Trees from a table that is cheap to scan, prepared once for any number of batches of points.
 
     The levels that fit the broadcast limit, normally all, are walked where the points are read.
     Points that need deeper levels are then shuffled to the subtrees that they enter.
@@ -30,15 +30,14 @@ class Router:
     def __init__(self, nodes: DataFrame, by: Sequence[str] = ()):
         spark = nodes.sparkSession
         limit = BROADCAST_NODES.of(spark)
-        walkable = _walkable(nodes, _model_key(by).alias("model"))
-        top = walkable.limit(limit + 1).toArrow()
+        top = _walkable(nodes, _model_key(by).alias("model"))
         self._by = list(by)
         self._cut = None
-        if len(top) > limit:
+        if nodes.count() > limit:
             self._cut = _last_fitting_level(nodes, limit)
             self._nodes = with_paths(nodes, by)
-            top = walkable.where(F.col("tree_level") <= self._cut).toArrow()
-        self._find_leaves = _leaf_finder(spark, top)
+            top = top.where(F.col("tree_level") <= self._cut)
+        self._find_leaves = _leaf_finder(spark, top.toArrow())
 
     def route(self, points: DataFrame) -> DataFrame:
         """Add ``leaves``: per tree, in order, ``struct<tree_no, node_id, n_splits, prediction>``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import array_of, doubles
 from starcast.functions.text import gram_size
 from starcast.functions.weighting import inverse_document_frequency, log_likelihood_ratio
-from starcast.operators.joins import Lookup, attach
+from starcast.operators.joins import Lookup, Summary
 from starcast.operators.ngrams import IS_TERM, postings
 from starcast.operators.ordering import dense_ids
 from starcast.operators.rows import with_fields
@@ -169,22 +169,30 @@ class TermCounts:
         words among all phrases of its size, and ``llr`` scores that table.
         """
         supported = self._rows(f"{IS_TERM} AND occurrences >= {self.settings.min_support}")
-        terms = attach(supported, self._corpus_figures(supports), self.by)
-        return self._with_associations(terms) if self.settings.tested_sizes else terms
+        summary = Summary(self._corpus_figures(supports), self.by)
+        terms = summary.attach_to(supported)
+        if self.settings.tested_sizes:
+            return self._with_associations(terms, summary.total("n_parts"))
+        return terms
 
     def _rows(self, condition: str) -> DataFrame:
         root_tf = doubles(f"root_tf_{slot}" for slot in range(len(self.classes))).alias("root_tf")
         columns = ("term", "gram_size", "occurrences", "df", root_tf)
         return self.table.where(condition).select(*self.by, *columns)
 
-    def _with_associations(self, terms: DataFrame) -> DataFrame:
-        """A single word is its own head and tail here, and its ``llr`` is null."""
+    @property
+    def _is_part(self) -> str:
+        """Whether a term can be the head or the tail of a supported phrase."""
         settings = self.settings
-        as_tail = array_of("bigint", (f"as_tail_{size}" for size in settings.tested_sizes))
-        margins = self.table.where(
-            f"gram_size < {settings.max_ngram} AND occurrences >= {settings.min_support}"
-        ).select(*self.by, F.col("term").alias("part"), "as_head", as_tail.alias("as_tail"))
-        lookup = Lookup(margins, [*self.by, "part"], F.expr("as_head + as_tail[0]"))
+        return f"gram_size < {settings.max_ngram} AND occurrences >= {settings.min_support}"
+
+    def _with_associations(self, terms: DataFrame, n_parts: int) -> DataFrame:
+        """A single word is its own head and tail here, and its ``llr`` is null."""
+        as_tail = array_of("bigint", (f"as_tail_{size}" for size in self.settings.tested_sizes))
+        margins = self.table.where(self._is_part).select(
+            *self.by, F.col("term").alias("part"), "as_head", as_tail.alias("as_tail")
+        )
+        lookup = Lookup(margins, [*self.by, "part"], F.expr("as_head + as_tail[0]"), n_parts)
         sides = (
             ("n_head", "substring_index(term, ' ', greatest(gram_size - 1, 1))", "as_head"),
             ("n_tail", "substring_index(term, ' ', -1)", "get(as_tail, gram_size - 2)"),
@@ -202,22 +210,23 @@ class TermCounts:
         return with_fields(terms, F.expr(cells)).withColumn("llr", llr)
 
     def _corpus_figures(self, supports: Sequence[int]) -> DataFrame:
-        """``n_covered`` and ``size_totals``, the occurrences of all phrases of each tested size.
+        """``n_covered``, ``n_parts`` and ``size_totals``, all occurrences of each tested size.
 
-        A phrase is never more frequent than its words, so only single words matter for either.
+        A phrase is never more frequent than its words, so only words decide what is covered.
         """
-        words = self.table.where("gram_size = 1")
-        rare = self._rare_documents(words.where(IS_TERM), max(supports, default=0))
+        is_word = f"gram_size = 1 AND {IS_TERM}"
+        rare = self._rare_documents(self.table.where(is_word), max(supports, default=0))
         with_words = f"sum(occurrences) FILTER (WHERE NOT {IS_TERM})"
         n_covered = (f"{with_words} - count_if(commonest < {support})" for support in supports)
         size_totals = (
-            f"sum(as_tail_{size}) FILTER (WHERE {IS_TERM})" for size in self.settings.tested_sizes
+            f"sum(as_tail_{size}) FILTER (WHERE {is_word})" for size in self.settings.tested_sizes
         )
         return (
-            words.unionByName(rare, allowMissingColumns=True)
+            self.table.unionByName(rare, allowMissingColumns=True)
             .groupBy(*self.by)
             .agg(
                 array_of("bigint", n_covered).alias("n_covered"),
+                F.count_if(F.expr(self._is_part)).alias("n_parts"),
                 array_of("bigint", size_totals).alias("size_totals"),
             )
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import array_of
 from starcast.functions.errors import mse, rmse
-from starcast.functions.lines import first_field
+from starcast.functions.lines import RATINGS, first_field
 from starcast.functions.stemming import stem
 from starcast.operators.bayes import BayesModel, classes_of
 from starcast.operators.ordering import at_decimals, top_k
@@ -31,11 +31,12 @@ def bayes_rating_rmse(
     """
     texts, rejected = inputs.review_lines(spark, source)
     analyzer = inputs.analyzer_for(spark, source, stemmed=True)
-    fitted = BayesTables.fit(analyzer.words(texts.where(inputs.TRAIN)), terms, ["category"])
+    documents = analyzer.words(texts)
+    fitted = BayesTables.fit(documents.where(inputs.TRAIN), terms, ["category"], RATINGS)
     with Store(spark, output).publish() as version:
         stored = fitted.save(version, rejected=rejected, **analysis_tables(analyzer, terms))
     classifier = stored.model().classifier(alpha, scoring=scoring)
-    predictions = classifier.predict(analyzer.words(texts.where(inputs.TEST)), terms.max_ngram)
+    predictions = classifier.predict(documents.where(inputs.TEST), terms.max_ngram)
     return predictions.groupBy("category").agg(
         F.count("*").alias("n"), mse().alias("mse"), rmse().alias("rmse")
     )
@@ -51,7 +52,7 @@ def bayes_rating_rmse_legacy(spark: SparkSession, source: LineSource) -> DataFra
     texts, _ = inputs.review_lines(spark, source)
     shortened = texts.withColumn("text", stem(first_field(F.col("text"))))
     documents = inputs.analyzer_for(spark, source).words(shortened)
-    model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["category"])
+    model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["category"], RATINGS)
     classifier = model.classifier()
     lower_classes = F.slice("standard", 1, classifier.best_slot("standard"))
     return (

@@ -46,9 +46,9 @@ def merge_dictionary_update(
 
     Every run starts from the stored tables, so a rerun counts no document twice.
     """
-    posts = spread(read_table(spark, source, "review_feed")).where("kind = 'post'")
-    texts = posts.select(F.col("event_id").alias("doc_id"), "text").distinct()
-    documents = stage(inputs.analyzer_for(spark, source).words(texts))
+    posts = read_table(spark, source, "review_feed").where("kind = 'post'")
+    texts = spread(stage(posts.selectExpr("event_id AS doc_id", "text").distinct()))
+    documents = inputs.analyzer_for(spark, source).words(texts)
     added = stage(supported_terms(documents, replace(EXPORT_TERMS, min_support=1)))
 
     dictionary = read_table(spark, source, "saved_dictionary")

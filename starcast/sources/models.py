@@ -65,10 +65,14 @@ class BayesTables:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, settings: TermSettings, by: Sequence[str] = ()
+        cls,
+        documents: DataFrame,
+        settings: TermSettings,
+        by: Sequence[str] = (),
+        classes: Sequence[int] = (),
     ) -> "BayesTables":
         """Train like ``BayesModel.fit`` and number the terms."""
-        counts = TermCounts.of(documents, settings, by, classes_of(documents))
+        counts = TermCounts.of(documents, settings, by, sorted(classes) or classes_of(documents))
         numbered = with_term_ids(counts.vocabulary(), by)
         class_weights = (
             numbered.where("kept")

@@ -65,6 +65,8 @@ def run_stream(
 ) -> None:
     """Call ``handle`` for each micro-batch and publish what it wrote as the batch's version.
 
+    ``prepare`` may transform a batch, given its number, before it is staged for ``handle``.
+
     After a stop Spark replays the unfinished batch. If its version is complete, the batch is only
     consumed, to rebuild the stream's state; if not, it is redone on top of the version before.
     """

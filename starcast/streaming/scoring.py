@@ -96,7 +96,7 @@ def stream_business_ratings(
     )
 
     def revise(events: DataFrame, version: Version) -> None:
-        scored = stored.score(deciding_events(events), reviews.initial.drop("predicted").columns)
+        scored = stored.score(events, reviews.initial.drop("predicted").columns)
         arrived = stage(scored.select(reviews.initial.columns))
         before = reviews.read(matching=arrived)
         after = stage(deciding_events(arrived.union(before)))
@@ -111,7 +111,7 @@ def stream_business_ratings(
         businesses.upsert(version, totals, delete=F.col("n_reviews") == 0)
 
     feed = stream_table(spark, source, "review_feed", pace.files_per_batch)
-    run_stream(feed, store, revise, pace)
+    run_stream(feed, store, revise, pace, prepare=lambda batch, _: deciding_events(batch))
     return businesses.read().select("business_id", "n_reviews", "mean_predicted", "mean_stars")
 
 
