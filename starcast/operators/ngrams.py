@@ -57,7 +57,10 @@ def postings(documents: DataFrame, max_ngram: int, keep_documents: bool = False)
 
 
 def _runs(max_ngram: int, with_empty: bool) -> str:
-    """All runs of words as structs, longest first; the fields that a run lacks are null."""
+    """All runs of words as structs, longest first; the fields that a run lacks are null.
+
+    For the words a b c and pairs this zips [a, b, a, b, c] with [b, c].
+    """
     fields = [
         [
             f"slice(words, {place}, greatest(size(words) - {size - 1}, 0))"

@@ -3,16 +3,14 @@
 The inputs are never changed. Each run publishes a new version of its copy at ``output``.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.analyzer import Analyzer
 from starcast.operators.feed import apply_events, deciding_events, is_live
-from starcast.operators.joins import Lookup
+from starcast.operators.growing_dictionary import GrowingDictionary
 from starcast.operators.ngrams import postings
-from starcast.operators.vocabulary import EXPORT_TERMS, supported_terms, with_term_ids
+from starcast.operators.vocabulary import EXPORT_TERMS
 from starcast.plans import inputs
 from starcast.sources.staging import stage
 from starcast.sources.tables import read_table, spread
@@ -44,39 +42,30 @@ def merge_dictionary_update(
 ) -> DataFrame:
     """Extend the stored dictionary and frequencies with the posted reviews, keeping term ids.
 
-    Every run starts from the stored tables, so a rerun counts no document twice.
+    A run continues the copy at ``output`` with the posts that it has not counted yet, so ids
+    stay fixed once they are given and a rerun counts no document twice.
     """
+    store = Store(spark, output)
+    saved = GrowingDictionary.starting_from(
+        read_table(spark, source, "saved_dictionary"),
+        read_table(spark, source, "saved_frequencies"),
+    )
+    earlier = store.latest()
+    before = GrowingDictionary(*map(earlier.read, vars(saved))) if earlier else saved
+
     posts = read_table(spark, source, "review_feed").where("kind = 'post'")
-    texts = spread(stage(posts.selectExpr("event_id AS doc_id", "text").distinct()))
-    documents = inputs.analyzer_for(spark, source).words(texts)
-    added = stage(supported_terms(documents, replace(EXPORT_TERMS, min_support=1)))
-
-    dictionary = read_table(spark, source, "saved_dictionary")
-    frequencies = read_table(spark, source, "saved_frequencies")
-    next_id = dictionary.agg(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
-    saved_docs = frequencies.agg(F.coalesce(F.max("n_docs"), F.lit(0))).first()[0]
-    old_terms = (
-        dictionary.join(frequencies.selectExpr("term_id", "df AS saved"), "term_id", "left")
-        .join(added, "term", "left")
-        .fillna(0, ["saved", "df"])
-        .withColumn("df", F.col("saved") + F.col("df"))
-        .select("term", "term_id", F.lit(False).alias("is_new"), "df")
+    texts = posts.selectExpr("event_id AS doc_id", "text").distinct()
+    fresh = spread(stage(texts.join(before.counted, "doc_id", "left_anti")))
+    extended = before.extended(inputs.analyzer_for(spark, source).words(fresh), EXPORT_TERMS)
+    with store.publish() as version:
+        after = GrowingDictionary(**version.write_all(**vars(extended)))
+    return after.terms().selectExpr(
+        "term",
+        "term_id",
+        f"term_id >= {saved.next_id} AS is_new",
+        "df",
+        f"bigint({after.n_docs}) AS n_docs",
     )
-    supported = added.where(F.col("occurrences") >= EXPORT_TERMS.min_support)
-    unknown = supported.join(dictionary, "term", "left_anti")
-    new_terms = with_term_ids(unknown.select("term", "df"), first=next_id)
-    terms = stage(old_terms.unionByName(new_terms.withColumn("is_new", F.lit(True))))
-
-    held = postings(documents, inputs.STORED_MAX_NGRAM)
-    holders = Lookup(terms, ["term"], F.col("df")).join(held, "left_semi")
-    n_docs = saved_docs + holders.select("doc_id").distinct().count()
-    updated = terms.withColumn("n_docs", F.lit(n_docs).cast("bigint"))
-    with Store(spark, output).publish() as version:
-        version.write_all(
-            dictionary=updated.select("term", "term_id"),
-            frequencies=updated.where("df > 0").select("term_id", "df", "n_docs"),
-        )
-    return updated
 
 
 def refresh_document_frequencies(

@@ -8,7 +8,8 @@ class Path:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,7 +22,11 @@ class Path:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # A stream's folder has an entry per batch, too many to fetch from the JVM one by one.
+        hadoop = self._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def touch(self) -> None:
         """Create an empty file here; fails if there is one."""

@@ -34,10 +34,10 @@ def test_refreshing_frequencies(spark, awkward, deliveries, output):
     assert_matches_sql(Store(spark, output).current().read("frequencies"), recount, awkward)
 
 
-def test_extending_the_dictionary_twice_counts_nothing_twice(spark, awkward, output):
-    for _ in range(2):
-        updates.merge_dictionary_update(spark, awkward, output)
-    version, sql = Store(spark, output).current(), updates_sql.MERGE_DICTIONARY_UPDATE
-    assert_matches_sql(version.read("dictionary"), f"SELECT term, term_id FROM ({sql})", awkward)
-    held = f"SELECT term_id, df, n_docs FROM ({sql}) WHERE df > 0"
-    assert_matches_sql(version.read("frequencies"), held, awkward)
+def test_extending_the_dictionary(spark, awkward, deliveries, output):
+    first, *complete = (updates.merge_dictionary_update(spark, part, output) for part in deliveries)
+    sql = updates_sql.MERGE_DICTIONARY_UPDATE
+    for terms in complete:
+        assert_matches_sql(terms.drop("term_id"), f"SELECT * EXCLUDE term_id FROM ({sql})", awkward)
+        assert_matches_sql(terms.select("term_id"), f"SELECT term_id FROM ({sql})", awkward)
+        assert first.join(terms, ["term", "term_id"], "left_anti").count() == 0
