@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,8 +10,7 @@ class Path:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._jvm = context._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,15 +19,10 @@ class Path:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        # A stream's folder has an entry per batch, too many to fetch from the JVM one by one.
-        hadoop = self._jvm.org.apache.hadoop
-        paths = hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        listing = hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
-        return [path.rpartition("/")[2] for path in listing.splitlines()]
+    def matching_names(self) -> Iterator[str]:
+        """The names that match this glob, in descending order and fetched only as needed."""
+        for status in reversed(self._system.globStatus(self._path) or []):
+            yield status.getPath().getName()
 
     def touch(self) -> None:
         """Create an empty file here; fails if there is one."""

@@ -18,7 +18,7 @@ from starcast.operators.joins import Lookup, Summary
 from starcast.operators.ngrams import EVERY_DOCUMENT, IS_TERM, postings
 from starcast.operators.rows import distinct_values, fan_out, with_fields
 from starcast.operators.vocabulary import TermCounts, TermSettings
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 SCORINGS = ("standard", "complement")
 TIE_TOLERANCE = 1e-9

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import postings
+from starcast.operators.rows import empty_table
 from starcast.operators.vocabulary import TermSettings, supported_terms, with_term_ids
-from starcast.sources.staging import stage
-from starcast.sources.tables import empty_table
+from starcast.staging import stage
 
 
 @dataclass(frozen=True)

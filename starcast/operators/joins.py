@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast.limits import BROADCAST_ROWS, INLINE_ROWS
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 
 def join_on(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import attach
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 
 def at_decimals(value: Column, decimals: int) -> Column:

@@ -10,7 +10,7 @@ from starcast.operators.ordering import sums_before
 from starcast.operators.trees.lineage import SPLIT_COLUMNS, is_inner, with_paths
 from starcast.operators.trees.routing import Router
 from starcast.operators.trees.rules import split_gain
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 # Differences of summed errors or impurities below this are floating-point noise.
 NOISE = 1e-6

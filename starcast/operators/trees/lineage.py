@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import join_on
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 SPLIT_COLUMNS = ("feature", "threshold", "left_id", "right_id")
 
@@ -36,7 +36,8 @@ def with_paths(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         upper = paths.toDF(*by, "next", "upper_above", "upper_path")
         lower = paths.withColumn("next", F.coalesce("above", "node_id"))
         longer = F.when(F.col("above").isNotNull(), F.concat("upper_path", "path"))
-        paths = join_on(lower, upper, [*by, "next"]).select(
+        doubled = join_on(lower, upper, [*by, "next"]).select(
             *keys, F.col("upper_above").alias("above"), F.coalesce(longer, "path").alias("path")
         )
+        paths = stage(doubled)
     return stage(join_on(nodes, paths.where(F.col("above").isNull()).drop("above"), keys))

@@ -14,7 +14,7 @@ from starcast.limits import BROADCAST_NODES, TASK_ENTRIES
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.rows import with_fields
 from starcast.operators.trees.lineage import SPLIT_COLUMNS, is_inner, with_paths
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 _LEAF_FIELDS = ("tree_no", "node_id", "n_splits", "prediction")
 _LEAF_SCHEMA = "tree_no int, node_id bigint, n_splits int, prediction double"

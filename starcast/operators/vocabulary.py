@@ -17,7 +17,7 @@ from starcast.operators.joins import Lookup, Summary
 from starcast.operators.ngrams import IS_TERM, postings
 from starcast.operators.ordering import dense_ids
 from starcast.operators.rows import with_fields
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,8 @@ from starcast.operators.vocabulary import (
     with_idf,
 )
 from starcast.plans import inputs
-from starcast.sources.staging import stage
 from starcast.sources.tables import ENTRY_TYPE
+from starcast.staging import stage
 
 ALPHAS = (0.25, 1.0, 4.0, 16.0)
 MIN_SUPPORTS = (2, 5, 20)

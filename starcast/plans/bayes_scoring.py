@@ -1,9 +1,9 @@
 """Jobs that apply the stored Naive Bayes model to the stored reviews."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import doubles
+from starcast.functions.arrays import array_of, doubles
 from starcast.functions.errors import error, rmse
 from starcast.operators.ngrams import IS_TERM
 from starcast.operators.ordering import at_decimals, top_k
@@ -45,30 +45,28 @@ def bayes_explain_predictions(
     """Show the terms of each review that most favour its predicted rating over the runner-up."""
     stored = inputs.StoredBayes.load(spark, source, model)
     classifier = stored.classifier
-    evidence = F.when(F.expr(IS_TERM), F.struct("term", "weight", "standard"))
-    scored = stored.score(
-        inputs.reviews(spark, source), ["review_id"], F.collect_list(evidence).alias("evidence")
-    )
-    first, second = F.col("first"), F.col("second")
-    others = doubles(
-        f"if(first = {slot}, NULL, standard[{slot}])" for slot in range(len(classifier.classes))
-    )
+    slots = range(len(classifier.classes))
 
-    def ranked(term: Column) -> Column:
-        pull = term["weight"] * (term["standard"][first] - term["standard"][second])
-        return F.struct(-at_decimals(pull, 9), term["term"].alias("term"), pull.alias("pull"))
+    def listed(value: str) -> str:
+        return f"collect_list(if({IS_TERM}, {value}, NULL))"
 
-    strongest = F.slice(F.sort_array(F.transform("evidence", ranked)), 1, top)
+    shares = array_of("array<double>", (listed(f"weight * standard[{slot}]") for slot in slots))
+    evidence = F.expr(listed("term")).alias("term"), shares.alias("shares")
+    others = doubles(f"if(first = {slot}, NULL, standard[{slot}])" for slot in slots)
+    order = F.transform("pull", lambda pull: -at_decimals(pull, 9))
+    strongest = F.slice(F.sort_array(F.arrays_zip(order, "term", "pull")), 1, top)
     return (
-        scored.withColumn("first", classifier.best_slot("standard"))
+        stored.score(inputs.reviews(spark, source), ["review_id"], *evidence)
+        .withColumn("first", classifier.best_slot("standard"))
         .withColumn("others", others)
         .withColumn("second", classifier.best_slot("others"))
-        .select("*", F.posexplode(F.when(second.isNotNull(), strongest)).alias("at", "reason"))
+        .withColumn("pull", F.expr("zip_with(shares[first], shares[second], (a, b) -> a - b)"))
+        .select("*", F.posexplode(strongest).alias("at", "reason"))
         .select(
             "review_id",
             (F.col("at") + 1).alias("place"),
             "predicted",
-            classifier.class_at(second).alias("runner_up"),
+            classifier.class_at(F.col("second")).alias("runner_up"),
             "reason.term",
             "reason.pull",
         )

@@ -12,8 +12,8 @@ from starcast.plans import inputs
 from starcast.sources.libsvm import write_vector_lines
 from starcast.sources.line_files import FILES, LineSource
 from starcast.sources.models import vocabulary_tables
-from starcast.sources.staging import stage
 from starcast.sources.versions import Store
+from starcast.staging import stage
 
 
 def tfidf_export(

@@ -20,9 +20,9 @@ from starcast.operators.vocabulary import (
 )
 from starcast.plans import inputs
 from starcast.sources.models import vocabulary_tables
-from starcast.sources.staging import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
+from starcast.staging import stage
 
 
 def _training_documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:

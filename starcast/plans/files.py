@@ -10,9 +10,9 @@ from starcast.plans import inputs
 from starcast.sources.libsvm import confirm_written, parse_vector_lines, write_vector_lines
 from starcast.sources.line_files import FILES, LineSource, read_lines, rejected_lines
 from starcast.sources.review_files import accepted_reviews, parse_review_lines, write_review_lines
-from starcast.sources.staging import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store
+from starcast.staging import stage
 
 
 def read_review_lines(

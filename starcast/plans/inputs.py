@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from starcast.functions.text import ENGLISH_STOP_WORDS
 from starcast.operators.analyzer import Analyzer
 from starcast.operators.bayes import BayesClassifier
+from starcast.operators.rows import spread
 from starcast.sources.libsvm import sort_out_vector_lines
 from starcast.sources.line_files import LineSource, read_lines, rejected_lines
 from starcast.sources.models import BayesTables, read_analysis
 from starcast.sources.review_files import accepted_reviews, parse_review_lines
-from starcast.sources.tables import conform, has_table, read_table, spread
+from starcast.sources.tables import conform, has_table, read_table
 from starcast.sources.versions import Store
 
 TRAIN = "split = 'train'"

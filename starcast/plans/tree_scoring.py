@@ -8,8 +8,8 @@ from starcast.functions.errors import rmse
 from starcast.operators.trees.analysis import gini_importance, prune
 from starcast.operators.trees.routing import Router
 from starcast.plans import inputs
-from starcast.sources.staging import stage
 from starcast.sources.versions import publish_table
+from starcast.staging import stage
 
 
 def _labelled(spark: SparkSession, source: str, split: str) -> DataFrame:

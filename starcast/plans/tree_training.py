@@ -17,9 +17,9 @@ from starcast.operators.trees.routing import Router
 from starcast.operators.trees.rules import RATING_FOREST, REGRESSION_TREE, TreeSettings
 from starcast.plans import inputs
 from starcast.sources.line_files import LineSource
-from starcast.sources.staging import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
+from starcast.staging import stage
 
 TUNED_DEPTHS = (2, 5, 10, 20, 30)
 

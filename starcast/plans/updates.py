@@ -10,11 +10,12 @@ from starcast.operators.analyzer import Analyzer
 from starcast.operators.feed import apply_events, deciding_events, is_live
 from starcast.operators.growing_dictionary import GrowingDictionary
 from starcast.operators.ngrams import postings
+from starcast.operators.rows import spread
 from starcast.operators.vocabulary import EXPORT_TERMS
 from starcast.plans import inputs
-from starcast.sources.staging import stage
-from starcast.sources.tables import read_table, spread
+from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage
 
 
 def _applied_events(feed: DataFrame, earlier: Version | None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.ordering import top_k
-from starcast.sources.staging import stage
-from starcast.sources.tables import empty_table
+from starcast.operators.rows import empty_table
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage
 
 
 def read_appended(store: Store, name: str, schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.functions.lines import parse_vector_line
 from starcast.operators.rows import with_fields
 from starcast.sources.line_files import locate_lines, rejected_lines, scan_files
-from starcast.sources.staging import stage
+from starcast.staging import stage
 
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:

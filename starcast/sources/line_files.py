@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import Lookup
 from starcast.operators.ordering import sums_before
-from starcast.sources.staging import stage
-from starcast.sources.tables import has_table, read_table, spread
+from starcast.operators.rows import spread
+from starcast.sources.tables import has_table, read_table
 from starcast.sources.versions import Store
+from starcast.staging import stage
 
 # The folder of a published version that holds its text files.
 FILES = "files"

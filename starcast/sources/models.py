@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from starcast.operators.analyzer import Analyzer
 from starcast.operators.bayes import BayesModel, classes_of, sum_by_class
 from starcast.operators.joins import join_on
+from starcast.operators.rows import one_row
 from starcast.operators.vectors import known_terms
 from starcast.operators.vocabulary import TermCounts, TermSettings, with_term_ids
-from starcast.sources.staging import stage
-from starcast.sources.tables import one_row, read_table
+from starcast.sources.tables import read_table
 from starcast.sources.versions import Version
+from starcast.staging import stage
 
 
 def vocabulary_tables(

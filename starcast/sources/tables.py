@@ -1,13 +1,9 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``, and their declared schemas."""
 
-from collections.abc import Iterable
-from itertools import repeat
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.sources.filesystem import Path
+from starcast.filesystem import Path
 
 ENTRY_TYPE = "struct<feature: int, weight: double>"
 
@@ -56,31 +52,6 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
 
-def one_row(spark: SparkSession, values: Iterable, schema: str) -> DataFrame:
-    """A table of one row of literals."""
-    fields = zip(values, StructType.fromDDL(schema))
-    return spark.range(1, numPartitions=1).select(
-        [F.lit(value).cast(field.dataType).alias(field.name) for value, field in fields]
-    )
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return one_row(spark, repeat(None), schema).limit(0)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, by its first column (an id).
-
-    Tokenizing and parsing cost far more than reading, so a few small files would otherwise
-    keep most cores idle. A large scan has enough splits and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

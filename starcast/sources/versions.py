@@ -16,8 +16,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.concurrency import side_by_side
-from starcast.sources.filesystem import Path
-from starcast.sources.staging import shared_folder
+from starcast.filesystem import Path
+from starcast.staging import shared_folder
 
 _VERSION_NAME = re.compile(r"version=(\d+)-[0-9a-f]+")
 
@@ -65,12 +65,12 @@ class Store:
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first and one per number."""
-        matches = map(_VERSION_NAME.fullmatch, Path(self.spark, self.location).names())
+        names = Path(self.spark, f"{self.location}/version=*").matching_names()
         previous = None
-        for number, name in sorted(((int(m[1]), m[0]) for m in matches if m), reverse=True):
-            version = Version(self.spark, f"{self.location}/{name}", number)
-            if number != previous and version.marker.exists():
-                previous = number
+        for match in filter(None, map(_VERSION_NAME.fullmatch, names)):
+            version = Version(self.spark, f"{self.location}/{match[0]}", int(match[1]))
+            if version.number != previous and version.marker.exists():
+                previous = version.number
                 yield version
 
     def latest(self) -> Version | None:
@@ -89,7 +89,7 @@ class Store:
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
-        folder = f"{self.location}/version={number:08d}-{uuid4().hex[:12]}"
+        folder = f"{self.location}/version={number:010d}-{uuid4().hex[:12]}"
         version = Version(self.spark, folder, number)
         yield version
         version.marker.touch()

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.filesystem import ScratchFolder
+from starcast.filesystem import ScratchFolder
 
 _scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("folders", default=None)
 

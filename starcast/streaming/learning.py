@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.ngrams import postings
+from starcast.operators.rows import empty_table
 from starcast.operators.vectors import Vectorizer, known_terms
 from starcast.operators.vocabulary import EXPORT_TERMS
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import KeyedTable
 from starcast.sources.models import BayesTables
-from starcast.sources.staging import stage
-from starcast.sources.tables import empty_table, read_table
+from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage
 from starcast.streaming.runner import CATCH_UP, Pace, feed_events, run_stream
 
 NEW_TERMS_SCHEMA = "term string, occurrences bigint, df bigint, first_day date"

@@ -9,13 +9,14 @@ from starcast.concurrency import side_by_side
 from starcast.functions.errors import rmse
 from starcast.operators.bayes import BayesClassifier
 from starcast.operators.feed import apply_events, deciding_events, is_live
+from starcast.operators.rows import empty_table, one_row, spread
 from starcast.operators.vocabulary import BAYES_TERMS
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import KeyedTable, read_appended
 from starcast.sources.models import BayesTables, analysis_tables
-from starcast.sources.staging import stage
-from starcast.sources.tables import SCHEMAS, empty_table, one_row, spread
+from starcast.sources.tables import SCHEMAS
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage
 from starcast.streaming.runner import CATCH_UP, Pace, feed_events, run_stream
 
 TRIALS_SCHEMA = (

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators.rows import spread
 from starcast.sources.line_files import locate_lines, number_lines
-from starcast.sources.staging import stage, staging_scope
-from starcast.sources.tables import has_table, spread, stream_table
+from starcast.sources.tables import has_table, stream_table
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage, staging_scope
 
 BatchHandler = Callable[[DataFrame, Version], None]
 

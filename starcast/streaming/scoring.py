@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starcast.functions.errors import squared_error
 from starcast.operators.feed import deciding_events, is_live
+from starcast.operators.rows import empty_table
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import KeyedTable, read_appended
-from starcast.sources.staging import stage
-from starcast.sources.tables import empty_table, stream_table
+from starcast.sources.tables import stream_table
 from starcast.sources.versions import Store, Version
+from starcast.staging import stage
 from starcast.streaming.runner import CATCH_UP, Pace, feed_events, run_stream
 
 PREDICTIONS_SCHEMA = "event_id bigint, review_id bigint, stars int, predicted int"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.ordering import dense_ids, sums_before
 from starcast.plans import bayes_scoring, features, text
-from starcast.sources.staging import stage
+from starcast.staging import stage
 from tests.support.compare import assert_rows, tuples
 from tests.support.sessions import tight
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starcast.plans import bayes_training, bayes_training_sql
 from starcast.sources.keyed_tables import KeyedTable
-from starcast.sources.staging import shared_folder, stage, staging_scope
 from starcast.sources.versions import Store, publish_table
+from starcast.staging import shared_folder, stage, staging_scope
 from tests.support.compare import assert_matches_sql, assert_rows
 
 

@@ -1,5 +1,7 @@
 """Streams must end with the same table however they are batched, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -61,6 +63,21 @@ def test_text_files_end_up_once_in_the_table_or_the_quarantine(spark, tmp_path,
     assert_rows(quarantine, [(3, "oops"), (1, "stars,text")])
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output):
+    session, source = spark.newSession(), tmp_path / "source"
+    source.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        arguments = session, str(source), output, Pace(interval="1 second")
+        running = pool.submit(arrivals.stream_ingest_review_lines, *arguments)
+        for number, line in enumerate(["5,first", "1,second"]):
+            Path(write_text(tmp_path / "upload", [line])).rename(source / f"{number}.csv")
+            while not running.done() and len(list(Store(spark, output).versions())) <= number:
+                time.sleep(0.5)
+        for query in session.streams.active:
+            query.stop()
+    assert_rows(running.result().select("stars", "text"), [(5, "first"), (1, "second")])
+
+
 def test_a_refit_goes_live_only_if_it_is_better(spark, tmp_path, output):
     def rated(first: int, n: int, good: str, bad: str) -> list[dict]:
         return [

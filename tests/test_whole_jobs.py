@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from starcast import cli
 from starcast.functions.errors import mse, rmse
-from starcast.plans import bayes_scoring, bayes_training, bayes_training_sql, text_models
+from starcast.plans import (
+    bayes_scoring,
+    bayes_training,
+    bayes_training_sql,
+    export,
+    text_models,
+    tree_training,
+)
 from starcast.plans.bayes_experiments_sql import BAYES_SMOOTHING_SWEEP
 from starcast.sources.versions import Store
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
@@ -59,6 +66,15 @@ def test_model_comparison_agrees_with_its_predictions(spark, awkward, output):
         assert row.place == 1 + sum(r.category == row.category and r.rmse < row.rmse for r in rows)
 
 
+def test_a_tree_trains_on_the_exported_files(spark, tmp_path, output):
+    source = tmp_path / "source"
+    write_text(source / "train" / "pets" / "a.csv", ["5,loved it", "1,hated it", "3,the"] * 3)
+    write_text(source / "test" / "pets" / "b.csv", ["5,Loving!", "2,hates cats", "3,unheard of"])
+    export.tfidf_export_shared_dictionary(spark, str(source), output)
+    report = tree_training.tree_rating_rmse(spark, output).drop("baseline_rmse", "rmse")
+    assert_rows(report, [("pets", 9, 3, 0.0, 1 / 3)])
+
+
 def test_command_line_trains_on_plain_files(spark, tmp_path, output, capsys):
     train = write_text(tmp_path / "a.csv", ["5,great food", "1,bad food", "3,okay"] * 2)
     test = write_text(tmp_path / "b.csv", ["stars,text", "5,so great", "2,bad"])

@@ -14,7 +14,7 @@ from starcast.functions.weighting import L2, LOG_L2, Scaling, log_likelihood_rat
 from starcast.operators.bayes import BayesModel
 from starcast.operators.vectors import Vectorizer
 from starcast.operators.vocabulary import BAYES_TERMS, EXPORT_TERMS, TermCounts, fit_vocabulary
-from starcast.sources.staging import stage
+from starcast.staging import stage
 from tests.support.compare import assert_rows
 
 REVIEWS = [
