@@ -219,21 +219,24 @@ class BayesClassifier:
     model_keys: tuple[str, ...]
     scoring: str
 
-    def predict(self, documents: DataFrame, max_ngram: int, *extra: Column) -> DataFrame:
+    def weighted_terms(self, documents: DataFrame, max_ngram: int) -> DataFrame:
+        """Each document's known terms and ``EVERY_DOCUMENT``, with ``weight`` and log weights."""
+        matches = self.weights.join(postings(documents, max_ngram, keep_documents=True))
+        return matches.withColumn("weight", tfidf(F.col("tf"), F.col("idf")))
+
+    def predict(self, documents: DataFrame, max_ngram: int) -> DataFrame:
         """One row per document and model, with ``words`` replaced by the model's verdict.
 
         That is the score arrays ``standard`` and ``complement``, the ``predicted`` class,
-        ``n_terms`` (distinct known terms), the model's ``vocabulary_size`` and ``n_train``, and
-        any ``extra`` aggregates over the document's weighted terms.
+        ``n_terms`` (distinct known terms) and the model's ``vocabulary_size`` and ``n_train``.
         """
-        matches = self.weights.join(postings(documents, max_ngram, keep_documents=True))
-        weighted = matches.withColumn("weight", tfidf(F.col("tf"), F.col("idf")))
-        return self._sum_scores(weighted, documents.drop("words").columns, extra)
+        document = documents.drop("words").columns
+        return self._sum_scores(self.weighted_terms(documents, max_ngram), document)
 
     def predict_weights(self, entries: DataFrame) -> DataFrame:
         """As ``predict``, for ready-made rows like those of ``BayesModel.fit_weights``."""
         document = entries.drop("term", "weight").columns
-        return self._sum_scores(self.weights.join(entries), document, ())
+        return self._sum_scores(self.weights.join(entries), document)
 
     def best_slot(self, scores: str) -> Column:
         """The position of the highest score in an array column, the first among those that tie."""
@@ -244,9 +247,7 @@ class BayesClassifier:
     def class_at(self, slot: Column) -> Column:
         return F.get(array_of(self.class_type, self.classes), slot)
 
-    def _sum_scores(
-        self, weighted: DataFrame, document: Sequence[str], extra: Sequence[Column]
-    ) -> DataFrame:
+    def _sum_scores(self, weighted: DataFrame, document: Sequence[str]) -> DataFrame:
         slots = range(len(self.classes))
         scores = weighted.groupBy(*document, *self.model_keys).agg(
             *(
@@ -256,6 +257,5 @@ class BayesClassifier:
             (F.count("*") - 1).cast("int").alias("n_terms"),
             F.max("vocabulary_size").alias("vocabulary_size"),
             F.max("n_train").alias("n_train"),
-            *extra,
         )
         return scores.withColumn("predicted", self.class_at(self.best_slot(self.scoring)))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import array_of, doubles
+from starcast.functions.arrays import doubles
 from starcast.functions.errors import error, rmse
 from starcast.operators.ngrams import IS_TERM
 from starcast.operators.ordering import at_decimals, top_k
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
+from starcast.staging import stage
 
 
 def _predictions(spark: SparkSession, source: str, model: str | None, *columns: str) -> DataFrame:
@@ -42,34 +43,35 @@ def bayes_predict(
 def bayes_explain_predictions(
     spark: SparkSession, source: str, model: str | None = None, top: int = 3
 ) -> DataFrame:
-    """Show the terms of each review that most favour its predicted rating over the runner-up."""
+    """Show the terms of each review that most favour its predicted rating over the runner-up.
+
+    The two ratings are found first. Analyzing the texts a second time then costs far less than
+    carrying every term's share in every class through the shuffle.
+    """
     stored = inputs.StoredBayes.load(spark, source, model)
-    classifier = stored.classifier
+    classifier, reviews = stored.classifier, inputs.reviews(spark, source)
     slots = range(len(classifier.classes))
-
-    def listed(value: str) -> str:
-        return f"collect_list(if({IS_TERM}, {value}, NULL))"
-
-    shares = array_of("array<double>", (listed(f"weight * standard[{slot}]") for slot in slots))
-    evidence = F.expr(listed("term")).alias("term"), shares.alias("shares")
     others = doubles(f"if(first = {slot}, NULL, standard[{slot}])" for slot in slots)
-    order = F.transform("pull", lambda pull: -at_decimals(pull, 9))
-    strongest = F.slice(F.sort_array(F.arrays_zip(order, "term", "pull")), 1, top)
-    return (
-        stored.score(inputs.reviews(spark, source), ["review_id"], *evidence)
+    rivals = stage(
+        stored.score(reviews, ["review_id"])
         .withColumn("first", classifier.best_slot("standard"))
         .withColumn("others", others)
-        .withColumn("second", classifier.best_slot("others"))
-        .withColumn("pull", F.expr("zip_with(shares[first], shares[second], (a, b) -> a - b)"))
-        .select("*", F.posexplode(strongest).alias("at", "reason"))
-        .select(
-            "review_id",
-            (F.col("at") + 1).alias("place"),
-            "predicted",
-            classifier.class_at(F.col("second")).alias("runner_up"),
-            "reason.term",
-            "reason.pull",
-        )
+        .select("review_id", "first", classifier.best_slot("others").alias("second"))
+    )
+    documents = stored.documents(reviews.join(rivals.dropna(), "review_id"), rivals.columns)
+    pulls = (
+        classifier.weighted_terms(documents, stored.max_ngram)
+        .where(IS_TERM)
+        .withColumn("pull", F.expr("weight * (standard[first] - standard[second])"))
+    )
+    strongest_first = [at_decimals(F.col("pull"), 9).desc(), "term"]
+    return top_k(pulls, ["review_id"], strongest_first, top).select(
+        "review_id",
+        "place",
+        classifier.class_at(F.col("first")).alias("predicted"),
+        classifier.class_at(F.col("second")).alias("runner_up"),
+        "term",
+        "pull",
     )
 
 

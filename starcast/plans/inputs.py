@@ -6,7 +6,7 @@ source are the stored model.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.text import ENGLISH_STOP_WORDS
@@ -98,7 +98,10 @@ class StoredBayes:
         arranged = tables.model()
         return cls(*analysis, arranged.classifier(), arranged.by)
 
-    def score(self, texts: DataFrame, columns: list[str], *extra: Column) -> DataFrame:
-        """The ``columns``, which must identify a text, with the classifier's verdict."""
-        needed = texts.select(*dict.fromkeys([*columns, *self.keys]), "text")
-        return self.classifier.predict(self.analyzer.words(needed), self.max_ngram, *extra)
+    def documents(self, texts: DataFrame, columns: list[str]) -> DataFrame:
+        """The ``columns``, which must identify a text, with the model's keys and ``words``."""
+        return self.analyzer.words(texts.select(*dict.fromkeys([*columns, *self.keys]), "text"))
+
+    def score(self, texts: DataFrame, columns: list[str]) -> DataFrame:
+        """The ``columns`` with the classifier's verdict."""
+        return self.classifier.predict(self.documents(texts, columns), self.max_ngram)
