@@ -64,7 +64,7 @@ def parse_vector_line(line: Column) -> Column:
         F.regexp_extract_all(content, F.lit(":([^ ]++)")).cast("array<double>").alias("values"),
     )
 
-    def judge(found: Column) -> Column:
+    def validated(found: Column) -> Column:
         label, indexes, values = found["label"], found["indexes"], found["values"]
         fenced = F.concat(F.array(F.lit(0.0)), indexes, F.array(F.lit(2.0**31)))
         largest = F.greatest(F.abs(label), F.array_max(values), -F.array_min(values))
@@ -79,7 +79,7 @@ def parse_vector_line(line: Column) -> Column:
             )
         )
 
-    return bind(F.when(line.rlike(_VECTOR_LINE), numbers), judge)
+    return bind(F.when(line.rlike(_VECTOR_LINE), numbers), validated)
 
 
 def format_vector_line(label: Column, features: Column) -> Column:

@@ -31,8 +31,9 @@ class Lookup:
 
     A table within the broadcast limit is broadcast. Of a larger one only the hot keys are: as
     many as fit the limit, in order of ``popularity`` (such as a document frequency). The other
-    keys meet in a shuffle. Without a ``popularity`` the joined rows are counted to find the hot
-    keys. A caller that knows the table's size, or a bound on it, may pass it as ``n_rows``.
+    keys meet in a shuffle, where adaptive execution splits any hot key that the table lacks.
+    Without a ``popularity`` the joined rows are counted to find the hot keys. A caller that knows
+    the table's size, or a bound on it, may pass it as ``n_rows``.
     """
 
     def __init__(

@@ -98,11 +98,11 @@ def bayes_worst_errors(
     spark: SparkSession, source: str, model: str | None = None, top: int = 20
 ) -> DataFrame:
     """List each category's reviews that the stored model misses most despite knowing terms."""
-    judged = (
+    rated = (
         _predictions(spark, source, model, "category", "stars")
         .where(inputs.RATED)
         .where("category IS NOT NULL AND n_terms > 0")
     )
     worst_first = [F.abs(error()).desc(), F.desc("n_terms"), "review_id"]
-    worst = top_k(judged, ["category"], worst_first, top)
+    worst = top_k(rated, ["category"], worst_first, top)
     return worst.select("category", "place", "review_id", "stars", "predicted", "n_terms")

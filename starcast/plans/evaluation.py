@@ -1,4 +1,4 @@
-"""Jobs that judge rating models by their logged predictions, and the baselines they must beat."""
+"""Jobs that assess rating models by their logged predictions, and the baselines they must beat."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -71,8 +71,10 @@ def stored_trees(spark: SparkSession, source: str, kind: str, model: str | None)
     """The nodes of the stored ``tree`` or ``forest``, in the layout of ``saved_tree_nodes``."""
     if model is None:
         return read_table(spark, source, "saved_tree_nodes").where(F.col("model") == kind)
-    nodes = Store(spark, model).current().read("nodes").withColumn("model", F.lit(kind))
-    return conform(nodes, "saved_tree_nodes")
+    nodes = Store(spark, model).current().read("nodes")
+    if "category" in nodes.columns:
+        raise ValueError(f"{model} holds one {kind} per category, but a single one is needed")
+    return conform(nodes.withColumn("model", F.lit(kind)), "saved_tree_nodes")
 
 
 @dataclass(frozen=True)

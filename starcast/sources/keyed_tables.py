@@ -38,7 +38,7 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The present rows; with ``matching``, only those whose keys occur in it."""
+        """The present rows; with ``matching``, only those whose keys occur, once, in it."""
         reader = self.store.spark.read
         snapshot, changed = self.initial, []
         for version in self.store.versions():
@@ -46,7 +46,9 @@ class KeyedTable:
                 snapshot = reader.schema(self.initial.schema).parquet(version.path(self.name))
                 break
             changed.append(version.path(self._changes))
-        wanted = None if matching is None else Lookup(matching.select(*self.keys), self.keys)
+        wanted = None
+        if matching is not None:
+            wanted = Lookup(matching.select(*self.keys), self.keys, popularity=F.lit(1))
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return wanted.join(rows, "left_semi") if wanted else rows

@@ -1,7 +1,7 @@
 """Reading and writing labelled sparse vectors as LIBSVM text.
 
 Spark's own LIBSVM reader fails a whole job on one bad line and needs the vector width in
-advance. These functions judge each line on its own and keep vectors of any width.
+advance. These functions check each line on its own and keep vectors of any width.
 """
 
 from collections.abc import Sequence

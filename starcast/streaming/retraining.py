@@ -2,7 +2,7 @@
 
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import side_by_side
@@ -83,7 +83,7 @@ class _Retraining:
         first = self._model(0).read("trial")
         return first.union(read_appended(self.store, "trial", TRIALS_SCHEMA))
 
-    def progress(self):
+    def progress(self) -> Row:
         """``live_version`` and ``rated_since_refit`` as of the last complete batch."""
         latest = self.store.latest()
         start = one_row(self.spark, (0, 0), _PROGRESS_SCHEMA)
@@ -97,12 +97,13 @@ class _Retraining:
             *texts.drop("text").columns, "predicted", F.lit(live_version).alias("model_version")
         )
         version.write("predictions", predictions)
-        self.events.upsert(version, deciding_events(events.unionByName(self.events.read(events))))
+        newest = stage(deciding_events(events))
+        self.events.upsert(version, deciding_events(newest.unionByName(self.events.read(newest))))
 
         waiting += texts.where(inputs.RATED).count()
         last_fit = self.trials().agg(F.max_by("n_train", "model_version")).first()[0]
         if waiting and waiting >= self.refit_share * last_fit:
-            deciding = deciding_events(events.unionByName(self.events.read()))
+            deciding = deciding_events(newest.unionByName(self.events.read()))
             trial = self._fit_and_try(apply_events(self.stored_reviews, deciding), live)
             version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
             live_version = trial.model_version if trial.promoted else live_version

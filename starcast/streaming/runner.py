@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.filesystem import Path
 from starcast.operators.rows import spread
 from starcast.sources.line_files import locate_lines, number_lines
 from starcast.sources.tables import has_table, stream_table
@@ -71,6 +72,9 @@ def run_stream(
     After a stop Spark replays the unfinished batch. If its version is complete, the batch is only
     consumed, to rebuild the stream's state; if not, it is redone on top of the version before.
     """
+    checkpoint = f"{store.location}/_checkpoint"
+    if store.latest() and not Path(store.spark, checkpoint).exists():
+        raise FileNotFoundError(f"{store.location} has versions but no checkpoint to continue from")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with staging_scope():
@@ -83,7 +87,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     with _state_on_disk(store.spark):
-        query = writer.start(checkpointLocation=f"{store.location}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from starcast.sources.keyed_tables import read_appended
 from starcast.sources.tables import SCHEMAS
-from starcast.sources.versions import Store
+from starcast.sources.versions import Store, publish_table
 from starcast.streaming import arrivals, retraining
 from starcast.streaming.runner import Pace
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -63,6 +63,12 @@ def test_text_files_end_up_once_in_the_table_or_the_quarantine(spark, tmp_path,
     assert_rows(quarantine, [(3, "oops"), (1, "stars,text")])
 
 
+def test_a_stream_refuses_output_that_it_cannot_continue(spark, awkward, output):
+    publish_table(spark.range(1), output, "reviews")
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        arrivals.stream_ingest_review_lines(spark, awkward, output)
+
+
 def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output):
     session, source = spark.newSession(), tmp_path / "source"
     source.mkdir()
