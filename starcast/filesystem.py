@@ -10,6 +10,7 @@ class Path:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
+        self.location = location
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 

@@ -5,16 +5,18 @@ the loss of executors, cuts the lineage, and gives the planner true sizes and co
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.filesystem import ScratchFolder
 
 _scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +31,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that live as long as a staged table."""
+    return f"{_new_folder(spark).location}/files"
+
+
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` now and return it as a table read by ``spark`` (default: its session)."""
     spark = spark or frame.sparkSession
-    location = f"{shared_folder(spark)}/starcast-staging/{uuid4().hex}"
-    folder = ScratchFolder(spark, location)
-    scope = _scoped_folders.get()
-    if scope is not None:
-        scope.append(folder)
-    frame.write.parquet(f"{location}/rows")
-    return spark.read.schema(frame.schema).parquet(f"{location}/rows")
+    return _write(frame, _new_folder(spark), spark)
+
+
+def stage_only(build: Callable[..., DataFrame], spark: SparkSession, *arguments) -> DataFrame:
+    """Stage ``build(spark, *arguments)`` and discard the tables that it staged on the way."""
+    folder = _new_folder(spark)
+    with staging_scope():
+        return _write(build(spark, *arguments), folder, spark)
+
+
+def release(*staged: DataFrame) -> None:
+    """Discard tables that ``stage`` returned and that nothing will read again."""
+    for table in staged:
+        _folder_of.pop(table).discard()
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Discard the tables staged inside the block at its end, so that a stream leaves none."""
+    """Discard the tables staged inside the block at its end."""
     folders: list[ScratchFolder] = []
     token = _scoped_folders.set(folders)
     try:
@@ -52,3 +66,18 @@ def staging_scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def _new_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/starcast-staging/{uuid4().hex}")
+    scope = _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
+def _write(frame: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
+    frame.write.parquet(f"{folder.location}/rows")
+    staged = spark.read.schema(frame.schema).parquet(f"{folder.location}/rows")
+    _folder_of[staged] = folder
+    return staged
