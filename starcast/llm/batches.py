@@ -1,33 +1,18 @@
 """Working on the texts of an Arrow batch as arrays, a bounded block at a time."""
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# A task's working memory is a small multiple of this, or of its longest text.
-BLOCK_BYTES = 2**21
-
-
-class Words(NamedTuple):
-    """The words of consecutive texts: word ``i`` is ``spellings[codes[i]]``, of text ``owners[i]``.
-
-    The words of text ``t`` are those from ``offsets[t]`` up to ``offsets[t + 1]``.
-    """
-
-    spellings: list[str]
-    codes: np.ndarray
-    owners: np.ndarray
-    offsets: np.ndarray
+# A task's working memory is some tens of times this, or of its longest text.
+BLOCK_BYTES = 2**18
 
 
 def blocks(texts: pa.Array) -> Iterator[slice]:
@@ -54,26 +39,6 @@ def describe_texts(text: Column, describe: Callable[[pa.Array], Sequence], schem
     return describe_batch(text.cast("string"))
 
 
-def split_words(texts: pa.Array, pattern: re.Pattern) -> Words:
-    """The matches of a pattern that spans no ASCII white space.
-
-    The pattern only runs on the distinct pieces between spaces, a small share of all pieces.
-    """
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pc.dictionary_encode(pieces.flatten())
-    found = list(map(pattern.findall, encoded.dictionary.to_numpy(zero_copy_only=False)))
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    used = encoded.indices.to_numpy()
-    piece, codes = ranges((np.cumsum(counts) - counts)[used], counts[used])
-    owners = pc.list_parent_indices(pieces).to_numpy()[piece]
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return Words(list(chain.from_iterable(found)), codes, owners, offsets)
-
-
-def hash_strings(strings: Iterable[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, strings)), np.uint64)
-
-
 def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All members of many integer ranges: for each, the number of its range and its value."""
     which = np.repeat(np.arange(len(counts)), counts)

@@ -117,7 +117,7 @@ def _windows(
         table = only.table() if only else None
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             templates = Templates(rows["text"])
-            owners, offsets = templates.words.owners, templates.words.offsets
+            owners, offsets = templates.tokens.owners, templates.tokens.offsets
             lengths = np.diff(offsets)
             for width, is_templated, starts, hashes in templates.windows(widths):
                 if only:

@@ -5,7 +5,6 @@ run that ends at every word. Long runs that follow each other in both text and t
 chained, and a chain counts by the share of its template that it covers.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import Words, describe_texts, split_words
+from starcast.llm.batches import describe_texts
 from starcast.llm.frames import annotate
 from starcast.llm.license_templates import TEMPLATES, Template
 from starcast.llm.suffix_automaton import SuffixAutomaton
@@ -25,7 +24,7 @@ from starcast.llm.suffix_automaton import SuffixAutomaton
 # Every task gets the automaton, at about a kilobyte per template word.
 MAX_TEMPLATE_WORDS = 200_000
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _SCHEMA = (
     "n_words long, spans array<struct<"
     "start: long, end: long, label: string, kind: string, coverage: double>>"
@@ -67,23 +66,23 @@ class _Scanner:
     ):
         self.templates = list(templates)
         self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
-        words = _words(pa.array([template.text for template in templates], pa.string()))
-        self.lengths = np.diff(words.offsets).tolist()
+        words, offsets = _words(pa.array([template.text for template in templates], pa.string()))
+        self.lengths = np.diff(offsets).tolist()
         if sum(self.lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
         if min([min_match, *self.lengths]) < 2:
             raise ValueError("templates and matches need at least two words")
-        self.numbers = {word: n for n, word in enumerate(dict.fromkeys(words.spellings), 1)}
+        self.vocabulary = words.unique()
         numbered = self._number(words)
         self.pairs = np.unique(self._pairs(numbered))
         self.automaton = SuffixAutomaton(
-            [numbered[start:end].tolist() for start, end in pairwise(words.offsets)]
+            [numbered[start:end].tolist() for start, end in pairwise(offsets)]
         )
 
     def scan(self, texts: pa.Array) -> tuple:
-        words = _words(texts)
+        words, offsets = _words(texts)
         matches = defaultdict(list)
-        for owner, first, stretch in self._stretches(words):
+        for owner, first, stretch in self._stretches(self._number(words), offsets):
             for template, match in self._matches(stretch, first):
                 matches[owner, template].append(match)
         spans = [[] for _ in range(len(texts))]
@@ -93,27 +92,29 @@ class _Scanner:
             for chain in chain_matches(found, length, self.max_gap):
                 if chain.covered >= self.min_coverage * length:
                     spans[owner].append((chain.start, chain.end, label, kind, chain.covered / length))
-        return np.diff(words.offsets), list(map(sorted, spans))
+        return np.diff(offsets), list(map(sorted, spans))
 
-    def _number(self, words: Words) -> np.ndarray:
-        """The words as the automaton knows them; 0 stands for those in no template."""
-        return np.array([self.numbers.get(word, 0) for word in words.spellings], int)[words.codes]
+    def _number(self, words: pa.Array) -> np.ndarray:
+        """The words as the automaton knows them; one number stands for all in no template."""
+        places = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary))
+        return places.to_numpy().astype(np.int64)
 
     def _pairs(self, numbered: np.ndarray) -> np.ndarray:
-        return numbered[:-1] * (len(self.numbers) + 1) + numbered[1:]
+        return numbered[:-1] * (len(self.vocabulary) + 1) + numbered[1:]
 
-    def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
+    def _stretches(self, numbered: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The text, first position and words of each stretch that the automaton has to read.
 
         No run crosses two neighbours that stand together in no template, so the stream is cut
         there, and the lone words between cuts are skipped.
         """
-        numbered = self._number(words)
-        joined = np.isin(self._pairs(numbered), self.pairs) & (np.diff(words.owners) == 0)
-        edges = np.flatnonzero(np.diff(joined, prepend=False, append=False))
-        for first, last in edges.reshape(-1, 2).tolist():
-            owner = int(words.owners[first])
-            yield owner, first - int(words.offsets[owner]), numbered[first : last + 1].tolist()
+        joined = np.zeros(len(numbered) + 1, bool)
+        joined[1:-1] = np.isin(self._pairs(numbered), self.pairs)
+        joined[offsets] = False
+        firsts, lasts = np.flatnonzero(np.diff(joined)).reshape(-1, 2).T
+        owners = np.searchsorted(offsets, firsts, "right") - 1
+        bounds = np.column_stack([owners, firsts - offsets[owners], firsts, lasts + 1]).tolist()
+        return ((owner, at, numbered[start:end].tolist()) for owner, at, start, end in bounds)
 
     def _matches(self, stretch: list[int], first: int) -> Iterator[tuple[int, Match]]:
         """Whole templates, and long runs that the next word does not extend."""
@@ -155,5 +156,8 @@ def chain_matches(matches: Sequence[Match], template_length: int, max_gap: int)
     return chains
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), _WORD)
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets at which each text's begin and the last one's end."""
+    folded = [text.translate(_FOLDED).strip() or None for text in texts.cast("binary").to_pylist()]
+    lists = pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
+    return lists.flatten(), lists.offsets.to_numpy()

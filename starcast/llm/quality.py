@@ -5,7 +5,6 @@ grades: ``P(grade > k) = sigmoid(score - thresholds[k])``. Unlike separate class
 probabilities cannot contradict each other, and one model serves every cut-off.
 """
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import describe_texts, hash_strings, split_words
+from starcast.llm.batches import describe_texts
 from starcast.llm.frames import annotate
+from starcast.llm.tokens import DIGIT, MIX, PUNCTUATION, Tokens
 from starcast.staging import stage, staging_scope
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# Words that start with the same letters count as forms of one word.
+_STEM_LENGTH = 5
 
 # The first buckets hold layout features, the rest words.
 _LAYOUT_BITS = 12
@@ -38,27 +38,24 @@ class QualitySettings:
     hash_bits: int = 20
     max_examples: int = 10_000
     max_entries: int = 4_000_000
-    sparsity: float = 0.5
-    steps: int = 200
-    learning_rate: float = 0.2
+    sparsity: float = 0.25
+    steps: int = 80
+    learning_rate: float = 0.4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending ``grades``, the ``thresholds`` between them and the non-zero ``weights``."""
+    """The ascending ``grades``, the ``thresholds`` between them and a weight per bucket."""
 
     hash_bits: int
     grades: np.ndarray
     thresholds: np.ndarray
-    buckets: np.ndarray
     weights: np.ndarray
 
     def grade_shares(self, texts: pa.Array) -> np.ndarray:
         """The probability of each grade, a row per text."""
         owners, buckets, values = hashed_features(texts, self.hash_bits)
-        weights = np.zeros(1 << self.hash_bits)
-        weights[self.buckets] = self.weights
-        scores = np.bincount(owners, values * weights[buckets], len(texts))
+        scores = np.bincount(owners, values * self.weights[buckets], len(texts))
         return -np.diff(_sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf]))
 
 
@@ -80,10 +77,9 @@ def fit_quality_model(
         buckets.value_lengths().to_numpy(), used.indices.to_numpy(), values.flatten().to_numpy()
     )
     weights, thresholds = _maximize_likelihood(design, levels, settings)
-    kept = np.flatnonzero(weights)
-    return QualityModel(
-        settings.hash_bits, grades, thresholds, used.dictionary.to_numpy()[kept], weights[kept]
-    )
+    by_bucket = np.zeros(1 << settings.hash_bits, np.float32)
+    by_bucket[used.dictionary.to_numpy()] = weights
+    return QualityModel(settings.hash_bits, grades, thresholds, by_bucket)
 
 
 def grade_documents(
@@ -115,35 +111,23 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     A word counts by its presence, so one insult weighs the same in a text of any length. Layout
     counts by the share of each pair of token shapes, which shows shouting, lists and repetition.
     """
-    words = split_words(texts, _TOKEN)
+    tokens = Tokens(texts, PUNCTUATION)
     n_layouts = 1 << _LAYOUT_BITS
-    hashes = hash_strings(map(str.lower, words.spellings))
-    lexical = (hashes % np.uint64((1 << hash_bits) - n_layouts) + np.uint64(n_layouts))[words.codes]
-    shapes = hash_strings(map(_shape, words.spellings))[words.codes]
-    follows = np.diff(words.owners) == 0
-    shapes[1:] += follows & (lexical[1:] == lexical[:-1])
-    shapes[1:] += shapes[:-1] * _MIX * follows
-    layout = (shapes * _MIX) >> np.uint64(64 - _LAYOUT_BITS)
-
-    keys = (words.owners << hash_bits) | np.stack([lexical, layout]).astype(np.int64)
+    stems = tokens.hashes(_STEM_LENGTH)
+    lexical = stems % np.uint64((1 << hash_bits) - n_layouts) + np.uint64(n_layouts)
+    shapes = np.where(tokens.classes < DIGIT, stems, tokens.classes * 2 + tokens.is_capitalized)
+    follows = np.diff(tokens.owners) == 0
+    shapes[1:] ^= MIX * (follows & (stems[1:] == stems[:-1]))
+    shapes[1:] += shapes[:-1] * MIX * follows
+    layout = (shapes * MIX) >> np.uint64(64 - _LAYOUT_BITS)
+
+    keys = (tokens.owners << hash_bits) | np.stack([lexical, layout]).view(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
-    owners, buckets = np.divmod(keys, 1 << hash_bits)
-    shares = counts / np.diff(words.offsets)[owners]
+    owners, buckets = keys >> hash_bits, keys & ((1 << hash_bits) - 1)
+    shares = counts / np.diff(tokens.offsets)[owners]
     return owners, buckets, np.where(buckets < n_layouts, _LAYOUT_SCALE * shares, 1.0)
 
 
-def _shape(token: str) -> str:
-    if token.islower():
-        return "a"
-    if token.istitle():
-        return "Aa"
-    if token.isupper():
-        return "AA"
-    if token.isdigit():
-        return "0"
-    return "a0" if token.isalnum() else token[:3]
-
-
 def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) -> pa.Table:
     """The bounded sample, as features that the cluster has computed from whole texts."""
 
@@ -176,20 +160,24 @@ class _Design:
     """The sample as a sparse matrix whose columns are centred, so that no feature acts as a bias."""
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
-        self.n_rows = len(lengths)
-        self.rows = np.repeat(np.arange(self.n_rows), lengths)
-        self.columns = columns.astype(np.int64)
+        self.lengths = lengths
+        self.starts = (np.cumsum(lengths) - lengths)[lengths > 0]
+        self.columns = columns.astype(np.intp)
         self.values = values
-        self.means = np.bincount(self.columns, values) / self.n_rows
+        self.means = np.bincount(self.columns, values) / len(lengths)
         self.norms = np.sqrt(np.bincount(self.columns, values**2))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
-        return sums - self.means @ weights
+        terms = weights.astype(np.float32).take(self.columns)
+        terms *= self.values
+        sums = np.zeros(len(self.lengths))
+        sums[self.lengths > 0] = np.add.reduceat(terms, self.starts)
+        return sums - np.sum(self.means * weights)
 
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.columns, self.values * slopes[self.rows])
-        return sums - self.means * slopes.sum()
+        terms = np.repeat(slopes, self.lengths)
+        terms *= self.values
+        return np.bincount(self.columns, terms) - self.means * slopes.sum()
 
 
 def _maximize_likelihood(

@@ -1,12 +1,12 @@
 """Reducing a text to its template, in which numbers, names and units are typed slots."""
 
-import re
 from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from starcast.llm.batches import hash_strings, split_words
+from starcast.llm.tokens import DIGIT, MIX, SYMBOL, Tokens
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -16,7 +16,7 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     eighty ninety hundred thousand million billion dozen""".split()
 
 # Units of money, share, length, mass, volume, time, speed and temperature.
-UNITS = """$ € £ ¥ dollar dollars cent cents euro euros pound pounds yen % percent
+UNITS = """dollar dollars cent cents euro euros pound pounds yen percent
     mm cm km meter meters metre metres kilometer kilometers kilometre kilometres centimeter
     centimeters inch inches foot feet ft yard yards mile miles
     mg kg gram grams kilogram kilograms ounce ounces oz lb lbs ton tons
@@ -34,27 +34,25 @@ _KNOWN = {
     for kind, words in {NUMBER: NUMBER_WORDS, UNIT: UNITS, LITERAL: OPENERS}.items()
     for word in words
 }
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%]")
-_PLACEHOLDERS = ("", "<number>", "<name>", "<unit>")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_KNOWN_HASHES = Tokens(pa.array(_KNOWN.keys()), SYMBOL).hashes()
 
 
-def slot_kind(token: str) -> int:
-    """What a token stands for. Its neighbours play no part, so a passage reads alike anywhere."""
-    if token[0].isdigit():
-        return NUMBER
-    return _KNOWN.get(token.lower(), NAME if len(token) > 1 and token.istitle() else LITERAL)
+def slot_kinds(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
+    """What each token stands for. Neighbours play no part, so a passage reads alike anywhere."""
+    by_shape = tokens.classes == DIGIT, tokens.classes == SYMBOL, tokens.is_capitalized
+    kinds = np.select(by_shape, np.uint8([NUMBER, UNIT, NAME]), np.uint8(LITERAL))
+    places = pc.index_in(hashes, pa.array(_KNOWN_HASHES)).fill_null(-1).to_numpy()
+    kinds[places >= 0] = np.array([*_KNOWN.values()])[places[places >= 0]]
+    return kinds
 
 
 class Templates:
     """The tokens of a block of texts, read both verbatim (but for case) and as templates."""
 
     def __init__(self, texts: pa.Array):
-        self.words = split_words(texts.fill_null(""), _TOKEN)
-        spellings, codes = self.words.spellings, self.words.codes
-        self._lowered = list(map(str.lower, spellings))
-        self._kinds = np.fromiter(map(slot_kind, spellings), np.int8)[codes]
-        self._verbatim = hash_strings(self._lowered)[codes]
+        self.tokens = Tokens(texts, SYMBOL)
+        self._verbatim = self.tokens.hashes()
+        self._kinds = slot_kinds(self.tokens, self._verbatim)
 
     def windows(self, widths: Collection[int]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
         """Per width and reading: whether it is templated, and each window's first token and hash.
@@ -62,8 +60,8 @@ class Templates:
         A templated window has a slot, but no more slots than words: a row of numbers or a list of
         names would match any other.
         """
-        owners, is_slot = self.words.owners, self._kinds != LITERAL
-        templated = np.where(is_slot, hash_strings(_PLACEHOLDERS)[self._kinds], self._verbatim)
+        owners, is_slot = self.tokens.owners, self._kinds != LITERAL
+        templated = np.where(is_slot, self._kinds, self._verbatim)
         slots_before = np.r_[0, np.cumsum(is_slot)]
         for width in widths:
             count = max(len(owners) - width + 1, 0)
@@ -75,14 +73,12 @@ class Templates:
                 hashes = np.zeros(count, np.uint64)
                 for offset in range(width):
                     hashes += tokens[offset : offset + count]
-                    hashes *= _MIX
+                    hashes *= MIX
                 yield width, is_templated, np.flatnonzero(usable), hashes[usable].view(np.int64)
 
     def contents(self, starts: np.ndarray, width: int) -> pa.Array:
         """The tokens of windows, each as its ``value`` and whether it ``is_slot``."""
         places = (starts[:, None] + np.arange(width)).ravel()
-        values = [self._lowered[code] for code in self.words.codes[places].tolist()]
-        tokens = pa.StructArray.from_arrays(
-            [pa.array(values, pa.string()), self._kinds[places] != LITERAL], ["value", "is_slot"]
-        )
+        fields = [pa.array(self.tokens.strings(places), pa.string()), self._kinds[places] != LITERAL]
+        tokens = pa.StructArray.from_arrays(fields, ["value", "is_slot"])
         return pa.ListArray.from_arrays(np.arange(0, len(places) + 1, width, np.int32), tokens)

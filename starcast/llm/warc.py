@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import BLOCK_BYTES
 from starcast.llm.frames import salted_join
 from starcast.llm.warc_format import (
     HTTP_HEAD,
@@ -29,6 +28,7 @@ from starcast.llm.warc_format import (
 from starcast.operators.joins import Lookup
 from starcast.staging import stage, staging_scope
 
+_BATCH_BYTES = 2**21
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The columns of a record, and the fields that they are read from.
@@ -231,12 +231,12 @@ def _scan(files: DataFrame, segmented: bool) -> DataFrame:
 
 
 def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``BLOCK_BYTES``, measured by the rows' last column."""
+    """Batches of about ``_BATCH_BYTES``, measured by the rows' last column."""
     pending, n_bytes = [], 0
     for row in rows:
         pending.append(row)
         n_bytes += len(row[-1] or b"")
-        if n_bytes >= BLOCK_BYTES:
+        if n_bytes >= _BATCH_BYTES:
             yield pa.RecordBatch.from_struct_array(pa.array(pending, pa.struct(schema)))
             pending, n_bytes = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(pending, pa.struct(schema)))
