@@ -7,6 +7,7 @@ chained, and a chain counts by the share of its template that it covers.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,37 +41,43 @@ class Match(NamedTuple):
     covered: int
 
 
+@dataclass(frozen=True)
+class Chaining:
+    """When parts of a template count as the template.
+
+    Runs of ``min_match`` words or more are chained over gaps of up to ``max_gap`` words. A chain
+    must cover the share ``min_coverage`` of its template and ``min_words`` words; in a short name
+    every word matters, such as the number of a version.
+    """
+
+    min_match: int = 4
+    max_gap: int = 20
+    min_coverage: float = 0.5
+    min_words: int = 10
+
+
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    min_match: int = 4,
-    max_gap: int = 20,
-    min_coverage: float = 0.5,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, chaining: Chaining = Chaining()
 ) -> DataFrame:
     """Add ``n_words`` and ``spans``: ``start``, ``end``, ``label``, ``kind`` and ``coverage``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
     Spans count words from 0, the end exclusive, and are sorted. Every whole occurrence of a
-    template is a span. So is a chain of runs of ``min_match`` words or more, at most ``max_gap``
-    words apart, that covers ``min_coverage`` of its template; of two that overlap, the fuller
-    stays, or else the earlier. Every row is scanned whole and on its own, without a shuffle; a
-    null or empty text has no words and no spans.
+    template is a span, and so is every sufficient chain; of two chains of a template that overlap,
+    the fuller stays, or else the earlier. Every row is scanned whole and on its own, without a
+    shuffle; a null or empty text has no words and no spans.
     """
-    scanner = _Scanner(templates, min_match, max_gap, min_coverage)
-    return annotate(docs, describe_texts(F.col("text"), scanner.scan, _SCHEMA))
+    return annotate(docs, describe_texts(F.col("text"), _Scanner(templates, chaining).scan, _SCHEMA))
 
 
 class _Scanner:
-    def __init__(
-        self, templates: Sequence[Template], min_match: int, max_gap: int, min_coverage: float
-    ):
-        self.templates = list(templates)
-        self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
+    def __init__(self, templates: Sequence[Template], chaining: Chaining):
+        self.templates, self.chaining = list(templates), chaining
         words, offsets = _words(pa.array([template.text for template in templates], pa.string()))
         self.lengths = np.diff(offsets).tolist()
         if sum(self.lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
-        if min([min_match, *self.lengths]) < 2:
+        if min([chaining.min_match, *self.lengths]) < 2:
             raise ValueError("templates and matches need at least two words")
         self.vocabulary = words.unique()
         numbered = self._number(words)
@@ -89,9 +96,12 @@ class _Scanner:
         for (owner, template), found in matches.items():
             label, kind, _ = self.templates[template]
             length = self.lengths[template]
-            for chain in chain_matches(found, length, self.max_gap):
-                if chain.covered >= self.min_coverage * length:
-                    spans[owner].append((chain.start, chain.end, label, kind, chain.covered / length))
+            needed = max(self.chaining.min_coverage * length, min(self.chaining.min_words, length))
+            spans[owner] += (
+                (chain.start, chain.end, label, kind, chain.covered / length)
+                for chain in chain_matches(found, length, self.chaining.max_gap)
+                if chain.covered >= needed
+            )
         return np.diff(offsets), list(map(sorted, spans))
 
     def _number(self, words: pa.Array) -> np.ndarray:
@@ -123,7 +133,7 @@ class _Scanner:
             for template in self.automaton.completes[state]:
                 if (whole := self.lengths[template]) <= length:
                     yield template, Match(end - whole, end, whole, whole)
-            if length >= self.min_match and next_length <= length:
+            if length >= self.chaining.min_match and next_length <= length:
                 for template, template_end in self.automaton.ends[state]:
                     if length < self.lengths[template]:
                         yield template, Match(end - length, end, template_end, length)
