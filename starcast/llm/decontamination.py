@@ -92,7 +92,9 @@ def find_leaks(
 
     texts = docs.select(identity().alias("key"), "text")
     seen = stage(_windows(texts, widths, only=WindowFilter(wanted)))
-    of_items = wanted.toDF("item", "item_tokens", "item_start", "item_is_templated", "hash", "asked")
+    of_items = wanted.selectExpr(
+        "key AS item", "n_tokens AS item_tokens", "start AS item_start", "hash", "tokens AS asked"
+    )
     passages = _consistent_passages(Lookup(of_items, ["hash"]).join(seen), settings)
     item_id = F.from_json("item", benchmark.select("item_id").schema)["item_id"]
     leaks = stage(_leaks(passages, item_id, settings))

@@ -67,7 +67,8 @@ def scan_licenses(
     the fuller stays, or else the earlier. Every row is scanned whole and on its own, without a
     shuffle; a null or empty text has no words and no spans.
     """
-    return annotate(docs, describe_texts(F.col("text"), _Scanner(templates, chaining).scan, _SCHEMA))
+    scanner = _Scanner(templates, chaining)
+    return annotate(docs, describe_texts(F.col("text"), scanner.scan, _SCHEMA))
 
 
 class _Scanner:

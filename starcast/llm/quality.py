@@ -31,8 +31,8 @@ class QualitySettings:
     """How the model is fitted.
 
     It learns from a repeatable random sample of at most ``max_examples`` rated documents, and of
-    fewer if these have more than ``max_entries`` features in all, at 8 bytes each. A feature gets
-    a weight only if its evidence exceeds ``sparsity`` standard errors.
+    fewer if these have more than ``max_entries`` features in all, at 8 bytes each. ``sparsity``
+    scales an L1 penalty, which leaves the many words without evidence at weight 0.
     """
 
     hash_bits: int = 20
@@ -149,7 +149,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) ->
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     features = describe_texts(F.col("text"), featurize, "buckets array<int>, values array<float>")
     with staging_scope():
-        sample = stage(annotate(texts, features))
+        sample = stage(annotate(texts, features).drop("text"))
         # Only the sizes of the bounded sample meet in this window.
         so_far = F.sum(F.size("buckets")).over(Window.orderBy(lottery)).alias("entries")
         fitting = sample.select("doc_id", so_far).where(F.col("entries") <= settings.max_entries)
@@ -157,7 +157,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) ->
 
 
 class _Design:
-    """The sample as a sparse matrix whose columns are centred, so that no feature acts as a bias."""
+    """The sample as a sparse matrix with centred columns, so that no feature acts as a bias."""
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
         self.lengths = lengths

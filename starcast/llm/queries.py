@@ -63,7 +63,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Decide how often the training mix takes each document, and how many words that makes."""
     size = word_count(F.col("text")).alias("size")
-    plan = planned_by_source(stage(read(spark, folder, "documents").select("doc_id", "source", size)))
+    sized = stage(read(spark, folder, "documents").select("doc_id", "source", size))
+    plan = planned_by_source(sized)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -109,7 +110,10 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every document's language with a model that never saw the held-out fifth."""
+    """Predict every document's language with a model that never saw the held-out fifth.
+
+    A document without an id is in no fifth: it is predicted, but not learned from.
+    """
     fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
     docs = read(spark, folder, "documents").withColumn("held_out", fold == 0)
     model = fit_language_model(docs.where(~F.col("held_out")))

@@ -54,7 +54,9 @@ class Templates:
         self._verbatim = self.tokens.hashes()
         self._kinds = slot_kinds(self.tokens, self._verbatim)
 
-    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    def windows(
+        self, widths: Collection[int]
+    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
         """Per width and reading: whether it is templated, and each window's first token and hash.
 
         A templated window has a slot, but no more slots than words: a row of numbers or a list of
@@ -79,6 +81,7 @@ class Templates:
     def contents(self, starts: np.ndarray, width: int) -> pa.Array:
         """The tokens of windows, each as its ``value`` and whether it ``is_slot``."""
         places = (starts[:, None] + np.arange(width)).ravel()
-        fields = [pa.array(self.tokens.strings(places), pa.string()), self._kinds[places] != LITERAL]
+        values = pa.array(self.tokens.strings(places), pa.string())
+        fields = [values, self._kinds[places] != LITERAL]
         tokens = pa.StructArray.from_arrays(fields, ["value", "is_slot"])
         return pa.ListArray.from_arrays(np.arange(0, len(places) + 1, width, np.int32), tokens)

@@ -78,8 +78,8 @@ def _mentions(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The valid matches, each with its ``entity``."""
     value = F.col("value")
     entities = (
-        F.when((F.col("kind") == detector.kind) & detector.is_valid(value), detector.canonical(value))
-        for detector in detectors
+        F.when((F.col("kind") == rule.kind) & rule.is_valid(value), rule.canonical(value))
+        for rule in detectors
     )
     matches = locate(texts, {detector.kind: detector.pattern for detector in detectors})
     return matches.withColumn("entity", F.coalesce(*entities)).dropna(subset="entity").drop("value")
@@ -133,7 +133,8 @@ def _term_spans(texts: DataFrame, telling: DataFrame, policy: Policy) -> DataFra
     broader = telling.withColumn("broader", policy.generalize(F.col("term")))
     unsafe = telling.select("digest", F.col("term").alias("broader"), F.lit(REMOVED).alias("gone"))
     replacement = F.coalesce("gone", "broader", F.lit(REMOVED)).alias("replacement")
-    plans = broader.join(unsafe, ["digest", "broader"], "left").select("digest", "term", replacement)
+    plans = broader.join(unsafe, ["digest", "broader"], "left")
+    plans = plans.select("digest", "term", replacement)
     words = locate(texts.join(telling, "digest", "left_semi"), {TERM_KIND: _WORD})
     spans = words.withColumn("term", F.lower("value")).join(plans, ["digest", "term"])
     return spans.drop("term", "value")
@@ -147,7 +148,8 @@ def _edits(spans: DataFrame, policy: Policy) -> DataFrame:
     kinds = F.lit([*(detector.kind for detector in policy.detectors), TERM_KIND])
     in_order = Window.partitionBy("digest").orderBy("start", F.array_position(kinds, F.col("kind")))
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    edit = F.struct("place", "reached", F.struct("kind", "start", "end", "replacement").alias("span"))
+    span = F.struct("kind", "start", "end", "replacement").alias("span")
+    edit = F.struct("place", "reached", span)
     return (
         spans.withColumn("place", F.row_number().over(in_order))
         .withColumn("reached", F.coalesce(reached, F.lit(0)))

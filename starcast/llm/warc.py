@@ -69,7 +69,9 @@ def payload_digest(payload: Column) -> Column:
     )
 
 
-def write_archives(pages: DataFrame, location: str, layout: ArchiveLayout = ArchiveLayout()) -> None:
+def write_archives(
+    pages: DataFrame, location: str, layout: ArchiveLayout = ArchiveLayout()
+) -> None:
     """Write a record per row of ``pages(page_id, url, html)`` to a new folder.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads, that with the largest
@@ -92,7 +94,7 @@ def write_archives(pages: DataFrame, location: str, layout: ArchiveLayout = Arch
         originals = stage(
             named.where(F.octet_length("payload") >= layout.min_revisit_bytes)
             .groupBy("digest")
-            .agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("copies"))
+            .agg(F.expr("max(struct(page_id, record_id)) AS last"), F.count("*").alias("copies"))
             .where("copies > 1")
             .select("digest", "copies", F.col("last.record_id").alias("original_id"))
         )

@@ -30,7 +30,8 @@ def test_matching_statistics_are_the_longest_occurring_runs():
             assert length == len(run)
             whole = {n for n in automaton.completes[state] if len(sequences[n]) <= length}
             assert whole == {n for n, known in enumerate(sequences) if known in suffixes}
-            ends = [(n, at + length) for n, known in enumerate(sequences) for at in places(run, known)]
+            found = enumerate(places(run, known) for known in sequences)
+            ends = [(n, at + length) for n, starts in found for at in starts]
             assert not run or sorted(automaton.ends[state]) == ends
 
 
@@ -66,7 +67,7 @@ def test_reworded_notices_are_chained_and_scrambled_ones_are_not(spark):
     found = scan_licenses(table(spark, list(enumerate([*texts, NOTICES[3].text])))).collect()
 
     coverage, n = pytest.approx(1 - 12 / len(notice)), len(edited)
-    assert found[0].spans == [(0, n, "mit", "notice", coverage), (n, 2 * n, "mit", "notice", coverage)]
+    assert found[0].spans == [(start, start + n, "mit", "notice", coverage) for start in (0, n)]
     assert found[1].spans == found[2].spans == []
     assert {span.label for span in found[3].spans} == {"lgpl"}
 

@@ -29,9 +29,11 @@ def beside_documents(spark, sample: str, job) -> list[dict]:
 
 
 def test_quality_grades(spark, sample):
-    kept = {row["doc_id"]: row["keep"] for row in beside_documents(spark, sample, queries.quality_grades)}
+    rows = beside_documents(spark, sample, queries.quality_grades)
+    kept = {row["doc_id"]: row["keep"] for row in rows}
     labels = read_rows(sample, "labels")
-    assert fmean(kept[row["doc_id"]] for row in labels if (row["quality"], row["toxic"]) == (1, 0)) > 0.98
+    clean = [row for row in labels if (row["quality"], row["toxic"]) == (1, 0)]
+    assert fmean(kept[row["doc_id"]] for row in clean) > 0.98
     assert fmean(kept[row["doc_id"]] for row in labels if row["quality"] == 0) < 0.05
 
 

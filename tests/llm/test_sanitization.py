@@ -74,7 +74,7 @@ def test_terms_go_exactly_when_they_disclose_too_much(spark):
     random = Random(4)
     texts = [f"the nurse wrote {prose(random, 12)}" for _ in range(300)]
     texts += [f"{prose(random, 12)} p{n % 20}@mail.example" for n in range(80)]
-    texts += [f"{verb} Quillon, Kazmarek nurse, ann@mail.example" for verb in ("the", "wrote", "in")]
+    texts += [f"{w} Quillon, Kazmarek nurse, ann@mail.example" for w in ("the", "wrote", "in")]
     texts += ["Zorblat only@mail.example"] * 150 + ["Kazmarek without any address"]
     found = sanitize(table(tight(spark), list(enumerate(texts)))).toArrow().to_pylist()
 

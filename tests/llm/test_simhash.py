@@ -89,7 +89,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(999, spoke) for spoke in range(200, 400)]
     found = connected_components(table(spark, links, "high long, low long"))
-    assert_rows(found, [(n, 0) for n in range(1, 100)] + [(n, 200) for n in (*range(201, 400), 999)])
+    around_hub = [(n, 200) for n in (*range(201, 400), 999)]
+    assert_rows(found, [(n, 0) for n in range(1, 100)] + around_hub)
 
 
 def test_groups_match_brute_force(spark):

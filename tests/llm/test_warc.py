@@ -73,11 +73,11 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n3\r\n\xff\x00b\r\n0\r\n\r\n"
 
     def segments(name: str, block: bytes = message, miscount: int = 0) -> list[bytes]:
-        total = len(block) + miscount
+        last = {"Segment_Number": 3, "Segment_Total_Length": len(block) + miscount}
         return [
             record(block[:20], Record_ID=name, Segment_Number=1),
             record(block[20:51], Segment_Origin_ID=name, Segment_Number=2),
-            record(block[51:], Segment_Origin_ID=name, Segment_Number=3, Segment_Total_Length=total),
+            record(block[51:], Segment_Origin_ID=name, **last),
         ]
 
     parts = [
