@@ -20,6 +20,10 @@ class Path:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """The parts of the absolute path, from the top."""
+        return self._system.makeQualified(self._path).toUri().getPath().strip("/").split("/")
+
     def matching_names(self) -> Iterator[str]:
         """The names that match this glob, in descending order and fetched only as needed."""
         for status in reversed(self._system.globStatus(self._path) or []):
@@ -29,6 +33,11 @@ class Path:
         """Create an empty file here; fails if there is one."""
         self._system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
 
 class ScratchFolder(Path):
     """A new folder, made here and removed when the application ends at the latest."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast.limits import BROADCAST_ROWS, INLINE_ROWS
-from starcast.staging import stage
+from starcast.staging import is_staged, stage
 
 
 def join_on(
@@ -33,7 +33,8 @@ class Lookup:
     many as fit the limit, in order of ``popularity`` (such as a document frequency). The other
     keys meet in a shuffle, where adaptive execution splits any hot key that the table lacks.
     Without a ``popularity`` the joined rows are counted to find the hot keys. A caller that knows
-    the table's size, or a bound on it, may pass it as ``n_rows``.
+    the table's size, or a bound on it, may pass it as ``n_rows``. ``absent`` lists keys that the
+    table lacks but that are asked for more than any other.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class Lookup:
         keys: Sequence[str],
         popularity: Column | None = None,
         n_rows: int | None = None,
+        absent: DataFrame | None = None,
     ):
         self.table = table
         self.keys = list(keys)
@@ -50,7 +52,14 @@ class Lookup:
         self._fits = self.n_rows <= self._limit
         self._parts = None
         if not self._fits and popularity is not None:
-            self._parts = self._split(table.withColumn("_popularity", popularity))
+            ranked = table.select(*keys, popularity.cast("double").alias("_popularity"))
+            if absent is not None:
+                ranked = ranked.union(absent.select(*keys, F.lit(2.0**63)))
+            self._parts = self._split(ranked)
+
+    def shared(self, source: DataFrame) -> DataFrame:
+        """A costly source of rows, staged if ``join`` will read it for hot and for cold keys."""
+        return source if self._fits or is_staged(source) else stage(source)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -110,17 +119,26 @@ class Summary:
             return sum(row[name] for row in self._first_rows)
         return self.table.agg(F.sum(name)).first()[0]
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that have figures, with those figures."""
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with their group's figures; ``left`` also keeps those of groups without any."""
         if self._by:
             n_rows = len(self._first_rows) if self._is_inlined else None
-            return Lookup(self.table, self._by, n_rows=n_rows).join(rows)
+            return Lookup(self.table, self._by, n_rows=n_rows).join(rows, how)
         (figures,) = self._first_rows
         return rows.withColumns(
             {name: F.lit(figures[name]).cast(data_type) for name, data_type in self._figures.dtypes}
         )
 
 
-def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Add to every row the figures of its group; see ``Summary``."""
-    return Summary(figures, by).attach_to(rows)
+    return Summary(figures, by).attach_to(rows, how)
+
+
+def settle(frame: DataFrame, at_most: int) -> tuple[DataFrame, int]:
+    """Compute a frame that has ``at_most`` so many rows: the table, cheap to scan, and its size."""
+    if at_most > INLINE_ROWS.of(frame.sparkSession):
+        table = stage(frame)
+        return table, table.count()
+    rows = frame.toArrow()
+    return frame.sparkSession.createDataFrame(rows, frame.schema), len(rows)

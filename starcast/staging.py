@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -42,11 +43,15 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return _write(frame, _new_folder(spark), spark)
 
 
-def stage_only(build: Callable[..., DataFrame], spark: SparkSession, *arguments) -> DataFrame:
-    """Stage ``build(spark, *arguments)`` and discard the tables that it staged on the way."""
+def stage_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that ``build`` returns and discard the tables that it staged on the way."""
     folder = _new_folder(spark)
     with staging_scope():
-        return _write(build(spark, *arguments), folder, spark)
+        return _write(build(), folder, spark)
+
+
+def is_staged(frame: DataFrame) -> bool:
+    return frame in _folder_of
 
 
 def release(*staged: DataFrame) -> None:
@@ -68,6 +73,24 @@ def staging_scope() -> Iterator[None]:
             folder.discard()
 
 
+def frees_staging(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job discard, when it returns, the tables that it staged and its result never reads."""
+
+    @wraps(job)
+    def run(*arguments, **settings) -> DataFrame:
+        outer = _scoped_folders.get()
+        with staging_scope():
+            result, folders = job(*arguments, **settings), _scoped_folders.get()
+            files = "\n".join(result.inputFiles()) if folders else ""
+            for folder in [made for made in folders if made.location.rpartition("/")[2] in files]:
+                folders.remove(folder)
+                if outer is not None:
+                    outer.append(folder)
+        return result
+
+    return run
+
+
 def _new_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/starcast-staging/{uuid4().hex}")
     scope = _scoped_folders.get()
