@@ -6,6 +6,8 @@ the last return their input's columns unchanged, whatever these are called. Any
 texts of any length are read whole, and an empty table gives an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other. A source without any words is left out.
     """
-    sized = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count(F.col("text")))
+    size = word_count(F.col("text"))
+    sized = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
     return unpack(emit_copies(planned_by_source(sized)))
 
 
@@ -77,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read(spark, sf_dir, "documents")
     for number, (_, step) in enumerate(STAGES):
-        previous, docs = docs, stage_only(step, spark, docs, sf_dir)
+        previous, docs = docs, stage_only(spark, partial(step, spark, docs, sf_dir))
         if number:
             release(previous)
     return docs
