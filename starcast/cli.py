@@ -16,6 +16,7 @@ from starcast.plans import (
     export,
     features,
     files,
+    loading,
     text,
     text_models,
     tree_scoring,
@@ -31,7 +32,7 @@ Job = Callable[..., DataFrame]
 
 # Every public function of these modules is a job.
 JOB_MODULES = (
-    *(files, text, features, export, updates),
+    *(files, loading, text, features, export, updates),
     *(bayes_training, bayes_scoring, bayes_experiments),
     *(tree_training, tree_scoring, text_models, evaluation),
     *(arrivals, scoring, learning, retraining),

@@ -30,6 +30,11 @@ def review_line_status(line: Column, line_no: Column) -> Column:
     )
 
 
+def is_bad(status: Column) -> Column:
+    """Whether a line breaks its format, unlike headers and the lines that LIBSVM allows to skip."""
+    return ~status.isin("ok", "header", "skipped")
+
+
 def review_fields(line: Column) -> dict[str, Column]:
     """``stars`` and the whole ``text`` of a valid line, else nulls. Nothing is unquoted."""
     return {
@@ -57,7 +62,7 @@ def parse_vector_line(line: Column) -> Column:
     Only lines that are ``ok`` have a label and features.
     """
     content = F.trim(F.coalesce(line, F.lit("")))
-    failure = F.when((content == "") | content.startswith("#"), "skipped").otherwise("malformed")
+    failure = _failure(content)
     numbers = F.struct(
         F.substring_index(content, " ", 1).cast("double").alias("label"),
         F.regexp_extract_all(content, F.lit(" ([0-9]++)")).cast("array<double>").alias("indexes"),
@@ -82,6 +87,39 @@ def parse_vector_line(line: Column) -> Column:
     return bind(F.when(line.rlike(_VECTOR_LINE), numbers), validated)
 
 
+def convert_legacy_line(line: Column) -> Column:
+    """``struct<status, converted>`` of a line whose indexes count from 0 and come in any order.
+
+    The statuses are those of ``parse_vector_line``. An ``ok`` line is converted by raising each
+    index by 1 and sorting the pairs; labels and values keep their spelling.
+    """
+    content = F.trim(F.coalesce(line, F.lit("")))
+    label = F.substring_index(content, " ", 1)
+    indexes = F.regexp_extract_all(content, F.lit(" ([0-9]++)")).cast("array<double>")
+    values = F.regexp_extract_all(content, F.lit(":([^ ]++)"))
+
+    def spelled(pair: Column) -> Column:
+        return F.concat_ws(":", pair["index"].cast("int") + 1, pair["value"])
+
+    def converted(pairs: Column) -> Column:
+        numbers = F.array_prepend(pairs["value"], label).try_cast("array<double>")
+        is_finite = F.greatest(F.array_max(numbers), -F.array_min(numbers)) < float("inf")
+        usable = F.array_distinct(F.filter(pairs["index"], lambda index: index < 2**31 - 1))
+        is_ok = is_finite & (F.size(usable) == F.size(pairs))
+        return F.when(is_ok, F.concat_ws(" ", label, F.transform(pairs, spelled)))
+
+    def described(text: Column) -> Column:
+        status = F.when(text.isNotNull(), "ok").otherwise(_failure(content))
+        return F.struct(status.alias("status"), text.alias("converted"))
+
+    ordered = F.sort_array(F.arrays_zip(indexes.alias("index"), values.alias("value")))
+    return bind(F.when(line.rlike(_VECTOR_LINE), bind(ordered, converted)), described)
+
+
+def _failure(content: Column) -> Column:
+    return F.when((content == "") | content.startswith("#"), "skipped").otherwise("malformed")
+
+
 def format_vector_line(label: Column, features: Column) -> Column:
     """A LIBSVM line whose numbers read back exactly; without entries it is the bare label."""
     indexes, values = (features[name].cast("array<string>") for name in ("feature", "weight"))

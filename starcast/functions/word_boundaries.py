@@ -5,7 +5,10 @@ cuts Chinese and hiragana text into single characters. Runs of Thai, Lao, Khmer
 whole, because splitting them takes a dictionary of the language.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starcast.functions.text import tokenize
 
@@ -22,23 +25,33 @@ _BETWEEN_DIGITS = (
     rf"[{_BETWEEN_EITHER},;\u037e\u0589\u060c\u060d\u066c\u07f8\u2044\ufe50\ufe54\uff0c\uff1b]"
 )
 _CONNECTOR = r"[\p{Pc}\u202f]"
-_MARKS = r"[[\p{M}\p{Cf}\uff9e\uff9f]&&[^\u200b]]*+"
+_MARKS = r"[[\p{M}\p{Cf}\uff9e\uff9f\x{1f3fb}-\x{1f3ff}]&&[^\u200b]]*+"
+_LAST_QUOTE = rf"'{_MARKS}(?!{_LETTER})"
 
+# Letters, and a mark such as an apostrophe if it joins them to the next. Hebrew letters are also
+# joined by a double quote, and keep a single one that ends their word.
 _LETTERS = (
-    rf"{_LETTER}++{_MARKS}"
-    rf'(?:{_BETWEEN_LETTERS}{_MARKS}(?={_LETTER})|"(?<={_HEBREW_LETTER}")(?={_HEBREW_LETTER}))?+'
+    rf"(?:{_HEBREW_LETTER}{_MARKS}(?:\"{_MARKS}(?={_HEBREW_LETTER})|(?!{_LAST_QUOTE}))"
+    rf"|[{_LETTER}&&[^{_HEBREW_LETTER}]]++{_MARKS})(?:{_BETWEEN_LETTERS}{_MARKS}(?={_LETTER}))?+"
 )
 _DIGITS = rf"{_DIGIT}++{_MARKS}(?:{_BETWEEN_DIGITS}{_MARKS}(?={_DIGIT}))?+"
-_RUN = rf"(?:(?:{_LETTERS}|{_DIGITS})++|(?:[{_KATAKANA}]{_MARKS})++)"
+_QUOTED_END = rf"{_HEBREW_LETTER}{_MARKS}{_LAST_QUOTE}"
+_KANA = rf"(?:[{_KATAKANA}]{_MARKS})++"
 _CONNECTORS = rf"(?:{_CONNECTOR}{_MARKS})++"
 
+# Letters and digits run together; katakana joins them only through a connector.
+_KANA_RUN = rf"{_KANA}(?={_CONNECTOR})"
+_BODY = rf"(?:{_LETTERS}|{_DIGITS}|{_CONNECTORS}(?:{_KANA_RUN}|(?![{_KATAKANA}])))"
+_ENDING = rf"(?:{_QUOTED_END}|{_CONNECTORS}{_KANA})"
+
 WORD_BOUNDARY_PATTERN = (
-    rf"(?:(?<!{_CONNECTOR}){_CONNECTORS})?+{_RUN}(?:{_CONNECTORS}{_RUN}?+)*+"
+    rf"(?:{_KANA_RUN})?+(?:{_BODY}++{_ENDING}?+|{_ENDING})|{_KANA}"
     rf"|[{_SINGLES}]{_MARKS}"
     rf"|(?:[[{_UNSPACED}]&&\p{{L}}]{_MARKS})++"
 )
 
 
-def boundary_tokens(text: Column) -> Column:
+def boundary_tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
     """The lower-case segments of a text that hold a letter or a digit, in order."""
-    return tokenize(text, pattern=WORD_BOUNDARY_PATTERN)
+    segments = tokenize(text, stop_words, WORD_BOUNDARY_PATTERN)
+    return F.filter(segments, lambda segment: segment.rlike(r"[\p{L}\p{Nd}]"))

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stemming import stem_words
 from starcast.functions.text import tokenize
+from starcast.functions.word_boundaries import boundary_tokens
 from starcast.limits import INLINE_ROWS
 from starcast.operators.joins import Lookup
+from starcast.staging import stage
+
+# Words are runs of letters and digits, or the pieces between Unicode word boundaries.
+PLAIN, BOUNDARIES = "plain", "boundaries"
+TOKENIZERS = {PLAIN: tokenize, BOUNDARIES: boundary_tokens}
 
 
 class Analyzer:
@@ -17,8 +23,11 @@ class Analyzer:
     document.
     """
 
-    def __init__(self, stop_words: DataFrame, stemmed: bool = False):
+    def __init__(self, stop_words: DataFrame, stemmed: bool = False, tokenizer: str = PLAIN):
         """``stop_words`` has the unique column ``word``."""
+        if tokenizer not in TOKENIZERS:
+            raise ValueError(f"tokenizer must be one of {', '.join(TOKENIZERS)}")
+        self.tokenizer = tokenizer
         self.stop_words = stop_words
         self.stemmed = stemmed
         limit = INLINE_ROWS.of(stop_words.sparkSession)
@@ -27,20 +36,26 @@ class Analyzer:
 
     def words(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the array ``words``."""
-        analyzed = self._without_stop_words(documents)
+        inlined = self._inlined if self._lookup is None else []
+        tokens = TOKENIZERS[self.tokenizer](F.col("text"), inlined)
+        analyzed = documents.withColumn("words", tokens).drop("text")
+        if self._lookup is not None:
+            analyzed = self.without_stop_words(analyzed)
         if self.stemmed:
             return analyzed.withColumn("words", stem_words(F.col("words")))
         return analyzed
 
-    def _without_stop_words(self, documents: DataFrame) -> DataFrame:
-        others, text = documents.drop("text").columns, F.col("text")
+    def without_stop_words(self, documents: DataFrame) -> DataFrame:
+        """Drop the stop words from the array ``words``."""
         if self._lookup is None:
-            return documents.select(*others, tokenize(text, self._inlined).alias("words"))
-        tokens = documents.select(*others, F.posexplode(tokenize(text)).alias("at", "word"))
+            kept = F.filter("words", lambda word: ~word.isin(self._inlined))
+            return documents.withColumn("words", kept)
+        others = documents.drop("words").columns
+        tokens = stage(documents.select(*others, F.posexplode_outer("words").alias("at", "word")))
         in_order = F.sort_array(F.collect_list(F.when(F.col("at") >= 0, F.struct("at", "word"))))
         return (
             self._lookup.join(tokens, "left_anti")
-            .unionByName(documents.select(others), allowMissingColumns=True)
+            .unionByName(tokens.where("nvl(at, 0) = 0").select(others), allowMissingColumns=True)
             .groupBy(others)
             .agg(in_order["word"].alias("words"))
         )

@@ -44,12 +44,14 @@ class BayesModel:
     ``terms`` has ``by``, ``term``, ``df``, ``idf`` and ``totals``, the term's summed weight in
     each of ``classes``; ``totals`` is null for a term that no training document held.
     ``labels`` has one row per model and class that it knows: ``by``, ``stars`` and ``n_train``.
+    ``pruned`` has the terms that were too common to get a weight.
     """
 
     terms: DataFrame
     labels: DataFrame
     classes: tuple
     by: tuple[str, ...] = ()
+    pruned: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -77,7 +79,8 @@ class BayesModel:
         totals = doubles(f"root_tf[{slot}] * idf" for slot in range(len(counts.classes)))
         terms = vocabulary.where("kept").withColumn("totals", totals).drop("root_tf", "kept")
         labels = fan_out(counts.class_sizes(), **variants)
-        return cls(terms, labels, counts.classes, (*counts.by, *variants))
+        pruned = vocabulary.where("NOT kept")
+        return cls(terms, labels, counts.classes, (*counts.by, *variants), pruned)
 
     @classmethod
     def fit_weights(cls, entries: DataFrame, classes: tuple, by: Sequence[str]) -> "BayesModel":
@@ -103,6 +106,7 @@ class BayesModel:
             terms=terms if keep is None else terms.where(keep),
             labels=fan_out(self.labels, **settings),
             by=(*self.by, *settings),
+            pruned=self.pruned and fan_out(self.pruned, **settings),
         )
 
     def log_weights(self, alpha: float | str = 1.0) -> DataFrame:
@@ -200,8 +204,9 @@ class BayesModel:
         weights = self.log_weights(alpha).select(
             *self.by, "term", "df", "idf", "vocabulary_size", "n_train", *SCORINGS
         )
+        n_rows = self._summary.total("n_rows")
         return BayesClassifier(
-            Lookup(weights, [*keys, "term"], F.col("df"), self._summary.total("n_rows")),
+            Lookup(weights, [*keys, "term"], F.col("df"), n_rows, absent=self.pruned),
             self.classes,
             self.class_type,
             tuple(key for key in self.by if key not in keys),
@@ -221,17 +226,21 @@ class BayesClassifier:
 
     def weighted_terms(self, documents: DataFrame, max_ngram: int) -> DataFrame:
         """Each document's known terms and ``EVERY_DOCUMENT``, with ``weight`` and log weights."""
-        matches = self.weights.join(postings(documents, max_ngram, keep_documents=True))
+        terms = postings(self.weights.shared(documents), max_ngram, keep_documents=True)
+        matches = self.weights.join(terms)
         return matches.withColumn("weight", tfidf(F.col("tf"), F.col("idf")))
 
-    def predict(self, documents: DataFrame, max_ngram: int) -> DataFrame:
+    def predict(self, documents: DataFrame, max_ngram: int, keep_all: bool = False) -> DataFrame:
         """One row per document and model, with ``words`` replaced by the model's verdict.
 
         That is the score arrays ``standard`` and ``complement``, the ``predicted`` class,
         ``n_terms`` (distinct known terms) and the model's ``vocabulary_size`` and ``n_train``.
+        With ``keep_all`` a document without a model gets a row too, with a null prediction.
         """
-        document = documents.drop("words").columns
-        return self._sum_scores(self.weighted_terms(documents, max_ngram), document)
+        bare, weighted = documents.drop("words"), self.weighted_terms(documents, max_ngram)
+        if keep_all:
+            weighted = weighted.unionByName(bare, allowMissingColumns=True)
+        return self._sum_scores(weighted, bare.columns)
 
     def predict_weights(self, entries: DataFrame) -> DataFrame:
         """As ``predict``, for ready-made rows like those of ``BayesModel.fit_weights``."""
@@ -254,7 +263,7 @@ class BayesClassifier:
                 doubles(f"sum(weight * {name}[{slot}])" for slot in slots).alias(name)
                 for name in SCORINGS
             ),
-            (F.count("*") - 1).cast("int").alias("n_terms"),
+            F.greatest(F.count("weight") - 1, F.lit(0)).cast("int").alias("n_terms"),
             F.max("vocabulary_size").alias("vocabulary_size"),
             F.max("n_train").alias("n_train"),
         )

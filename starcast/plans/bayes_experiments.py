@@ -23,7 +23,7 @@ from starcast.operators.vocabulary import (
 )
 from starcast.plans import inputs
 from starcast.sources.tables import ENTRY_TYPE
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 ALPHAS = (0.25, 1.0, 4.0, 16.0)
 MIN_SUPPORTS = (2, 5, 20)
@@ -48,6 +48,7 @@ def _report(predictions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+@frees_staging
 def stemming_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Measure what stemming does to vocabulary size and RMSE."""
     plain = _rated(spark, source).withColumn("stemmed", F.lit(False))
@@ -58,6 +59,7 @@ def stemming_comparison(spark: SparkSession, source: str) -> DataFrame:
     return _report(predictions, "stemmed").drop("n_train")
 
 
+@frees_staging
 def ngram_order_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Compare models on words, up to bigrams and up to trigrams by vocabulary size and RMSE.
 
@@ -74,6 +76,7 @@ def ngram_order_comparison(spark: SparkSession, source: str) -> DataFrame:
     return _report(predictions, "max_size").drop("n_train")
 
 
+@frees_staging
 def bayes_smoothing_sweep(
     spark: SparkSession, source: str, alphas: Sequence[float] = ALPHAS
 ) -> DataFrame:
@@ -85,6 +88,7 @@ def bayes_smoothing_sweep(
     return _report(predictions, "alpha").drop("n_terms", "n_train")
 
 
+@frees_staging
 def term_pruning_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Trade dictionary size against RMSE over minimum support and minimum log-likelihood ratio."""
     documents = _rated(spark, source)
@@ -104,6 +108,7 @@ def term_pruning_sweep(spark: SparkSession, source: str) -> DataFrame:
     return _report(predictions, *grid).drop("n_train")
 
 
+@frees_staging
 def category_transfer_rmse(spark: SparkSession, source: str) -> DataFrame:
     """See how well the model of each business category predicts the ratings of every category."""
     documents = _rated(spark, source, "category").where("category IS NOT NULL")
@@ -114,6 +119,7 @@ def category_transfer_rmse(spark: SparkSession, source: str) -> DataFrame:
     return _report(predictions, "train_category", "test_category").drop("n_terms", "n_train")
 
 
+@frees_staging
 def bayes_cross_validation(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
     """Show how much the RMSE varies between folds, refitting the dictionary for each."""
     documents = _rated(spark, source).where(inputs.TRAIN)
@@ -122,6 +128,7 @@ def bayes_cross_validation(spark: SparkSession, source: str, folds: int = 5) ->
     return _test_each_part(documents, "fold", other_folds).drop("n_train")
 
 
+@frees_staging
 def bayes_yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Check how a model trained on all earlier years would have done in each year."""
     documents = (
@@ -144,6 +151,7 @@ def _test_each_part(documents: DataFrame, part: str, trains: Column) -> DataFram
     return _report(models.classifier().predict(documents, BAYES_TERMS.max_ngram), part)
 
 
+@frees_staging
 def bayes_scoring_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Compare standard and complement scoring on raw, L2 and log-L2 vectors."""
     points = inputs.labelled_points(spark, source).withColumnRenamed("label", "stars")

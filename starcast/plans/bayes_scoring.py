@@ -9,7 +9,7 @@ from starcast.operators.ngrams import IS_TERM
 from starcast.operators.ordering import at_decimals, top_k
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
 def _predictions(spark: SparkSession, source: str, model: str | None, *columns: str) -> DataFrame:
@@ -18,22 +18,30 @@ def _predictions(spark: SparkSession, source: str, model: str | None, *columns:
 
 
 def bayes_class_scores(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
-    """Score every review against every rating, by standard and by complement Naive Bayes."""
+    """Score every review against every rating, by standard and by complement Naive Bayes.
+
+    A review whose category has no model keeps one row of nulls.
+    """
     stored = inputs.StoredBayes.load(spark, source, model)
     scored = stored.score(inputs.reviews(spark, source), ["review_id"])
-    by_class = scored.select("*", F.posexplode("standard").alias("slot", "standard_score"))
-    return by_class.where("standard_score IS NOT NULL").select(
+    by_class = scored.select("*", F.posexplode_outer("standard").alias("slot", "standard_score"))
+    is_scored = F.col("standard_score").isNotNull()
+    return by_class.where(is_scored | F.expr("predicted IS NULL AND nvl(slot, 0) = 0")).select(
         "review_id",
-        stored.classifier.class_at(F.col("slot")).alias("class_stars"),
+        F.when(is_scored, stored.classifier.class_at(F.col("slot"))).alias("class_stars"),
         "standard_score",
         F.col("complement")[F.col("slot")].alias("complement_score"),
     )
 
 
+@frees_staging
 def bayes_predict(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Predict and store a rating for every review; one without known terms gets the lowest."""
+    """Predict and store a rating for every review; one without known terms gets the lowest.
+
+    A review whose category has no model keeps its row, with a null prediction.
+    """
     predictions = _predictions(spark, source, model).select(
         "review_id", "predicted", F.array_max("standard").alias("score"), "n_terms"
     )

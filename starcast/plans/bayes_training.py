@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import array_of
 from starcast.functions.errors import mse, rmse
 from starcast.functions.lines import RATINGS, first_field
 from starcast.functions.stemming import stem
+from starcast.operators.analyzer import PLAIN
 from starcast.operators.bayes import BayesModel, classes_of
 from starcast.operators.ordering import at_decimals, top_k
 from starcast.operators.vocabulary import BAYES_TERMS, SINGLE_WORDS, TermSettings
 from starcast.plans import inputs
-from starcast.sources.line_files import LineSource
+from starcast.plans.rating_models import store_bayes_models
+from starcast.sources.line_files import REJECT, LineSource
 from starcast.sources.models import BayesTables, analysis_tables
 from starcast.sources.versions import Store
+from starcast.staging import frees_staging
 
 
+@frees_staging
 def bayes_rating_rmse(
     spark: SparkSession,
     source: LineSource,
@@ -23,18 +26,18 @@ def bayes_rating_rmse(
     terms: TermSettings = BAYES_TERMS,
     scoring: str = "standard",
     alpha: float = 1.0,
+    tokenizer: str = PLAIN,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Train Naive Bayes on each category's training files and report its RMSE on the test files.
 
     The test lines are scored with the model as read back from ``output``, so the figure holds
     for what was stored. ``scoring`` is ``standard`` or ``complement``; ``alpha`` smooths both.
     """
-    texts, rejected = inputs.review_lines(spark, source)
-    analyzer = inputs.analyzer_for(spark, source, stemmed=True)
+    texts, rejected = inputs.review_lines(spark, source, on_error)
+    analyzer = inputs.analyzer_for(spark, source, stemmed=True, tokenizer=tokenizer)
     documents = analyzer.words(texts)
-    fitted = BayesTables.fit(documents.where(inputs.TRAIN), terms, ["category"], RATINGS)
-    with Store(spark, output).publish() as version:
-        stored = fitted.save(version, rejected=rejected, **analysis_tables(analyzer, terms))
+    stored = store_bayes_models(documents, rejected, analyzer, Store(spark, output), terms)
     classifier = stored.model().classifier(alpha, scoring=scoring)
     predictions = classifier.predict(documents.where(inputs.TEST), terms.max_ngram)
     return predictions.groupBy("category").agg(
@@ -42,14 +45,17 @@ def bayes_rating_rmse(
     )
 
 
-def bayes_rating_rmse_legacy(spark: SparkSession, source: LineSource) -> DataFrame:
+@frees_staging
+def bayes_rating_rmse_legacy(
+    spark: SparkSession, source: LineSource, on_error: str = REJECT
+) -> DataFrame:
     """Run the Naive Bayes job with the shortcuts of legacy scoring, to see what they cost.
 
     A text ends at its first comma and is stemmed as one string, and test lines are scored on
     single words although the model knows pairs. ``index_rmse`` is the error that results if the
     position of the predicted class, counted from 0, is mistaken for a rating.
     """
-    texts, _ = inputs.review_lines(spark, source)
+    texts, _ = inputs.review_lines(spark, source, on_error)
     shortened = texts.withColumn("text", stem(first_field(F.col("text"))))
     documents = inputs.analyzer_for(spark, source).words(shortened)
     model = BayesModel.fit(documents.where(inputs.TRAIN), BAYES_TERMS, ["category"], RATINGS)
@@ -66,6 +72,7 @@ def bayes_rating_rmse_legacy(spark: SparkSession, source: LineSource) -> DataFra
     )
 
 
+@frees_staging
 def bayes_train(
     spark: SparkSession, source: str, output: str | None = None, terms: TermSettings = BAYES_TERMS
 ) -> DataFrame:
@@ -84,16 +91,19 @@ def bayes_model_roundtrip(spark: SparkSession, source: str, output: str | None =
     with store.publish() as version:
         BayesTables.read(spark, source).save(version)
     loaded = BayesTables.load(store.current())
-    classes = F.posexplode(array_of("int", classes_of(loaded.label_index)))
+    known = loaded.label_index.where(F.col("stars").isin(list(classes_of(loaded.label_index))))
+    index = known.agg(F.collect_list(F.struct("label_id", "stars"))).scalar()
     return (
         loaded.dictionary.join(loaded.frequencies, "term_id")
-        .select("*", classes.alias("label_id", "stars"))
+        .withColumn("index", index)
+        .select("*", F.inline("index"))
         .join(loaded.class_weights, ["term_id", "stars"], "left")
         .fillna(0.0, ["total"])
         .select("term_id", "stars", "label_id", "term", "df", "n_docs", "total")
     )
 
 
+@frees_staging
 def bayes_top_terms(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
     """List the words that most mark each rating in each category.
 

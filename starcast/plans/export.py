@@ -6,57 +6,70 @@ from pyspark.sql import functions as F
 from starcast.functions.lines import first_field, format_vector_line
 from starcast.functions.stemming import stem
 from starcast.functions.weighting import LOG_L2, Scaling
+from starcast.operators.analyzer import PLAIN
 from starcast.operators.vectors import Vectorizer
 from starcast.operators.vocabulary import EXPORT_TERMS, TermSettings, fit_vocabulary
 from starcast.plans import inputs
 from starcast.sources.libsvm import write_vector_lines
-from starcast.sources.line_files import FILES, LineSource
+from starcast.sources.line_files import FILES, REJECT, LineSource
 from starcast.sources.models import vocabulary_tables
 from starcast.sources.versions import Store
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
+@frees_staging
 def tfidf_export(
     spark: SparkSession,
     source: LineSource,
     output: str | None = None,
     terms: TermSettings = EXPORT_TERMS,
     scaling: Scaling = LOG_L2,
+    tokenizer: str = PLAIN,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Export review files as normalized TF-IDF vectors, each category and split on its own."""
-    texts, rejected = inputs.review_lines(spark, source)
-    documents = inputs.analyzer_for(spark, source, stemmed=True).words(texts)
+    texts, rejected = inputs.review_lines(spark, source, on_error)
+    documents = inputs.analyzer_for(spark, source, stemmed=True, tokenizer=tokenizer).words(texts)
     return _export(documents, rejected, Store(spark, output), terms, scaling)
 
 
+@frees_staging
 def tfidf_export_shared_dictionary(
     spark: SparkSession,
     source: LineSource,
     output: str | None = None,
     terms: TermSettings = EXPORT_TERMS,
     scaling: Scaling = LOG_L2,
+    tokenizer: str = PLAIN,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Export each category's training and test files in the feature space of the former.
 
     This is the export to train on: a feature number means the same term in both splits.
     """
-    texts, rejected = inputs.review_lines(spark, source)
-    documents = inputs.analyzer_for(spark, source, stemmed=True).words(texts)
+    texts, rejected = inputs.review_lines(spark, source, on_error)
+    documents = inputs.analyzer_for(spark, source, stemmed=True, tokenizer=tokenizer).words(texts)
     return _export(documents, rejected, Store(spark, output), terms, scaling, shared=True)
 
 
+@frees_staging
 def tfidf_export_legacy(
-    spark: SparkSession, source: LineSource, output: str | None = None
+    spark: SparkSession,
+    source: LineSource,
+    output: str | None = None,
+    tokenizer: str = PLAIN,
+    on_error: str = REJECT,
 ) -> DataFrame:
-    """Export review files with the shortcuts of legacy exports, to match vectors made that way.
+    """Export review files with two legacy shortcuts, to see what they do to the vectors.
 
     A whole line is stemmed as one string, so only its end can change, and its text then stops at
-    the first comma. Otherwise this is ``tfidf_export``.
+    the first comma. All else is as in ``tfidf_export``; a header, for one, is no document. So the
+    vectors show the effect of these shortcuts, and do not reproduce any other exporter's files.
     """
-    texts, rejected = inputs.review_lines(spark, source)
+    texts, rejected = inputs.review_lines(spark, source, on_error)
     line = stem(F.concat_ws(",", "stars", "text"))
     shortened = texts.withColumn("text", first_field(F.substr(line, F.lit(3))))
-    documents = inputs.analyzer_for(spark, source).words(shortened)
+    documents = inputs.analyzer_for(spark, source, tokenizer=tokenizer).words(shortened)
     return _export(documents, rejected, Store(spark, output), EXPORT_TERMS, LOG_L2)
 
 
@@ -73,16 +86,21 @@ def _export(
     by = ["category"] if shared else ["category", "split"]
     vocabulary = fit_vocabulary(documents.where(inputs.TRAIN) if shared else documents, terms, by)
     vectorizer = Vectorizer(vocabulary, terms.max_ngram, by)
+    raw = vectorizer.vectors(documents, "feature", "weight", "term")
+    scaled = raw.withColumns(
+        {"terms": F.col("features.term"), "features": scaling.vector(F.col("features"))}
+    )
     with store.publish() as version:
         vectors = version.write_all(
-            vectors=vectorizer.scaled(documents, scaling).withColumnRenamed("doc_id", "line_id"),
+            vectors=scaled.withColumnRenamed("doc_id", "line_id"),
             width=vocabulary.groupBy(by).agg(F.count("*").alias("width")),
             rejected=rejected,
             **vocabulary_tables(vocabulary, terms, by),
         )["vectors"]
         lines = vectors.withColumn("line", format_vector_line(F.col("stars"), F.col("features")))
         write_vector_lines(lines, version.path(FILES), ["split", "category"])
-    entries = vectors.select("*", F.inline("features")).withColumn("term_id", F.col("feature") - 1)
-    return vectorizer.with_terms(entries).select(
-        "line_id", "category", "split", "stars", "term", "feature", "weight"
+    entries = vectors.select("*", F.posexplode("features").alias("at", "entry"))
+    return entries.selectExpr(
+        *("line_id", "category", "split", "stars"),
+        *("terms[at] AS term", "entry.feature", "entry.weight"),
     )

@@ -9,7 +9,7 @@ from starcast.functions.weighting import L1, L2, LOG_L2, nonzero, norm
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import ngrams
 from starcast.operators.ordering import at_decimals, top_k
-from starcast.operators.vectors import Vectorizer, known_terms
+from starcast.operators.vectors import Vectorizer, assemble, known_terms
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
     EXPORT_TERMS,
@@ -22,7 +22,7 @@ from starcast.plans import inputs
 from starcast.sources.models import vocabulary_tables
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
 def _training_documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
@@ -42,6 +42,7 @@ def collocations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@frees_staging
 def build_dictionary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Number the words and word pairs that occur at least twice in the training reviews."""
     supported = supported_terms(_training_documents(spark, source), EXPORT_TERMS)
@@ -49,19 +50,20 @@ def build_dictionary(spark: SparkSession, source: str, output: str | None = None
     return publish_table(dictionary.select("term", "term_id", "occurrences"), output, "dictionary")
 
 
+@frees_staging
 def term_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count each dictionary term in each training review and write the count vectors."""
-    documents = _training_documents(spark, source)
+    documents = stage(_training_documents(spark, source))
+    dictionary = with_term_ids(stage(supported_terms(documents, EXPORT_TERMS)))
+    vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), EXPORT_TERMS.max_ngram)
+    entries = stage(vectorizer.entries(documents).select("doc_id", "term", "term_id", "tf"))
+    vectors = assemble(entries, ["term_id", "tf"]).withColumnRenamed("doc_id", "review_id")
     with Store(spark, output).publish() as version:
-        numbered = with_term_ids(supported_terms(documents, EXPORT_TERMS))
-        dictionary = version.write("dictionary", numbered)
-        vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), EXPORT_TERMS.max_ngram)
-        vectors = vectorizer.vectors(documents, "term_id", "tf")
-        vectors = version.write("vectors", vectors.withColumnRenamed("doc_id", "review_id"))
-    entries = vectorizer.with_terms(vectors.select("review_id", F.inline("features")))
-    return entries.select("review_id", "term", "tf")
+        version.write_all(dictionary=dictionary, vectors=vectors)
+    return entries.dropna(subset="term_id").selectExpr("doc_id AS review_id", "term", "tf")
 
 
+@frees_staging
 def document_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the training reviews that hold each dictionary term, and those that hold any."""
     vocabulary = TermCounts.of(_training_documents(spark, source), EXPORT_TERMS).vocabulary()
@@ -75,19 +77,21 @@ def prune_by_df(spark: SparkSession, source: str) -> DataFrame:
     return vocabulary.select("category", "term", "df", "n_docs", "kept")
 
 
+@frees_staging
 def tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the unnormalized TF-IDF vectors of the training reviews, as Naive Bayes takes them."""
-    documents = _training_documents(spark, source)
+    documents = stage(_training_documents(spark, source))
     vocabulary = fit_vocabulary(documents, BAYES_TERMS)
-    vectorizer = Vectorizer(vocabulary, BAYES_TERMS.max_ngram)
-    vectors = vectorizer.vectors(documents, "term_id", "tf", "weight")
+    listed = ["term", "tf", "df", "weight"]
+    entries = Vectorizer(vocabulary, BAYES_TERMS.max_ngram).entries(documents)
+    entries = stage(entries.select("doc_id", "term_id", *listed))
+    vectors = assemble(entries, ["term_id", "tf", "weight"])
     with Store(spark, output).publish() as version:
-        vectors = version.write_all(
+        version.write_all(
             vectors=vectors.withColumnRenamed("doc_id", "review_id"),
             **vocabulary_tables(vocabulary, BAYES_TERMS),
-        )["vectors"]
-    entries = vectorizer.with_terms(vectors.select("review_id", F.inline("features")))
-    return entries.select("review_id", "term", "tf", "df", "weight")
+        )
+    return entries.dropna(subset="term_id").selectExpr("doc_id AS review_id", *listed)
 
 
 def normalize_vectors(spark: SparkSession, source: str) -> DataFrame:

@@ -8,22 +8,23 @@ from starcast.functions.weighting import nonzero
 from starcast.operators.joins import attach
 from starcast.plans import inputs
 from starcast.sources.libsvm import confirm_written, parse_vector_lines, write_vector_lines
-from starcast.sources.line_files import FILES, LineSource, read_lines, rejected_lines
+from starcast.sources.line_files import FILES, REJECT, LineSource, read_lines, rejected_lines
 from starcast.sources.review_files import accepted_reviews, parse_review_lines, write_review_lines
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
+@frees_staging
 def read_review_lines(
-    spark: SparkSession, source: LineSource, output: str | None = None
+    spark: SparkSession, source: LineSource, output: str | None = None, on_error: str = REJECT
 ) -> DataFrame:
     """Parse ``stars,text`` lines into typed reviews and say why each other line is rejected."""
     lines = read_lines(spark, source, "review_lines")
+    invalid = rejected_lines(parse_review_lines(lines), on_error)
     with Store(spark, output).publish() as version:
-        accepted, rejected = version.write_all(
-            reviews=accepted_reviews(lines), rejected=rejected_lines(parse_review_lines(lines))
-        ).values()
+        written = version.write_all(reviews=accepted_reviews(lines), rejected=invalid)
+    accepted, rejected = written.values()
     return accepted.select(
         "line_id",
         F.lit("ok").alias("status"),
@@ -65,9 +66,12 @@ def write_review_files(spark: SparkSession, source: str, output: str | None = No
     return lines
 
 
-def read_libsvm(spark: SparkSession, source: LineSource, output: str | None = None) -> DataFrame:
+@frees_staging
+def read_libsvm(
+    spark: SparkSession, source: LineSource, output: str | None = None, on_error: str = REJECT
+) -> DataFrame:
     """Validate LIBSVM lines and list their entries; a line without any keeps one row."""
-    points, rejected = inputs.vector_lines(spark, source)
+    points, rejected = inputs.vector_lines(spark, source, on_error)
     with Store(spark, output).publish() as version:
         vectors, rejected = version.write_all(vectors=points, rejected=rejected).values()
     entries = vectors.select("*", F.posexplode_outer("features").alias("at", "entry"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.text import ENGLISH_STOP_WORDS
-from starcast.operators.analyzer import Analyzer
+from starcast.operators.analyzer import PLAIN, Analyzer
 from starcast.operators.bayes import BayesClassifier
 from starcast.operators.rows import spread
 from starcast.sources.libsvm import sort_out_vector_lines
-from starcast.sources.line_files import LineSource, read_lines, rejected_lines
+from starcast.sources.line_files import REJECT, LineSource, read_lines, rejected_lines
 from starcast.sources.models import BayesTables, read_analysis
 from starcast.sources.review_files import accepted_reviews, parse_review_lines
 from starcast.sources.tables import conform, has_table, read_table
@@ -28,12 +28,14 @@ RATED = "stars IS NOT NULL"
 STORED_MAX_NGRAM = 2
 
 
-def analyzer_for(spark: SparkSession, source: LineSource, stemmed: bool = False) -> Analyzer:
+def analyzer_for(
+    spark: SparkSession, source: LineSource, stemmed: bool = False, tokenizer: str = PLAIN
+) -> Analyzer:
     """An analyzer with the source's ``stop_words`` table, or the English list if it has none."""
     if isinstance(source, str) and has_table(spark, source, "stop_words"):
-        return Analyzer(read_table(spark, source, "stop_words"), stemmed)
+        return Analyzer(read_table(spark, source, "stop_words"), stemmed, tokenizer)
     english = spark.tvf.explode(F.lit(ENGLISH_STOP_WORDS)).toDF("word")
-    return Analyzer(english, stemmed)
+    return Analyzer(english, stemmed, tokenizer)
 
 
 def reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -51,16 +53,20 @@ def review_documents(spark: SparkSession, source: str, *columns: str) -> DataFra
     return analyzer_for(spark, source).words(review_texts(spark, source, *columns))
 
 
-def review_lines(spark: SparkSession, source: LineSource) -> tuple[DataFrame, DataFrame]:
+def review_lines(
+    spark: SparkSession, source: LineSource, on_error: str = REJECT
+) -> tuple[DataFrame, DataFrame]:
     """The valid review lines as texts keyed by ``doc_id``, and the rejected lines."""
     lines = read_lines(spark, source, "review_lines")
     texts = accepted_reviews(lines).withColumnRenamed("line_id", "doc_id")
-    return texts, rejected_lines(parse_review_lines(lines))
+    return texts, rejected_lines(parse_review_lines(lines), on_error)
 
 
-def vector_lines(spark: SparkSession, source: LineSource) -> tuple[DataFrame, DataFrame]:
+def vector_lines(
+    spark: SparkSession, source: LineSource, on_error: str = REJECT
+) -> tuple[DataFrame, DataFrame]:
     """The valid LIBSVM lines as points, and the rejected lines."""
-    return sort_out_vector_lines(read_lines(spark, source, "vector_lines"))
+    return sort_out_vector_lines(read_lines(spark, source, "vector_lines"), on_error)
 
 
 def labelled_points(spark: SparkSession, source: str) -> DataFrame:
@@ -105,5 +111,7 @@ class StoredBayes:
         return self.analyzer.words(texts.select(*dict.fromkeys([*columns, *self.keys]), "text"))
 
     def score(self, texts: DataFrame, columns: list[str]) -> DataFrame:
-        """The ``columns`` with the classifier's verdict."""
-        return self.classifier.predict(self.documents(texts, columns), self.max_ngram)
+        """The ``columns`` of every text with the verdict; a text without a model predicts null."""
+        may_lack_model = bool(self.keys) or not self.classifier.classes
+        documents = self.documents(texts, columns)
+        return self.classifier.predict(documents, self.max_ngram, keep_all=may_lack_model)

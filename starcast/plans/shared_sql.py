@@ -253,6 +253,7 @@ deciding AS (
         PARTITION BY review_id ORDER BY event_at DESC NULLS LAST, event_id DESC) = 1)"""
 
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+VECTOR_LINE = f" *{_DECIMAL}( +[0-9]+:{_DECIMAL})* *"
 
 # Defines vectors: the rows of vector_lines with status and, if that is ok, label and features.
 PARSED_VECTORS = f"""
@@ -267,7 +268,7 @@ numbers AS (
 vectors AS (
     SELECT line_id, category, split, CASE
         WHEN coalesce(field[1], '#') LIKE '#%' THEN 'skipped'
-        WHEN regexp_full_match(line, ' *{_DECIMAL}( +[0-9]+:{_DECIMAL})* *')
+        WHEN regexp_full_match(line, '{VECTOR_LINE}')
             AND isfinite(first_number)
             AND len(indexes) = len(list_filter(indexes, lambda value, i:
                 value > if(i = 1, 0, indexes[i - 1]) AND isfinite(amounts[i])))

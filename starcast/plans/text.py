@@ -7,6 +7,7 @@ from starcast.functions.stemming import stem, stem_words
 from starcast.functions.text import matches, tokenize
 from starcast.functions.word_boundaries import boundary_tokens
 from starcast.operators.ngrams import ngrams
+from starcast.operators.rows import with_fields
 from starcast.operators.sketches import estimate_distinct, frequent_items
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
@@ -35,11 +36,13 @@ def tokenize_word_boundaries(spark: SparkSession, source: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, source: str) -> DataFrame:
     """Drop the stop words from every review and count how many went."""
-    n_tokens = F.size(tokenize(F.col("text"))).alias("n_tokens")
-    texts = inputs.reviews(spark, source).select("review_id", n_tokens, "text")
+    tokens = F.struct(tokenize(F.col("text")).alias("words"))
+    texts = with_fields(inputs.reviews(spark, source), tokens).select(
+        "review_id", F.size("words").alias("n_tokens"), "words"
+    )
     n_words, words = _joined("words")
     n_removed = (F.col("n_tokens") - F.size("words")).alias("n_removed")
-    analyzed = inputs.analyzer_for(spark, source).words(texts)
+    analyzed = inputs.analyzer_for(spark, source).without_stop_words(texts)
     return analyzed.select("review_id", n_words, n_removed, words)
 
 

@@ -9,7 +9,7 @@ from starcast.operators.trees.analysis import gini_importance, prune
 from starcast.operators.trees.routing import Router
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
 def _labelled(spark: SparkSession, source: str, split: str) -> DataFrame:
@@ -67,6 +67,7 @@ def forest_size_curve(spark: SparkSession, source: str, model: str | None = None
     )
 
 
+@frees_staging
 def forest_feature_importance(
     spark: SparkSession, source: str, model: str | None = None
 ) -> DataFrame:
@@ -75,6 +76,7 @@ def forest_feature_importance(
     return gini_importance(_labelled(spark, source, inputs.TRAIN), forest)
 
 
+@frees_staging
 def prune_saved_tree(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

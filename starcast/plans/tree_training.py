@@ -16,10 +16,10 @@ from starcast.operators.trees.growth import bootstrap_copies, fit_trees, is_trai
 from starcast.operators.trees.routing import Router
 from starcast.operators.trees.rules import RATING_FOREST, REGRESSION_TREE, TreeSettings
 from starcast.plans import inputs
-from starcast.sources.line_files import LineSource
+from starcast.sources.line_files import REJECT, LineSource
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, publish_table
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 TUNED_DEPTHS = (2, 5, 10, 20, 30)
 
@@ -41,14 +41,16 @@ def _errors_by_category(predictions: DataFrame, training: DataFrame) -> DataFram
     )
 
 
+@frees_staging
 def tree_rating_rmse(
     spark: SparkSession,
     source: LineSource,
     output: str | None = None,
     trees: TreeSettings = REGRESSION_TREE,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Fit a regression tree on each category's training LIBSVM files and report its errors."""
-    points, rejected = inputs.vector_lines(spark, source)
+    points, rejected = inputs.vector_lines(spark, source, on_error)
     training = points.where(inputs.TRAIN)
     with Store(spark, output).publish() as version:
         fitted = fit_trees(training, trees, ["category"])
@@ -56,14 +58,16 @@ def tree_rating_rmse(
     return _errors_by_category(Router(nodes, ["category"]).predict_mean(points), training)
 
 
+@frees_staging
 def forest_rating_rmse(
     spark: SparkSession,
     source: LineSource,
     output: str | None = None,
     trees: TreeSettings = RATING_FOREST,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Fit a random forest on each category's training LIBSVM files and report its test errors."""
-    parsed, rejected = inputs.vector_lines(spark, source)
+    parsed, rejected = inputs.vector_lines(spark, source, on_error)
     points = parsed.where(is_trainable(trees))
     training = points.where(inputs.TRAIN)
     with Store(spark, output).publish() as version:
@@ -76,6 +80,7 @@ def forest_rating_rmse(
     return _errors_by_category(predictions, training).drop("train_rmse")
 
 
+@frees_staging
 def decision_tree_regressor(
     spark: SparkSession,
     source: str,
@@ -89,6 +94,7 @@ def decision_tree_regressor(
     return predictions.select("point_id", "label", "predicted")
 
 
+@frees_staging
 def decision_tree_nodes(
     spark: SparkSession,
     source: str,
@@ -109,6 +115,7 @@ def decision_tree_nodes(
     )
 
 
+@frees_staging
 def random_forest_classifier(
     spark: SparkSession, source: str, output: str | None = None, trees: TreeSettings = RATING_FOREST
 ) -> DataFrame:
@@ -134,7 +141,7 @@ def forest_out_of_bag_error(
     training = inputs.labelled_points(spark, source).where(inputs.TRAIN).where(is_trainable(trees))
     unseen = F.expr(f"filter(leaves, leaf -> {bootstrap_copies(trees, 'leaf.tree_no')} = 0)")
     return (
-        Router(stage(fit_trees(training, trees)))
+        Router(fit_trees(training, trees))
         .route(training)
         .withColumn("votes", unseen["prediction"])
         .withColumn("predicted", majority(F.col("votes"))["value"])
@@ -150,6 +157,7 @@ def forest_out_of_bag_error(
     )
 
 
+@frees_staging
 def tree_depth_tuning(
     spark: SparkSession, source: str, folds: int = 3, depths: Sequence[int] = TUNED_DEPTHS
 ) -> DataFrame:
@@ -163,7 +171,7 @@ def tree_depth_tuning(
     is_held_out = F.pmod("point_id", F.lit(folds)) == F.col("fold")
     copies = fan_out(points, fold=range(folds + 1))
     settings = replace(REGRESSION_TREE, max_depth=max(depths))
-    nodes = stage(fit_trees(copies.where(is_train & ~is_held_out), settings, ["fold"]))
+    nodes = fit_trees(copies.where(is_train & ~is_held_out), settings, ["fold"])
 
     role = F.when(is_full, F.col("split")).when(is_train & is_held_out, "cv")
     scored = Router(nodes, ["fold"]).route(copies.withColumn("role", role).where(role.isNotNull()))
@@ -196,6 +204,7 @@ def tree_depth_tuning(
     return attach(report, best, []).select(*report.columns, chosen.alias("chosen"))
 
 
+@frees_staging
 def feature_split_gains(spark: SparkSession, source: str) -> DataFrame:
     """Rate each feature by the rating variance that its best single split explains."""
     points = read_table(spark, source, "labelled_points")

@@ -15,7 +15,7 @@ from starcast.operators.vocabulary import EXPORT_TERMS
 from starcast.plans import inputs
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Store, Version
-from starcast.staging import stage
+from starcast.staging import frees_staging, stage
 
 
 def _applied_events(feed: DataFrame, earlier: Version | None) -> DataFrame:
@@ -38,6 +38,7 @@ def merge_review_feed(spark: SparkSession, source: str, output: str | None = Non
         return version.write("reviews", merged)
 
 
+@frees_staging
 def merge_dictionary_update(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -69,6 +70,7 @@ def merge_dictionary_update(
     )
 
 
+@frees_staging
 def refresh_document_frequencies(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Tables that a stream appends to or updates, one version per micro-batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import Lookup, join_on
+from starcast.filesystem import Path
+from starcast.limits import BUCKET_ROWS
+from starcast.operators.joins import Lookup
 from starcast.operators.ordering import top_k
 from starcast.operators.rows import empty_table
 from starcast.sources.versions import Store, Version
@@ -25,50 +27,44 @@ def read_appended(store: Store, name: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with upserts and deletes, read as its last snapshot overlaid by later changes.
+    """A table with upserts and deletes: the newest row of each key among the versions' changes.
 
-    A micro-batch thus writes in proportion to its own size, not to the table's, except for one
-    in ``snapshot_every``. Until the first version is published the table holds ``initial``.
+    Every ``merge_every``-th version absorbs the changes of those before it, every
+    ``merge_every``-th of these absorbs the others, and so on, so a row is rewritten only
+    logarithmically often. Changes are hashed into buckets of bounded size, and a batch reads just
+    the buckets of its keys. Until the first version is published the table holds ``initial``.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
     initial: DataFrame
-    snapshot_every: int = 32
+    merge_every: int = 8
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The present rows; with ``matching``, only those whose keys occur, once, in it."""
-        reader = self.store.spark.read
-        snapshot, changed = self.initial, []
-        for version in self.store.versions():
-            if version.has(self.name):
-                snapshot = reader.schema(self.initial.schema).parquet(version.path(self.name))
-                break
-            changed.append(version.path(self._changes))
-        wanted = None
+        latest = self.store.latest()
+        if latest is None:
+            changes = self._as_changes(self.initial, -1)
+        else:
+            changes = self._scan(self._holders(0, latest.number), matching)
         if matching is not None:
             wanted = Lookup(matching.select(*self.keys), self.keys, popularity=F.lit(1))
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return wanted.join(rows, "left_semi") if wanted else rows
-
-        if not changed:
-            return narrowed(snapshot)
-        changes = narrowed(self.store.spark.read.parquet(*changed))
-        return self._overlay(narrowed(snapshot), top_k(changes, self.keys, [F.desc("_version")], 1))
+            changes = wanted.join(changes, "left_semi")
+        return self._newest(changes).where("NOT _deleted").select(self.initial.columns)
 
     def upsert(self, version: Version, rows: DataFrame, delete: Column | None = None) -> None:
         """Replace or add ``rows``, one per key; those that meet ``delete`` remove their key."""
-        changes = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.initial.schema),
-            (F.lit(False) if delete is None else delete).alias("_deleted"),
-            F.lit(version.number).alias("_version"),
-        )
-        if version.number % self.snapshot_every == 0:
-            version.write(self.name, self._overlay(self.read(), changes))
+        changes = stage(self._as_changes(rows, version.number, delete))
+        first = version.number + 1 - self._span(version.number)
+        if version.number == 0:
+            changes = changes.union(self._as_changes(self.initial, -1))
         else:
-            version.write(self._changes, changes)
+            changes = changes.union(self._scan(self._holders(first, version.number - 1)))
+        bits = (max(changes.count() - 1, 0) // BUCKET_ROWS.of(self.store.spark)).bit_length()
+        bucketed = changes.withColumn("bucket", self._bucket(bits)).repartition("bucket")
+        merged = self._newest(bucketed, "bucket")
+        version.write(self.name, merged if first else merged.where("NOT _deleted"), ["bucket"])
 
     def combined(self, increments: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
         """The increments merged with the present rows of their keys, ready for ``upsert``.
@@ -83,10 +79,45 @@ class KeyedTable:
             .agg(*(merges.get(name, F.sum)(name).alias(name) for name in values))
         )
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
+    def _span(self, number: int) -> int:
+        """How many versions' changes this version holds, its own included."""
+        span = 1
+        while (number + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _holders(self, first: int, last: int) -> Iterator[Version]:
+        """The versions that together hold the changes of those from ``first`` to ``last``."""
+        while last >= first:
+            yield self.store.version(last)
+            last -= self._span(last)
+
+    def _bucket(self, bits: int) -> Column:
+        """The last ``bits`` of the key's hash behind a 1, so that the name tells how many."""
+        keys = (F.col(key).cast(self.initial.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(1 << bits)) + (1 << bits)
+
+    def _scan(self, versions: Iterator[Version], matching: DataFrame | None = None) -> DataFrame:
+        spark, paths = self.store.spark, []
+        for folder in (version.path(self.name) for version in versions):
+            some_bucket = next(Path(spark, f"{folder}/bucket=*").matching_names(), "bucket=1")
+            bits = int(some_bucket.removeprefix("bucket=")).bit_length() - 1
+            if matching is None or not bits:
+                paths.append(folder)
+                continue
+            needed = matching.select(self._bucket(bits)).distinct().collect()
+            buckets = (f"{folder}/bucket={bucket}" for (bucket,) in needed)
+            paths += [bucket for bucket in buckets if Path(spark, bucket).exists()]
+        nothing = self._as_changes(self.initial.limit(0), -1)
+        reader = spark.read.schema(nothing.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else nothing
+
+    def _as_changes(self, rows: DataFrame, number: int, delete: Column | None = None) -> DataFrame:
+        return rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self.initial.schema),
+            (F.lit(False) if delete is None else delete).alias("_deleted"),
+            F.lit(number).alias("_version"),
+        )
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
+    def _newest(self, changes: DataFrame, *within: str) -> DataFrame:
+        return top_k(changes, [*within, *self.keys], [F.desc("_version")], 1).drop("place")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.lines import parse_vector_line
 from starcast.operators.rows import with_fields
-from starcast.sources.line_files import locate_lines, rejected_lines, scan_files
+from starcast.sources.line_files import REJECT, rejected_lines, scan_files
 from starcast.staging import stage
 
 
@@ -20,14 +20,14 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines, parse_vector_line(F.col("line")))
 
 
-def sort_out_vector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sort_out_vector_lines(lines: DataFrame, on_error: str = REJECT) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines once into points, whose ``point_id`` is the line's, and rejected lines."""
     is_ok = F.col("status") == "ok"
     parsed = stage(parse_vector_lines(lines).withColumn("line", F.when(~is_ok, F.col("line"))))
     points = parsed.where(is_ok).select(
         F.col("line_id").alias("point_id"), "category", "split", "label", "features"
     )
-    return points, rejected_lines(parsed)
+    return points, rejected_lines(parsed, on_error)
 
 
 def write_vector_lines(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -37,7 +37,8 @@ def write_vector_lines(lines: DataFrame, folder: str, partition_by: Sequence[str
 
 def confirm_written(expected: DataFrame, folder: str) -> None:
     """Read a folder back and fail unless each ``split`` has the expected lines and ``n_pairs``."""
-    files = locate_lines(scan_files(expected.sparkSession, folder))
+    split = F.regexp_extract("file_name", "/split=([^/]*)/[^/]*$", 1)
+    files = scan_files(expected.sparkSession, folder).withColumn("split", split)
     found = parse_vector_lines(files).where(F.col("status") == "ok")
     surplus = found.select("split", F.lit(1).alias("lines"), F.size("features").alias("pairs"))
     differences = (

@@ -1,18 +1,19 @@
 """Raw lines of review or vector files, from text files or from a table of such lines.
 
 Lines have ``line_id``, ``file_name``, ``category``, ``split``, ``line_no`` and ``line``. Text
-files lie in ``<split>/<category>/`` folders, with or without ``split=`` and ``category=`` in
-their names, where the split is ``train`` or ``test``.
+files get their category and split from their folders; see ``layouts``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.lines import is_bad
 from starcast.operators.joins import Lookup
 from starcast.operators.ordering import sums_before
-from starcast.operators.rows import spread
+from starcast.operators.rows import spread, with_fields
+from starcast.sources.layouts import ANY_SPLIT, placement, root_of, unescape
 from starcast.sources.tables import has_table, read_table
 from starcast.sources.versions import Store
 from starcast.staging import stage
@@ -20,14 +21,12 @@ from starcast.staging import stage
 # The folder of a published version that holds its text files.
 FILES = "files"
 
-# The category and split of files whose path names none.
-DEFAULT_CATEGORY = "all"
-DEFAULT_SPLIT = "train"
+# What a job does with a bad line: set it aside and go on, or stop before anything is published.
+REJECT, FAIL = "reject", "fail"
 
-_LAYOUT = r"/(?:split=)?(train|test)/(?:([^/]+)/)?[^/]+$"
 
-# What Spark calls the partition of an empty string.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+class BadInput(ValueError):
+    """A line breaks the format of its file."""
 
 
 @dataclass(frozen=True)
@@ -48,55 +47,48 @@ def read_lines(spark: SparkSession, source: LineSource, table: str) -> DataFrame
     it is the output of a job, and else as a tree of text files.
     """
     if isinstance(source, SplitFiles):
-        train = locate_lines(scan_files(spark, source.train), "train")
-        return number_lines(train.union(locate_lines(scan_files(spark, source.test), "test")))
+        train = scan_files(spark, source.train, "train")
+        lines = number_lines(train.union(scan_files(spark, source.test, "test")))
+        _require_common_category(lines, source)
+        return lines
     if has_table(spark, source, table):
         return spread(read_table(spark, source, table))
     published = Store(spark, source).latest()
     location = published.path(FILES) if published else source
-    return number_lines(locate_lines(scan_files(spark, location)))
+    split = ANY_SPLIT if table == "new_review_lines" else None
+    return number_lines(scan_files(spark, location, split))
 
 
-def scan_files(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location, recursiveFileLookup=True)
+def scan_files(spark: SparkSession, location: str, split: str | None = None) -> DataFrame:
+    return locate_lines(spark.read.text(location, recursiveFileLookup=True), location, split)
 
 
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def locate_lines(text: DataFrame, split: str | None = None) -> DataFrame:
-    """Name the file, block, category and split of each line of a batch or streaming text scan."""
-    file_name = _unescape(F.col("_metadata.file_path"))
-    named_split, folder = (
-        F.nullif(F.regexp_extract(file_name, _LAYOUT, group), F.lit("")) for group in (1, 2)
-    )
-    value = F.replace(F.substring_index(folder, "=", -1), F.lit(_EMPTY_PARTITION))
-    partition = F.when(folder.startswith("category="), _unescape(value))
+def locate_lines(text: DataFrame, location: str, split: str | None = None) -> DataFrame:
+    """Name the file, block and root of each line of a batch or streaming scan of ``location``."""
     return text.select(
-        file_name.alias("file_name"),
+        unescape(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.coalesce(partition, folder, F.lit(DEFAULT_CATEGORY)).alias("category"),
-        F.coalesce(F.lit(split), named_split, F.lit(DEFAULT_SPLIT)).alias("split"),
+        root_of(text.sparkSession, location, split).alias("root"),
         F.col("value").alias("line"),
     )
 
 
 def number_lines(located: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give located lines, still in scan order, a ``line_no`` and a consecutive ``line_id``.
+    """Give located lines, still in scan order, their place and a consecutive ``line_id``.
 
     Each block of a file is numbered by the task that reads it and then shifted by the sizes of
     the blocks before it, so no file has to pass through one task.
     """
     lines = stage(located.withColumn("position", F.monotonically_increasing_id()))
-    block = ["file_name", "block_start"]
+    block = ["file_name", "root", "block_start"]
     sizes = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("position").alias("start"))
     offsets = sums_before(sizes, [], block, {"before": "size"}).withColumn(
-        "before_file", F.min("before").over(Window.partitionBy("file_name"))
+        "before_file", F.min("before").over(Window.partitionBy("file_name", "root"))
     )
+    placed = with_fields(offsets, placement(F.col("file_name"), F.col("root")))
     ordinal = F.col("before") + F.col("position") - F.col("start")
     return (
-        Lookup(stage(offsets), block, F.col("size"))
+        Lookup(stage(placed), block, F.col("size"))
         .join(spread(lines.select("position", *located.columns)))
         .select(
             (ordinal + first_id).alias("line_id"),
@@ -109,8 +101,26 @@ def number_lines(located: DataFrame, first_id: int = 0) -> DataFrame:
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines whose ``status`` is not ``ok``, with what it takes to find them again."""
+def rejected_lines(parsed: DataFrame, on_error: str = REJECT) -> DataFrame:
+    """The parsed lines whose ``status`` is not ``ok``, with what it takes to find them again.
+
+    If ``on_error`` is ``fail``, the first bad one raises ``BadInput`` instead.
+    """
+    if on_error not in (REJECT, FAIL):
+        raise ValueError(f"on_error must be {REJECT} or {FAIL}")
+    if on_error == FAIL:
+        bad = parsed.where(is_bad(F.col("status"))).select("file_name", "line_no", "status")
+        if first := bad.orderBy(bad.columns).first():
+            raise BadInput(f"{first.file_name}, line {first.line_no}: {first.status}")
     return parsed.where(F.col("status") != "ok").select(
         "line_id", "file_name", "line_no", "status", "line"
     )
+
+
+def _require_common_category(lines: DataFrame, source: SplitFiles) -> None:
+    """Refuse two locations whose folders would leave every test line without a model."""
+    splits = F.sort_array(F.collect_set("split")).alias("splits")
+    distinct = lines.groupBy("category").agg(splits).select("splits").distinct()
+    kinds = {tuple(row.splits) for row in distinct.collect()}
+    if kinds == {("train",), ("test",)}:
+        raise ValueError(f"{source.train} and {source.test} have no category folder in common")

@@ -6,7 +6,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.analyzer import Analyzer
+from starcast.functions.weighting import inverse_document_frequency
+from starcast.operators.analyzer import PLAIN, Analyzer
 from starcast.operators.bayes import BayesModel, classes_of, sum_by_class
 from starcast.operators.joins import join_on
 from starcast.operators.rows import one_row
@@ -31,20 +32,28 @@ def vocabulary_tables(
     }
 
 
+def read_vocabulary(version: Version) -> DataFrame:
+    """A stored vocabulary as a ``Vectorizer`` takes it; pruned terms count as in every document."""
+    terms = version.read("dictionary").join(version.read("frequencies"), "term_id", "left")
+    idf = inverse_document_frequency(F.col("df"), F.col("n_docs"))
+    return stage(terms.withColumn("idf", idf).fillna(2**62, ["df"]))
+
+
 def analysis_tables(analyzer: Analyzer, settings: TermSettings) -> dict[str, DataFrame]:
     """How texts became terms, stored with a model so that new texts can go the same way."""
     spark = analyzer.stop_words.sparkSession
-    choices = analyzer.stemmed, settings.max_ngram
+    choices = analyzer.stemmed, settings.max_ngram, analyzer.tokenizer
     return {
         "stop_words": analyzer.stop_words,
-        "analysis": one_row(spark, choices, "stemmed boolean, max_ngram int"),
+        "analysis": one_row(spark, choices, "stemmed boolean, max_ngram int, tokenizer string"),
     }
 
 
 def read_analysis(version: Version) -> tuple[Analyzer, int]:
     """The analyzer and the ``max_ngram`` with which a stored model was trained."""
-    stemmed, max_ngram = version.read("analysis").first()
-    return Analyzer(version.read("stop_words"), stemmed), max_ngram
+    choices = version.read("analysis").first().asDict()
+    tokenizer = choices.get("tokenizer", PLAIN)
+    return Analyzer(version.read("stop_words"), choices["stemmed"], tokenizer), choices["max_ngram"]
 
 
 def label_index(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,4 +129,5 @@ class BayesTables:
         known = known_terms(self.dictionary, self.frequencies, by)
         terms = join_on(known, weights, [*by, "term_id"], "full").drop("term_id", "n_docs")
         labels = self.label_index.select(*by, "stars", F.lit(None).cast("bigint").alias("n_train"))
-        return BayesModel(stage(terms), labels, classes, by)
+        pruned = join_on(self.dictionary, self.frequencies, [*by, "term_id"], "left_anti")
+        return BayesModel(stage(terms), labels, classes, by, pruned)

@@ -22,6 +22,10 @@ SCHEMAS = {
     ),
     "review_lines": _LINES,
     "vector_lines": _LINES,
+    "new_review_lines": (
+        "line_id bigint, file_name string, line_no bigint, category string, has_stars boolean,"
+        " line string"
+    ),
     "labelled_points": f"point_id bigint, split string, label double, features array<{ENTRY_TYPE}>",
     "prediction_log": "doc_id bigint, model string, category string, stars int, predicted double",
     "stop_words": "word string",

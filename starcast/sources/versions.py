@@ -3,7 +3,8 @@
 A run writes its tables to ``<location>/version=<number>-<attempt>/table=<name>`` and marks its
 version complete as its last step. Readers take the newest complete version. So a rerun replaces
 earlier output without touching it, and a run that stops midway is never read. The folders are
-named like partitions so that one scan can span the versions of a stream.
+named like partitions so that one scan can span the versions of a stream. For other programs,
+the file ``<location>/_CURRENT`` holds the folder name of the version that was published last.
 """
 
 import re
@@ -63,9 +64,9 @@ class Store:
         default = f"starcast-output/{uuid4().hex}"
         self.location = (location or f"{shared_folder(spark)}/{default}").rstrip("/")
 
-    def versions(self) -> Iterator[Version]:
-        """The complete versions, newest first and one per number."""
-        names = Path(self.spark, f"{self.location}/version=*").matching_names()
+    def versions(self, numbers: str = "*") -> Iterator[Version]:
+        """The complete versions that match a glob of numbers, newest first and one per number."""
+        names = Path(self.spark, f"{self.location}/version={numbers}-*").matching_names()
         previous = None
         for match in filter(None, map(_VERSION_NAME.fullmatch, names)):
             version = Version(self.spark, f"{self.location}/{match[0]}", int(match[1]))
@@ -73,6 +74,11 @@ class Store:
                 previous = version.number
                 yield version
 
+    def version(self, number: int) -> Version:
+        for version in self.versions(f"{number:010d}"):
+            return version
+        raise FileNotFoundError(f"no complete version {number} in {self.location}")
+
     def latest(self) -> Version | None:
         return next(self.versions(), None)
 
@@ -89,10 +95,11 @@ class Store:
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
-        folder = f"{self.location}/version={number:010d}-{uuid4().hex[:12]}"
-        version = Version(self.spark, folder, number)
+        name = f"version={number:010d}-{uuid4().hex[:12]}"
+        version = Version(self.spark, f"{self.location}/{name}", number)
         yield version
         version.marker.touch()
+        Path(self.spark, f"{self.location}/_CURRENT").write_text(name)
 
 
 def publish_table(frame: DataFrame, location: str | None, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from starcast.operators.trees.routing import Router
 from starcast.plans import inputs
 from starcast.sources.keyed_tables import read_appended
 from starcast.sources.libsvm import sort_out_vector_lines
-from starcast.sources.line_files import rejected_lines
+from starcast.sources.line_files import REJECT, rejected_lines
 from starcast.sources.review_files import accepted_reviews, parse_review_lines
 from starcast.sources.versions import Store, Version
 from starcast.streaming.runner import CATCH_UP, Pace, run_line_stream
@@ -17,14 +17,18 @@ VOTES_SCHEMA = "line_id bigint, label double, predicted double, n_votes int"
 
 
 def stream_ingest_review_lines(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Load arriving review lines, each exactly once, into a typed table or the quarantine."""
     store = Store(spark, output)
 
     def ingest(lines: DataFrame, version: Version) -> None:
         version.write("reviews", accepted_reviews(lines), partition_by=["category", "split"])
-        version.write("quarantine", rejected_lines(parse_review_lines(lines)))
+        version.write("quarantine", rejected_lines(parse_review_lines(lines), on_error))
 
     run_line_stream(spark, source, "review_lines", store, ingest, pace)
     return read_appended(store, "reviews", REVIEWS_SCHEMA).fillna("", ["category"])
@@ -36,13 +40,14 @@ def stream_forest_predict(
     output: str | None = None,
     model: str | None = None,
     pace: Pace = CATCH_UP,
+    on_error: str = REJECT,
 ) -> DataFrame:
     """Classify arriving LIBSVM lines with the stored forest and quarantine the invalid ones."""
     store = Store(spark, output)
     forest = Router(inputs.stored_trees(spark, source, "forest", model))
 
     def classify(lines: DataFrame, version: Version) -> None:
-        points, rejected = sort_out_vector_lines(lines)
+        points, rejected = sort_out_vector_lines(lines, on_error)
         votes = forest.predict_vote(points).select(
             F.col("point_id").alias("line_id"), "label", "predicted", "n_votes"
         )

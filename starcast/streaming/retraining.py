@@ -55,16 +55,19 @@ def stream_retrain_and_swap(
     fit reach ``refit_share`` of its training set, dictionary and weights are fitted anew on the
     reviews as they then stand. The refit goes live if it beats the live model on the same
     hold-out reviews. The result lists every model with its trial and marks the live one.
+
+    Every refit is kept in the version of its batch. Only winners reach ``<output>/models``, so
+    that location always loads the live model.
     """
     service = _Retraining(spark, source, Store(spark, output), refit_share)
     feed = feed_events(spark, source, pace, "true", service.events.initial.drop("event_id").columns)
-    run_stream(feed, service.store, service.take_batch, pace)
+    run_stream(feed, service.store, service.take_batch, pace, follow_up=service.promote)
     is_current = F.col("model_version") == service.progress().live_version
     return service.trials().withColumn("is_live", is_current)
 
 
 class _Retraining:
-    """Each model is a version of ``models``; each batch's version records which one is live."""
+    """The winner of batch ``b`` is version ``b + 1`` of ``models``, after the first model."""
 
     def __init__(self, spark: SparkSession, source: str, store: Store, refit_share: float):
         self.spark = spark
@@ -76,11 +79,12 @@ class _Retraining:
         no_events = empty_table(spark, SCHEMAS["review_feed"])
         self.events = KeyedTable(store, "events", ["review_id"], no_events)
         if self.models.latest() is None:
-            self._fit_and_try(self.stored_reviews, live=None)
+            with self.models.publish(0) as version:
+                self._fit_and_try(self.stored_reviews, None, version, model_version=0)
 
     def trials(self) -> DataFrame:
         """The first model's trial and those of the refits in complete batches."""
-        first = self._model(0).read("trial")
+        first = self.models.version(0).read("trial")
         return first.union(read_appended(self.store, "trial", TRIALS_SCHEMA))
 
     def progress(self) -> Row:
@@ -91,7 +95,7 @@ class _Retraining:
 
     def take_batch(self, events: DataFrame, version: Version) -> None:
         live_version, waiting = self.progress()
-        live = BayesTables.load(self._model(live_version)).model().classifier()
+        live = BayesTables.load(self.models.current()).model().classifier()
         texts = events.where(is_live()).select("event_id", "review_id", "stars", "text")
         predictions = live.predict(self.analyzer.words(texts), BAYES_TERMS.max_ngram).select(
             *texts.drop("text").columns, "predicted", F.lit(live_version).alias("model_version")
@@ -101,19 +105,27 @@ class _Retraining:
         self.events.upsert(version, deciding_events(newest.unionByName(self.events.read(newest))))
 
         waiting += texts.where(inputs.RATED).count()
-        last_fit = self.trials().agg(F.max_by("n_train", "model_version")).first()[0]
-        if waiting and waiting >= self.refit_share * last_fit:
+        last_fit = self.trials().orderBy(F.desc("model_version")).first()
+        if waiting and waiting >= self.refit_share * last_fit.n_train:
             deciding = deciding_events(newest.unionByName(self.events.read()))
-            trial = self._fit_and_try(apply_events(self.stored_reviews, deciding), live)
-            version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
+            reviews = apply_events(self.stored_reviews, deciding)
+            trial = self._fit_and_try(reviews, live, version, last_fit.model_version + 1)
             live_version = trial.model_version if trial.promoted else live_version
             waiting = 0
         version.write("progress", one_row(self.spark, (live_version, waiting), _PROGRESS_SCHEMA))
 
-    def _model(self, number: int) -> Version:
-        return next(version for version in self.models.versions() if version.number == number)
-
-    def _fit_and_try(self, reviews: DataFrame, live: BayesClassifier | None) -> Trial:
+    def promote(self) -> None:
+        """Publish the refit of the last complete batch if it won and is not published yet."""
+        batch = self.store.current()
+        is_due = self.models.current().number <= batch.number and batch.has("trial")
+        if is_due and batch.read("trial").first().promoted:
+            with self.models.publish(batch.number + 1) as version:
+                others = {name: batch.read(name) for name in ("stop_words", "analysis", "trial")}
+                BayesTables.load(batch).save(version, **others)
+
+    def _fit_and_try(
+        self, reviews: DataFrame, live: BayesClassifier | None, version: Version, model_version: int
+    ) -> Trial:
         drawn = F.pmod(F.xxhash64("review_id"), F.lit(HOLDOUT_EVERY)) == 0
         texts = reviews.where(inputs.RATED).select(
             F.col("review_id").alias("doc_id"),
@@ -127,17 +139,16 @@ class _Retraining:
         def error_of(classifier: BayesClassifier) -> float | None:
             return classifier.predict(holdout, BAYES_TERMS.max_ngram).agg(rmse()).first()[0]
 
-        def fit(version: Version) -> tuple[int, float | None]:
+        def fit() -> tuple[int, float | None]:
             analysis = analysis_tables(self.analyzer, BAYES_TERMS)
             tables = BayesTables.fit(training, BAYES_TERMS).save(version, **analysis)
             return tables.frequencies.count(), error_of(tables.model().classifier())
 
-        with self.models.publish() as version:
-            (n_terms, error), to_beat, n_train, n_holdout = side_by_side(
-                lambda: fit(version), lambda: live and error_of(live), training.count, holdout.count
-            )
-            is_better = error is not None and (to_beat is None or error < to_beat)
-            promoted = live is None or is_better
-            trial = Trial(version.number, n_train, n_terms, n_holdout, error, to_beat, promoted)
-            version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
+        (n_terms, error), to_beat, n_train, n_holdout = side_by_side(
+            fit, lambda: live and error_of(live), training.count, holdout.count
+        )
+        is_better = error is not None and (to_beat is None or error < to_beat)
+        promoted = live is None or is_better
+        trial = Trial(model_version, n_train, n_terms, n_holdout, error, to_beat, promoted)
+        version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
         return trial

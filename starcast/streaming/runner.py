@@ -64,10 +64,12 @@ def run_stream(
     handle: BatchHandler,
     pace: Pace,
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+    follow_up: Callable[[], None] | None = None,
 ) -> None:
     """Call ``handle`` for each micro-batch and publish what it wrote as the batch's version.
 
     ``prepare`` may transform a batch, given its number, before it is staged for ``handle``.
+    ``follow_up`` runs once the version is complete, and again if the batch is replayed.
 
     After a stop Spark replays the unfinished batch. If its version is complete, the batch is only
     consumed, to rebuild the stream's state; if not, it is redone on top of the version before.
@@ -83,6 +85,8 @@ def run_stream(
             if latest is None or latest.number < batch_id:
                 with store.publish(batch_id) as version:
                     handle(spread(rows), version)
+            if follow_up:
+                follow_up()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -99,7 +103,7 @@ def run_line_stream(
         run_stream(stream_table(spark, source, table, pace.files_per_batch), store, handle, pace)
         return
     files = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    stream = locate_lines(files.text(source, recursiveFileLookup=True))
+    stream = locate_lines(files.text(source, recursiveFileLookup=True), source)
 
     def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return number_lines(batch, batch_id * LINES_PER_BATCH)

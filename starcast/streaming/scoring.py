@@ -14,13 +14,15 @@ from starcast.staging import stage
 from starcast.streaming.runner import CATCH_UP, Pace, feed_events, run_stream
 
 PREDICTIONS_SCHEMA = "event_id bigint, review_id bigint, stars int, predicted int"
-DAYS_SCHEMA = "event_day date, n bigint, n_blind bigint, squared_errors double, rmse double"
+DAYS_SCHEMA = (
+    "event_day date, n bigint, n_blind bigint, n_scored bigint, squared_errors double, rmse double"
+)
 LAST_EVENTS_SCHEMA = (
     "review_id bigint, event_id bigint, event_at timestamp_ntz, kind string,"
     " business_id bigint, stars int, predicted int"
 )
 BUSINESSES_SCHEMA = (
-    "business_id bigint, n_reviews bigint, sum_predicted bigint, n_rated bigint,"
+    "business_id bigint, n_reviews bigint, n_scored bigint, sum_predicted bigint, n_rated bigint,"
     " sum_stars bigint, mean_predicted double, mean_stars double"
 )
 
@@ -32,7 +34,7 @@ def stream_predict_ratings(
     model: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Predict a rating for each posted or edited review as it arrives."""
+    """Predict a rating for each posted or edited review as it arrives; null without a model."""
     store = Store(spark, output)
     stored = inputs.StoredBayes.load(spark, source, model)
     event = ["event_id", "review_id", "stars"]
@@ -64,16 +66,17 @@ def stream_daily_rmse(
             .agg(
                 F.count("*").alias("n"),
                 F.count_if(F.col("n_terms") == 0).alias("n_blind"),
+                F.count("predicted").alias("n_scored"),
                 F.sum(squared_error()).alias("squared_errors"),
             )
         )
-        rmse = F.sqrt(F.col("squared_errors") / F.col("n"))
+        rmse = F.sqrt(F.try_divide("squared_errors", "n_scored"))
         days.upsert(version, days.combined(figures).withColumn("rmse", rmse))
 
     rated_posts = "kind = 'post' AND stars IS NOT NULL AND event_at IS NOT NULL"
     columns = ["event_at", "stars", "text", *stored.keys]
     run_stream(feed_events(spark, source, pace, rated_posts, columns), store, add_to_days, pace)
-    return days.read().drop("squared_errors")
+    return days.read().drop("n_scored", "squared_errors")
 
 
 def stream_business_ratings(
@@ -105,7 +108,7 @@ def stream_business_ratings(
         moves = _contributions(after, 1).union(_contributions(before, -1))
         totals = businesses.combined(moves).withColumns(
             {
-                "mean_predicted": F.try_divide("sum_predicted", "n_reviews"),
+                "mean_predicted": F.try_divide("sum_predicted", "n_scored"),
                 "mean_stars": F.try_divide("sum_stars", "n_rated"),
             }
         )
@@ -123,6 +126,7 @@ def _contributions(deciding: DataFrame, sign: int) -> DataFrame:
         .groupBy("business_id")
         .agg(
             (sign * F.count("*")).alias("n_reviews"),
+            (sign * F.count("predicted")).alias("n_scored"),
             (sign * F.sum("predicted")).alias("sum_predicted"),
             (sign * F.count("stars")).alias("n_rated"),
             (sign * F.sum("stars")).alias("sum_stars"),

@@ -58,6 +58,7 @@ def write_awkward_tables(folder: Path) -> str:
         "prediction_log": _prediction_log(random),
         "saved_tree_nodes": _trees(random),
         **_bayes_model(random),
+        "new_review_lines": _new_lines(random),
     }
     for name, rows in tables.items():
         write_rows(folder, name, rows)
@@ -160,6 +161,25 @@ def _review_lines(random: Random) -> list[dict]:
     return _files(random, usual, odd, ["hotels", "laundry", "50%/off: a+b"])
 
 
+def _new_lines(random: Random) -> list[dict]:
+    rated = [f"{stars},{_text(random, stars)}" for stars in (1, 2, 3, 4, 5) * 2]
+    files = [
+        ("clean", "hotels", True, ["stars,text", *rated]),
+        ("Clean", "boating", True, rated[:2]),
+        ("header only", "hotels", True, ["stars,text"]),
+        ("mixed", "laundry", True, [*rated, "stars,text", *ODD_REVIEW_LINES]),
+        ("unrated", "hotels", False, ["1,000 words", *(line[2:] for line in rated), *ODD_TEXTS]),
+        ("unsorted", None, False, ["stars,text", "2, maybe 3", "awful"]),
+    ]
+    ids = count(-20, 3)
+    return [
+        {"line_id": next(ids), "file_name": name, "category": category, "has_stars": has_stars}
+        | {"line_no": line_no, "line": line}
+        for name, category, has_stars, lines in files
+        for line_no, line in enumerate(lines, start=1)
+    ]
+
+
 def _weights(random: Random, stars: int) -> dict[int, float]:
     features = {random.choice([stars, stars, 6]), *random.choices(range(1, 13), k=3)}
     return {feature: random.choice([0.0, 0.5, 1.0, 1.0, 1.5, 2.0]) for feature in sorted(features)}

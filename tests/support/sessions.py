@@ -24,5 +24,6 @@ def tight(spark: SparkSession) -> SparkSession:
             limits.INLINE_ROWS.setting: 1,
             limits.BROADCAST_NODES.setting: 20,
             limits.TASK_ENTRIES.setting: 150,
+            limits.BUCKET_ROWS.setting: 40,
         },
     )

@@ -2,13 +2,14 @@
 
 import gzip
 from collections import Counter
+from math import log, log2, sqrt
 from pathlib import Path
 
 import pytest
 
-from starcast.plans import export, files
+from starcast.plans import export, files, loading
 from starcast.sources.libsvm import confirm_written
-from starcast.sources.line_files import FILES, read_lines
+from starcast.sources.line_files import FILES, BadInput, SplitFiles, read_lines
 from starcast.sources.versions import Store
 from tests.support.compare import assert_rows, tuples
 from tests.support.sessions import session_with
@@ -38,6 +39,129 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "source, places",
+    [
+        (
+            "test/data",
+            {
+                "test/data/train/hotels/a.csv": ("hotels", "train"),
+                "test/data/test/hotels/2024/q.csv": ("hotels", "test"),
+                "test/data/pets/test/b.csv": ("pets", "test"),
+                "test/data/year=2024/split=test/category=a%2Fb/c.csv": ("a/b", "test"),
+            },
+        ),
+        ("x/test/hotels/q.csv", {"x/test/hotels/q.csv": ("hotels", "test")}),
+        ("x/*/hotels", {"x/test/hotels/2024/q.csv": ("hotels", "test")}),
+        (
+            ("x/train", "x/holdout"),
+            {
+                "x/train/hotels/a.csv": ("hotels", "train"),
+                "x/holdout/hotels/2024/b.csv": ("hotels", "test"),
+            },
+        ),
+        (
+            ("TrainingData", "TestData"),
+            {
+                f"{folder}/{category}/a.csv": (category, split)
+                for folder, split in {"TrainingData": "train", "TestData": "test"}.items()
+                for category in ("hotels", "services")
+            },
+        ),
+    ],
+)
+def test_folders_below_the_location_give_category_and_split(spark, tmp_path, source, places):
+    for name in places:
+        write_text(tmp_path / name, [name])
+    if isinstance(source, tuple):
+        located = SplitFiles(*(f"{tmp_path}/{part}" for part in source))
+    else:
+        located = f"{tmp_path}/{source}"
+    lines = read_lines(spark, located, "review_lines").select("line", "category", "split")
+    assert_rows(lines, [(name, *place) for name, place in places.items()])
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["train/hotels/a.csv", "holdout/hotels/b.csv"],
+        ["train/hotels/a.csv", "b.csv"],
+        ["train/hotels/test/a.csv"],
+        ["2024/train/hotels/a.csv"],
+        ["hotels_train.csv", "hotels_test.csv"],
+    ],
+)
+def test_a_doubtful_layout_is_refused(spark, tmp_path, names):
+    for name in names:
+        write_text(tmp_path / name, ["5,fine"])
+    with pytest.raises(Exception, match=f"{names[-1]} leaves its (split|category) in doubt"):
+        read_lines(spark, str(tmp_path), "review_lines")
+
+
+def test_two_locations_need_a_common_category(spark, tmp_path):
+    write_text(tmp_path / "learn" / "hotels" / "a.csv", ["5,fine"])
+    source = SplitFiles(f"{tmp_path}/learn", write_text(tmp_path / "b.csv", ["5,fine"]))
+    with pytest.raises(ValueError, match="no category folder in common"):
+        read_lines(spark, source, "review_lines")
+
+
+@pytest.mark.parametrize(
+    "job, good, reason",
+    [
+        (files.read_review_lines, ["stars,text", "5,fine"], "no_comma"),
+        (files.read_libsvm, ["# note", "5 1:1"], "malformed"),
+        (loading.convert_legacy_vectors, ["", "5 3:1 0:2"], "malformed"),
+    ],
+)
+def test_failing_on_a_bad_line_leaves_earlier_output(spark, tmp_path, output, job, good, reason):
+    job(spark, write_text(tmp_path / "a.txt", good), output, on_error="fail")
+    before = set(Path(output).rglob("*"))
+    # The broken lines are made up for the test.
+    broken = write_text(tmp_path / "b.txt", [*good, "oops", "x,y"])
+    with pytest.raises(BadInput, match=f"b.txt, line 3: {reason}"):
+        job(spark, broken, output, on_error="fail")
+    assert set(Path(output).rglob("*")) == before
+
+
+def test_a_failed_file_leaves_no_row_and_a_rerun_repeats_none(spark, tmp_path, output):
+    write_text(tmp_path / "in" / "a.csv", ["stars,text", "5,fine", "5,fine"])
+    write_text(tmp_path / "in" / "b.csv", ["4,good", "", "x,y"])
+    with pytest.raises(ValueError, match="kind must be"):
+        loading.strict_load_files(spark, f"{tmp_path}/in", output)
+    for _ in range(2):
+        report = loading.strict_load_files(spark, f"{tmp_path}/in", output, kind="review_lines")
+    outcomes = [("loaded", 3, 0, None, None, 2), ("failed", 3, 2, 2, "blank", 0)]
+    assert_rows(report.drop("source", "file_name"), outcomes)
+    loaded = Store(spark, output).current().read("review_lines")
+    assert_rows(loaded.select("line_no", "stars", "text"), [(2, 5, "fine"), (3, 5, "fine")])
+
+
+def test_converted_vectors_are_valid_libsvm(spark, tmp_path, output):
+    # The broken lines are made up for the test.
+    lines = [" +1  10:5. 0:-.5 009:0 ", "4", "2 2147483646:2E-3", "3 1:1 01:2", "3 2147483647:1"]
+    write_text(tmp_path / "in" / "test" / "pets" / "a.txt", lines)
+    loading.convert_legacy_vectors(spark, f"{tmp_path}/in", output)
+    converted = ["+1 1:-.5 10:0 11:5.", "4", "2 2147483647:2E-3"]
+    written = read_lines(spark, output, "vector_lines").select("category", "split", "line")
+    assert_rows(written, [("pets", "test", line) for line in converted])
+    assert files.read_libsvm(spark, output, on_error="fail").count() == 5
+    assert_rows(Store(spark, output).current().read("rejected").select("line_no"), [(4,), (5,)])
+
+
+def test_legacy_export_of_a_hand_worked_file(spark, tmp_path):
+    # Only a line's last word is stemmed, and only if no comma cuts the text before it. That leaves
+    # "rooms room", "rooms", "room" and "other", of which "room" and "rooms" occur twice.
+    lines = ["stars,text", "5,Rooms rooms", "1,rooms, more rooms", "3,rooms", "2,other"]
+    found = export.tfidf_export_legacy(spark, write_text(tmp_path / "a.csv", lines))
+    raw = 1 + log(3 / (2 + 1))
+    alone, paired = log2(1 + raw) / raw, log2(1 + raw) / (sqrt(2) * raw)
+    assert_rows(
+        found.select("stars", "term", "feature", "weight"),
+        [(5, "room", 1, paired), (5, "rooms", 2, paired)]
+        + [(1, "rooms", 2, alone), (3, "room", 1, alone)],
+    )
+
+
 def test_rejected_lines_can_be_found_again(spark, tmp_path, output):
     # The broken lines are made up for the test.
     path = write_text(tmp_path / "in" / "a.csv", ["stars,text", "5,fine, really", "", "4", "x,y"])

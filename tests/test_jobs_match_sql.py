@@ -26,6 +26,9 @@ def test_job_matches_sql(spark, tables, name, source):
         "category_transfer_rmse",
         "feature_split_gains",
         "saved_forest_predict",
+        "tfidf_weights",
+        "merge_dictionary_update",
+        "refresh_document_frequencies",
     ],
 )
 def test_large_scale_routes_give_the_same_result(spark, awkward, name):
@@ -45,7 +48,11 @@ def test_no_training_rows(spark, awkward, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["bayes_predict", "merge_dictionary_update", "saved_tree_predict", "stream_new_terms"]
+    "name",
+    [
+        *("bayes_predict", "merge_dictionary_update", "saved_tree_predict", "stream_new_terms"),
+        *("strict_load_files", "convert_legacy_vectors"),
+    ],
 )
 def test_empty_tables(spark, awkward, tmp_path, name):
     folder = copy_tables(awkward, tmp_path, **dict.fromkeys(SCHEMAS, []))

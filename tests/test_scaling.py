@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators.bayes import BayesModel
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.ordering import dense_ids, sums_before
+from starcast.operators.vocabulary import SINGLE_WORDS
 from starcast.plans import bayes_scoring, features, text
+from starcast.sources.models import BayesTables
 from starcast.staging import stage
 from tests.support.compare import assert_rows, tuples
 from tests.support.sessions import tight
@@ -56,9 +59,36 @@ def test_scoring_reads_only_what_it_needs_and_never_shuffles_terms(spark, sample
 
 
 @pytest.mark.parametrize(
-    "job", [text.word_ngrams, features.vectorize_unseen, bayes_scoring.bayes_class_scores]
+    "job",
+    [
+        *(text.word_ngrams, text.remove_stop_words),
+        *(features.vectorize_unseen, bayes_scoring.bayes_class_scores),
+    ],
 )
 def test_texts_are_tokenized_once_and_inside_the_jvm(spark, sample, capsys, job):
     plan = plan_of(job(spark, sample), capsys)
     assert plan.count("regexp_extract_all") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("job", [features.vectorize_unseen, bayes_scoring.bayes_class_scores])
+def test_a_large_vocabulary_joins_words_that_were_tokenized_before(spark, sample, capsys, job):
+    plan = plan_of(job(tight(spark), sample), capsys)
+    assert "SortMergeJoin" in plan
+    assert "regexp_extract_all" not in plan
+
+
+@pytest.mark.parametrize("job", [features.term_frequencies, features.tfidf_weights])
+def test_listing_weights_needs_no_second_join(spark, awkward, capsys, job):
+    assert not re.search("Join|regexp_extract_all", plan_of(job(spark, awkward), capsys))
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_term_in_every_document_never_enters_the_shuffle(spark, stored):
+    words = "array('everywhere', concat('word', id % 100)) AS words"
+    documents = tight(spark).range(200).selectExpr("id AS doc_id", "int(id % 2) AS stars", words)
+    fitted = (BayesTables if stored else BayesModel).fit(documents, SINGLE_WORDS)
+    weights = (fitted.model() if stored else fitted).classifier().weights
+    hot_keys, _, _ = weights._parts
+    assert weights.table.where("term = 'everywhere'").isEmpty()
+    assert not hot_keys.where("term = 'everywhere'").isEmpty()

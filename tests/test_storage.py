@@ -7,11 +7,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import limits
 from starcast.plans import bayes_training, bayes_training_sql
 from starcast.sources.keyed_tables import KeyedTable
 from starcast.sources.versions import Store, publish_table
-from starcast.staging import shared_folder, stage, staging_scope
+from starcast.staging import frees_staging, shared_folder, stage, staging_scope
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.sessions import session_with
 
 
 def test_a_run_that_stops_midway_is_never_read(spark, output):
@@ -23,6 +25,7 @@ def test_a_run_that_stops_midway_is_never_read(spark, output):
         failing = spark.range(1).select(F.raise_error("disk full").cast("int").alias("id"))
         version.write_all(rows=spark.range(5), others=failing)
     assert store.current().read("rows").count() == 2
+    assert f"{output}/{Path(output, '_CURRENT').read_text()}" == store.current().folder
     publish_table(spark.range(3), output, "rows")
     assert [version.read("rows").count() for version in store.versions()] == [3, 2]
 
@@ -42,6 +45,22 @@ def test_a_scope_discards_only_what_was_staged_in_it(spark):
     assert kept.count() == 3
 
 
+def test_a_job_keeps_only_the_staged_tables_that_its_result_reads(spark):
+    files = []
+
+    @frees_staging
+    def job():
+        first = stage(spark.range(3))
+        second = stage(first)
+        files.extend(Path(urlparse(table.inputFiles()[0]).path) for table in (first, second))
+        return second.where("id > 0")
+
+    with staging_scope():
+        assert job().count() == 2
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -52,10 +71,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
-def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output):
+def test_keyed_table_follows_upserts_and_deletes_across_merges(spark, output):
     store, schema, expected = Store(spark, output), "key string, n bigint", {"a": 1, None: 1}
     initial = spark.createDataFrame(expected.items(), schema)
-    table = KeyedTable(store, "counts", ["key"], initial, snapshot_every=3)
+    table = KeyedTable(store, "counts", ["key"], initial, merge_every=2)
     for changes in ({"b": 2}, {"a": -1, None: 4}, {"a": 7, "b": 1}, {"b": -3}, {"c": 1, "a": -7}):
         with store.publish() as version:
             totals = table.combined(spark.createDataFrame(changes.items(), schema))
@@ -63,3 +82,18 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output)
         sums = {key: expected.get(key, 0) + changes.get(key, 0) for key in expected | changes}
         expected = {key: n for key, n in sums.items() if n}
         assert_rows(table.read(), list(expected.items()))
+
+
+def test_a_small_batch_touches_little_of_a_large_keyed_table(spark, output):
+    session = session_with(spark, {limits.BUCKET_ROWS.setting: 100})
+    store, initial = Store(session, output), session.range(1600).selectExpr("id AS key", "id AS n")
+    table = KeyedTable(store, "counts", ["key"], initial)
+    batch = initial.where("key IN (5, 7)")
+    for _ in range(2):
+        with store.publish() as version:
+            table.upsert(version, table.combined(batch))
+    found = table.read(matching=batch)
+    assert_rows(found, [(5, 15), (7, 21)])
+    assert session.read.parquet(*found.inputFiles()).count() < 300
+    assert version.read("counts").count() == 2
+    assert table.read().count() == 1600

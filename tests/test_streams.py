@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from starcast.plans import bayes_scoring
 from starcast.sources.keyed_tables import read_appended
 from starcast.sources.tables import SCHEMAS
 from starcast.sources.versions import Store, publish_table
 from starcast.streaming import arrivals, retraining
 from starcast.streaming.runner import Pace
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.sessions import tight
 from tests.support.statements import JOBS, STATEMENTS
 from tests.support.tables import read_rows, write_rows, write_text
 
@@ -25,8 +27,13 @@ def undo_commit(output: str, batch: int) -> None:
         record.unlink()
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
-def test_stops_and_late_files_change_nothing(spark, awkward, tmp_path, output, name):
+@pytest.mark.parametrize(
+    "name, large",
+    [(name, False) for name in STATEMENTS if name.startswith("stream_")]
+    + [("stream_business_ratings", True)],
+)
+def test_stops_and_late_files_change_nothing(spark, awkward, tmp_path, output, name, large):
+    spark = tight(spark) if large else spark
     job, source = JOBS[name], tmp_path / "source"
     for table in SCHEMAS.keys() - ARRIVING:
         write_rows(source, table, read_rows(awkward, table))
@@ -84,7 +91,7 @@ def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output):
     assert_rows(running.result().select("stars", "text"), [(5, "first"), (1, "second")])
 
 
-def test_a_refit_goes_live_only_if_it_is_better(spark, tmp_path, output):
+def test_a_refit_goes_live_only_if_it_is_better_despite_stops(spark, tmp_path, output):
     def rated(first: int, n: int, good: str, bad: str) -> list[dict]:
         return [
             {"review_id": i, "event_id": i, "kind": "post", "split": "train" if i % 5 else "test"}
@@ -95,10 +102,24 @@ def test_a_refit_goes_live_only_if_it_is_better(spark, tmp_path, output):
     source = tmp_path / "source"
     write_rows(source, "reviews", rated(0, 40, "great", "awful"))
     write_rows(source, "review_feed", rated(100, 60, "lit", "mid"))
+    retraining.stream_retrain_and_swap(spark, str(source), output, ONE_BY_ONE)
+
+    # The stream stops after the winner's batch is complete, but before the winner is published.
+    live = Store(spark, f"{output}/models")
+    undo_commit(output, batch=0)
+    Path(live.current().folder, "_COMPLETE").unlink()
     write_rows(source, "review_feed", rated(200, 2, "lit", "mid"))
     write_rows(source, "review_feed", rated(300, 20, "lit", "mid"))
+    retraining.stream_retrain_and_swap(spark, str(source), output, ONE_BY_ONE)
+
+    # It stops again when the loser is stored, but its batch is not complete.
+    undo_commit(output, batch=2)
+    Path(Store(spark, output).current().folder, "_COMPLETE").unlink()
     trials = retraining.stream_retrain_and_swap(spark, str(source), output, ONE_BY_ONE)
 
+    assert [version.read("trial").first().model_version for version in live.versions()] == [1, 0]
+    assert bayes_scoring.bayes_predict(spark, str(source), model=live.location).count() == 40
+
     assert_rows(
         trials.select("model_version", "holdout_rmse", "promoted", "is_live"),
         [(0, 0.0, True, False), (1, 0.0, True, True), (2, 0.0, False, False)],

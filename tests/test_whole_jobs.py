@@ -1,7 +1,7 @@
 """From review files to ratings, from Python and from the command line."""
 
 from math import sqrt
-from statistics import fmean
+from statistics import correlation, fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,23 +17,118 @@ from starcast.plans import (
     tree_training,
 )
 from starcast.plans.bayes_experiments_sql import BAYES_SMOOTHING_SWEEP
+from starcast.plans.text_models import rate_review_files
 from starcast.sources.versions import Store
+from starcast.streaming import results_sql, scoring
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
-from tests.support.tables import write_text
+from tests.support.tables import read_rows, write_rows, write_text
 
 
-def test_tree_from_text_beats_the_mean_and_rates_new_files(spark, sample, output):
+def delivered_again(source: str, folder) -> str:
+    """The valid test lines of a source as newly delivered lines, without anything to train on."""
+    lines = [
+        row | {"has_stars": True}
+        for row in read_rows(source, "review_lines")
+        if row["split"] == "test" and (row["line"] or "")[:2] in ("1,", "2,", "3,", "4,", "5,")
+    ]
+    write_rows(folder / "new", "new_review_lines", lines)
+    return str(folder / "new")
+
+
+def test_tree_from_text_beats_the_mean_and_rates_new_files(spark, sample, tmp_path, output):
     found = tuples(text_models.text_to_tree_ratings(spark, sample, output))
     mean = fmean(stars for _, stars, _ in found)
     spread = sqrt(fmean((stars - mean) ** 2 for _, stars, _ in found))
     assert sqrt(fmean((stars - predicted) ** 2 for _, stars, predicted in found)) < 0.92 * spread
-    again = text_models.rate_review_files(spark, sample, model=output).where("split = 'test'")
-    assert_rows(again.select("line_id", "stars", "predicted"), found)
-
+    again = rate_review_files(spark, delivered_again(sample, tmp_path), tree_model=output)
+    assert_rows(again.select("line_id", "stars", "tree_predicted"), found)
+
+
+def test_new_lines_are_rated_by_models_trained_on_the_way(spark, sample, tmp_path, output):
+    rated = {row.line_id: row for row in rate_review_files(spark, sample, output).collect()}
+    by_text = {}
+    for line in read_rows(sample, "new_review_lines"):
+        text = line["line"] or ""
+        if not text.strip(" ") or (line["line_no"], text) == (1, "stars,text"):
+            assert line["line_id"] not in rated
+            continue
+        row = rated[line["line_id"]]
+        has_stars = line["has_stars"] and text[:2] in ("1,", "2,", "3,", "4,", "5,")
+        assert row.stars == (int(text[0]) if has_stars else None)
+        assert (row.bayes_predicted is None) == (line["category"] in (None, "pets", "boating"))
+        assert by_text.setdefault(text[2 * has_stars :], row.tree_predicted) == row.tree_predicted
+    unrated = [row[2:] for row in rated.values() if row.stars is None and row.bayes_predicted]
+    assert correlation(*zip(*unrated)) > 0.4
+    known = [(row.stars, row.tree_predicted) for row in rated.values() if row.stars]
+    mean = fmean(stars for stars, _ in known)
+    spread = sqrt(fmean((stars - mean) ** 2 for stars, _ in known))
+    assert sqrt(fmean((stars - predicted) ** 2 for stars, predicted in known)) < 0.92 * spread
+
+    text = next(text for text in by_text if text.isprintable() and len(text) > 50)
+    write_text(tmp_path / "in" / "hotels" / "rated.csv", ["stars,text", f"4,{text}", ""])
+    write_text(tmp_path / "in" / "hotels" / "unrated.txt", [text, "1,000 words"])
+    models = {"bayes_model": f"{output}/bayes", "tree_model": f"{output}/tree"}
+    rate_review_files(spark, f"{tmp_path}/in", output, **models)
+    written = Store(spark, output).current().read("ratings").orderBy("line_id").collect()
+    assert [(row.line_no, row.stars) for row in written] == [(2, 4), (1, None), (2, None)]
+    first, second, _ = written
+    assert first.tree_predicted == second.tree_predicted == by_text[text]
+    assert first.bayes_predicted == second.bayes_predicted is not None
+
+
+def test_a_model_remembers_its_tokenizer(spark, tmp_path, output):
+    # Plain tokens would make "1,250" two words and "美味" one, and change both predictions.
+    source = tmp_path / "source"
+    write_text(source / "train" / "pets" / "a.csv", ["5,1,250", "1,250 1", "3,美"] * 2)
+    write_text(source / "test" / "pets" / "b.csv", ["5,The 1,250", "3,美味", "2,___ ½"])
+    write_text(source / "test" / "boats" / "c.csv", ["4,Rowing"])
+    found = text_models.word_boundary_ratings(spark, str(source), output).drop("line_id")
+    assert_rows(
+        found,
+        [("pets", 5, "1,250", 5), ("pets", 3, "美 味", 3), ("pets", 2, "", 1)]
+        + [("boats", 4, "rowing", None)],
+    )
+    again = rate_review_files(spark, f"{source}/test", bayes_model=output, has_stars=True)
+    assert_rows(again.select("stars", "bayes_predicted"), tuples(found.select("stars", "predicted")))
+    exported = export.tfidf_export_shared_dictionary(spark, str(source), tokenizer="boundaries")
+    assert {row.term for row in exported.where("split = 'test'").collect()} == {"1,250", "美"}
+
+
+def test_reviews_without_a_model_keep_their_rows(spark, awkward, output):
+    bayes_training.bayes_rating_rmse(spark, awkward, output)
+    modelled = {row[0] for row in Store(spark, output).current().read("label_index").collect()}
+    reviews = read_rows(awkward, "reviews")
+    assert {None, "boating"} <= {row["category"] for row in reviews} - modelled
 
-def test_models_per_category_rate_new_files(spark, awkward, output):
+    predictions = bayes_scoring.bayes_predict(spark, awkward, model=output)
+    expected = [(row["review_id"], row["category"] in modelled) for row in reviews]
+    assert_rows(predictions.select("review_id", F.isnotnull("predicted")), expected)
+    scores = bayes_scoring.bayes_class_scores(spark, awkward, model=output)
+    assert_rows(scores.select("review_id", F.isnotnull("class_stars")).distinct(), expected)
+    businesses = bayes_scoring.business_predicted_ratings(spark, awkward, model=output)
+    n_reviews = sum(row["business_id"] is not None for row in reviews)
+    assert businesses.agg(F.sum("n_reviews")).first()[0] == n_reviews
+
+    events = {row["event_id"]: row for row in read_rows(awkward, "review_feed")}.values()
+    streamed = scoring.stream_predict_ratings(spark, awkward, model=output)
+    assert_rows(
+        streamed.select("event_id", F.isnotnull("predicted")),
+        [(row["event_id"], row["category"] in modelled) for row in events if row["kind"] != "remove"],
+    )
+    for job, sql, counts in (
+        (scoring.stream_daily_rmse, results_sql.STREAM_DAILY_RMSE, ["event_day", "n"]),
+        (scoring.stream_business_ratings, results_sql.STREAM_BUSINESS_RATINGS, ["n_reviews"]),
+    ):
+        found = job(spark, awkward, model=output).select(counts)
+        assert_matches_sql(found, f"SELECT {', '.join(counts)} FROM ({sql})", awkward)
+
+
+def test_models_per_category_rate_new_files(spark, awkward, tmp_path, output):
     bayes_training.bayes_rating_rmse(spark, awkward, output)
-    rated = text_models.rate_review_files(spark, awkward, model=output).where("split = 'test'")
+    source = delivered_again(awkward, tmp_path)
+    lines = spark.read.parquet(f"{source}/new_review_lines.parquet")
+    rated = rate_review_files(spark, source, bayes_model=output).join(lines, "line_id")
+    rated = rated.selectExpr("category", "stars", "bayes_predicted AS predicted")
     assert {row.category for row in rated.where("predicted IS NULL").collect()} == {"boating"}
     figures = F.count("*").alias("n"), mse().alias("mse"), rmse().alias("rmse")
     report = rated.dropna().groupBy("category").agg(*figures)
