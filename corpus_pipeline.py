@@ -6,6 +6,7 @@ the last return their input's columns unchanged, whatever these are called. Any
 texts of any length are read whole, and an empty table gives an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from starcast.llm.queries import (
     planned_by_source,
     read,
 )
-from starcast.llm.sharding import shard_documents
+from starcast.llm.sharding import shard_documents, write_shards
 from starcast.llm.simhash import drop_near_duplicates
+from starcast.session import build_session
 from starcast.staging import release, stage_only
 
 
@@ -88,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _texts(docs: DataFrame) -> DataFrame:
     return pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder, which gets one Parquet folder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.source), options.output)
