@@ -89,7 +89,8 @@ def test_a_model_remembers_its_tokenizer(spark, tmp_path, output):
         + [("boats", 4, "rowing", None)],
     )
     again = rate_review_files(spark, f"{source}/test", bayes_model=output, has_stars=True)
-    assert_rows(again.select("stars", "bayes_predicted"), tuples(found.select("stars", "predicted")))
+    expected = tuples(found.select("stars", "predicted"))
+    assert_rows(again.select("stars", "bayes_predicted"), expected)
     exported = export.tfidf_export_shared_dictionary(spark, str(source), tokenizer="boundaries")
     assert {row.term for row in exported.where("split = 'test'").collect()} == {"1,250", "美"}
 
@@ -111,10 +112,9 @@ def test_reviews_without_a_model_keep_their_rows(spark, awkward, output):
 
     events = {row["event_id"]: row for row in read_rows(awkward, "review_feed")}.values()
     streamed = scoring.stream_predict_ratings(spark, awkward, model=output)
-    assert_rows(
-        streamed.select("event_id", F.isnotnull("predicted")),
-        [(row["event_id"], row["category"] in modelled) for row in events if row["kind"] != "remove"],
-    )
+    live = [row for row in events if row["kind"] != "remove"]
+    expected = [(row["event_id"], row["category"] in modelled) for row in live]
+    assert_rows(streamed.select("event_id", F.isnotnull("predicted")), expected)
     for job, sql, counts in (
         (scoring.stream_daily_rmse, results_sql.STREAM_DAILY_RMSE, ["event_day", "n"]),
         (scoring.stream_business_ratings, results_sql.STREAM_BUSINESS_RATINGS, ["n_reviews"]),
