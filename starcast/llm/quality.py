@@ -186,6 +186,7 @@ def _maximize_likelihood(
     """Weights and thresholds by Adam steps, each followed by the shrinkage of an L1 penalty.
 
     The thresholds are kept as the first one and the logarithms of the gaps, so they stay ordered.
+    The penalty starts high and eases, so that the strong features are fitted before the many weak.
     """
     n_weights = len(design.means)
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -201,7 +202,8 @@ def _maximize_likelihood(
         power += (gradient**2 - power) * max(0.1, 1 / step)
         rates = settings.learning_rate * (1 - (step - 1) / settings.steps) / np.sqrt(power + 1e-6)
         moved = point + rates * momentum
-        point = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalty, 0)
+        shrinkage = rates * penalty * 8 ** max(1 - 3 * step / settings.steps, 0)
+        point = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
     weights, spacing = np.split(point, [n_weights])
     return weights, ordered_thresholds(spacing) + design.means @ weights
 
