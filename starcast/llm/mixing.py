@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.frames import pack, unpack
 from starcast.llm.prefix_sums import prefix_sums
+from starcast.operators.joins import Lookup
 from starcast.staging import release, stage
 
 # Documents of one source and size are dealt into this many cells, so that copies are split too.
@@ -89,7 +90,8 @@ def plan_mix(
     targets = stage(source_targets(sizes, weights, volume, max_epochs))
     cells = prefix_sums(counts, [F.col("cell")], source, docs_before=F.col("count"))
     release(counts)
-    cells = cells.join(targets, source.eqNullSafe(F.col("source")))
+    by_source = Lookup(targets, ["source"], F.col("source_size"))
+    cells = by_source.join(cells.withColumn("source", source))
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
     offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(10**9)) / 1e9).cast(_COPIES)
