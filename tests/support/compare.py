@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starcast.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each table of the folder as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
