@@ -2,21 +2,19 @@
 
 import re
 import zlib
-from base64 import b32encode
 from collections import Counter
-from hashlib import sha1, sha256
+from hashlib import sha256
 from statistics import fmean
 
 import pytest
 
-from starcast.llm import queries
+from starcast.llm import queries, queries_sql
 from starcast.llm.license_templates import FAMILIES
-from tests.llm.test_hamming_search import brute_force
 from tests.llm.test_licenses import places, words_of
 from tests.llm.test_mixing import reshared
 from tests.llm.test_sanitization import PATTERNS, identifiers
 from tests.llm.test_simhash import groups
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import read_rows
 
 
@@ -108,24 +106,13 @@ def test_byte_balanced_shards(spark, sample):
 
 
 def test_archive_round_trip(spark, sample):
-    pages = {page["page_id"]: (page["html"] or "").encode() for page in read_rows(sample, "pages")}
-    last = {payload: page_id for page_id, payload in sorted(pages.items())}
-    expected = [
-        (page_id, len(payload), b32encode(sha1(payload).digest()).decode())
-        + (("response", None) if last[payload] == page_id else ("revisit", last[payload]))
-        for page_id, payload in pages.items()
-    ]
-    assert_rows(queries.archive_round_trip(spark, sample).drop("status"), expected)
+    found = queries.archive_round_trip(spark, sample)
+    assert_matches_sql(found, queries_sql.ARCHIVE_ROUND_TRIP, sample)
 
 
 def test_nearest_embeddings(spark, sample):
-    codes = {
-        row["vec_id"]: sum((value > 0) << bit for bit, value in enumerate(row["embedding"]))
-        for row in read_rows(sample, "embeddings")
-        if row["embedding"] is not None
-    }
-    expected = brute_force({n: code for n, code in codes.items() if n % 20 == 0}, codes, 10)
-    assert_rows(queries.nearest_embeddings(spark, sample), expected)
+    found = queries.nearest_embeddings(spark, sample)
+    assert_matches_sql(found, queries_sql.NEAREST_EMBEDDINGS, sample)
 
 
 def test_near_duplicates(spark, sample):
