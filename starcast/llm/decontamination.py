@@ -83,7 +83,8 @@ def find_leaks(
 
     Every row comes back once and is judged on its own whole text, even if its id is null or
     repeated. Null and empty texts, as documents or items, match nothing. Repeated items count
-    once, and an empty benchmark leaves every document clean.
+    once, and an empty benchmark leaves every document clean. Other columns stay unless they are
+    named like an added one, and an empty table gives an empty one.
     """
     item_key = F.to_json(F.struct("item_id", F.xxhash64("text").alias("text")))
     items = benchmark.select(item_key.alias("key"), "text").distinct()

@@ -48,7 +48,7 @@ def nearest_codes(
     Both inputs have an integer ``id`` and a binary ``code``; other columns are ignored. Ties go to
     the smaller id, and a query that is in the corpus can find itself. Rows with a null id or code
     take no part, an id that repeats counts once, with its smallest code, and shorter codes are
-    padded with zeros. A corpus of fewer than ``k`` rows gives all of them.
+    padded with zeros. A corpus of fewer than ``k`` rows gives all of them, an empty input none.
 
     The corpus is indexed in blocks of about ``block_rows`` at most, and every block of queries
     visits each. Of equal codes only the ``k`` smallest ids can be answers, so only they travel.

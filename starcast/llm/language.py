@@ -117,7 +117,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     Every row is scored on its whole text and on nothing else, without a shuffle. Ties go to the
     first language by name. A null text, a text without a letter, and every text if there is no
-    model, is ``und`` with score 0.
+    model, is ``und`` with score 0. Repeated rows and null ids stay, other columns stay unless they
+    are named like an added one, and an empty table gives an empty one.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:

@@ -65,7 +65,8 @@ def scan_licenses(
     Spans count words from 0, the end exclusive, and are sorted. Every whole occurrence of a
     template is a span, and so is every sufficient chain; of two chains of a template that overlap,
     the fuller stays, or else the earlier. Every row is scanned whole and on its own, without a
-    shuffle; a null or empty text has no words and no spans.
+    shuffle; a null or empty text has no words and no spans. Repeated rows and null ids stay, other
+    columns stay unless they are named like an added one, and an empty table gives an empty one.
     """
     scanner = _Scanner(templates, chaining)
     return annotate(docs, describe_texts(F.col("text"), scanner.scan, _SCHEMA))

@@ -75,7 +75,8 @@ def plan_mix(
     counts. A null or negative size is 0; such documents are sampled like the rest of their
     source. Every row is a document of its own, repeated or without id. Ties in size are broken
     by a hash of ``doc_id``, so the plan does not depend on partitioning or row order, except that
-    rows equal in id, source and size may swap their copies. Rows are shuffled once.
+    rows equal in id, source and size may swap their copies. Rows are shuffled once. Other
+    columns stay unless they are named like an added one, and an empty table gives an empty one.
     """
     if volume < 0 or not 0 < max_epochs <= _MOST_EPOCHS:
         raise ValueError(f"need volume >= 0 and max_epochs above 0, up to {_MOST_EPOCHS}")

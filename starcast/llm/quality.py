@@ -90,6 +90,8 @@ def grade_documents(
     Every row is graded on its whole text and on nothing else, without a shuffle. A null text
     counts as empty and gets the grades of a text without features. A probability of exactly
     ``min_probability`` is kept. Without a model both figures are null and every row is kept.
+    Repeated rows and null ids stay, other columns stay unless they are named like an added one,
+    and an empty table gives an empty one.
     """
     if model is None:
         unknown = F.lit(None).cast("double")

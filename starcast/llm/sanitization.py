@@ -52,7 +52,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are ordered by start, then by detector, with terms last. They count code points, and
     those of different kinds may overlap. Every row comes back once, repeats and null ids too, and
     every row counts in the probabilities. A text without an entity, such as a null or empty one,
-    has no spans, stays as it is and is never shuffled. Equal texts are examined once.
+    has no spans, stays as it is and is never shuffled. Equal texts are examined once, and long
+    ones whole, in linear time. Other columns stay unless they are named like an added one, and an
+    empty table gives an empty one.
     """
     text = F.col("row.text")
     may_match = reduce(or_, (detector.may_match(text) for detector in policy.detectors))

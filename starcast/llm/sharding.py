@@ -72,7 +72,8 @@ def shard_documents(
     ``stored_size`` of the text. Null keys come first, and null or negative sizes are 0. Every
     boundary lies within ``tolerance`` of a shard's bytes from its goal, or else as near as the
     keys allow: rows with equal keys, such as repeats of one row, share a shard and take
-    consecutive slots by ``doc_id``. With few or very long texts a shard may stay empty.
+    consecutive slots by ``doc_id``. With few or very long texts a shard may stay empty. Other
+    columns stay unless they are named like an added one, and an empty table gives an empty one.
 
     Shards are cut further into about as many parts as the session has shuffle partitions, so
     no task sorts a whole shard. The parts do not affect the result.

@@ -69,7 +69,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     Repeated rows each get their row, and rows are grouped by their texts alone, even if they
     share an id. Null ids are passed over, so ``component_id`` is null only for a group without
-    any id. Other columns are ignored, and no text is shuffled.
+    any id. Null, empty and long texts are fingerprinted as ``SimHash.of`` says. Other columns are
+    ignored, no text is shuffled, and an empty table gives an empty one.
     """
     prints = _fingerprints(docs, simhash)
     leaders = _leaders(prints, simhash.max_distance)
@@ -83,7 +84,8 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of each group, with all its columns: that with the smallest id.
 
     Null ids come last. Ties go by a hash of the text and then by the other columns, so a row that
-    repeats stays once. Texts are shuffled once, by their row and never by their group.
+    repeats stays once. Texts are shuffled once, by their row and never by their group. All texts
+    without words, null included, are one group. An empty table gives an empty one.
     """
     leaders = _leaders(_fingerprints(docs, simhash), simhash.max_distance)
     kept = leaders.where("leader.fingerprint = fingerprint").select("leader.key")

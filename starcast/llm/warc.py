@@ -77,7 +77,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads, that with the largest
     ``page_id`` is the response and the others revisit it; null ids are smallest, and ties go by
     record id. A row that repeats in all three columns is written each time as the same record.
-    A null id or url leaves its field out, and other columns are ignored.
+    A null id or url leaves its field out, and other columns are ignored. A long page takes as many
+    segments as it needs, and an empty table gives an archive without records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     named = pages.select("page_id", "url", payload.alias("payload"))
