@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,18 @@ from pyspark.sql.types import StructType
 # A task's working memory is some tens of times this, or of its longest text.
 BLOCK_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session sets a bound of its own.
+
+    Spark's default suits narrow rows. A batch is held several times over, outside the Java heap
+    and in the worker, so with whole texts it would cost each task hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def blocks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts into runs of about ``BLOCK_BYTES``."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import blocks
+from starcast.llm.batches import blocks, bound_batches
 from starcast.llm.frames import identity, pack, unpack
 from starcast.llm.question_templates import Templates
 from starcast.operators.joins import Lookup
@@ -86,6 +86,7 @@ def find_leaks(
     once, and an empty benchmark leaves every document clean. Other columns stay unless they are
     named like an added one, and an empty table gives an empty one.
     """
+    bound_batches(docs.sparkSession)
     item_key = F.to_json(F.struct("item_id", F.xxhash64("text").alias("text")))
     items = benchmark.select(item_key.alias("key"), "text").distinct()
     wanted = stage(_windows(items, range(settings.min_item, settings.window + 1), settings.window))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import describe_texts
+from starcast.llm.batches import bound_batches, describe_texts
 from starcast.llm.frames import annotate
 from starcast.operators.ordering import top_k
 from starcast.staging import stage, staging_scope
@@ -94,6 +94,7 @@ def fit_language_model(
     equally. Rows with a null ``lang`` or without a letter are ignored, repeated rows count each
     time, and without any usable row the result is None.
     """
+    bound_batches(docs.sparkSession)
     with staging_scope():
         examples = stage(_sample(docs, examples_per_language))
         languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
@@ -129,6 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         names = [model.languages[best] for best in outputs.argmax(axis=1)]
         return names, np.clip((outputs.max(axis=1) + 1) / 2, 0, 1)
 
+    bound_batches(docs.sparkSession)
     predicted = describe_texts(F.col("text"), predict, "lang_pred string, score double")
     return annotate(docs, F.when(_has_letter(), predicted).otherwise(unknown))
 

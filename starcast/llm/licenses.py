@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import describe_texts
+from starcast.llm.batches import bound_batches, describe_texts
 from starcast.llm.frames import annotate
 from starcast.llm.license_templates import TEMPLATES, Template
 from starcast.llm.suffix_automaton import SuffixAutomaton
@@ -68,6 +68,7 @@ def scan_licenses(
     shuffle; a null or empty text has no words and no spans. Repeated rows and null ids stay, other
     columns stay unless they are named like an added one, and an empty table gives an empty one.
     """
+    bound_batches(docs.sparkSession)
     scanner = _Scanner(templates, chaining)
     return annotate(docs, describe_texts(F.col("text"), scanner.scan, _SCHEMA))
 

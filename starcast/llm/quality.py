@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import describe_texts
+from starcast.llm.batches import bound_batches, describe_texts
 from starcast.llm.frames import annotate
 from starcast.llm.tokens import DIGIT, MIX, PUNCTUATION, Tokens
 from starcast.staging import stage, staging_scope
@@ -103,6 +103,7 @@ def grade_documents(
         tail = np.clip(shares @ (model.grades >= min_grade), 0, 1)
         return shares @ model.grades, tail, tail >= min_probability
 
+    bound_batches(docs.sparkSession)
     schema = "expected_grade double, tail_probability double, keep boolean"
     return annotate(docs, describe_texts(F.col("text"), grade, schema))
 
@@ -138,6 +139,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) ->
         cuts = np.searchsorted(owners, np.arange(1, len(texts)))
         return np.split(buckets.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)
 
+    bound_batches(docs.sparkSession)
     lottery = [F.xxhash64("doc_id"), F.col("doc_id")]
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     drawn = (

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.batches import bound_batches
 from starcast.llm.components import connected_components
 from starcast.llm.covering_code import GolayCover
 from starcast.llm.frames import identity, pack, salted_join, shuffle_partitions, unpack
@@ -117,6 +118,7 @@ def _at_anchors(distinct: DataFrame, cover: GolayCover) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, simhash: SimHash) -> DataFrame:
+    bound_batches(docs.sparkSession)
     fingerprint = simhash.of(F.col("text")).alias("fingerprint")
     return stage(docs.select("doc_id", identity().alias("key"), fingerprint))
 

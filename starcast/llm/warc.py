@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.llm.batches import bound_batches
 from starcast.llm.frames import salted_join
 from starcast.llm.warc_format import (
     HTTP_HEAD,
@@ -80,6 +81,7 @@ def write_archives(
     A null id or url leaves its field out, and other columns are ignored. A long page takes as many
     segments as it needs, and an empty table gives an archive without records.
     """
+    bound_batches(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     named = pages.select("page_id", "url", payload.alias("payload"))
     named = named.withColumn("digest", payload_digest(F.col("payload")))
@@ -119,6 +121,7 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2*
     segmented records. Unreadable bytes are ``malformed``, and an HTTP message that cannot be
     decoded has ``bad_framing``. Only the segmented records are shuffled.
     """
+    bound_batches(spark)
     files = spark.read.format("binaryFile").load(location).select("path", "content")
     status = F.when(F.isnull("block"), "malformed").otherwise("ok").alias("status")
     whole = _scan(files, segmented=False).select("file", "head", status, "block")
