@@ -80,9 +80,10 @@ def plan_mix(
     """
     if volume < 0 or not 0 < max_epochs <= _MOST_EPOCHS:
         raise ValueError(f"need volume >= 0 and max_epochs above 0, up to {_MOST_EPOCHS}")
-    size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     lot = F.xxhash64("doc_id", F.lit(seed))
-    cell = F.struct("source", size, F.pmod(lot, F.lit(LANES)).alias("lane"))
+    # With the type that it has when read back, the join by cell also serves the window by cell.
+    cell_type = f"struct<{docs.select('source').schema[0].simpleString()}, size: long, lane: long>"
+    cell = F.struct("source", F.greatest("size", F.lit(0)), F.pmod(lot, LANES)).cast(cell_type)
     rows = pack(docs, cell=cell, lot=lot)
 
     counts = stage(rows.groupBy("cell").count())

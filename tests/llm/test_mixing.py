@@ -1,6 +1,7 @@
 """Source targets against repeated resharing, and the guarantees of systematic sampling."""
 
 import math
+import re
 from collections import Counter
 from random import Random
 
@@ -46,6 +47,7 @@ def test_sources_meet_their_targets_however_rows_are_divided(spark):
 
     result = plan_mix(docs, weights, 1.5, 2)
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "SinglePartition"))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?cell", plan_of(result))) == 2
     plan, sizes = carried(result), Counter()
     assert Counter((row["doc_id"], row["source"], row["size"]) for row in plan) == Counter(rows)
     for _, source, size in rows:
