@@ -40,7 +40,7 @@ class Path:
 
 
 class ScratchFolder(Path):
-    """A new folder, made here and removed when the application ends at the latest."""
+    """A new folder, made here and, unless kept, removed by the time that the application ends."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -49,6 +49,9 @@ class ScratchFolder(Path):
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.concurrency import side_by_side
-from starcast.filesystem import Path
+from starcast.filesystem import Path, ScratchFolder
 from starcast.staging import shared_folder
 
 _VERSION_NAME = re.compile(r"version=(\d+)-[0-9a-f]+")
@@ -91,13 +91,19 @@ class Store:
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Open the next version; it becomes visible only if the block ends without an error."""
+        """Open the next version. It becomes visible when the block ends, or goes if that fails."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
         name = f"version={number:010d}-{uuid4().hex[:12]}"
         version = Version(self.spark, f"{self.location}/{name}", number)
-        yield version
+        folder = ScratchFolder(self.spark, version.folder)
+        try:
+            yield version
+        except Exception:
+            folder.discard()
+            raise
+        folder.keep()
         version.marker.touch()
         Path(self.spark, f"{self.location}/_CURRENT").write_text(name)
 

@@ -26,6 +26,7 @@ def test_a_run_that_stops_midway_is_never_read(spark, output):
         version.write_all(rows=spark.range(5), others=failing)
     assert store.current().read("rows").count() == 2
     assert f"{output}/{Path(output, '_CURRENT').read_text()}" == store.current().folder
+    assert len(list(Path(output).glob("version=*"))) == 1
     publish_table(spark.range(3), output, "rows")
     assert [version.read("rows").count() for version in store.versions()] == [3, 2]
 
