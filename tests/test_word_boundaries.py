@@ -9,9 +9,9 @@ import regex
 from pyspark.sql import functions as F
 
 from starcast.functions.word_boundaries import boundary_tokens
-from starcast.plans import text_models
-from tests.support.compare import assert_rows, tuples
-from tests.support.tables import read_rows
+from starcast.plans import shared_sql, text_models
+from tests.support.compare import assert_rows, run_sql, tuples
+from tests.support.tables import read_rows, write_rows
 
 CLASSES = """ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet
     Single_Quote Double_Quote Extend Format ZWJ""".split()
@@ -19,6 +19,13 @@ LETTERS = {"ALetter", "Hebrew_Letter"}
 IN_WORDS = {"MidLetter", "MidNumLet", "Single_Quote"}
 IN_NUMBERS = {"MidNum", "MidNumLet", "Single_Quote"}
 
+PREDICTIONS_FROM_SPACED_WORDS = f"""
+WITH {shared_sql.LINE_TEXTS},
+{shared_sql.STEMMED_GRAMS.replace(shared_sql.MATCHES, "regexp_extract_all(text, '[^ ]+')")},
+{shared_sql.members("training", shared_sql.RATED_TRAIN, "category")},
+{shared_sql.members("tested", shared_sql.RATED_TEST, "category")}, {shared_sql.fitted_bayes()}
+SELECT doc_id, predicted FROM predictions"""
+
 
 @cache
 def break_class(character: str) -> str:
@@ -61,23 +68,25 @@ def segments(text: str) -> list[str]:
 
 
 @pytest.mark.parametrize("source", ["awkward", "sample"])
-def test_test_lines_are_listed_with_their_words(spark, tables, source):
+def test_lines_are_listed_and_rated_by_these_words(spark, tables, tmp_path, source):
     folder = tables[source]
     stop_words = {row["word"] for row in read_rows(folder, "stop_words")}
     lines = read_rows(folder, "review_lines")
     lines = [row for row in lines if regex.match("[1-5],", row["line"] or "")]
-    trained = {row["category"] for row in lines if row["split"] == "train"}
 
     def words(line: str) -> str:
         found = segments(line[2:].lower())
         return " ".join(word for word in found if word not in stop_words and len(word) <= 255)
 
-    rated = text_models.word_boundary_ratings(spark, folder)
+    spaced = [row | {"line": row["line"][:2] + words(row["line"])} for row in lines]
+    write_rows(tmp_path, "review_lines", spaced)
+    write_rows(tmp_path, "stop_words", [])
+    predicted = dict(tuples(run_sql(PREDICTIONS_FROM_SPACED_WORDS, tmp_path)))
     assert_rows(
-        rated.selectExpr("line_id", "words", "predicted IS NOT NULL"),
+        text_models.word_boundary_ratings(spark, folder).select("line_id", "words", "predicted"),
         [
-            (row["line_id"], words(row["line"]), row["category"] in trained)
-            for row in lines
+            (row["line_id"], row["line"][2:], predicted.get(row["line_id"]))
+            for row in spaced
             if row["split"] == "test"
         ],
     )
