@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import ranges
@@ -66,9 +66,11 @@ def nearest_codes(
     across = max(fewest, math.ceil(n_indexed / block_rows))
     down = max(fewest, math.ceil(n_asked * k / (4 * block_rows)))
 
-    def in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+    def in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        # A cell has few bytes but much work, so adaptive execution must not merge the cells.
+        return copies.repartition(2 * down * across, "down", "across").groupBy("down", "across")
 
     def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("id")
@@ -77,11 +79,9 @@ def nearest_codes(
         columns = [wanted["id"].take(query), offered["id"].take(row), distance.astype(np.int32)]
         return pa.table(columns, ["query_id", "neighbor_id", "distance"])
 
-    cell = ["down", "across"]
     found = (
         in_cells(asked, "down", down, "across", across)
-        .groupBy(cell)
-        .cogroup(in_cells(indexed, "across", across, "down", down).groupBy(cell))
+        .cogroup(in_cells(indexed, "across", across, "down", down))
         .applyInArrow(search, "query_id long, neighbor_id long, distance int")
     )
     return top_k(found, ["query_id"], ["distance", "neighbor_id"], k)
