@@ -35,22 +35,25 @@ class Vectorizer:
         matches = self._lookup.join(postings(self._lookup.shared(documents), self._max_ngram))
         return _weighted(matches.where("idf IS NOT NULL"))
 
-    def entries(self, documents: DataFrame) -> DataFrame:
-        """As ``weights``, with ``feature`` (the id from 1) and a row of nulls per document."""
-        terms = postings(self._lookup.shared(documents), self._max_ngram, keep_documents=True)
-        # The row that keeps a document gets a key that no term and no other document has.
-        own_key = F.expr(f"if({IS_TERM}, term, concat(' ', doc_id))")
-        matches = self._lookup.join(terms.withColumn("term", own_key), "left")
-        known = _weighted(matches.where("idf IS NOT NULL OR startswith(term, ' ')"))
-        return known.withColumn("feature", F.col("term_id") + 1)
-
     def vectors(self, documents: DataFrame, *fields: str) -> DataFrame:
         """One row per ``doc_id``, with ``words`` replaced by ``features``.
 
         That is an array of structs, sorted and empty for a document without known terms. Their
-        ``fields`` are columns of ``entries``.
+        ``fields`` are columns of ``weights`` or ``feature``, the term's id counted from 1.
         """
-        return assemble(self.entries(documents), fields, documents.drop("doc_id", "words").columns)
+        terms = postings(self._lookup.shared(documents), self._max_ngram, keep_documents=True)
+        # The row that keeps a document gets a key that no term and no other document has.
+        own_key = F.expr(f"if({IS_TERM}, term, concat(' ', doc_id))")
+        matches = _weighted(self._lookup.join(terms.withColumn("term", own_key), "left"))
+        # One numeric key and lists of plain values aggregate much faster than structs do.
+        others = (F.first(name).alias(name) for name in documents.drop("doc_id", "words").columns)
+        lists = (F.expr(f"collect_list(if(idf IS NULL, NULL, {name})) {name}") for name in fields)
+        return (
+            matches.where("idf IS NOT NULL OR startswith(term, ' ')")
+            .withColumn("feature", F.col("term_id") + 1)
+            .groupBy("doc_id")
+            .agg(*others, F.sort_array(F.arrays_zip(*lists)).alias("features"))
+        )
 
     def scaled(self, documents: DataFrame, scaling: Scaling) -> DataFrame:
         """Vectors as trees and LIBSVM take them: a ``feature`` and a scaled ``weight``."""
@@ -58,15 +61,6 @@ class Vectorizer:
         return vectors.withColumn("features", scaling.vector(F.col("features")))
 
 
-def assemble(entries: DataFrame, fields: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """Gather ``Vectorizer.entries`` into ``features`` per ``doc_id``, beside its ``columns``."""
-    # One numeric key and lists of plain values aggregate much faster than structs do.
-    others = (F.first(name).alias(name) for name in columns)
-    lists = (F.expr(f"collect_list(if(term_id IS NULL, NULL, {name})) {name}") for name in fields)
-    features = F.sort_array(F.arrays_zip(*lists)).alias("features")
-    return entries.groupBy("doc_id").agg(*others, features)
-
-
 def _weighted(matches: DataFrame) -> DataFrame:
     tf = F.col("tf")
     return matches.withColumns({"tf": tf.cast("bigint"), "weight": tfidf(tf, F.col("idf"))})

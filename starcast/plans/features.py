@@ -9,7 +9,7 @@ from starcast.functions.weighting import L1, L2, LOG_L2, nonzero, norm
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import ngrams
 from starcast.operators.ordering import at_decimals, top_k
-from starcast.operators.vectors import Vectorizer, assemble, known_terms
+from starcast.operators.vectors import Vectorizer, known_terms
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
     EXPORT_TERMS,
@@ -54,13 +54,14 @@ def build_dictionary(spark: SparkSession, source: str, output: str | None = None
 def term_frequencies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count each dictionary term in each training review and write the count vectors."""
     documents = stage(_training_documents(spark, source))
-    dictionary = with_term_ids(stage(supported_terms(documents, EXPORT_TERMS)))
+    dictionary = with_term_ids(supported_terms(documents, EXPORT_TERMS))
     vectorizer = Vectorizer(dictionary.withColumn("idf", F.lit(1.0)), EXPORT_TERMS.max_ngram)
-    entries = stage(vectorizer.entries(documents).select("doc_id", "term", "term_id", "tf"))
-    vectors = assemble(entries, ["term_id", "tf"]).withColumnRenamed("doc_id", "review_id")
+    vectors = vectorizer.vectors(documents, "term_id", "term", "tf")
     with Store(spark, output).publish() as version:
-        version.write_all(dictionary=dictionary, vectors=vectors)
-    return entries.dropna(subset="term_id").selectExpr("doc_id AS review_id", "term", "tf")
+        vectors = version.write_all(
+            vectors=vectors.withColumnRenamed("doc_id", "review_id"), dictionary=dictionary
+        )["vectors"]
+    return vectors.select("review_id", F.inline("features")).drop("term_id")
 
 
 @frees_staging
@@ -82,16 +83,14 @@ def tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -
     """Write the unnormalized TF-IDF vectors of the training reviews, as Naive Bayes takes them."""
     documents = stage(_training_documents(spark, source))
     vocabulary = fit_vocabulary(documents, BAYES_TERMS)
-    listed = ["term", "tf", "df", "weight"]
-    entries = Vectorizer(vocabulary, BAYES_TERMS.max_ngram).entries(documents)
-    entries = stage(entries.select("doc_id", "term_id", *listed))
-    vectors = assemble(entries, ["term_id", "tf", "weight"])
+    vectorizer = Vectorizer(vocabulary, BAYES_TERMS.max_ngram)
+    vectors = vectorizer.vectors(documents, "term_id", "term", "tf", "df", "weight")
     with Store(spark, output).publish() as version:
-        version.write_all(
+        vectors = version.write_all(
             vectors=vectors.withColumnRenamed("doc_id", "review_id"),
             **vocabulary_tables(vocabulary, BAYES_TERMS),
-        )
-    return entries.dropna(subset="term_id").selectExpr("doc_id AS review_id", *listed)
+        )["vectors"]
+    return vectors.select("review_id", F.inline("features")).drop("term_id")
 
 
 def normalize_vectors(spark: SparkSession, source: str) -> DataFrame:
