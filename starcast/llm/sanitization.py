@@ -35,9 +35,9 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     A term must go from the texts that mention an entity if it discloses ``max_disclosure`` of it
-    or more, and stands with it in ``min_support`` different texts; one text is no evidence, as
-    each of its rare words would imply the entity. The term is replaced by what ``generalize``
-    makes of it, or removed if that discloses too much as well.
+    or more, and stands with it in ``min_support`` documents, copies included. One document is no
+    evidence, as each of its rare words would imply the entity. The term is replaced by what
+    ``generalize`` makes of it, or removed if that discloses too much as well.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -97,12 +97,8 @@ def _telling_terms(
     # Entities in exactly the same texts, such as those of a mirrored list, are counted as one.
     entities = (
         holders.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("digest")).alias("subject"),
-            F.sum("copies").alias("n_entity"),
-            F.count("*").alias("support"),
-        )
-        .where((F.col("support") >= policy.min_support) & (F.col("n_entity") < n_docs))
+        .agg(F.bit_xor(F.xxhash64("digest")).alias("subject"), F.sum("copies").alias("n_entity"))
+        .where(F.col("n_entity").between(policy.min_support, n_docs - 1))
     )
     about = salted_join(holders, entities, "entity", F.col("digest")).dropna(subset="subject")
     about = stage(about.select("digest", "subject", "n_entity").distinct())
@@ -118,7 +114,7 @@ def _telling_terms(
     pairs = nearby.join(about, "digest").where(needed <= F.col("n_entity"))
     pair = F.struct("subject", "term").alias("pair")
     pairs = stage(pairs.select("digest", "copies", pair, needed.alias("needed")))
-    tells = (F.count("*") >= policy.min_support) & (F.sum("copies") >= F.max("needed"))
+    tells = F.sum("copies") >= F.greatest(F.max("needed"), F.lit(policy.min_support))
     telling = pairs.groupBy("pair").agg(tells.alias("tells")).where("tells")
     found = salted_join(pairs, telling, "pair", F.col("digest")).where("tells")
     return found.select("digest", "pair.term").distinct()

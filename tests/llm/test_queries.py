@@ -50,8 +50,11 @@ def test_source_mix(spark, sample):
 
 
 def test_personal_data(spark, sample):
-    for row in beside_documents(spark, sample, queries.personal_data):
+    rows = beside_documents(spark, sample, queries.personal_data)
+    assert any(row["n_term"] for row in rows)
+    for row in rows:
         spans = identifiers(row["text"])
+        assert spans or not row["spans"]
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"\b(?!term)[a-z]+:\d+:\d+", row["spans"]) == listed

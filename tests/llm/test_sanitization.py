@@ -75,7 +75,8 @@ def test_terms_go_exactly_when_they_disclose_too_much(spark):
     texts = [f"the nurse wrote {prose(random, 12)}" for _ in range(300)]
     texts += [f"{prose(random, 12)} p{n % 20}@mail.example" for n in range(80)]
     texts += [f"{w} Quillon, Kazmarek nurse, ann@mail.example" for w in ("the", "wrote", "in")]
-    texts += ["Zorblat only@mail.example"] * 150 + ["Kazmarek without any address"]
+    texts += ["Zorblat only@mail.example"] * 150 + ["Yelwin once@mail.example"]
+    texts += ["Kazmarek without any address"]
     found = sanitize(table(tight(spark), list(enumerate(texts)))).toArrow().to_pylist()
 
     terms = [set(re.findall(r"\w+", text.lower())) for text in texts]
@@ -85,7 +86,7 @@ def test_terms_go_exactly_when_they_disclose_too_much(spark):
         both = [texts[n] for n in holders if term in terms[n]]
         p_entity = len(holders) / len(texts)
         given_term = len(both) / sum(term in held for held in terms)
-        return len(set(both)) >= 2 and log(given_term / p_entity) >= 0.9 * -log(p_entity)
+        return len(both) >= 2 and log(given_term / p_entity) >= 0.9 * -log(p_entity)
 
     for row in found:
         expected = identifiers(row["text"])
@@ -95,7 +96,8 @@ def test_terms_go_exactly_when_they_disclose_too_much(spark):
             expected += [("term", *word.span()) for word in words if discloses(word[0], entity)]
         assert spans_of(row) == sorted(expected, key=lambda span: span[1])
     sanitized = {row["sanitized"] for row in found}
-    assert {"the [removed], ka* nurse, [email]", "Zorblat [email]", texts[-1]} <= sanitized
+    assert {"the [removed], ka* nurse, [email]", "[removed] [email]"} <= sanitized
+    assert {"Yelwin [email]", texts[-1]} <= sanitized
 
 
 def test_empty_table(spark):
