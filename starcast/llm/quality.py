@@ -25,6 +25,13 @@ _LAYOUT_BITS = 12
 # Layout shares are below 1; this scale lets them count as much as several words.
 _LAYOUT_SCALE = 8.0
 
+# The constants of BM25 (Robertson et al. 1995): how late a word's density levels off, how much
+# the length of the text counts, and the tokens among which one occurrence has density 1.
+_SATURATION, _LENGTH_EFFECT, _PIVOT_TOKENS = 2.0, 0.5, 100
+
+# In the fit, presence has half the highest density, so that the penalty favours neither.
+_PRESENCE = (_SATURATION + 1) / 2
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -45,7 +52,11 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending ``grades``, the ``thresholds`` between them and a weight per bucket."""
+    """The ascending ``grades``, the ``thresholds`` between them and two ``weights`` per bucket.
+
+    The first row weighs a feature's presence, for what condemns a text of any length. The second
+    weighs its density, for what is harmless now and then but telling where it is frequent.
+    """
 
     hash_bits: int
     grades: np.ndarray
@@ -55,7 +66,8 @@ class QualityModel:
     def grade_shares(self, texts: pa.Array) -> np.ndarray:
         """The probability of each grade, a row per text."""
         owners, buckets, values = hashed_features(texts, self.hash_bits)
-        scores = np.bincount(owners, values * self.weights[buckets], len(texts))
+        of_presence, of_density = self.weights.take(buckets, axis=1)
+        scores = np.bincount(owners, of_presence + of_density * values, len(texts))
         return -np.diff(_sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf]))
 
 
@@ -77,8 +89,8 @@ def fit_quality_model(
         buckets.value_lengths().to_numpy(), used.indices.to_numpy(), values.flatten().to_numpy()
     )
     weights, thresholds = _maximize_likelihood(design, levels, settings)
-    by_bucket = np.zeros(1 << settings.hash_bits, np.float32)
-    by_bucket[used.dictionary.to_numpy()] = weights
+    by_bucket = np.zeros((2, 1 << settings.hash_bits), np.float32)
+    by_bucket[:, used.dictionary.to_numpy()] = weights.reshape(2, -1) * [[_PRESENCE], [1]]
     return QualityModel(settings.hash_bits, grades, thresholds, by_bucket)
 
 
@@ -109,10 +121,10 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, bucket and value of every feature, in that order.
+    """The text number, bucket and density of every feature, in that order.
 
-    A word counts by its presence, so one insult weighs the same in a text of any length. Layout
-    counts by the share of each pair of token shapes, which shows shouting, lists and repetition.
+    A word's density is its count, damped and set against the length of the text. That of a pair
+    of token shapes is its share of the text, which shows shouting, lists and repetition.
     """
     tokens = Tokens(texts, PUNCTUATION)
     n_layouts = 1 << _LAYOUT_BITS
@@ -127,8 +139,10 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     keys = (tokens.owners << hash_bits) | np.stack([lexical, layout]).view(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
     owners, buckets = keys >> hash_bits, keys & ((1 << hash_bits) - 1)
-    shares = counts / np.diff(tokens.offsets)[owners]
-    return owners, buckets, np.where(buckets < n_layouts, _LAYOUT_SCALE * shares, 1.0)
+    lengths = np.diff(tokens.offsets)[owners]
+    damping = _SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * lengths / _PIVOT_TOKENS)
+    damped = (_SATURATION + 1) * counts / (counts + damping)
+    return owners, buckets, np.where(buckets < n_layouts, _LAYOUT_SCALE * counts / lengths, damped)
 
 
 def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) -> pa.Table:
@@ -161,27 +175,34 @@ def _examples(docs: DataFrame, ratings: DataFrame, settings: QualitySettings) ->
 
 
 class _Design:
-    """The sample as a sparse matrix with centred columns, so that no feature acts as a bias."""
+    """The sample as a sparse matrix with centred columns, so that no feature acts as a bias.
+
+    The columns for presence come first and those for density follow; both share one set of entries.
+    """
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
         self.lengths = lengths
         self.starts = (np.cumsum(lengths) - lengths)[lengths > 0]
         self.columns = columns.astype(np.intp)
         self.values = values
-        self.means = np.bincount(self.columns, values) / len(lengths)
-        self.norms = np.sqrt(np.bincount(self.columns, values**2))
+        holders = np.bincount(self.columns)
+        self.means = np.r_[_PRESENCE * holders, np.bincount(self.columns, values)] / len(lengths)
+        self.norms = np.sqrt(np.r_[_PRESENCE**2 * holders, np.bincount(self.columns, values**2)])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        terms = weights.astype(np.float32).take(self.columns)
+        of_presence, of_density = weights.astype(np.float32).reshape(2, -1)
+        terms = of_density.take(self.columns)
         terms *= self.values
+        terms += (_PRESENCE * of_presence).take(self.columns)
         sums = np.zeros(len(self.lengths))
         sums[self.lengths > 0] = np.add.reduceat(terms, self.starts)
         return sums - np.sum(self.means * weights)
 
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
         terms = np.repeat(slopes, self.lengths)
+        by_presence = _PRESENCE * np.bincount(self.columns, terms)
         terms *= self.values
-        return np.bincount(self.columns, terms) - self.means * slopes.sum()
+        return np.r_[by_presence, np.bincount(self.columns, terms)] - self.means * slopes.sum()
 
 
 def _maximize_likelihood(

@@ -59,6 +59,19 @@ def test_held_out_texts_and_odd_rows_get_their_grades(spark):
     assert len({row["expected_grade"] for row in graded if not (row["text"] or "").strip()}) == 1
 
 
+def test_a_word_that_every_text_holds_counts_by_its_density(spark):
+    random = Random(2)
+
+    def text(n_offers: int) -> str:
+        """Made-up prose, which many offers turn into spam."""
+        return " bargain ".join(prose(random, 300 // (n_offers + 1)) for _ in range(n_offers + 1))
+
+    docs = table(spark, [(n, text(1 if n % 2 else 12)) for n in range(400)])
+    model = fit_quality_model(docs, table(spark, [(n, n % 2.0) for n in range(300)], RATINGS))
+    held_out = grade_documents(docs.where("doc_id >= 300"), model, min_grade=1).collect()
+    assert {row.doc_id for row in held_out if row.keep} == set(range(301, 400, 2))
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 5}, {"max_entries": 10}])
 def test_the_sample_respects_its_bounds(spark, bound):
     docs = table(spark, [(n, "word") for n in range(50)])
