@@ -23,7 +23,7 @@ TRIALS_SCHEMA = (
     "model_version int, n_train bigint, n_terms bigint, n_holdout bigint, holdout_rmse double,"
     " live_rmse double, promoted boolean"
 )
-_PROGRESS_SCHEMA = "live_version int, rated_since_refit bigint"
+_PROGRESS_SCHEMA = "live_version int, last_version int, last_n_train bigint, rated_since bigint"
 
 # One in this many of the reviews that are new in the feed is held out of training for good.
 HOLDOUT_EVERY = 5
@@ -88,13 +88,14 @@ class _Retraining:
         return first.union(read_appended(self.store, "trial", TRIALS_SCHEMA))
 
     def progress(self) -> Row:
-        """``live_version`` and ``rated_since_refit`` as of the last complete batch."""
-        latest = self.store.latest()
-        start = one_row(self.spark, (0, 0), _PROGRESS_SCHEMA)
-        return (latest.read("progress") if latest else start).first()
+        """All that a batch needs to know of those before it, so that it reads only the last."""
+        if latest := self.store.latest():
+            return latest.read("progress").first()
+        n_train = self.models.version(0).read("trial").first().n_train
+        return one_row(self.spark, (0, 0, n_train, 0), _PROGRESS_SCHEMA).first()
 
     def take_batch(self, events: DataFrame, version: Version) -> None:
-        live_version, waiting = self.progress()
+        live_version, last_version, n_train, waiting = self.progress()
         live = BayesTables.load(self.models.current()).model().classifier()
         texts = events.where(is_live()).select("event_id", "review_id", "stars", "text")
         predictions = live.predict(self.analyzer.words(texts), BAYES_TERMS.max_ngram).select(
@@ -105,14 +106,14 @@ class _Retraining:
         self.events.upsert(version, deciding_events(newest.unionByName(self.events.read(newest))))
 
         waiting += texts.where(inputs.RATED).count()
-        last_fit = self.trials().orderBy(F.desc("model_version")).first()
-        if waiting and waiting >= self.refit_share * last_fit.n_train:
+        if waiting and waiting >= self.refit_share * n_train:
             deciding = deciding_events(newest.unionByName(self.events.read()))
             reviews = apply_events(self.stored_reviews, deciding)
-            trial = self._fit_and_try(reviews, live, version, last_fit.model_version + 1)
+            trial = self._fit_and_try(reviews, live, version, last_version + 1)
             live_version = trial.model_version if trial.promoted else live_version
-            waiting = 0
-        version.write("progress", one_row(self.spark, (live_version, waiting), _PROGRESS_SCHEMA))
+            last_version, n_train, waiting = trial.model_version, trial.n_train, 0
+        progress = live_version, last_version, n_train, waiting
+        version.write("progress", one_row(self.spark, progress, _PROGRESS_SCHEMA))
 
     def promote(self) -> None:
         """Publish the refit of the last complete batch if it won and is not published yet."""
