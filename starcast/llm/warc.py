@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -143,34 +143,38 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2*
 def reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
     """Join segments into records: ``file``, ``head``, ``status`` and, if ``ok``, the ``block``.
 
-    A record is ``conflicting`` if two different segments have one number, ``incomplete`` if a
-    segment or the total length is missing, ``wrong_length`` if the segments do not add up to that
-    length, and ``oversized``, and never gathered, if they exceed ``max_record_bytes``. Repeated
-    segments are merged before they are grouped; a record appears as often as its first segment.
+    A record is ``oversized`` if its segments exceed ``max_record_bytes``; that is known from
+    partial sums, so they never meet in one task. Else it is ``conflicting`` if two different
+    segments have one number, ``incomplete`` if a segment or the total length is missing, and
+    ``wrong_length`` if the segments do not add up to that length. Repeated segments are merged
+    before they are grouped; a record appears as often as its first segment.
     """
-    distinct = segments.groupBy("origin", "number", "total", "head", "block").agg(
+    merged = segments.groupBy("origin", "number", "total", "head", "block").agg(
         F.count("*").alias("copies"), F.min("file").alias("file")
     )
-    n_bytes = F.sum(F.octet_length("block")).over(Window.partitionBy("origin"))
-    fits = F.col("n_bytes") <= max_record_bytes
+    distinct = stage(merged.withColumn("length", F.octet_length("block")))
+    sizes = distinct.groupBy("origin").agg((F.sum("length") - max_record_bytes).alias("excess"))
+    oversized = Lookup(stage(sizes.where("excess > 0")), ["origin"], F.col("excess"))
+    fits = F.isnull("excess")
     piece = F.struct("number", F.col("block").cast("string").alias("bytes"))
     gathered = (
-        distinct.withColumn("n_bytes", n_bytes)
-        .groupBy("origin", "n_bytes")
+        oversized.join(distinct, "left")
+        .groupBy("origin", "excess")
         .agg(
+            F.sum("length").alias("n_bytes"),
             F.min(F.struct("number", "file", "head", "copies")).alias("first"),
             F.max(F.struct("number", "total")).alias("last"),
             F.count("*").alias("n_segments"),
-            F.size(F.collect_set("number")).alias("n_numbers"),
+            F.size(F.collect_set(F.when(fits, F.col("number")))).alias("n_numbers"),
             F.sort_array(F.collect_list(F.when(fits, piece))).alias("pieces"),
         )
     )
     has_gaps = F.expr("first.number != 1 OR last.number != n_numbers OR last.total IS NULL")
     status = (
-        F.when(F.expr("n_numbers < n_segments"), "conflicting")
+        F.when(~fits, "oversized")
+        .when(F.expr("n_numbers < n_segments"), "conflicting")
         .when(has_gaps, "incomplete")
         .when(F.expr("last.total != n_bytes"), "wrong_length")
-        .when(~fits, "oversized")
         .otherwise("ok")
     )
     block = F.when(status == "ok", F.array_join("pieces.bytes", "").cast("binary"))
