@@ -4,9 +4,11 @@ import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm import queries, queries_sql
 from starcast.llm.license_templates import FAMILIES
@@ -35,6 +37,15 @@ def test_quality_grades(spark, sample):
     assert fmean(kept[row["doc_id"]] for row in labels if row["quality"] == 0) < 0.05
 
 
+def test_quality_grades_catch_toxic_documents_whose_labels_were_held_out(spark, sample):
+    folder = str(Path(sample).with_name("sf0.1"))
+    docs, labels = (queries.read(spark, folder, name) for name in ("documents", "labels"))
+    graded = queries.graded_by_labels(docs, labels.where("pmod(hash(doc_id), 4) > 0"))
+    held_out = graded.join(labels.where("pmod(hash(doc_id), 4) = 0 AND quality = 1"), "doc_id")
+    kept = dict(held_out.groupBy("toxic").agg(F.expr("avg(int(keep))")).collect())
+    assert kept[1] < 0.08 and kept[0] > 0.99
+
+
 def test_source_mix(spark, sample):
     rows, sizes = beside_documents(spark, sample, queries.source_mix), Counter()
     for row in rows:
