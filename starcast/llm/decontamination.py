@@ -7,6 +7,7 @@ filled consistently: a value that the item repeats is repeated, and different on
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import blocks, bound_batches
 from starcast.llm.frames import identity, pack, unpack
-from starcast.llm.question_templates import Templates
+from starcast.llm.question_templates import readings
 from starcast.operators.joins import Lookup
 from starcast.staging import stage
 
 _WINDOWS = (
     "key string, n_tokens long, start long, is_templated boolean, hash long,"
-    " tokens array<struct<value: string, is_slot: boolean>>"
+    " tokens array<struct<value: string, is_slot: boolean, first: long, last: long>>"
 )
 
 
@@ -79,7 +80,8 @@ def find_leaks(
 
     A leak has its ``item_id``, the ``first_token`` of the document that matches, the item's
     ``matched_tokens`` and their ``coverage``, and the ``changed_slots`` that hold other values.
-    Leaks are sorted by item. Case, spacing and punctuation never hide a verbatim copy.
+    Leaks are sorted by item. Case, spacing and punctuation never hide a verbatim copy, and a
+    changed value may have more or fewer words than the item's.
 
     Every row comes back once and is judged on its own whole text, even if its id is null or
     repeated. Null and empty texts, as documents or items, match nothing. Repeated items count
@@ -120,23 +122,22 @@ def _windows(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = only.table() if only else None
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
-            templates = Templates(rows["text"])
-            owners, offsets = templates.tokens.owners, templates.tokens.offsets
-            lengths = np.diff(offsets)
-            for width, is_templated, starts, hashes in templates.windows(widths):
+            for reading, width in product(readings(rows["text"]), widths):
+                owners, offsets = reading.owners, reading.offsets
+                starts, hashes = reading.windows(width)
                 if only:
                     kept = only.passing(table, hashes)
                 else:
-                    kept = np.minimum(lengths[owners[starts]], full_width) == width
+                    kept = np.minimum(np.diff(offsets)[owners[starts]], full_width) == width
                 starts, owner = starts[kept], owners[starts[kept]]
                 yield pa.record_batch(
                     {
                         "key": rows["key"].take(owner),
-                        "n_tokens": lengths[owner],
+                        "n_tokens": np.diff(reading.tokens.offsets)[owner],
                         "start": starts - offsets[owner],
-                        "is_templated": np.full(len(starts), is_templated),
+                        "is_templated": np.full(len(starts), reading.is_templated),
                         "hash": hashes[kept],
-                        "tokens": templates.contents(starts, width),
+                        "tokens": reading.contents(starts, width),
                     }
                 )
 
@@ -148,14 +149,15 @@ def _consistent_passages(matches: DataFrame, settings: MatchSettings) -> DataFra
 
     def aligned(asked: Column, offset: Column) -> Column:
         return F.struct(
-            (F.col("item_start") + offset).alias("place"),
+            asked.first.alias("first"),
+            asked.last.alias("last"),
             F.when(asked.is_slot, asked.value).alias("asked"),
             F.when(asked.is_slot, F.col("tokens")[offset].value).alias("given"),
         )
 
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     passages = matches.groupBy("key", "item", "item_tokens", "is_templated", shift).agg(
-        F.min("start").alias("first_token"),
+        F.min(F.col("tokens")[0].first).alias("first_token"),
         F.array_distinct(F.flatten(F.collect_set(F.transform("asked", aligned)))).alias("tokens"),
     )
     slots = F.filter("tokens", lambda token: token.asked.isNotNull())
@@ -170,7 +172,8 @@ def _leaks(passages: DataFrame, item_id: Column, settings: MatchSettings) -> Dat
         F.min("first_token").alias("first_token"),
         F.flatten(F.collect_set("tokens")).alias("tokens"),
     )
-    matched = _n_distinct(F.col("tokens.place"))
+    places = F.transform("tokens", lambda token: F.sequence(token.first, token.last))
+    matched = _n_distinct(F.flatten(places))
     coverage = matched / F.col("item_tokens")
     changed = F.filter("tokens", lambda token: token.asked != token.given)
     leak = F.struct(
@@ -178,7 +181,7 @@ def _leaks(passages: DataFrame, item_id: Column, settings: MatchSettings) -> Dat
         "first_token",
         matched.alias("matched_tokens"),
         coverage.alias("coverage"),
-        _n_distinct(changed.place).alias("changed_slots"),
+        _n_distinct(changed.first).alias("changed_slots"),
     )
     enough = covered.where((matched >= settings.min_tokens) | (coverage >= settings.min_coverage))
     return enough.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

@@ -1,6 +1,7 @@
 """Reducing a text to its template, in which numbers, names and units are typed slots."""
 
-from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ OPENERS = """the an this that these those each every all some there it he she th
     their if when what which who why how where then after before in on at for of to with and but
     is are was were do does did find calculate compute solve given suppose let""".split()
 
+# What may stand inside one value: Mary Ann, twenty-five, 3/4, 12:30, degrees Celsius.
+JOINERS = " -/:"
+
 _KNOWN = {
     word: kind
     for kind, words in {NUMBER: NUMBER_WORDS, UNIT: UNITS, LITERAL: OPENERS}.items()
@@ -46,42 +50,67 @@ def slot_kinds(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
     return kinds
 
 
-class Templates:
-    """The tokens of a block of texts, read both verbatim (but for case) and as templates."""
+@dataclass(frozen=True)
+class Reading:
+    """A block of texts as a row of pieces; piece ``i`` has the tokens from ``bounds[i]`` on."""
+
+    tokens: Tokens
+    is_templated: bool
+    bounds: np.ndarray
+    codes: np.ndarray
+    is_slot: np.ndarray
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text of each piece."""
+        return self.tokens.owners.take(self.bounds[:-1])
 
-    def __init__(self, texts: pa.Array):
-        self.tokens = Tokens(texts, SYMBOL)
-        self._verbatim = self.tokens.hashes()
-        self._kinds = slot_kinds(self.tokens, self._verbatim)
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """The first piece of each text, and then the number of pieces."""
+        return np.searchsorted(self.bounds, self.tokens.offsets)
 
-    def windows(
-        self, widths: Collection[int]
-    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-        """Per width and reading: whether it is templated, and each window's first token and hash.
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first piece and the hash of each window.
 
         A templated window has a slot, but no more slots than words: a row of numbers or a list of
         names would match any other.
         """
-        owners, is_slot = self.tokens.owners, self._kinds != LITERAL
-        templated = np.where(is_slot, self._kinds, self._verbatim)
-        slots_before = np.r_[0, np.cumsum(is_slot)]
-        for width in widths:
-            count = max(len(owners) - width + 1, 0)
-            in_one_text = owners[:count] == owners[width - 1 :]
+        count = max(len(self.codes) - width + 1, 0)
+        usable = self.owners[:count] == self.owners[width - 1 :]
+        if self.is_templated:
+            slots_before = np.r_[0, np.cumsum(self.is_slot)]
             n_slots = slots_before[width:] - slots_before[:count]
-            is_telling = in_one_text & (n_slots > 0) & (2 * n_slots <= width)
-            readings = (False, self._verbatim, in_one_text), (True, templated, is_telling)
-            for is_templated, tokens, usable in readings:
-                hashes = np.zeros(count, np.uint64)
-                for offset in range(width):
-                    hashes += tokens[offset : offset + count]
-                    hashes *= MIX
-                yield width, is_templated, np.flatnonzero(usable), hashes[usable].view(np.int64)
+            usable &= (n_slots > 0) & (2 * n_slots <= width)
+        hashes = np.zeros(count, np.uint64)
+        for offset in range(width):
+            hashes += self.codes[offset : offset + count]
+            hashes *= MIX
+        return np.flatnonzero(usable), hashes[usable].view(np.int64)
 
     def contents(self, starts: np.ndarray, width: int) -> pa.Array:
-        """The tokens of windows, each as its ``value`` and whether it ``is_slot``."""
-        places = (starts[:, None] + np.arange(width)).ravel()
-        values = pa.array(self.tokens.strings(places), pa.string())
-        fields = [values, self._kinds[places] != LITERAL]
-        tokens = pa.StructArray.from_arrays(fields, ["value", "is_slot"])
-        return pa.ListArray.from_arrays(np.arange(0, len(places) + 1, width, np.int32), tokens)
+        """The pieces of windows: ``value``, ``is_slot`` and the ``first`` and ``last`` token."""
+        pieces = (starts[:, None] + np.arange(width)).ravel()
+        firsts, lasts = self.bounds[pieces], self.bounds[pieces + 1] - 1
+        before = self.tokens.offsets[self.owners[pieces]]
+        values = pa.array(self.tokens.strings(firsts, lasts), pa.string())
+        fields = [values, self.is_slot[pieces], firsts - before, lasts - before]
+        flat = pa.StructArray.from_arrays(fields, ["value", "is_slot", "first", "last"])
+        return pa.ListArray.from_arrays(np.arange(0, len(pieces) + 1, width, np.int32), flat)
+
+
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """The texts verbatim (but for case), a piece per token, and as templates.
+
+    In a template, joined tokens of one kind fill one slot, so a value may change its length.
+    """
+    tokens = Tokens(texts, SYMBOL)
+    hashes = tokens.hashes()
+    kinds = slot_kinds(tokens, hashes)
+    is_slot = kinds != LITERAL
+    verbatim = Reading(tokens, False, np.arange(len(kinds) + 1), hashes, is_slot)
+
+    alike = np.flatnonzero(is_slot[:-1] & (kinds[:-1] == kinds[1:]))
+    bounds = np.delete(verbatim.bounds, alike[tokens.is_joined(alike, JOINERS)] + 1)
+    codes = np.where(is_slot, kinds, hashes).take(bounds[:-1])
+    return verbatim, Reading(tokens, True, bounds, codes, is_slot.take(bounds[:-1]))

@@ -45,7 +45,7 @@ class Tokens:
         classes[inner[np.isin(points[inner], list(b",."))]] = DIGIT
         edges = np.flatnonzero(np.diff(np.minimum(classes, LETTER)).astype(bool)) + 1
         kept = np.flatnonzero(classes.take(edges[:-1]) >= lowest)
-        self._starts, self._ends = edges.take(kept), edges.take(kept + 1)
+        self._points, self._starts, self._ends = points, edges.take(kept), edges.take(kept + 1)
 
         self.classes = classes.take(self._starts)
         self.is_capitalized = (self.classes == CAPITAL) & (classes.take(self._starts + 1) == LETTER)
@@ -68,6 +68,15 @@ class Tokens:
         plain = (self._sums.take(ends - 1) - self._sums.take(self._starts - 1)) * self._scales
         return (plain ^ (plain >> np.uint64(29))) * MIX
 
-    def strings(self, numbers: np.ndarray) -> list[str]:
-        bounds = zip(self._starts[numbers].tolist(), self._ends[numbers].tolist())
+    def is_joined(self, numbers: np.ndarray, joiners: str) -> np.ndarray:
+        """Whether just one of ``joiners`` stands between each token and the next of its text."""
+        ends = self._ends[numbers]
+        in_one_text = self.owners[numbers] == self.owners[numbers + 1]
+        is_close = in_one_text & (self._starts[numbers + 1] == ends + 1)
+        return is_close & np.isin(self._points[ends], [*map(ord, joiners)])
+
+    def strings(self, numbers: np.ndarray, lasts: np.ndarray | None = None) -> list[str]:
+        """The case-folded text of each token, or from each to the end of that in ``lasts``."""
+        ends = self._ends[numbers if lasts is None else lasts]
+        bounds = zip(self._starts[numbers].tolist(), ends.tolist())
         return [self._text[start:end].casefold() for start, end in bounds]

@@ -58,6 +58,19 @@ def test_copies_and_consistent_variants_leak_and_nothing_else(spark, large):
     assert (leak["first_token"], leak["matched_tokens"], leak["coverage"]) == (200_000, 6, 1.0)
 
 
+def test_a_value_of_several_words_fills_one_slot(spark):
+    eva, raj = "Eva Maria Lind", "Jean-Luc"
+    wordy = QUESTION.format(eva, "2 3/4", "km", raj, eva, raj, "twenty five", eva)
+    mixed_up = QUESTION.format(eva, 7, "km", raj, "Eva Maria Berg", "Jean-Paul", 9, "Eva Lind")
+    docs = table(spark, [(1, f"Exercise\n{wordy}"), (2, ORIGINAL), (3, mixed_up)])
+    found = find_leaks(docs, table(spark, [(1, ORIGINAL), (2, wordy)], ITEMS))
+    assert dict(found.select("doc_id", "leaks").collect()) == {
+        1: [(1, 1, 30, 1.0, 8), (2, 1, 41, 1.0, 0)],
+        2: [(1, 0, 30, 1.0, 0), (2, 0, 41, 1.0, 8)],
+        3: [],
+    }
+
+
 def test_empty_tables(spark):
     assert find_leaks(table(spark, []), table(spark, BENCHMARK, ITEMS)).count() == 0
     found = find_leaks(table(spark, [(1, ORIGINAL)]), table(spark, [], ITEMS))
