@@ -91,7 +91,8 @@ def find_leaks(
     bound_batches(docs.sparkSession)
     item_key = F.to_json(F.struct("item_id", F.xxhash64("text").alias("text")))
     items = benchmark.select(item_key.alias("key"), "text").distinct()
-    wanted = stage(_windows(items, range(settings.min_item, settings.window + 1), settings.window))
+    allowed = range(settings.min_item, settings.window + 1)
+    wanted = _stage_like(benchmark, _windows(items, allowed, settings.window))
     widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()]
 
     texts = docs.select(identity().alias("key"), "text")
@@ -101,13 +102,18 @@ def find_leaks(
     )
     passages = _consistent_passages(Lookup(of_items, ["hash"]).join(seen), settings)
     item_id = F.from_json("item", benchmark.select("item_id").schema)["item_id"]
-    leaks = stage(_leaks(passages, item_id, settings))
+    leaks = _stage_like(seen, _leaks(passages, item_id, settings))
 
     found = Lookup(leaks, ["key"], F.size("leaks")).join(pack(docs, key=identity()), "left")
     outcome = {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())}
     return unpack(found.withColumns(outcome), "contaminated", "leaks")
 
 
+def _stage_like(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """Stage a table in a file per split of its source, not a tiny one per shuffle partition."""
+    return stage(derived.coalesce(max(source.rdd.getNumPartitions(), 1)))
+
+
 def _windows(
     texts: DataFrame,
     widths: Sequence[int],
