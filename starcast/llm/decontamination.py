@@ -34,6 +34,9 @@ class MatchSettings:
     is too common to look for. The consistent passages of a document must cover ``min_tokens`` of
     an item, or the share ``min_coverage``. A passage is consistent if its distinct slot values,
     on the side that has fewer, are ``min_consistency`` of its distinct pairs of values or more.
+
+    A row of numbers or a list of names has the template of any other. So a passage with changed
+    values needs half a window of words beside its slots, or ``min_words`` if it is the whole item.
     """
 
     window: int = 8
@@ -41,6 +44,7 @@ class MatchSettings:
     min_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.8
+    min_words: int = 2
 
 
 class WindowFilter:
@@ -97,10 +101,7 @@ def find_leaks(
 
     texts = docs.select(identity().alias("key"), "text")
     seen = stage(_windows(texts, widths, only=WindowFilter(wanted)))
-    of_items = wanted.selectExpr(
-        "key AS item", "n_tokens AS item_tokens", "start AS item_start", "hash", "tokens AS asked"
-    )
-    passages = _consistent_passages(Lookup(of_items, ["hash"]).join(seen), settings)
+    passages = _consistent_passages(_matches(seen, wanted), settings)
     item_id = F.from_json("item", benchmark.select("item_id").schema)["item_id"]
     leaks = _stage_like(seen, _leaks(passages, item_id, settings))
 
@@ -150,6 +151,33 @@ def _windows(
     return texts.withColumn("text", F.col("text").cast("string")).mapInArrow(cut, _WINDOWS)
 
 
+def _matches(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pairs of equal windows of documents and items, with the ``shift`` that aligns them.
+
+    Templates of nothing but slots are compared only where a window with a word aligns the two.
+    Every passage that counts has such a window, and rows of numbers are not all paired.
+    """
+
+    def only_slots(pieces: str) -> Column:
+        return F.col("is_templated") & F.forall(pieces, lambda piece: piece.is_slot)
+
+    of_items = wanted.withColumnsRenamed(
+        {"key": "item", "n_tokens": "item_tokens", "start": "item_start", "tokens": "asked"}
+    )
+    by_hash = Lookup(of_items.drop("is_templated"), ["hash"])
+    anchors = by_hash.join(seen.where(~only_slots("tokens")))
+    anchors = anchors.withColumn("shift", F.col("start") - F.col("item_start"))
+
+    by_item = Lookup(of_items.where(only_slots("asked")).drop("is_templated"), ["item"])
+    if not by_item.n_rows:
+        return anchors
+    alignments = anchors.where("is_templated").select("key", "item", "shift").distinct()
+    expected = by_item.join(by_item.shared(alignments))
+    expected = expected.withColumn("start", F.col("item_start") + F.col("shift"))
+    between = seen.where(only_slots("tokens")).join(expected, ["key", "start", "hash"])
+    return anchors.unionByName(between)
+
+
 def _consistent_passages(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per alignment of a document with an item, its ``tokens``; at most as many as the item has."""
 
@@ -161,15 +189,18 @@ def _consistent_passages(matches: DataFrame, settings: MatchSettings) -> DataFra
             F.when(asked.is_slot, F.col("tokens")[offset].value).alias("given"),
         )
 
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    passages = matches.groupBy("key", "item", "item_tokens", "is_templated", shift).agg(
+    passages = matches.groupBy("key", "item", "item_tokens", "is_templated", "shift").agg(
         F.min(F.col("tokens")[0].first).alias("first_token"),
         F.array_distinct(F.flatten(F.collect_set(F.transform("asked", aligned)))).alias("tokens"),
     )
     slots = F.filter("tokens", lambda token: token.asked.isNotNull())
     n_pairs = _n_distinct(F.arrays_zip(slots.asked, slots.given))
     n_values = F.least(_n_distinct(slots.asked), _n_distinct(slots.given))
-    return passages.where(n_values >= n_pairs * settings.min_consistency)
+    n_words = F.size("tokens") - F.size(slots)
+    is_whole = _n_covered("tokens") == F.col("item_tokens")
+    has_words = (2 * n_words >= settings.window) | (is_whole & (n_words >= settings.min_words))
+    telling = passages.where(~F.col("is_templated") | has_words)
+    return telling.where(n_values >= n_pairs * settings.min_consistency)
 
 
 def _leaks(passages: DataFrame, item_id: Column, settings: MatchSettings) -> DataFrame:
@@ -178,8 +209,7 @@ def _leaks(passages: DataFrame, item_id: Column, settings: MatchSettings) -> Dat
         F.min("first_token").alias("first_token"),
         F.flatten(F.collect_set("tokens")).alias("tokens"),
     )
-    places = F.transform("tokens", lambda token: F.sequence(token.first, token.last))
-    matched = _n_distinct(F.flatten(places))
+    matched = _n_covered("tokens")
     coverage = matched / F.col("item_tokens")
     changed = F.filter("tokens", lambda token: token.asked != token.given)
     leak = F.struct(
@@ -193,5 +223,11 @@ def _leaks(passages: DataFrame, item_id: Column, settings: MatchSettings) -> Dat
     return enough.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 
 
+def _n_covered(pieces: str) -> Column:
+    """How many of an item's tokens lie in these pieces."""
+    places = F.transform(pieces, lambda piece: F.sequence(piece.first, piece.last))
+    return _n_distinct(F.flatten(places))
+
+
 def _n_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values))

@@ -73,15 +73,13 @@ class Reading:
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first piece and the hash of each window.
 
-        A templated window has a slot, but no more slots than words: a row of numbers or a list of
-        names would match any other.
+        A templated window has a slot; without one it would only repeat a verbatim window.
         """
         count = max(len(self.codes) - width + 1, 0)
         usable = self.owners[:count] == self.owners[width - 1 :]
         if self.is_templated:
             slots_before = np.r_[0, np.cumsum(self.is_slot)]
-            n_slots = slots_before[width:] - slots_before[:count]
-            usable &= (n_slots > 0) & (2 * n_slots <= width)
+            usable &= slots_before[width:] > slots_before[:count]
         hashes = np.zeros(count, np.uint64)
         for offset in range(width):
             hashes += self.codes[offset : offset + count]

@@ -71,6 +71,27 @@ def test_a_value_of_several_words_fills_one_slot(spark):
     }
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_questions_dense_in_values_leak_but_rows_of_numbers_do_not(spark, large):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    mean = "Find the mean of {} and round it."
+    asked, given = (", ".join(map(str, range(start, start + 30))) for start in (1, 50))
+    items = [race.format("Tom", 5, 30, "Ann", 8, 45), mean.format(asked), asked]
+    items += ["Add 5 km to 300 meters in miles"]
+    expected = {
+        race.format("Raj", 7, 40, "Eva", 9, 50): [(0, 0, 18, 1.0, 6)],
+        race.format("Raj", 7, 7, "Raj", 7, 7): [],
+        mean.format(given): [(1, 0, 37, 1.0, 30)],
+        "Add 2 kg to 40 grams in ounces": [(3, 0, 8, 1.0, 5)],
+        given: [],
+        f"a table of {given} and more": [],
+    }
+    session = tight(spark) if large else spark
+    docs = table(session, list(enumerate(expected)))
+    found = find_leaks(docs, table(session, list(enumerate(items)), ITEMS))
+    assert dict(found.select("text", "leaks").collect()) == expected
+
+
 def test_empty_tables(spark):
     assert find_leaks(table(spark, []), table(spark, BENCHMARK, ITEMS)).count() == 0
     found = find_leaks(table(spark, [(1, ORIGINAL)]), table(spark, [], ITEMS))
