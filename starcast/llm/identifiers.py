@@ -13,7 +13,7 @@ class Detector:
 
     The leftmost non-overlapping matches of the Java ``pattern`` count if they pass ``is_valid``.
     Matches with the same ``canonical`` form are one entity. Every match contains ``clue``, so
-    texts without it are not searched.
+    texts without it are not searched. ``domain`` gives the part that related entities share.
     """
 
     kind: str
@@ -21,6 +21,7 @@ class Detector:
     is_valid: Callable[[Column], Column] = F.isnotnull
     canonical: Callable[[Column], Column] = F.lower
     clue: str = ""
+    domain: Callable[[Column], Column] | None = None
 
     def may_match(self, text: Column) -> Column:
         return text.contains(self.clue) & text.rlike(self.pattern)
@@ -55,6 +56,7 @@ DETECTORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         clue="@",
+        domain=lambda address: F.substring_index(address, "@", -1),
     ),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip),
     Detector("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _is_card, _digits),

@@ -38,6 +38,9 @@ class Policy:
     or more, and stands with it in ``min_support`` documents, copies included. One document is no
     evidence, as each of its rare words would imply the entity. The term is replaced by what
     ``generalize`` makes of it, or removed if that discloses too much as well.
+
+    An entity in fewer than ``min_support`` documents is judged by its pools instead: all entities
+    of its domain, and all of its kind. A term that discloses a pool goes from that entity's texts.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -92,8 +95,7 @@ def _telling_terms(
 ) -> DataFrame:
     """Per text, the terms and generalizations that disclose too much about one of its entities."""
     n_docs = corpus.count()
-    holders = mentions.select("digest", F.struct("kind", "entity").alias("entity")).distinct()
-    holders = holders.join(texts.select("digest", "copies"), "digest")
+    holders = stage(_holders(texts, mentions, policy))
     # Entities in exactly the same texts, such as those of a mirrored list, are counted as one.
     entities = (
         holders.groupBy("entity")
@@ -101,7 +103,7 @@ def _telling_terms(
         .where(F.col("n_entity").between(policy.min_support, n_docs - 1))
     )
     about = salted_join(holders, entities, "entity", F.col("digest")).dropna(subset="subject")
-    about = stage(about.select("digest", "subject", "n_entity").distinct())
+    about = stage(about.groupBy("digest", "subject", "n_entity").agg(_any("protects")))
 
     frequencies = corpus.select(_terms(policy)).groupBy("term").agg(F.count("*").alias("n_term"))
     nearby = texts.join(about, "digest", "left_semi").select("digest", "copies", _terms(policy))
@@ -113,13 +115,40 @@ def _telling_terms(
     needed = F.col("n_term") * F.pow(F.col("n_entity") / max(n_docs, 1), 1 - policy.max_disclosure)
     pairs = nearby.join(about, "digest").where(needed <= F.col("n_entity"))
     pair = F.struct("subject", "term").alias("pair")
-    pairs = stage(pairs.select("digest", "copies", pair, needed.alias("needed")))
+    pairs = stage(pairs.select("digest", "copies", "protects", pair, needed.alias("needed")))
     tells = F.sum("copies") >= F.greatest(F.max("needed"), F.lit(policy.min_support))
     telling = pairs.groupBy("pair").agg(tells.alias("tells")).where("tells")
-    found = salted_join(pairs, telling, "pair", F.col("digest")).where("tells")
+    found = salted_join(pairs.where("protects"), telling, "pair", F.col("digest")).where("tells")
     return found.select("digest", "pair.term").distinct()
 
 
+def _holders(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """A row per text and ``entity``, pools included.
+
+    Every text of a pool is evidence, but the pool ``protects`` only those with a rare member.
+    """
+    held = mentions.select("digest", F.struct("kind", "entity").alias("own")).distinct()
+    held = held.join(texts.select("digest", "copies"), "digest")
+    rarity = held.groupBy("own").agg((F.sum("copies") < policy.min_support).alias("is_rare"))
+    kind, value = F.col("own.kind"), F.col("own.entity")
+    rules = (rule for rule in policy.detectors if rule.domain)
+    domains = (F.when(kind == rule.kind, rule.domain(value)) for rule in rules)
+    widening = F.array(value, F.coalesce(*domains, F.lit(None)), kind)
+    widened = salted_join(held, rarity, "own", F.col("digest")).select(
+        "*", F.posexplode(widening).alias("width", "name")
+    )
+    return (
+        widened.dropna(subset="name")
+        .withColumn("protects", (F.col("width") == 0) | F.col("is_rare"))
+        .groupBy("digest", "copies", F.struct(kind, "width", "name").alias("entity"))
+        .agg(_any("protects"))
+    )
+
+
+def _any(flag: str) -> Column:
+    return F.bool_or(flag).alias(flag)
+
+
 def _terms(policy: Policy) -> Column:
     """A row for each distinct lower-case word of ``text`` and each distinct generalization."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))

@@ -100,5 +100,15 @@ def test_terms_go_exactly_when_they_disclose_too_much(spark):
     assert {"Yelwin [email]", texts[-1]} <= sanitized
 
 
+def test_one_off_identifiers_get_evidence_from_their_domain_and_kind(spark):
+    expected = {f"the Oncology p{n}@ward.example": "the [removed] [email]" for n in range(3)}
+    expected |= {f"the Hotline +1 555 010 999{n}": "the [removed] [phone]" for n in range(3)}
+    expected |= {f"the shop q{n}@shop{n}.example": "the shop [email]" for n in range(30)}
+    expected |= {f"the shop {n}": f"the shop {n}" for n in range(300)}
+    expected["Oncology without any address"] = "Oncology without any address"
+    found = sanitize(table(spark, list(enumerate(expected))))
+    assert dict(found.select("text", "sanitized").collect()) == expected
+
+
 def test_empty_table(spark):
     assert sanitize(table(spark, [])).count() == 0
