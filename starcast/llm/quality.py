@@ -17,7 +17,7 @@ from starcast.llm.frames import annotate
 from starcast.llm.tokens import DIGIT, MIX, PUNCTUATION, Tokens
 from starcast.staging import stage, staging_scope
 
-# Words that start with the same letters count as forms of one word.
+# Words that start with the same letters share a feature; a longer word also has one of its own.
 _STEM_LENGTH = 5
 
 # The first buckets hold layout features, the rest words.
@@ -44,7 +44,7 @@ class QualitySettings:
 
     hash_bits: int = 20
     max_examples: int = 10_000
-    max_entries: int = 4_000_000
+    max_entries: int = 6_000_000
     sparsity: float = 0.25
     steps: int = 80
     learning_rate: float = 0.4
@@ -126,17 +126,20 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     A word's density is its count, damped and set against the length of the text. That of a pair
     of token shapes is its share of the text, which shows shouting, lists and repetition.
     """
-    tokens = Tokens(texts, PUNCTUATION)
+    tokens = Tokens(texts, PUNCTUATION, split_unspaced=True)
     n_layouts = 1 << _LAYOUT_BITS
-    stems = tokens.hashes(_STEM_LENGTH)
-    lexical = stems % np.uint64((1 << hash_bits) - n_layouts) + np.uint64(n_layouts)
+    stems, words = tokens.hashes(_STEM_LENGTH), tokens.hashes()
+    longer = np.flatnonzero(words != stems)
+    terms = np.r_[stems, words.take(longer)]
+    lexical = terms % np.uint64((1 << hash_bits) - n_layouts) + np.uint64(n_layouts)
     shapes = np.where(tokens.classes < DIGIT, stems, tokens.classes * 2 + tokens.is_capitalized)
     follows = np.diff(tokens.owners) == 0
     shapes[1:] ^= MIX * (follows & (stems[1:] == stems[:-1]))
     shapes[1:] += shapes[:-1] * MIX * follows
     layout = (shapes * MIX) >> np.uint64(64 - _LAYOUT_BITS)
 
-    keys = (tokens.owners << hash_bits) | np.stack([lexical, layout]).view(np.int64)
+    owners = np.r_[tokens.owners, tokens.owners.take(longer), tokens.owners]
+    keys = (owners << hash_bits) | np.r_[lexical, layout].view(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
     owners, buckets = keys >> hash_bits, keys & ((1 << hash_bits) - 1)
     lengths = np.diff(tokens.offsets)[owners]

@@ -10,6 +10,12 @@ SPACE, PUNCTUATION, SYMBOL, DIGIT, LETTER, CAPITAL = range(6)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xC2B2AE3D27D4EB4F
 
+# How the Unicode names of letters begin in scripts that put no spaces between words.
+_UNSPACED = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TAI ", "NEW TAI", "JAVANESE", "BALINESE"),
+)
+
 
 def character_class(character: str) -> int:
     """Combining marks count as letters, and currency and percent signs as symbols."""
@@ -23,15 +29,20 @@ def character_class(character: str) -> int:
     return SPACE if character.isspace() else PUNCTUATION
 
 
+def is_unspaced(character: str) -> bool:
+    return character.isalpha() and unicodedata.name(character, "").startswith(_UNSPACED)
+
+
 class Tokens:
     """The runs of one character class, from ``lowest`` up, in a block of texts.
 
     A comma or full stop between digits belongs to the number. Token ``i`` is of text
     ``owners[i]``, and the tokens of text ``t`` are those from ``offsets[t]`` to ``offsets[t + 1]``.
-    ``classes`` has the class of each token's first character.
+    ``classes`` has the class of each token's first character. With ``split_unspaced``, each letter
+    of a script without spaces, such as Chinese, is a token together with its combining marks.
     """
 
-    def __init__(self, texts: pa.Array, lowest: int):
+    def __init__(self, texts: pa.Array, lowest: int, split_unspaced: bool = False):
         strings = texts.fill_null("").to_pylist()
         self._text = f" {' '.join(strings)} "
         points = np.frombuffer(self._text.encode("utf-32-le"), np.uint32).astype(np.intp)
@@ -43,12 +54,16 @@ class Tokens:
         classes = class_of.take(points)
         inner = np.flatnonzero((classes[:-2] == DIGIT) & (classes[2:] == DIGIT)) + 1
         classes[inner[np.isin(points[inner], list(b",."))]] = DIGIT
-        edges = np.flatnonzero(np.diff(np.minimum(classes, LETTER)).astype(bool)) + 1
+        is_last = np.diff(np.minimum(classes, LETTER)).astype(bool)
+        if split_unspaced:
+            is_last[_unspaced_edges(points, used) - 1] = True
+        edges = np.flatnonzero(is_last) + 1
         kept = np.flatnonzero(classes.take(edges[:-1]) >= lowest)
         self._points, self._starts, self._ends = points, edges.take(kept), edges.take(kept + 1)
 
         self.classes = classes.take(self._starts)
         self.is_capitalized = (self.classes == CAPITAL) & (classes.take(self._starts + 1) == LETTER)
+        self.is_capitalized &= ~is_last.take(self._starts)
         text_starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
         self.offsets = np.searchsorted(self._starts, text_starts)
         self.owners = np.repeat(np.arange(len(strings)), np.diff(self.offsets))
@@ -80,3 +95,14 @@ class Tokens:
         ends = self._ends[numbers if lasts is None else lasts]
         bounds = zip(self._starts[numbers].tolist(), ends.tolist())
         return [self._text[start:end].casefold() for start, end in bounds]
+
+
+def _unspaced_edges(points: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Where the letters of unspaced scripts start, and where they end after their marks."""
+    letters = [point for point in used if is_unspaced(chr(point))]
+    if not letters:
+        return np.empty(0, np.intp)
+    marks = [point for point in used if unicodedata.category(chr(point))[0] == "M"]
+    bases = np.flatnonzero(~np.isin(points, marks))
+    found = np.flatnonzero(np.isin(points.take(bases), letters))
+    return bases.take(np.r_[found, found + 1])

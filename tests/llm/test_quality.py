@@ -72,6 +72,16 @@ def test_a_word_that_every_text_holds_counts_by_its_density(spark):
     assert {row.doc_id for row in held_out if row.keep} == set(range(301, 400, 2))
 
 
+@pytest.mark.parametrize("words", [("scumbag", "scumble"), ("我觉得你这个人真坏", "我觉得你这个人真好")])
+def test_words_that_start_alike_are_told_apart(spark, words):
+    # Made-up prose, which ends in a rude word or in a harmless one.
+    random = Random(3)
+    docs = table(spark, [(n, f"{prose(random, 40)} {words[n % 2]}") for n in range(400)])
+    model = fit_quality_model(docs, table(spark, [(n, n % 2.0) for n in range(300)], RATINGS))
+    held_out = grade_documents(docs.where("doc_id >= 300"), model, min_grade=1).collect()
+    assert {row.doc_id for row in held_out if row.keep} == set(range(301, 400, 2))
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 5}, {"max_entries": 10}])
 def test_the_sample_respects_its_bounds(spark, bound):
     docs = table(spark, [(n, "word") for n in range(50)])

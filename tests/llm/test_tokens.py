@@ -37,6 +37,12 @@ def test_tokens_and_their_hashes():
     check()
 
 
+def test_letters_of_unspaced_scripts_are_tokens_with_their_marks():
+    tokens = Tokens(pa.array(["A是Tom的3本", None, "น้ำดี word"]), PUNCTUATION, split_unspaced=True)
+    assert tokens.strings(np.arange(len(tokens.owners))) == "a 是 tom 的 3 本 น้ ำ ดี word".split()
+    assert np.flatnonzero(tokens.is_capitalized).tolist() == [2]
+
+
 def test_blocks_cover_a_batch_and_stay_small():
     texts = pa.array(["x" * 1000] * 2000 + [None, "y" * 3 * BLOCK_BYTES, ""])
     parts = [texts[block].to_pylist() for block in blocks(texts)]
