@@ -5,6 +5,7 @@ that align a document with an item in the same way form a passage. It counts if
 filled consistently: a value that the item repeats is repeated, and different ones stay different.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -20,6 +21,8 @@ from starcast.llm.question_templates import readings
 from starcast.operators.joins import Lookup
 from starcast.staging import stage
 
+_LOG = logging.getLogger(__name__)
+
 _WINDOWS = (
     "key string, n_tokens long, start long, is_templated boolean, hash long,"
     " tokens array<struct<value: string, is_slot: boolean, first: long, last: long>>"
@@ -85,7 +88,8 @@ def find_leaks(
     A leak has its ``item_id``, the ``first_token`` of the document that matches, the item's
     ``matched_tokens`` and their ``coverage``, and the ``changed_slots`` that hold other values.
     Leaks are sorted by item. Case, spacing and punctuation never hide a verbatim copy, and a
-    changed value may have more or fewer words than the item's.
+    changed value may have more or fewer words than the item's. In scripts without spaces each
+    letter is a token. The number of items that are too short to look for is logged as a warning.
 
     Every row comes back once and is judged on its own whole text, even if its id is null or
     repeated. Null and empty texts, as documents or items, match nothing. Repeated items count
@@ -97,7 +101,9 @@ def find_leaks(
     items = benchmark.select(item_key.alias("key"), "text").distinct()
     allowed = range(settings.min_item, settings.window + 1)
     wanted = _stage_like(benchmark, _windows(items, allowed, settings.window))
-    widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()]
+    widths, n_sought = wanted.agg(F.collect_set(F.size("tokens")), F.count_distinct("key")).first()
+    if n_short := items.count() - n_sought:
+        _LOG.warning("%d of %d benchmark items are too short to seek", n_short, n_short + n_sought)
 
     texts = docs.select(identity().alias("key"), "text")
     seen = stage(_windows(texts, widths, only=WindowFilter(wanted)))

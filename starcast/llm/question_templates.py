@@ -102,7 +102,7 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
 
     In a template, joined tokens of one kind fill one slot, so a value may change its length.
     """
-    tokens = Tokens(texts, SYMBOL)
+    tokens = Tokens(texts, SYMBOL, split_unspaced=True)
     hashes = tokens.hashes()
     kinds = slot_kinds(tokens, hashes)
     is_slot = kinds != LITERAL

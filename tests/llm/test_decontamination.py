@@ -92,6 +92,15 @@ def test_questions_dense_in_values_leak_but_rows_of_numbers_do_not(spark, large)
     assert dict(found.select("text", "leaks").collect()) == expected
 
 
+def test_questions_in_unspaced_scripts_leak_and_short_items_are_counted(spark, caplog):
+    chinese, japanese = "世界上哪一种鸟下的蛋最大？", "いちばん大きな卵を産む鳥は何ですか。"
+    texts = [f"请你回答{chinese}谢谢", f"では{japanese[:-1]}と聞いた", "世界上哪一座山最高？"]
+    items = list(enumerate([chinese, japanese, "鸟蛋", "the market"]))
+    found = find_leaks(table(spark, list(enumerate(texts))), table(spark, items, ITEMS))
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == {0: [0], 1: [1], 2: []}
+    assert "2 of 4 benchmark items are too short to seek" in caplog.messages
+
+
 def test_empty_tables(spark):
     assert find_leaks(table(spark, []), table(spark, BENCHMARK, ITEMS)).count() == 0
     found = find_leaks(table(spark, [(1, ORIGINAL)]), table(spark, [], ITEMS))
