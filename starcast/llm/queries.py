@@ -18,7 +18,7 @@ from starcast.llm.quality import fit_quality_model, grade_documents
 from starcast.llm.sanitization import TERM_KIND, sanitize
 from starcast.llm.sharding import content_key, shard_documents, stored_size
 from starcast.llm.simhash import SimHash, near_duplicate_groups
-from starcast.llm.warc import payload_digest, read_archives, resolve_revisits, write_archives
+from starcast.llm.warc import measure_archives, write_archives
 from starcast.sources.tables import table_path
 from starcast.staging import scratch_location, stage
 
@@ -156,21 +156,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, and report the payloads as they are read back from the archives."""
     location = scratch_location(spark)
     write_archives(read(spark, folder, "pages"), location)
-    figures = {
-        "payload_bytes": F.octet_length("payload").cast("long"),
-        "payload_digest": payload_digest(F.col("payload")),
-    }
-    measured = read_archives(spark, location).withColumns(figures)
-    records = stage(
-        measured.select("page_id", "record_id", "record_type", "original_id", "status", *figures)
-    )
-    return resolve_revisits(records, "page_id", *figures).select(
-        "page_id",
-        *(F.coalesce(f"original.{name}", name).alias(name) for name in figures),
-        "record_type",
-        F.col("original.page_id").alias("refers_to"),
-        "status",
-    )
+    return measure_archives(spark, location)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ only then removes the chunked transfer framing, because a segment may end anywhe
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +26,14 @@ from starcast.llm.warc_format import (
     encode_chunked,
     encode_segments,
     http_payload,
+    measure_payload,
     whole_number,
 )
 from starcast.operators.joins import Lookup
 from starcast.staging import stage, staging_scope
 
+MAX_RECORD_BYTES = 2**28
+
 _BATCH_BYTES = 2**21
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -44,6 +49,7 @@ _FIELDS = {
 }
 _HEAD = f"struct<page_id: long, {', '.join(f'{name}: string' for name in _FIELDS)}>"
 _RECORDS = f"file string, head {_HEAD}, origin string, number long, total long, block binary"
+_MEASURES = "record_id string, status string, payload_bytes long, payload_digest string"
 
 
 @dataclass(frozen=True)
@@ -113,7 +119,9 @@ def write_archives(
         records.write.options(**options).text(location)
 
 
-def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2**28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per logical record in a folder of plain or gzipped archives, each below 2 GB.
 
     Rows have the ``file`` where the record starts, its header columns, a ``status`` and, if that
@@ -122,7 +130,7 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2*
     decoded has ``bad_framing``. Only the segmented records are shuffled.
     """
     bound_batches(spark)
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
+    files = _files(spark, location)
     status = F.when(F.isnull("block"), "malformed").otherwise("ok").alias("status")
     whole = _scan(files, segmented=False).select("file", "head", status, "block")
     records = whole.union(reassemble(_scan(files, segmented=True), max_record_bytes))
@@ -140,6 +148,45 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2*
     return decoded.select("file", "head.*", status, "payload")
 
 
+def measure_archives(
+    spark: SparkSession, location: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The ``payload_bytes``, ``payload_digest`` and ``status`` of every record, however long.
+
+    Records over ``max_record_bytes`` are streamed segment by segment, so none is ``oversized``.
+    A revisit has the figures and status of the page that it ``refers_to``, and is ``unresolved``
+    if the archives lack that. The figures are null unless the status is ``ok``.
+    """
+    figures = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": payload_digest(F.col("payload")),
+    }
+    measured = read_archives(spark, location, max_record_bytes).withColumns(figures)
+    records = stage(
+        measured.select("page_id", "record_id", "record_type", "original_id", "status", *figures)
+    )
+    oversized = records.where("status = 'oversized'").drop("status", *figures)
+    if not oversized.isEmpty():
+        origins = Lookup(oversized.selectExpr("record_id AS origin").distinct(), ["origin"])
+        segments = origins.join(_scan(_files(spark, location), segmented=True), "left_semi")
+        streamed = oversized.join(stage(_measure_in_order(segments)), "record_id", "left")
+        # Without its first segment, a record does not bear the id that its segments refer to.
+        streamed = streamed.fillna({"status": "incomplete"})
+        records = records.where("status != 'oversized'").unionByName(streamed)
+
+    def resolved(name: str) -> Column:
+        refers = F.expr("record_type = 'revisit' AND status = 'ok'")
+        return F.when(refers, F.col("original")[name]).otherwise(F.col(name))
+
+    return resolve_revisits(records, "page_id", *figures, "status").select(
+        "page_id",
+        *(resolved(name).alias(name) for name in figures),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        F.coalesce(resolved("status"), F.lit("unresolved")).alias("status"),
+    )
+
+
 def reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
     """Join segments into records: ``file``, ``head``, ``status`` and, if ``ok``, the ``block``.
 
@@ -219,6 +266,54 @@ def _encode_page(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes
     return encode_segments(fields, HTTP_HEAD + body, layout.segment_bytes)
 
 
+def _measure_in_order(segments: DataFrame) -> DataFrame:
+    """The figures of each record. Spark's sort spills, and Python holds a batch at a time."""
+    schema = to_arrow_schema(StructType.fromDDL(_MEASURES))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for origin, of_record in groupby(rows, itemgetter("origin")):
+            row = origin, *_measure_record(of_record)
+            yield pa.RecordBatch.from_struct_array(pa.array([row], pa.struct(schema)))
+
+    ordered = segments.drop("file").repartition("origin").sortWithinPartitions("origin", "number")
+    return ordered.mapInArrow(measure, _MEASURES)
+
+
+def _measure_record(segments: Iterator[dict]) -> tuple[str, int | None, str | None]:
+    """The status, as in ``reassemble``, length and digest of one record's ordered segments."""
+    first, faults = next(segments), set()
+
+    def blocks() -> Iterator[bytes]:
+        last, n_numbers, n_bytes = first, 1, len(first["block"])
+        yield first["block"]
+        for segment in segments:
+            if segment["number"] != last["number"]:
+                last, n_numbers, n_bytes = segment, n_numbers + 1, n_bytes + len(segment["block"])
+                yield segment["block"]
+            elif segment != last:
+                faults.add("conflicting")
+        if first["number"] != 1 or last["number"] != n_numbers or last["total"] is None:
+            faults.add("incomplete")
+        if last["total"] != n_bytes:
+            faults.add("wrong_length")
+
+    is_http = (first["head"]["content_type"] or "").lower().startswith("application/http")
+    unread = blocks()
+    figures = measure_payload(unread, is_http)
+    # Segments beyond the end of the payload, or beyond broken framing, are verified as well.
+    for _ in unread:
+        pass
+    for fault in ("conflicting", "incomplete", "wrong_length"):
+        if fault in faults:
+            return fault, None, None
+    return ("ok", *figures) if figures else ("bad_framing", None, None)
+
+
+def _files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(location).select("path", "content")
+
+
 def _scan(files: DataFrame, segmented: bool) -> DataFrame:
     """Either the segments in the files or their other records."""
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))

@@ -4,7 +4,9 @@ import gzip
 import io
 import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator, Mapping
+from hashlib import sha1
 
 RECORD_END = b"\r\n\r\n"
 HTTP_HEAD = (
@@ -13,6 +15,8 @@ HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 
+_READ_BYTES = 2**20
+
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
@@ -47,6 +51,20 @@ def http_payload(message: bytes) -> bytes | None:
     return decode_chunked(body) if _IS_CHUNKED.search(message, 0, boundary.start()) else body
 
 
+def measure_payload(blocks: Iterator[bytes], is_http: bool) -> tuple[int, str] | None:
+    """The length and base-32 SHA-1 of a payload that is never held whole; None if unreadable."""
+    stream = io.BufferedReader(_Chained(blocks))
+    n_bytes, digest = 0, sha1()
+    try:
+        is_chunked = is_http and _skip_head(stream)
+        for piece in _chunks(stream) if is_chunked else iter(lambda: stream.read(_READ_BYTES), b""):
+            n_bytes += len(piece)
+            digest.update(piece)
+    except _BadFraming:
+        return None
+    return n_bytes, b32encode(digest.digest()).decode()
+
+
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record up to ``RECORD_END``. Null fields are left out, control characters %-encoded."""
     lines = (
@@ -110,6 +128,48 @@ def whole_number(value: str | None) -> int | None:
     return None
 
 
+class _BadFraming(Exception):
+    """An HTTP message ends early or has a broken chunk."""
+
+
+class _Chained(io.RawIOBase):
+    """Blocks of bytes as one stream."""
+
+    def __init__(self, blocks: Iterator[bytes]):
+        self._blocks, self._rest = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._blocks, b""))
+        count = min(len(buffer), len(rest))
+        buffer[:count], self._rest = rest[:count], rest[count:]
+        return count
+
+
+def _skip_head(stream: io.BufferedIOBase) -> bool:
+    """Read up to the body of an HTTP message, and say whether that is chunked."""
+    is_chunked, previous = False, b""
+    while line := stream.readline(_READ_BYTES):
+        if previous.endswith(b"\n") and line in (b"\n", b"\r\n"):
+            return is_chunked
+        is_chunked, previous = is_chunked or bool(_IS_CHUNKED.match(line)), line
+    raise _BadFraming
+
+
+def _chunks(stream: io.BufferedIOBase) -> Iterator[bytes]:
+    while header := _CHUNK_SIZE.match(stream.readline(_READ_BYTES)):
+        if not (left := int(header[1], 16)):
+            return
+        while piece := stream.read(min(left, _READ_BYTES)):
+            left -= len(piece)
+            yield piece
+        if stream.read(2) != b"\r\n":
+            break
+    raise _BadFraming
+
+
 def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):

@@ -10,7 +10,13 @@ from random import Random
 import pytest
 
 from starcast.llm import warc_format
-from starcast.llm.warc import ArchiveLayout, read_archives, resolve_revisits, write_archives
+from starcast.llm.warc import (
+    ArchiveLayout,
+    measure_archives,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+)
 from starcast.staging import stage
 from tests.llm.support import prose, table, with_clashes
 from tests.support.sessions import tight
@@ -108,6 +114,45 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     )
 
 
+def test_records_too_long_to_hold_and_their_revisits_are_measured_exactly(spark, output):
+    long = prose(Random(17), 2_000, "é 語 a\r\n")
+    rows = [(1, "u", long), (2, "u", long), (3, "u", "short"), (4, "u", long + "!")]
+    write_archives(table(spark, rows, PAGES), output, ArchiveLayout(0, 37, 151, 97))
+    found = measure_archives(spark, output, max_record_bytes=1_000).orderBy("page_id").collect()
+    assert [row.refers_to for row in found] == [2, None, None, None]
+    for row, (*_, html) in zip(found, rows):
+        figures = len(html.encode()), b32encode(sha1(html.encode()).digest()).decode()
+        assert (row.status, row.payload_bytes, row.payload_digest) == ("ok", *figures)
+
+
+@pytest.mark.parametrize("max_record_bytes", [10, 1_000])
+def test_a_revisit_shares_the_damage_of_its_original(spark, tmp_path, max_record_bytes):
+    # Made-up records, each named after the damage done to it.
+    message = warc_format.HTTP_HEAD + b"3\r\nabc\r\n0\r\n\r\n"
+    rest, total = message[20:], len(message)
+    continuations = {
+        "ok": [(rest, 2, total)] * 2,
+        "incomplete": [(rest, 3, total)],
+        "wrong_length": [(rest, 2, total + 1)],
+        "conflicting": [(rest, 2, total), (rest.upper(), 2, total)],
+        "bad_framing": [(rest[:-5], 2, total - 5)],
+    }
+    parts = [record(b"", Type="revisit", Record_ID="orphan", Refers_To="absent")]
+    for name, segments in continuations.items():
+        parts.append(record(b"", Type="revisit", Record_ID=f"{name} again", Refers_To=name))
+        parts.append(record(message[:20], Type="response", Record_ID=name, Segment_Number=1))
+        parts += [
+            record(block, Segment_Origin_ID=name, Segment_Number=n, Segment_Total_Length=length)
+            for block, n, length in segments
+        ]
+    (tmp_path / "a.warc").write_bytes(b"".join(parts))
+    found = measure_archives(spark, str(tmp_path), max_record_bytes).collect()
+    expected = {(name, 3 if name == "ok" else None): 2 for name in continuations}
+    expected["unresolved", None] = 1
+    assert Counter((row.status, row.payload_bytes) for row in found) == expected
+    assert all((row.status == "ok") == bool(row.payload_digest) for row in found)
+
+
 def test_empty_table(spark, output):
     write_archives(table(spark, [], PAGES), output)
     assert read_archives(spark, output).count() == 0
