@@ -34,3 +34,17 @@ def test_snapping_broadcasts_bounds_and_never_shuffles_entries(spark):
     snapped = preparation.equal_frequency_bins(entries, 12, []).snap(entries)
     assert_rows(snapped, [(1, float(n), -(-n // 100) * 100.0) for n in range(1, 1001)])
     assert "hashpartitioning" not in snapped._jdf.queryExecution().executedPlan().toString()
+
+
+def twig(n_points: int) -> pa.Table:
+    """The members of a root node: random labels, and 25 of 500 features each."""
+    random = np.random.default_rng(3)
+    features = (random.integers(20, size=(n_points, 25)) + 20 * np.arange(25)).astype(np.int32)
+    lists = {"feature": features, "rank": features, "weight": random.normal(size=features.shape)}
+    offsets = np.arange(n_points + 1, dtype=np.int32) * 25
+    same = {"tree_no": 1, "node_id": 1, "tree_level": 0, "copies": 1.0, "n_features": 500}
+    return pa.table(
+        {name: pa.ListArray.from_arrays(offsets, values.ravel()) for name, values in lists.items()}
+        | {name: np.full(n_points, value) for name, value in same.items()}
+        | {"label": random.integers(1, 6, n_points) / 1, "point_id": random.permutation(n_points)}
+    )
