@@ -48,3 +48,17 @@ def twig(n_points: int) -> pa.Table:
         | {name: np.full(n_points, value) for name, value in same.items()}
         | {"label": random.integers(1, 6, n_points) / 1, "point_id": random.permutation(n_points)}
     )
+
+
+def test_a_large_tree_rates_only_the_features_that_can_win(spark):
+    session, rated = session_with(spark, {limits.TASK_ENTRIES.setting: 2000}), []
+
+    def histograms(entries):
+        rated.append({row.feature for row in entries.select("feature").collect()})
+        return search.SplitSearch._histograms(fit.search, entries)
+
+    settings = TreeSettings(max_depth=3)
+    fit = growth._Growth(noisy_points(session), settings, ["part"])
+    fit.search._histograms = histograms
+    assert_rows(fit.run(), tuples(growth.fit_trees(noisy_points(spark), settings, ["part"])))
+    assert rated[0] == {1}
