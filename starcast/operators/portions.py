@@ -31,3 +31,8 @@ class Portions:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.count, *self.keys)
+
+    def deal_documents(self, documents: DataFrame) -> DataFrame:
+        """As ``deal``; the ``words`` travel one to a line, in less than half an array's room."""
+        dealt = self.deal(documents.withColumn("words", F.array_join("words", "\n")))
+        return dealt.withColumn("words", F.array_remove(F.split("words", "\n"), ""))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.weighting import Scaling, inverse_document_frequency, tfidf
 from starcast.operators.joins import Lookup, join_on
 from starcast.operators.ngrams import IS_TERM, postings
+from starcast.operators.portions import Portions
 
 
 def known_terms(dictionary: DataFrame, frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +42,12 @@ class Vectorizer:
         That is an array of structs, sorted and empty for a document without known terms. Their
         ``fields`` are columns of ``weights`` or ``feature``, the term's id counted from 1.
         """
-        terms = postings(self._lookup.shared(documents), self._max_ngram, keep_documents=True)
+        shared = self._lookup.shared(documents)
+        portions = Portions.of(shared, "doc_id")
+        terms = postings(portions.deal_documents(shared), self._max_ngram, keep_documents=True)
         # The row that keeps a document gets a key that no term and no other document has.
         own_key = F.expr(f"if({IS_TERM}, term, concat(' ', doc_id))")
-        matches = _weighted(self._lookup.join(terms.withColumn("term", own_key), "left"))
+        matches = _weighted(self._lookup.join(terms.withColumn("term", own_key), "left", portions))
         # One numeric key and lists of plain values aggregate much faster than structs do.
         others = (F.first(name).alias(name) for name in documents.drop("doc_id", "words").columns)
         lists = (F.expr(f"collect_list(if(idf IS NULL, NULL, {name})) {name}") for name in fields)
