@@ -62,3 +62,11 @@ def test_a_large_tree_rates_only_the_features_that_can_win(spark):
     fit.search._histograms = histograms
     assert_rows(fit.run(), tuples(growth.fit_trees(noisy_points(spark), settings, ["part"])))
     assert rated[0] == {1}
+
+
+def test_twigs_are_shuffled_as_plain_lists(spark):
+    settings = replace(RATING_FOREST, n_trees=4, max_depth=3)
+    nodes = growth._Growth(noisy_points(spark), settings, []).run()
+    plan = nodes._jdf.queryExecution().optimizedPlan().toString()
+    (arguments,) = re.findall(r"grow\((.*?)\)", plan)
+    assert "weight#" in arguments and not re.search(r"\bfeatures#", arguments)
