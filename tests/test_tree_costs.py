@@ -70,3 +70,19 @@ def test_twigs_are_shuffled_as_plain_lists(spark):
     plan = nodes._jdf.queryExecution().optimizedPlan().toString()
     (arguments,) = re.findall(r"grow\((.*?)\)", plan)
     assert "weight#" in arguments and not re.search(r"\bfeatures#", arguments)
+
+
+def test_a_forest_is_not_rewritten_while_its_points_stay(spark):
+    rewrites = []
+
+    class Watched(growth._Growth):
+        def _advance(self, frontier, splits, n_splits):
+            rewrites.append(n_splits)
+            return super()._advance(frontier, splits, n_splits)
+
+    settings = replace(RATING_FOREST, n_trees=4, max_depth=4)
+    followed = tuples(Watched(noisy_points(spark), settings, ["part"]).run())
+    assert not rewrites
+    few_nodes = session_with(spark, {limits.BROADCAST_NODES.setting: 12})
+    assert_rows(Watched(noisy_points(few_nodes), settings, ["part"]).run(), followed)
+    assert rewrites
