@@ -16,6 +16,7 @@ from starcast.operators.rows import with_fields
 from starcast.operators.trees.lineage import SPLIT_COLUMNS, is_inner, with_paths
 from starcast.staging import stage
 
+_ENTRY_FIELDS = ("feature", "weight")
 _LEAF_FIELDS = ("tree_no", "node_id", "n_splits", "prediction")
 _LEAF_SCHEMA = "tree_no int, node_id bigint, n_splits int, prediction double"
 
@@ -158,17 +159,19 @@ def _leaf_finder(spark: SparkSession, table: pa.Table) -> Callable[[Column, Colu
 def _walk_subtrees(halfway: DataFrame, nodes: DataFrame, cut: int, by: Sequence[str]) -> DataFrame:
     """Finish the walks that stopped at level ``cut``, one subtree and share of points per task.
 
-    A subtree that many points enter is copied to as many shares as their entries need.
+    A subtree that many points enter is copied to as many shares as their entries need. A walk
+    that found its leaf above the cut travels without its vector.
     """
     subtree = [*by, "top_id"]
+    vector = F.coalesce(F.when(F.col("n_splits") >= cut, F.col("features")), F.array())
     visits = halfway.select(*by, "point_id", "features", F.inline("leaves")).select(
         *by,
         F.col("node_id").alias("top_id"),
         "point_id",
-        F.coalesce("features", F.array()).alias("features"),
+        *(vector[name].alias(name) for name in _ENTRY_FIELDS),
         "n_splits",
     )
-    load = F.sum(F.size("features") + 1)
+    load = F.sum(F.size("feature") + 1)
     shares = stage(
         visits.groupBy(subtree).agg(
             load.alias("load"), F.ceil(load / TASK_ENTRIES.of(halfway.sparkSession)).alias("shares")
@@ -181,7 +184,9 @@ def _walk_subtrees(halfway: DataFrame, nodes: DataFrame, cut: int, by: Sequence[
     copies = stage(lookup.join(_walkable(nodes, *by, top_id))).withColumn("share", every_share)
 
     def finish(walkers: pa.Table, subtree_nodes: pa.Table) -> pa.Table:
-        leaves = _descend(_link(subtree_nodes), walkers["features"].combine_chunks())
+        lists = [walkers[name].combine_chunks() for name in _ENTRY_FIELDS]
+        entries = pa.StructArray.from_arrays([values.values for values in lists], _ENTRY_FIELDS)
+        leaves = _descend(_link(subtree_nodes), pa.ListArray.from_arrays(lists[0].offsets, entries))
         columns = dict(zip(_LEAF_FIELDS, leaves.flatten()))
         columns["n_splits"] = pc.add(columns["n_splits"], walkers["n_splits"])
         return pa.table({name: walkers[name] for name in (*by, "point_id")} | columns)

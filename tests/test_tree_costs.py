@@ -86,3 +86,21 @@ def test_a_forest_is_not_rewritten_while_its_points_stay(spark):
     few_nodes = session_with(spark, {limits.BROADCAST_NODES.setting: 12})
     assert_rows(Watched(noisy_points(few_nodes), settings, ["part"]).run(), followed)
     assert rewrites
+
+
+def test_deep_walks_travel_as_plain_lists_and_end_in_the_same_leaves(spark):
+    session = session_with(spark, {limits.BROADCAST_NODES.setting: 5})
+    inner = [(n, level, level + 1, 0.0, 2 * n, 2 * n + 1) for level, n in enumerate((1, 2, 4, 8))]
+    ends = [(n, n.bit_length() - 1, None, None, None, None) for n in (3, 5, 9, 16, 17)]
+    schema = "node_id long, tree_level int, feature int, threshold double, left_id long"
+
+    def routed(owner):
+        nodes = owner.createDataFrame(inner + ends, f"{schema}, right_id long")
+        router = routing.Router(nodes.selectExpr("*", "1 AS tree_no", "1D AS prediction"))
+        return router.route(noisy_points(owner)).selectExpr("point_id", "inline(leaves)")
+
+    deep = routed(session)
+    assert_rows(deep, tuples(routed(spark)))
+    plan = deep._jdf.queryExecution().optimizedPlan().toString()
+    (arguments,) = re.findall(r"finish\((.*?)\)", plan)
+    assert "weight#" in arguments and not re.search(r"\bfeatures#", arguments)
