@@ -31,9 +31,14 @@ class Vectorizer:
         self._lookup = Lookup(vocabulary, [*by, "term"], F.col("df"))
         self._max_ngram = max_ngram
 
-    def weights(self, documents: DataFrame) -> DataFrame:
-        """One row per document and known term: ``tf``, ``weight`` and the vocabulary's columns."""
-        matches = self._lookup.join(postings(self._lookup.shared(documents), self._max_ngram))
+    def weights(self, documents: DataFrame, portions: Portions | None = None) -> DataFrame:
+        """One row per document and known term: ``tf``, ``weight`` and the vocabulary's columns.
+
+        With ``portions`` the rows lie in these, ready to be grouped by their keys.
+        """
+        shared = self._lookup.shared(documents)
+        dealt = portions.deal_documents(shared) if portions else shared
+        matches = self._lookup.join(postings(dealt, self._max_ngram), portions=portions)
         return _weighted(matches.where("idf IS NOT NULL"))
 
     def vectors(self, documents: DataFrame, *fields: str) -> DataFrame:

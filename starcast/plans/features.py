@@ -1,5 +1,6 @@
 """Jobs that build dictionaries, frequencies and weighted vectors from stored reviews."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from starcast.functions.weighting import L1, L2, LOG_L2, nonzero, norm
 from starcast.operators.joins import Lookup
 from starcast.operators.ngrams import ngrams
 from starcast.operators.ordering import at_decimals, top_k
+from starcast.operators.portions import Portions
 from starcast.operators.vectors import Vectorizer, known_terms
 from starcast.operators.vocabulary import (
     BAYES_TERMS,
@@ -152,15 +154,34 @@ def dictionary_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@frees_staging
 def business_top_terms(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
-    """Summarize each business by the terms with the highest summed TF-IDF weight in its reviews."""
-    documents = inputs.review_documents(spark, source, "business_id")
+    """Summarize each business by the terms with the highest summed TF-IDF weight in its reviews.
+
+    The reviews of a business meet in one task, so their terms are summed and ranked without a
+    shuffle. Only a business that would overfill a portion is spread, and its sums are merged.
+    """
+    documents = stage(inputs.review_documents(spark, source, "business_id"))
     vocabulary = TermCounts.of(documents, EXPORT_TERMS).vocabulary()
-    totals = (
-        Vectorizer(vocabulary, EXPORT_TERMS.max_ngram)
-        .weights(documents.where("business_id IS NOT NULL"))
-        .groupBy("business_id", "term")
-        .agg(F.sum("weight").alias("total"), F.count("*").alias("n_reviews"))
-    )
-    leaders = top_k(totals, ["business_id"], [at_decimals(F.col("total"), 6).desc(), "term"], top)
-    return leaders.select("business_id", "place", "term", "total", "n_reviews")
+    vectorizer = Vectorizer(vocabulary, EXPORT_TERMS.max_ngram)
+
+    def leaders(reviews: DataFrame, portions: Portions) -> DataFrame:
+        totals = (
+            vectorizer.weights(reviews, portions)
+            .groupBy("business_id", "term")
+            .agg(F.sum("weight").alias("total"), F.count("*").alias("n_reviews"))
+        )
+        return top_k(totals, ["business_id"], [at_decimals(F.col("total"), 6).desc(), "term"], top)
+
+    owned = documents.where("business_id IS NOT NULL")
+    together = Portions.of(documents, "business_id")
+    sizes = stage(owned.groupBy("business_id").agg(F.sum(F.size("words") + 1).alias("size")))
+    portion = (sizes.agg(F.sum("size")).first()[0] or 1) / together.count
+    large = sizes.where(F.col("size") > portion)
+    n_large, size = large.selectExpr("count(*)", "sum(size)").first()
+    lookup = Lookup(large, ["business_id"], F.col("size"), n_large)
+    ranked = leaders(lookup.join(owned, "left_anti"), together)
+    if n_large:
+        apart = Portions(math.ceil(size / portion), ["doc_id"])
+        ranked = ranked.unionByName(leaders(lookup.join(owned, "left_semi"), apart))
+    return ranked.select("business_id", "place", "term", "total", "n_reviews")

@@ -44,3 +44,19 @@ def test_vectors_are_gathered_where_their_documents_lie(spark, broadcast_rows):
         rare = [(doc_id % 7, 1)] if doc_id % 4 > 1 and doc_id % 7 < 6 else []
         assert features == rare + [[], [(6, 1)], [(6, 1)], [(6, 2)]][doc_id % 4]
     assert len(rows) == 200
+
+
+def test_terms_of_ordinary_businesses_are_never_shuffled(spark, tmp_path):
+    text = "concat('good w', id % 7, ' x', id % 11) AS text"
+    reviews = spark.range(300).selectExpr("id AS review_id", "id % 50 AS business_id", text)
+    folder = str(tmp_path / "100% odd name")
+    reviews.write.parquet(f"{folder}/reviews.parquet")
+    leaders = JOBS["business_top_terms"](small_portions(spark, 1000), folder)
+    assert [keys for keys, _ in shuffles(leaders)] == ["business_id"]
+    assert leaders.count() == 250
+
+
+def test_businesses_larger_than_a_portion_get_the_same_terms(spark, awkward):
+    leaders = JOBS["business_top_terms"](small_portions(spark, 400), awkward)
+    assert "business_id, term" in dict(shuffles(leaders))
+    assert_matches_sql(leaders, STATEMENTS["business_top_terms"], awkward)
