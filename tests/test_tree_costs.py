@@ -50,6 +50,21 @@ def twig(n_points: int) -> pa.Table:
     )
 
 
+@pytest.mark.parametrize(
+    "settings", [TreeSettings(max_depth=2), replace(RATING_FOREST, max_depth=2)]
+)
+def test_a_subtree_takes_few_bytes_for_each_entry(settings):
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        assert alone.submit(peak_bytes, 40_000, settings).result() < 50 * 25 * 40_000
+
+
+def peak_bytes(n_points: int, settings: TreeSettings) -> int:
+    members = twig(n_points)
+    tracemalloc.start()
+    subtrees.grow_subtree(members, settings)
+    return tracemalloc.get_traced_memory()[1]
+
+
 def test_a_large_tree_rates_only_the_features_that_can_win(spark):
     session, rated = session_with(spark, {limits.TASK_ENTRIES.setting: 2000}), []
 
