@@ -65,6 +65,19 @@ def peak_bytes(n_points: int, settings: TreeSettings) -> int:
     return tracemalloc.get_traced_memory()[1]
 
 
+def grown_in_blocks(block_entries: int) -> list[pa.Table]:
+    subtrees.BLOCK_ENTRIES = block_entries
+    kinds = TreeSettings(max_depth=6), replace(RATING_FOREST, max_depth=6)
+    return [subtrees.grow_subtree(twig(200), settings) for settings in kinds]
+
+
+def test_a_subtree_is_the_same_in_blocks_of_any_size():
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        whole, *in_blocks = alone.map(grown_in_blocks, [10**6, 300, 7])
+    assert all(len(tree) > 10 for tree in whole)
+    assert in_blocks == [whole, whole]
+
+
 def test_a_large_tree_rates_only_the_features_that_can_win(spark):
     session, rated = session_with(spark, {limits.TASK_ENTRIES.setting: 2000}), []
 
