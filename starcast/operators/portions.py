@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from starcast.filesystem import Path
 from starcast.limits import PORTION_BYTES
 
+# Counting keeps a row per distinct term rather than per occurrence, so a task can take more.
+COUNTED_PORTIONS = 4
+
 
 @dataclass(frozen=True)
 class Portions:
@@ -36,3 +39,11 @@ class Portions:
         """As ``deal``; the ``words`` travel one to a line, in less than half an array's room."""
         dealt = self.deal(documents.withColumn("words", F.array_join("words", "\n")))
         return dealt.withColumn("words", F.array_remove(F.split("words", "\n"), ""))
+
+
+def for_counting(documents: DataFrame) -> DataFrame:
+    """The documents in tasks whose distinct terms fit in memory; a small corpus stays as it is."""
+    count = Portions.of(documents).count // COUNTED_PORTIONS
+    if count <= documents.sparkSession.sparkContext.defaultParallelism:
+        return documents
+    return Portions(count, ["doc_id"]).deal_documents(documents)

@@ -60,3 +60,12 @@ def test_businesses_larger_than_a_portion_get_the_same_terms(spark, awkward):
     leaders = JOBS["business_top_terms"](small_portions(spark, 400), awkward)
     assert "business_id, term" in dict(shuffles(leaders))
     assert_matches_sql(leaders, STATEMENTS["business_top_terms"], awkward)
+
+
+def test_a_large_corpus_finds_its_supported_terms_in_portions(spark):
+    found, whole = (
+        vocabulary.supported_terms(documents(session), vocabulary.EXPORT_TERMS)
+        for session in (small_portions(spark), spark)
+    )
+    assert dict(shuffles(found))["doc_id"] > 2 and "doc_id" not in dict(shuffles(whole))
+    assert_rows(found, tuples(whole))
