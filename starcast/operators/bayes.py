@@ -16,6 +16,7 @@ from starcast.functions.arrays import array_of, doubles
 from starcast.functions.weighting import tfidf
 from starcast.operators.joins import Lookup, Summary
 from starcast.operators.ngrams import EVERY_DOCUMENT, IS_TERM, postings
+from starcast.operators.portions import Portions
 from starcast.operators.rows import distinct_values, fan_out, with_fields
 from starcast.operators.vocabulary import TermCounts, TermSettings
 from starcast.staging import stage
@@ -224,10 +225,17 @@ class BayesClassifier:
     model_keys: tuple[str, ...]
     scoring: str
 
-    def weighted_terms(self, documents: DataFrame, max_ngram: int) -> DataFrame:
-        """Each document's known terms and ``EVERY_DOCUMENT``, with ``weight`` and log weights."""
-        terms = postings(self.weights.shared(documents), max_ngram, keep_documents=True)
-        matches = self.weights.join(terms)
+    def weighted_terms(
+        self, documents: DataFrame, max_ngram: int, portions: Portions | None = None
+    ) -> DataFrame:
+        """Each document's known terms and ``EVERY_DOCUMENT``, with ``weight`` and log weights.
+
+        With ``portions`` the rows lie in these, ready to be ranked within their keys.
+        """
+        shared = self.weights.shared(documents)
+        dealt = portions.deal(shared) if portions else shared
+        terms = postings(dealt, max_ngram, keep_documents=True)
+        matches = self.weights.join(terms, portions=portions)
         return matches.withColumn("weight", tfidf(F.col("tf"), F.col("idf")))
 
     def predict(self, documents: DataFrame, max_ngram: int, keep_all: bool = False) -> DataFrame:

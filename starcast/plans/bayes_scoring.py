@@ -7,6 +7,7 @@ from starcast.functions.arrays import doubles
 from starcast.functions.errors import error, rmse
 from starcast.operators.ngrams import IS_TERM
 from starcast.operators.ordering import at_decimals, top_k
+from starcast.operators.portions import Portions
 from starcast.plans import inputs
 from starcast.sources.versions import publish_table
 from starcast.staging import frees_staging, stage
@@ -54,7 +55,8 @@ def bayes_explain_predictions(
     """Show the terms of each review that most favour its predicted rating over the runner-up.
 
     The two ratings are found first. Analyzing the texts a second time then costs far less than
-    carrying every term's share in every class through the shuffle.
+    carrying every term's share in every class through the shuffle. The terms are ranked in
+    portions of reviews that are small enough to be sorted in memory.
     """
     stored = inputs.StoredBayes.load(spark, source, model)
     classifier, reviews = stored.classifier, inputs.reviews(spark, source)
@@ -66,9 +68,11 @@ def bayes_explain_predictions(
         .withColumn("others", others)
         .select("review_id", "first", classifier.best_slot("others").alias("second"))
     )
-    documents = stored.documents(reviews.join(rivals.dropna(), "review_id"), rivals.columns)
+    portions = Portions.of(reviews, "review_id")
+    decided = portions.deal(rivals.dropna()).hint("shuffle_hash")
+    documents = stored.documents(portions.deal(reviews).join(decided, "review_id"), rivals.columns)
     pulls = (
-        classifier.weighted_terms(documents, stored.max_ngram)
+        classifier.weighted_terms(documents, stored.max_ngram, portions)
         .where(IS_TERM)
         .withColumn("pull", F.expr("weight * (standard[first] - standard[second])"))
     )

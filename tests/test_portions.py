@@ -69,3 +69,10 @@ def test_a_large_corpus_finds_its_supported_terms_in_portions(spark):
     )
     assert dict(shuffles(found))["doc_id"] > 2 and "doc_id" not in dict(shuffles(whole))
     assert_rows(found, tuples(whole))
+
+
+def test_explaining_ranks_terms_in_more_tasks_as_portions_fill(spark, awkward):
+    name = "bayes_explain_predictions"
+    few, many = (JOBS[name](small_portions(spark, size), awkward) for size in (10**6, 1000))
+    assert shuffles(many)[0][0] == "review_id" and shuffles(many)[0][1] > shuffles(few)[0][1]
+    assert_matches_sql(many, STATEMENTS[name], awkward)
