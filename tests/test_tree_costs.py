@@ -65,6 +65,35 @@ def peak_bytes(n_points: int, settings: TreeSettings) -> int:
     return tracemalloc.get_traced_memory()[1]
 
 
+def bytes_held_for_batches(n_points: int) -> int:
+    """The peak while a subtree grows from batches that are each read into a buffer of their own."""
+    members = twig(n_points)
+    sent = (batch.serialize().to_pybytes() for batch in members.to_batches(2000))
+    received = (pa.ipc.read_record_batch(message, members.schema) for message in sent)
+    tracemalloc.start()
+    subtrees.grow_subtree(received, TreeSettings(max_depth=2))
+    return tracemalloc.get_traced_memory()[1]
+
+
+def test_a_subtree_holds_each_entry_once_with_its_input_counted():
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        assert alone.submit(bytes_held_for_batches, 80_000).result() < 28 * 25 * 80_000
+
+
+def features_chosen_among_equals() -> list[int | None]:
+    subtrees.BLOCK_ENTRIES = 1
+    members = twig(4).drop_columns(["feature", "weight", "label"]).to_pydict()
+    members["feature"] = [[3, 40, 65], [], [3, 40, 65], []]
+    members["weight"] = [[1.0] * len(features) for features in members["feature"]]
+    members["label"] = [5.0, 1.0, 5.0, 1.0]
+    return subtrees.grow_subtree(pa.table(members), TreeSettings())["feature"].to_pylist()
+
+
+def test_the_lowest_of_equally_good_features_wins_across_blocks():
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        assert alone.submit(features_chosen_among_equals).result() == [3, None, None]
+
+
 def grown_in_blocks(block_entries: int) -> list[pa.Table]:
     subtrees.BLOCK_ENTRIES = block_entries
     kinds = TreeSettings(max_depth=6), replace(RATING_FOREST, max_depth=6)
