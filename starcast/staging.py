@@ -60,17 +60,35 @@ def release(*staged: DataFrame) -> None:
         _folder_of.pop(table).discard()
 
 
+class Shelf:
+    """Staged tables that stay until they are cleared, whatever scope they were made in."""
+
+    def __init__(self):
+        self._folders: list[ScratchFolder] = []
+
+    @contextmanager
+    def receiving(self) -> Iterator[None]:
+        """Take over the tables staged inside the block."""
+        token = _scoped_folders.set(self._folders)
+        try:
+            yield
+        finally:
+            _scoped_folders.reset(token)
+
+    def clear(self) -> None:
+        while self._folders:
+            self._folders.pop().discard()
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Discard the tables staged inside the block at its end."""
-    folders: list[ScratchFolder] = []
-    token = _scoped_folders.set(folders)
+    shelf = Shelf()
     try:
-        yield
+        with shelf.receiving():
+            yield
     finally:
-        _scoped_folders.reset(token)
-        for folder in folders:
-            folder.discard()
+        shelf.clear()
 
 
 def frees_staging(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -1,14 +1,16 @@
 """A stream that refits its model as rated reviews arrive and serves the better one."""
 
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import side_by_side
 from starcast.functions.errors import rmse
-from starcast.operators.bayes import BayesClassifier
 from starcast.operators.feed import apply_events, deciding_events, is_live
+from starcast.operators.joins import Lookup
 from starcast.operators.rows import empty_table, one_row, spread
 from starcast.operators.vocabulary import BAYES_TERMS
 from starcast.plans import inputs
@@ -16,7 +18,7 @@ from starcast.sources.keyed_tables import KeyedTable, read_appended
 from starcast.sources.models import BayesTables, analysis_tables
 from starcast.sources.tables import SCHEMAS
 from starcast.sources.versions import Store, Version
-from starcast.staging import stage
+from starcast.staging import Shelf, stage, staging_scope
 from starcast.streaming.runner import CATCH_UP, Pace, feed_events, run_stream
 
 TRIALS_SCHEMA = (
@@ -59,28 +61,79 @@ def stream_retrain_and_swap(
     Every refit is kept in the version of its batch. Only winners reach ``<output>/models``, so
     that location always loads the live model.
     """
-    service = _Retraining(spark, source, Store(spark, output), refit_share)
-    feed = feed_events(spark, source, pace, "true", service.events.initial.drop("event_id").columns)
-    run_stream(feed, service.store, service.take_batch, pace, follow_up=service.promote)
+    with ExitStack() as cleanup:
+        service = _Retraining(spark, source, Store(spark, output), refit_share, cleanup)
+        columns = service.events.initial.drop("event_id").columns
+        feed = feed_events(spark, source, pace, "true", columns)
+        run_stream(feed, service.store, service.take_batch, pace, follow_up=service.promote)
     is_current = F.col("model_version") == service.progress().live_version
     return service.trials().withColumn("is_live", is_current)
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The rated reviews as words. A document ``is_stored`` if its id says that no event set it.
+
+    ``replaced`` has the ``doc_id`` of every stored review that was edited or removed.
+    """
+
+    training: DataFrame
+    holdout: DataFrame
+    replaced: Lookup | None = None
+
+    def updated(self, replaced: Lookup, written: "_Corpus") -> "_Corpus":
+        training = replaced.join(self.training, "left_anti").unionByName(written.training)
+        holdout = replaced.join(self.holdout, "left_anti").unionByName(written.holdout)
+        return _Corpus(training, holdout, replaced)
+
+
+class _Scorer:
+    """A model that is arranged for scoring once, on a ``shelf`` that outlasts the batches."""
+
+    def __init__(self, tables: BayesTables, shelf: Shelf):
+        self.shelf = shelf
+        self._verdicts = None
+        with shelf.receiving():
+            self._classifier = tables.model().classifier()
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        scored = self._classifier.predict(documents, BAYES_TERMS.max_ngram)
+        return scored.select(*documents.drop("words").columns, "predicted")
+
+    def error_on(self, corpus: _Corpus) -> float | None:
+        """The hold-out RMSE. A stored review keeps its verdict until an event replaces it."""
+        if self._verdicts is None:
+            scored = self.predict(corpus.holdout)
+            with self.shelf.receiving():
+                verdicts = self._verdicts = stage(scored)
+        else:
+            standing = corpus.replaced.join(self._verdicts.where("is_stored"), "left_anti")
+            verdicts = standing.unionByName(self.predict(corpus.holdout.where("NOT is_stored")))
+        return verdicts.agg(rmse()).first()[0]
+
+
 class _Retraining:
-    """The winner of batch ``b`` is version ``b + 1`` of ``models``, after the first model."""
+    """The winner of batch ``b`` is version ``b + 1`` of ``models``, after the first model.
+
+    What several batches use is prepared once, and discarded by ``cleanup`` at the latest.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, store: Store, refit_share: float):
+    def __init__(
+        self, spark: SparkSession, source: str, store: Store, refit_share: float, cleanup: ExitStack
+    ):
         self.spark = spark
         self.store = store
         self.refit_share = refit_share
+        self.cleanup = cleanup
         self.models = Store(spark, f"{store.location}/models")
         self.analyzer = inputs.analyzer_for(spark, source)
         self.stored_reviews = inputs.reviews(spark, source)
         no_events = empty_table(spark, SCHEMAS["review_feed"])
         self.events = KeyedTable(store, "events", ["review_id"], no_events)
+        self.live: _Scorer | None = None
         if self.models.latest() is None:
-            with self.models.publish(0) as version:
-                self._fit_and_try(self.stored_reviews, None, version, model_version=0)
+            with staging_scope(), self.models.publish(0) as version:
+                _, self.live = self._fit_and_try(self._stored_corpus, version, model_version=0)
 
     def trials(self) -> DataFrame:
         """The first model's trial and those of the refits in complete batches."""
@@ -95,25 +148,16 @@ class _Retraining:
         return one_row(self.spark, (0, 0, n_train, 0), _PROGRESS_SCHEMA).first()
 
     def take_batch(self, events: DataFrame, version: Version) -> None:
-        live_version, last_version, n_train, waiting = self.progress()
-        live = BayesTables.load(self.models.current()).model().classifier()
-        texts = events.where(is_live()).select("event_id", "review_id", "stars", "text")
-        predictions = live.predict(self.analyzer.words(texts), BAYES_TERMS.max_ngram).select(
-            *texts.drop("text").columns, "predicted", F.lit(live_version).alias("model_version")
+        progress = self.progress()
+        if self.live is None:
+            self.live = _Scorer(BayesTables.load(self.models.current()), self._new_shelf())
+        _, winner = side_by_side(
+            lambda: self._serve(events, version, progress.live_version),
+            lambda: self._learn(events, version, progress),
         )
-        version.write("predictions", predictions)
-        newest = stage(deciding_events(events))
-        self.events.upsert(version, deciding_events(newest.unionByName(self.events.read(newest))))
-
-        waiting += texts.where(inputs.RATED).count()
-        if waiting and waiting >= self.refit_share * n_train:
-            deciding = deciding_events(newest.unionByName(self.events.read()))
-            reviews = apply_events(self.stored_reviews, deciding)
-            trial = self._fit_and_try(reviews, live, version, last_version + 1)
-            live_version = trial.model_version if trial.promoted else live_version
-            last_version, n_train, waiting = trial.model_version, trial.n_train, 0
-        progress = live_version, last_version, n_train, waiting
-        version.write("progress", one_row(self.spark, progress, _PROGRESS_SCHEMA))
+        if winner:
+            self.live.shelf.clear()
+            self.live = winner
 
     def promote(self) -> None:
         """Publish the refit of the last complete batch if it won and is not published yet."""
@@ -124,32 +168,78 @@ class _Retraining:
                 others = {name: batch.read(name) for name in ("stop_words", "analysis", "trial")}
                 BayesTables.load(batch).save(version, **others)
 
-    def _fit_and_try(
-        self, reviews: DataFrame, live: BayesClassifier | None, version: Version, model_version: int
-    ) -> Trial:
+    def _serve(self, events: DataFrame, version: Version, live_version: int) -> None:
+        texts = events.where(is_live()).select("event_id", "review_id", "stars", "text")
+        predictions = self.live.predict(self.analyzer.words(texts))
+        version.write("predictions", predictions.withColumn("model_version", F.lit(live_version)))
+
+    def _learn(self, events: DataFrame, version: Version, progress: Row) -> _Scorer | None:
+        """Record the events and refit if that is due; returns the refit if it is to go live."""
+        live_version, last_version, n_train, waiting = progress
+        newest = stage(deciding_events(events))
+        self.events.upsert(version, deciding_events(newest.unionByName(self.events.read(newest))))
+
+        winner = None
+        waiting += events.where(is_live()).where(inputs.RATED).count()
+        if waiting and waiting >= self.refit_share * n_train:
+            corpus = self._corpus_after(deciding_events(newest.unionByName(self.events.read())))
+            trial, winner = self._fit_and_try(corpus, version, last_version + 1)
+            live_version = trial.model_version if trial.promoted else live_version
+            last_version, n_train, waiting = trial.model_version, trial.n_train, 0
+        reached = live_version, last_version, n_train, waiting
+        version.write("progress", one_row(self.spark, reached, _PROGRESS_SCHEMA))
+        return winner
+
+    def _new_shelf(self) -> Shelf:
+        shelf = Shelf()
+        self.cleanup.callback(shelf.clear)
+        return shelf
+
+    @cached_property
+    def _stored_corpus(self) -> _Corpus:
+        with self._new_shelf().receiving():
+            return self._analyze(self.stored_reviews, is_stored=True)
+
+    def _corpus_after(self, deciding: DataFrame) -> _Corpus:
+        """The reviews as they now stand; only the texts of events are analyzed for it."""
+        # An event brings its review's whole text, so the stored one need not enter the join.
+        bare = self.stored_reviews.withColumn("text", F.lit(None).cast("string"))
+        touched = stage(bare.join(deciding, "review_id", "left_semi"))
+        written = self._analyze(apply_events(touched, deciding), is_stored=False)
+        replaced = Lookup(touched.selectExpr("review_id AS doc_id"), ["doc_id"], F.lit(1))
+        return self._stored_corpus.updated(replaced, written)
+
+    def _analyze(self, reviews: DataFrame, is_stored: bool) -> _Corpus:
         drawn = F.pmod(F.xxhash64("review_id"), F.lit(HOLDOUT_EVERY)) == 0
-        texts = reviews.where(inputs.RATED).select(
-            F.col("review_id").alias("doc_id"),
-            F.coalesce(F.expr(inputs.TEST), drawn).alias("is_held_out"),
-            "stars",
-            "text",
-        )
-        documents = spread(stage(self.analyzer.words(texts)))
-        training, holdout = documents.where("NOT is_held_out"), documents.where("is_held_out")
+        is_held_out = F.coalesce(F.expr(inputs.TEST), drawn)
+
+        def documents(part: DataFrame) -> DataFrame:
+            origin = f"{is_stored} AND review_id IS NOT NULL AS is_stored"
+            texts = part.selectExpr("review_id AS doc_id", origin, "stars", "text")
+            return stage(self.analyzer.words(texts.where(inputs.RATED)))
 
-        def error_of(classifier: BayesClassifier) -> float | None:
-            return classifier.predict(holdout, BAYES_TERMS.max_ngram).agg(rmse()).first()[0]
+        training, holdout = reviews.where(~is_held_out), reviews.where(is_held_out)
+        return _Corpus(*side_by_side(lambda: documents(training), lambda: documents(holdout)))
+
+    def _fit_and_try(
+        self, corpus: _Corpus, version: Version, model_version: int
+    ) -> tuple[Trial, _Scorer | None]:
+        """Store a new model with its trial; the model is returned too if it is to go live."""
+        live, training = self.live, corpus.training
 
-        def fit() -> tuple[int, float | None]:
+        def fit() -> tuple[_Scorer, int, float | None]:
             analysis = analysis_tables(self.analyzer, BAYES_TERMS)
             tables = BayesTables.fit(training, BAYES_TERMS).save(version, **analysis)
-            return tables.frequencies.count(), error_of(tables.model().classifier())
+            refit = _Scorer(tables, self._new_shelf())
+            return refit, tables.frequencies.count(), refit.error_on(corpus)
 
-        (n_terms, error), to_beat, n_train, n_holdout = side_by_side(
-            fit, lambda: live and error_of(live), training.count, holdout.count
+        (refit, n_terms, error), to_beat, n_train, n_holdout = side_by_side(
+            fit, lambda: live and live.error_on(corpus), training.count, corpus.holdout.count
         )
         is_better = error is not None and (to_beat is None or error < to_beat)
         promoted = live is None or is_better
         trial = Trial(model_version, n_train, n_terms, n_holdout, error, to_beat, promoted)
         version.write("trial", one_row(self.spark, astuple(trial), TRIALS_SCHEMA))
-        return trial
+        if not promoted:
+            refit.shelf.clear()
+        return trial, refit if promoted else None

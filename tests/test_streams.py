@@ -2,14 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from starcast.plans import bayes_scoring
 from starcast.sources.keyed_tables import read_appended
-from starcast.sources.tables import SCHEMAS
+from starcast.sources.tables import SCHEMAS, read_table
 from starcast.sources.versions import Store, publish_table
+from starcast.staging import staging_scope
 from starcast.streaming import arrivals, retraining
 from starcast.streaming.runner import Pace
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -130,3 +132,39 @@ def test_a_refit_goes_live_only_if_it_is_better_despite_stops(spark, tmp_path, o
         served.groupBy("model_version", "stars", "predicted").count(),
         [(0, 1, 1, 30), (0, 5, 1, 30), (1, 1, 1, 11), (1, 5, 5, 11)],
     )
+
+
+def test_a_refit_reads_no_stored_text_again_but_heeds_edits_and_removals(spark, tmp_path, output):
+    # The reviews are made up for the test; the held-out numbers 0 and 5 contradict their texts.
+    stored = [
+        {"review_id": i, "split": "train" if i % 5 else "test"}
+        | {"stars": 3 if i in (0, 5) else 1 + 4 * (i % 2), "text": ("awful", "great")[i % 2]}
+        for i in range(40)
+    ]
+    feed = [
+        {"event_id": 1, "review_id": 0, "kind": "remove"},
+        {"event_id": 2, "review_id": 1, "kind": "remove"},
+        {"event_id": 3, "review_id": 10, "kind": "edit", "stars": 4, "text": "great"},
+        {"event_id": 4, "review_id": 2, "kind": "edit", "stars": 5, "text": "lit"},
+        {"event_id": 5, "review_id": 3, "kind": "edit", "stars": 5, "text": "lit"},
+    ]
+    source = tmp_path / "source"
+    write_rows(source, "reviews", stored)
+    write_rows(source, "review_feed", feed)
+    with ExitStack() as cleanup:
+        service = retraining._Retraining(spark, str(source), Store(spark, output), 0.05, cleanup)
+        analyzed, scored = [], []
+        words, predict = service.analyzer.words, service.live.predict
+        service.analyzer.words = lambda texts: analyzed.append(texts.count()) or words(texts)
+        service.live.predict = lambda rows: scored.append(rows.count()) or predict(rows)
+        with staging_scope(), service.store.publish(0) as version:
+            service.take_batch(read_table(spark, str(source), "review_feed"), version)
+        kept = service._stored_corpus.training.inputFiles()
+        assert service._stored_corpus.training.count() == 32
+
+    assert (sum(analyzed), sum(scored)) == (3 + 3, 3 + 1)
+    assert kept and not any(Path(file.removeprefix("file:")).exists() for file in kept)
+    error = (5 / 7) ** 0.5
+    assert_rows(
+        service.trials(), [(0, 32, 2, 8, 1.0, None, True), (1, 31, 3, 7, error, error, False)]
+    )
