@@ -9,6 +9,7 @@ from multiprocessing import get_context
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.util import PythonEvalType
 
 from starcast import limits
 from starcast.operators.trees import growth, preparation, routing, search, subtrees
@@ -129,6 +130,19 @@ def test_twigs_are_shuffled_as_plain_lists(spark):
     assert "weight#" in arguments and not re.search(r"\bfeatures#", arguments)
 
 
+def test_the_trees_of_all_folds_take_their_twigs_batch_by_batch(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    settings = TreeSettings(max_depth=5)
+    nodes = growth._Growth(noisy_points(session), settings, ["part"]).run()
+    whole = growth.fit_trees(noisy_points(spark), settings, ["part"])
+    assert_rows(nodes, tuples(whole))
+    assert not whole.where("n BETWEEN 3 AND 16 AND feature IS NOT NULL").isEmpty()
+    step = nodes._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "FlatMapGroupsInArrow":
+        step = step.children().last()
+    assert step.functionExpr().evalType() == PythonEvalType.SQL_GROUPED_MAP_ARROW_ITER_UDF
+
+
 def test_a_forest_is_not_rewritten_while_its_points_stay(spark):
     rewrites = []
 
