@@ -81,6 +81,50 @@ def test_a_subtree_holds_each_entry_once_with_its_input_counted():
         assert alone.submit(bytes_held_for_batches, 80_000).result() < 28 * 25 * 80_000
 
 
+def binned_twig(n_points: int, decimals: int) -> pa.Table:
+    """A ``twig`` whose weights recur, as they do once they are snapped to bins."""
+    members = twig(n_points)
+    lists = members["weight"].combine_chunks()
+    snapped = lists.values.to_numpy().round(decimals) + 10.0**-decimals / 2
+    weights = pa.ListArray.from_arrays(lists.offsets, snapped)
+    return members.drop_columns("weight").append_column("weight", weights)
+
+
+def bytes_per_further_entry(settings: TreeSettings) -> float:
+    peaks = []
+    for n_points in (100, 20_000, 80_000):
+        batches = binned_twig(n_points, 2).to_batches(10_000)
+        tracemalloc.start()
+        subtrees.grow_subtree(batches, settings)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    _warm_up, small, large = peaks
+    return (large - small) / (25 * 60_000)
+
+
+@pytest.mark.parametrize(
+    ("settings", "arriving_bytes"),
+    [(TreeSettings(max_depth=2), 4 + 8), (replace(RATING_FOREST, max_depth=2), 4 + 8 + 4)],
+)
+def test_a_subtree_holds_binned_entries_in_less_room_than_they_arrive_in(settings, arriving_bytes):
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        assert alone.submit(bytes_per_further_entry, settings).result() < arriving_bytes
+
+
+def grown_with_packing_from(packed_rows: int) -> list[pa.Table]:
+    subtrees._PACKED_ROWS = packed_rows
+    kinds = TreeSettings(max_depth=6), replace(RATING_FOREST, max_depth=6)
+    twigs = [binned_twig(2000, decimals).to_batches(900) for decimals in (0, 2, 12)]
+    return [subtrees.grow_subtree(batches, settings) for batches in twigs for settings in kinds]
+
+
+def test_packing_changes_no_node_however_many_weights_there_are():
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        plain, *packed = alone.map(grown_with_packing_from, [10**6, 256, 1])
+    assert all(len(tree) > 10 for tree in plain)
+    assert packed == [plain, plain]
+
+
 def features_chosen_among_equals() -> list[int | None]:
     subtrees.BLOCK_ENTRIES = 1
     members = twig(4).drop_columns(["feature", "weight", "label"]).to_pydict()
